@@ -1,0 +1,2 @@
+def reference_sql():
+    return {}

@@ -19,6 +19,7 @@ row is reported as undecodable instead of raising.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FRAME_BYTES = 5
-_WINDOW = 8  # bytes read per step, as one long
 _PAD = bytes(16)
 _PRIMITIVES = {"null", "boolean", "int", "long", "float", "double", "bytes", "string"}
 
@@ -211,83 +211,77 @@ def resolve_all(writers: dict[int, str], reader_json: str) -> dict[int, Plan | N
 
 
 # ---------------------------------------------------------------------------
-# Varint arithmetic on an 8-byte big-endian window
+# Decoding
 # ---------------------------------------------------------------------------
+#
+# The walk is written as SQL expression text: building thousands of small Column
+# objects one gateway call at a time would cost more than running the query.  Every
+# step reads one token at the current position: a varint (int, long, enum), a
+# length-prefixed string, or a fixed-size skip.  Which kind a step reads depends on
+# the row's schema id, but the expensive part (the window read and the varint) is the
+# same for all ids, so it is computed once per row and step.
 
+# Bit 7 of every byte of a 64-bit word, as a signed long (0x8080808080808080).
+_STOP_BITS = -9187201950435737472
 
-def _window(padded: Column, pos: Column, n: int = _WINDOW) -> Column:
-    """Bytes ``pos .. pos+n-1`` (0-based) of ``padded`` as one long, first byte highest.
-
-    ``conv`` to base -10 gives the two's-complement value, so a full 8-byte window with
-    its top bit set still casts to a long.
-    """
-    return F.conv(F.hex(F.substring(padded, pos + 1, n)), 16, -10).cast("long")
+# Steps fused into one generated function.  The whole walk in one function would grow
+# past the JVM's 64 KB method limit, so the chain is cut into stages of this many steps.
+_STEPS_PER_STAGE = 4
 
 
-def _byte_of(word: Column, i: int, n: int = _WINDOW) -> Column:
-    return F.shiftrightunsigned(word, 8 * (n - 1 - i)).bitwiseAND(F.lit(0xFF))
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def _varint(word: Column, padded: Column, pos: Column, known_size: Column | None = None) -> tuple[Column, Column]:
-    """(size in bytes, raw unsigned value) of the varint at ``pos``; size null when invalid.
+def _window_sql(padded: str, pos: str, offset: int, n: int) -> str:
+    """Bytes pos+offset .. pos+offset+n-1 (0-based) as a long, first byte highest.
 
-    Bytes 0-7 come from the 8-byte ``word``; bytes 8-9 of a very long varint come from a
-    2-byte tail window that is only read in the branches that reach it.
+    ``conv`` to base -10 gives the two's-complement value, so a full 8-byte window with
+    its top bit set still casts to a long.
     """
-    tail = _window(padded, pos + _WINDOW, 2)
+    return f"CAST(conv(hex(substring({padded}, {pos} + {offset + 1}, {n})), 16, -10) AS BIGINT)"
 
-    def byte(i: int) -> Column:
-        return _byte_of(word, i) if i < _WINDOW else _byte_of(tail, i - _WINDOW, 2)
-
-    size = F.when(byte(0) < 128, F.lit(1))
-    for i in range(1, 10):
-        size = size.when(byte(i) < 128, F.lit(i + 1))
-    if known_size is not None:
-        size = known_size
-    raw = F.lit(0).cast("long")
-    for i in range(10):
-        group = F.shiftleft(byte(i).bitwiseAND(F.lit(0x7F)).cast("long"), 7 * i)
-        raw = raw.bitwiseOR(group if i == 0 else F.when(size > i, group).otherwise(F.lit(0).cast("long")))
-    return size, raw
 
+def _size_sql(stops: str, padded: str, pos: str) -> str:
+    """Varint length from the stop bits of the window (bit 7 clear = last byte).
 
-def _unzigzag(raw: Column) -> Column:
-    return F.shiftrightunsigned(raw, 1).bitwiseXOR(-(raw.bitwiseAND(F.lit(1))))
-
-
-def _zigzag(n: Column) -> Column:
-    return F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
-
+    ``stops`` holds the inverted bit 7 of each window byte; the first byte whose bit is
+    set is the highest set bit, found by comparing against the byte boundaries.  The
+    rare 9- and 10-byte varints read a 2-byte tail window.
+    """
+    tail = _window_sql(padded, pos, 8, 2)
+    branches = [f"WHEN {stops} < 0 THEN 1"]
+    for i in range(1, 8):
+        branches.append(f"WHEN {stops} >= {1 << (63 - 8 * i)} THEN {i + 1}")
+    branches.append(f"WHEN shiftright({tail}, 8) < 128 THEN 9")
+    branches.append(f"WHEN ({tail} & 255) < 128 THEN 10")
+    return "CASE " + " ".join(branches) + " END"
+
+
+def _value_sql(word: str, size: str, padded: str, pos: str) -> str:
+    """Zigzag-decoded value of the varint of ``size`` bytes that starts the window."""
+    kept = f"({word} & shiftleft(-1L, 64 - 8 * least({size}, 8)))"
+    groups = [f"shiftleft(shiftrightunsigned({kept}, {56 - 8 * i}) & 127L, {7 * i})" for i in range(8)]
+    tail = _window_sql(padded, pos, 8, 2)
+    groups.append(
+        f"CASE WHEN {size} > 8 THEN shiftleft(shiftright({tail}, 8) & 127L, 56) "
+        f"| shiftleft({tail} & 127L, 63) ELSE 0L END"
+    )
+    raw = "(" + " | ".join(groups) + ")"
+    return f"(shiftrightunsigned({raw}, 1) ^ -({raw} & 1L))"
 
-# ---------------------------------------------------------------------------
-# Decoding
-# ---------------------------------------------------------------------------
 
 _P = "__avro_pos"
-_W = "__avro_word"
 _V = "__avro_padded"
 _L = "__avro_len"
+_W = "__avro_word"
+_STOP = "__avro_stop"
 _SIZE = "__avro_size"
-_RAW = "__avro_raw"
-
-
-# Steps fused into one generated function.  A whole walk in one function would exceed
-# the JVM's 64 KB method limit, so the chain is cut into stages of this many steps.
-_STEPS_PER_STAGE = 3
-
-
-def _stage_break(col: Column) -> Column:
-    """``col`` unchanged, through a higher-order function.
-
-    Higher-order functions are evaluated without generated code, and Spark keeps a
-    projection holding one out of whole-stage code generation.  That ends the current
-    generated stage at the cost of one row copy, keeping every stage compilable.
-    """
-    return F.when(F.exists(F.array(col), lambda x: x.isNotNull()), col)
+_VAL = "__avro_value"
 
 
-def _leaf_name(path: tuple[str, ...]) -> str:
-    return "__avro_leaf_" + "_".join(path)
+def _token(kind: str, k: int) -> str:
+    return f"__avro_{kind}{k}"
 
 
 def _reader_leaves(schema: dict, path: tuple[str, ...] = ()) -> list[tuple[tuple[str, ...], dict]]:
@@ -299,6 +293,19 @@ def _reader_leaves(schema: dict, path: tuple[str, ...] = ()) -> list[tuple[tuple
     return [(path, schema)]
 
 
+def _case(sid: str, branches: dict[int, str], default: str = "NULL") -> str:
+    if not branches:
+        return default
+    body = " ".join(f"WHEN {s} THEN {e}" for s, e in branches.items())
+    return f"CASE {sid} {body} ELSE {default} END"
+
+
+def _sql_literal(value: object, kind: str) -> str:
+    if kind == "string":
+        return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"CAST({int(value)} AS {'INT' if kind == 'int' else 'BIGINT'})"
+
+
 def decode_bodies(
     df: DataFrame,
     plans: dict[int, Plan | None],
@@ -307,104 +314,163 @@ def decode_bodies(
     value: str = "value",
     schema_id: str = "schema_id",
     out: str = "decoded",
+    engine: str = "arrow",
 ) -> DataFrame:
     """Add struct column ``out`` (reader schema) and boolean ``{out}_ok`` to ``df``.
 
+    ``engine`` picks the implementation: ``"arrow"`` decodes Arrow batches in Python
+    workers (:mod:`spanscape.sources.avro_arrow`), ``"sql"`` walks the bytes with
+    native expressions (:func:`decode_bodies_sql`).  Both give the same rows; the
+    Arrow path measured about four times faster per message, since reading bytes as
+    numbers costs several string conversions per byte in SQL.
+    """
+    if engine == "arrow":
+        from spanscape.sources.avro_arrow import decode_bodies_arrow
+
+        return decode_bodies_arrow(df, plans, reader_json, value=value, schema_id=schema_id, out=out)
+    if engine != "sql":
+        raise ValueError(f"unknown decode engine {engine!r}")
+    return decode_bodies_sql(df, plans, reader_json, value=value, schema_id=schema_id, out=out)
+
+
+def decode_bodies_sql(
+    df: DataFrame,
+    plans: dict[int, Plan | None],
+    reader_json: str,
+    *,
+    value: str = "value",
+    schema_id: str = "schema_id",
+    out: str = "decoded",
+) -> DataFrame:
+    """Add struct column ``out`` (reader schema) and boolean ``{out}_ok`` to ``df``, natively.
+
     ``df`` must hold the framed ``value`` and its ``schema_id``.  ``{out}_ok`` is true
     when the body after the frame decodes completely under the plan of its id; for
-    other rows ``out`` is null.  Bytes after a complete body are ignored.
-
-    Each step is four narrow projections (window, size, value, fields) over one column
-    per reader field, so every expression stays small; keep ``df`` to the columns the
-    caller needs, as all of them travel through the walk.
+    other rows ``out`` is null.  Bytes after a complete body are ignored.  Keep ``df``
+    to the columns the caller needs: all of them travel through the walk.
     """
     reader = parse_schema(reader_json)
-    leaves = _reader_leaves(reader)
     usable = {sid: p for sid, p in plans.items() if p is not None}
-    base = list(df.columns)
-    sid = F.col(schema_id)
-    start = F.lit(None).cast("long")
-    if usable:
-        start = F.when(sid.isin(list(usable)), F.lit(FRAME_BYTES).cast("long"))
-    cur = df.select(
-        *base,
-        F.concat(F.col(value), F.lit(bytearray(_PAD))).alias(_V),
-        F.octet_length(F.col(value)).cast("long").alias(_L),
-        start.alias(_P),
-        *[F.lit(None).cast(spark_type(t)).alias(_leaf_name(p)) for p, t in leaves],
-    )
+    base = [_q(c) for c in df.columns]
+    sid, val = _q(schema_id), _q(value)
+    start = f"CASE WHEN {sid} IN ({', '.join(map(str, usable))}) THEN 5L END" if usable else "CAST(NULL AS BIGINT)"
+    layers: list[list[str]] = [
+        [
+            *base,
+            f"concat({val}, X'{_PAD.hex()}') AS {_V}",
+            f"CAST(octet_length({val}) AS BIGINT) AS {_L}",
+            f"{start} AS {_P}",
+        ]
+    ]
+    carried = list(base)  # token columns join this list as steps produce them
+    where_leaf: dict[int, dict[tuple[str, ...], str]] = {s: {} for s in usable}
     n_steps = max((len(p.steps) for p in usable.values()), default=0)
+    fits = f"{_VAL} >= 0 AND {_VAL} <= {_L} - ({_P} + {_SIZE})"
+    int_ok = f"{_VAL} BETWEEN -2147483648 AND 2147483647"
     for k in range(n_steps):
-        pos, padded, total = F.col(_P), F.col(_V), F.col(_L)
-        cur = cur.withColumn(_W, _window(padded, pos))
-        size, _ = _varint(F.col(_W), padded, pos)
-        cur = cur.withColumn(_SIZE, size)
-        _, raw = _varint(F.col(_W), padded, pos, F.col(_SIZE))
-        cur = cur.select(*[c for c in cur.columns if c != _W], raw.alias(_RAW))
-        size, raw = F.col(_SIZE), F.col(_RAW)
-        signed = _unzigzag(raw)
-        body_at = pos + size
-        fits = (signed >= 0) & (signed <= total - body_at)
-        int_ok = signed.between(-(2**31), 2**31 - 1)
-        next_pos = None
-        updates: dict[str, Column] = {}
+        fixed = [*carried, _V, _L, _P]
+        window = _window_sql(_V, _P, 0, 8)
+        layers.append([*fixed, f"{window} AS {_W}", f"(~{window}) & {_STOP_BITS}L AS {_STOP}"])
+        layers.append([*fixed, _W, f"{_size_sql(_STOP, _V, _P)} AS {_SIZE}"])
+        layers.append([*fixed, _SIZE, f"{_value_sql(_W, _SIZE, _V, _P)} AS {_VAL}"])
+        next_pos: dict[int, str] = {}
+        strings: dict[int, str] = {}
+        numbers: dict[int, str] = {}
         for s, plan in usable.items():
             if k >= len(plan.steps):
                 continue
             step = plan.steps[k]
-            is_s = sid == F.lit(s)
             if step.kind == "skip_fixed":
-                nxt = pos + F.lit(step.size)
+                next_pos[s] = f"{_P} + {step.size}"
             elif step.kind in ("skip_varint", "long"):
-                nxt = pos + size
+                next_pos[s] = f"{_P} + {_SIZE}"
             elif step.kind == "int":
-                nxt = F.when(int_ok, pos + size)
-            else:  # string, skip_bytes
-                nxt = F.when(fits, body_at + signed)
-            if step.path is not None:
-                if step.kind == "long":
-                    val = signed
-                elif step.kind == "int":
-                    val = F.when(int_ok, signed.cast("int"))
-                else:
-                    text = F.substring(F.col(value), (body_at + 1).cast("int"), signed.cast("int"))
-                    val = F.when(fits, text.cast("string"))
-                name = _leaf_name(step.path)
-                prev = updates.get(name)
-                updates[name] = F.when(is_s, val) if prev is None else prev.when(is_s, val)
-            next_pos = F.when(is_s, nxt) if next_pos is None else next_pos.when(is_s, nxt)
-        next_pos = pos if next_pos is None else next_pos.otherwise(pos)
+                next_pos[s] = f"CASE WHEN {int_ok} THEN {_P} + {_SIZE} END"
+            else:
+                next_pos[s] = f"CASE WHEN {fits} THEN {_P} + {_SIZE} + {_VAL} END"
+            if step.kind == "string":
+                strings[s] = "TRUE"
+                where_leaf[s][step.path] = _token("s", k)
+            elif step.kind in ("long", "int"):
+                numbers[s] = "TRUE"
+                where_leaf[s][step.path] = _token("n", k)
+        tokens = []
+        previous = list(carried)
+        if strings:
+            text = f"CAST(substring({val}, CAST({_P} + {_SIZE} + 1 AS INT), CAST({_VAL} AS INT)) AS STRING)"
+            tokens.append(f"CASE WHEN {_case(sid, strings, 'FALSE')} AND {fits} THEN {text} END AS {_token('s', k)}")
+            carried.append(_token("s", k))
+        if numbers:
+            tokens.append(f"{_VAL} AS {_token('n', k)}")
+            carried.append(_token("n", k))
+        nxt = _case(sid, next_pos, _P)
         if (k + 1) % _STEPS_PER_STAGE == 0 and k + 1 < n_steps:
-            next_pos = _stage_break(next_pos)
-        cols = []
-        for c in cur.columns:
-            if c in (_P, _SIZE, _RAW):
-                continue
-            cols.append(updates[c].otherwise(F.col(c)).alias(c) if c in updates else F.col(c))
-        cur = cur.select(*cols, next_pos.alias(_P))
+            # Higher-order functions run without generated code, and Spark keeps a
+            # projection holding one out of whole-stage code generation: this ends the
+            # current generated stage at the cost of one row copy.
+            nxt = f"CASE WHEN exists(array({nxt}), x -> x IS NOT NULL) THEN {nxt} END"
+        layers.append([*previous, _V, _L, *tokens, f"{nxt} AS {_P}"])
 
-    ok = F.col(_P).isNotNull() & (F.col(_P) <= F.col(_L))
-
-    def leaf(path: tuple[str, ...], schema: dict) -> Column:
-        col = F.col(_leaf_name(path))
-        with_default = [s for s, plan in usable.items() if path in plan.defaults]
-        for s in with_default:
-            col = F.when(sid == F.lit(s), F.lit(usable[s].defaults[path]).cast(spark_type(schema))).otherwise(col)
-        return col
-
-    def build(schema: dict, path: tuple[str, ...]) -> Column:
+    def leaf(path: tuple[str, ...], schema: dict) -> str:
+        kind = schema["type"]
+        branches = {}
+        for s, plan in usable.items():
+            if path in plan.defaults:
+                branches[s] = _sql_literal(plan.defaults[path], kind)
+            elif path in where_leaf[s]:
+                branches[s] = where_leaf[s][path]
+        target = {"string": "STRING", "long": "BIGINT", "int": "INT"}[kind]
+        return f"CAST({_case(sid, branches)} AS {target})"
+
+    def build(schema: dict, path: tuple[str, ...]) -> str:
         if schema["type"] == "record":
-            return F.struct(*[build(f["type"], path + (f["name"],)).alias(f["name"]) for f in schema["fields"]])
+            inner = ", ".join(f"'{f['name']}', {build(f['type'], path + (f['name'],))}" for f in schema["fields"])
+            return f"named_struct({inner})"
         return leaf(path, schema)
 
-    record = F.when(ok, build(reader, ()))
-    # The walk is a chain of projections in which each position is used several times.
-    # A filter pushed down through them would have every alias substituted and grow
+    ok = f"({_P} IS NOT NULL AND {_P} <= {_L})"
+    # The walk is a chain of projections that use each position several times.  A
+    # filter pushed down through them would have every alias substituted and grow
     # exponentially, so the last projection carries a free nondeterministic term that
-    # Catalyst will not push predicates through.  It is always true.
-    barrier = F.spark_partition_id() >= F.lit(0)
-    decoded_ok = F.coalesce(ok, F.lit(False)) & barrier
-    return cur.select(*base, record.alias(out), decoded_ok.alias(f"{out}_ok"))
+    # Catalyst does not push predicates through.  It is always true.
+    barrier = "spark_partition_id() >= 0"
+    layers.append(
+        [
+            *base,
+            f"CASE WHEN {ok} THEN {build(reader, ())} END AS {_q(out)}",
+            f"coalesce({ok}, FALSE) AND {barrier} AS {_q(out + '_ok')}",
+        ]
+    )
+    walked = _project_layers(df, layers)
+    # Catalyst derives constraints through every alias of the walk; above a join those
+    # derivations multiply without bound.  A one-row-per-row generator carries no
+    # constraints, so the plan above starts afresh.  It is generated code and keeps
+    # the rows as they are.
+    return walked.selectExpr("inline(array(struct(*)))")
+
+
+def _project_layers(df: DataFrame, layers: list[list[str]], per_statement: int = 24) -> DataFrame:
+    """Apply projections in order, as nested SQL statements of up to ``per_statement`` layers.
+
+    Chaining ``selectExpr`` would analyse the growing plan once per layer; a nested
+    statement over a temporary view is analysed in one pass.  (The analyser resolves
+    one nesting level per iteration, so very deep statements are split.)  The view
+    only names the input while its statement is resolved.
+    """
+    spark = df.sparkSession
+    cur = df
+    for first in range(0, len(layers), per_statement):
+        view = f"__spanscape_walk_{uuid.uuid4().hex}"
+        cur.createOrReplaceTempView(view)
+        try:
+            chunk = layers[first : first + per_statement]
+            text = f"SELECT {', '.join(chunk[0])} FROM {view}"
+            for i, cols in enumerate(chunk[1:]):
+                text = f"SELECT {', '.join(cols)} FROM ({text}) AS l{i}"
+            cur = spark.sql(text)
+        finally:
+            spark.catalog.dropTempView(view)
+    return cur
 
 
 # ---------------------------------------------------------------------------
@@ -412,53 +478,61 @@ def decode_bodies(
 # ---------------------------------------------------------------------------
 
 
-def _varint_from_zigzag(z: Column) -> Column:
-    """Varint bytes of an already zigzagged long column, as binary.
+def _zigzag_sql(n: str) -> str:
+    return f"(shiftleft({n}, 1) ^ shiftright({n}, 63))"
 
-    Up to ten 7-bit groups, least significant first; a group is written only when it or
-    a later one is non-zero, and carries the continuation bit when a later one follows.
-    """
-    pieces = []
-    for i in range(10):
-        rest = F.shiftrightunsigned(z, 7 * i)
-        more = F.shiftrightunsigned(z, 7 * (i + 1)) != 0
-        byte = rest.bitwiseAND(F.lit(0x7F)).bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
-        text = F.lpad(F.hex(byte), 2, "0")
-        pieces.append(text if i == 0 else F.when(rest != 0, text))
-    return F.unhex(F.concat_ws("", *pieces))
 
+# Every byte value once, in order: byte ``b`` of the output is ``substring(_BYTES, b + 1, 1)``.
+_BYTES = "X'" + bytes(range(256)).hex() + "'"
+
+
+def _varint_sql(z: str) -> str:
+    """Varint bytes of an already zigzagged long, as binary.
+
+    Seven bits per byte, least significant group first, with the continuation bit on
+    every byte but the last.  One- and two-byte varints (short strings, small numbers)
+    are cut from a 256-byte constant; longer ones are spelled in hex and converted once.
+    """
 
-def varint_bytes(n: Column) -> Column:
-    """Zigzag varint encoding of a long column, as binary."""
-    return _varint_from_zigzag(_zigzag(n.cast("long")))
+    def group(i: int) -> str:
+        return f"(shiftrightunsigned({z}, {7 * i}) & 127L)"
 
+    def cut(value: str) -> str:
+        return f"substring({_BYTES}, CAST({value} AS INT) + 1, 1)"
 
-def string_bytes(s: Column) -> Column:
-    """Avro string: varint of the UTF-8 byte length, then the bytes."""
-    data = s.cast("binary")
-    return F.concat(varint_bytes(F.octet_length(data)), data)
+    pieces = []
+    for i in range(10):
+        more = f"shiftrightunsigned({z}, {7 * (i + 1)}) != 0"
+        text = f"lpad(hex({group(i)} | CASE WHEN {more} THEN 128L ELSE 0L END), 2, '0')"
+        pieces.append(text if i == 0 else f"CASE WHEN shiftrightunsigned({z}, {7 * i}) != 0 THEN {text} END")
+    general = f"unhex(concat_ws('', {', '.join(pieces)}))"
+    return (
+        f"CASE WHEN shiftrightunsigned({z}, 7) = 0 THEN {cut(z)} "
+        f"WHEN shiftrightunsigned({z}, 14) = 0 THEN concat({cut(group(0) + ' | 128L')}, {cut(group(1))}) "
+        f"ELSE {general} END"
+    )
 
 
-def frame_header(schema_id: int) -> Column:
+def frame_header(schema_id: int) -> bytes:
     """The five frame bytes: zero, then the schema id as big-endian int32."""
-    return F.lit(bytearray(b"\x00" + int(schema_id).to_bytes(4, "big", signed=True)))
+    return b"\x00" + int(schema_id).to_bytes(4, "big", signed=True)
 
 
-def _leaves(writer: dict, columns: dict[str, Column]) -> list[tuple[str, Column]]:
-    def enc(schema: dict, col: Column) -> list[tuple[str, Column]]:
+def _leaves(writer: dict, columns: dict[str, str]) -> list[tuple[str, str]]:
+    def enc(schema: dict, expr: str) -> list[tuple[str, str]]:
         kind = schema["type"]
         if kind == "record":
-            out: list[tuple[str, Column]] = []
+            out: list[tuple[str, str]] = []
             for f in schema["fields"]:
-                out.extend(enc(f["type"], col.getField(f["name"])))
+                out.extend(enc(f["type"], f"{expr}.{_q(f['name'])}"))
             return out
         if kind in ("string", "bytes"):
-            return [("bytes", col.cast("binary"))]
+            return [("bytes", f"CAST({expr} AS BINARY)")]
         if kind in ("int", "long"):
-            return [("number", col.cast("long"))]
+            return [("number", f"CAST({expr} AS BIGINT)")]
         raise SchemaMismatch(f"cannot encode Avro type {kind!r}")
 
-    out: list[tuple[str, Column]] = []
+    out: list[tuple[str, str]] = []
     for f in writer["fields"]:
         if f["name"] not in columns:
             raise SchemaMismatch(f"no column for field {f['name']!r}")
@@ -468,31 +542,33 @@ def _leaves(writer: dict, columns: dict[str, Column]) -> list[tuple[str, Column]
 
 def with_encoded(
     df: DataFrame,
-    columns: dict[str, Column],
+    columns: dict[str, str],
     writer_json: str,
     schema_id: int | None,
     out: str = "value",
 ) -> DataFrame:
     """``df`` plus binary column ``out``: the Avro body of ``writer_json`` from ``columns``.
 
-    ``columns`` maps the writer's top-level field names to Columns of ``df``; nested
-    records are taken from struct fields of the same names.  With ``schema_id`` the
-    body is framed (zero byte, id as big-endian int32).  Lengths and zigzag values are
-    projected first, so the final concatenation only references plain columns.
+    ``columns`` maps the writer's top-level field names to SQL expressions over ``df``
+    (usually column names); nested records are taken from struct fields of the same
+    names.  With ``schema_id`` the body is framed (zero byte, id as big-endian int32).
+    Lengths and zigzag values are projected first, so the final concatenation only
+    references plain columns.
     """
     leaves = _leaves(parse_schema(writer_json), columns)
-    base = list(df.columns)
+    base = [_q(c) for c in df.columns]
     staged = []
-    for i, (kind, col) in enumerate(leaves):
+    for i, (kind, expr) in enumerate(leaves):
         if kind == "bytes":
-            staged.append(col.alias(f"__enc_d{i}"))
-            staged.append(_zigzag(F.octet_length(col).cast("long")).alias(f"__enc_z{i}"))
+            staged.append(f"{expr} AS __enc_d{i}")
+            staged.append(f"{_zigzag_sql(f'CAST(octet_length({expr}) AS BIGINT)')} AS __enc_z{i}")
         else:
-            staged.append(_zigzag(col).alias(f"__enc_z{i}"))
-    cur = df.select(*base, *staged)
-    parts = [frame_header(schema_id)] if schema_id is not None else []
+            staged.append(f"{_zigzag_sql(expr)} AS __enc_z{i}")
+    parts = []
+    if schema_id is not None:
+        parts.append(f"X'{frame_header(schema_id).hex()}'")
     for i, (kind, _) in enumerate(leaves):
-        parts.append(_varint_from_zigzag(F.col(f"__enc_z{i}")))
+        parts.append(_varint_sql(f"__enc_z{i}"))
         if kind == "bytes":
-            parts.append(F.col(f"__enc_d{i}"))
-    return cur.select(*base, F.concat(*parts).alias(out))
+            parts.append(f"__enc_d{i}")
+    return _project_layers(df, [[*base, *staged], [*base, f"concat({', '.join(parts)}) AS {_q(out)}"]])

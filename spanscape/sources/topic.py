@@ -145,3 +145,12 @@ def messages_with_outcome(messages: DataFrame, registry: Registry, keep: list[st
         *[F.when(ok, F.col(c)).alias(c) for c in records.columns if c not in keep and c != "reason"],
         "reason",
     )
+
+
+def converted_events(messages: DataFrame, registry: Registry) -> DataFrame:
+    """partition, offset and message ``timestamp`` of every message that becomes a record."""
+    renamed = messages.withColumnRenamed("timestamp", "message_time")
+    classified = classify_messages(renamed, registry, keep=["partition", "offset", "message_time"])
+    return classified.where(F.col("reason").isNull()).select(
+        "partition", "offset", F.col("message_time").alias("timestamp")
+    )
