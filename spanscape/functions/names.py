@@ -49,3 +49,25 @@ def class_name(parts: Column) -> Column:
 def method_name(parts: Column) -> Column:
     """The last part, parentheses and parameter lists kept."""
     return F.when(F.size(parts) >= 2, F.element_at(parts, -1))
+
+
+# Reference SQL (DuckDB, view ``span_files``) for the parts and the last-two-parts rule.
+OPERATION_PARTS_SQL = """
+SELECT name,
+       CASE WHEN rtrim(name, '.') = '' AND name <> '' THEN []::VARCHAR[]
+            ELSE string_split(rtrim(name, '.'), '.') END AS parts
+FROM (SELECT DISTINCT fullyQualifiedOperationName AS name FROM span_files
+      WHERE fullyQualifiedOperationName IS NOT NULL)
+"""
+
+SPLIT_OPERATION_NAME_SQL = """
+SELECT name,
+       CASE WHEN len(p) >= 2 THEN array_to_string(p[1:len(p) - 2], '.') END AS "package",
+       CASE WHEN len(p) >= 2 THEN p[len(p) - 1] END AS "class",
+       CASE WHEN len(p) >= 2 THEN p[len(p)] END AS "method"
+FROM (SELECT name,
+             CASE WHEN rtrim(name, '.') = '' AND name <> '' THEN []::VARCHAR[]
+                  ELSE string_split(rtrim(name, '.'), '.') END AS p
+      FROM (SELECT DISTINCT fullyQualifiedOperationName AS name FROM span_files
+            WHERE fullyQualifiedOperationName IS NOT NULL))
+"""

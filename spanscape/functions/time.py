@@ -34,3 +34,13 @@ def epoch_millis(seconds: Column, nano_adjust: Column) -> Column:
 def span_millis(timestamp: Column) -> Column:
     """Epoch milliseconds of a span ``timestamp`` struct (seconds, nanoAdjust)."""
     return epoch_millis(timestamp.getField("seconds"), timestamp.getField("nanoAdjust"))
+
+
+# Reference SQL (DuckDB, view ``span_files``): exact milliseconds, null on overflow.
+EPOCH_MILLIS_SQL = """
+SELECT spanId, "timestamp".seconds AS seconds, "timestamp".nanoAdjust AS nanoAdjust,
+       CASE WHEN m BETWEEN -9223372036854775808 AND 9223372036854775807 THEN m::BIGINT END AS millis
+FROM (SELECT *, "timestamp".seconds::HUGEINT * 1000
+                + floor("timestamp".nanoAdjust / 1000000.0)::HUGEINT AS m
+      FROM span_files)
+"""

@@ -87,3 +87,30 @@ def from_start_offsets(messages: DataFrame, starts: DataFrame) -> DataFrame:
         .where(F.col("offset") >= F.col("start_offset"))
         .drop("start_offset")
     )
+
+
+# Reference SQL (DuckDB, views ``consumer_offsets`` and ``span_messages``).
+CURRENT_COMMITTED_OFFSETS_SQL = """
+SELECT group_id, topic, "partition", committed_offset, commit_time
+FROM (SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                                   ORDER BY commit_time DESC, committed_offset DESC) AS rn
+      FROM consumer_offsets)
+WHERE rn = 1
+"""
+
+CONSUMER_LAG_SQL = """
+WITH ext AS (
+  SELECT topic, "partition", min("offset") AS first_offset, max("offset") + 1 AS end_offset
+  FROM span_messages GROUP BY topic, "partition"
+), cur AS (
+  SELECT topic, "partition", committed_offset
+  FROM (SELECT *, row_number() OVER (PARTITION BY topic, "partition"
+                                     ORDER BY commit_time DESC, committed_offset DESC) AS rn
+        FROM consumer_offsets WHERE group_id = 'landscape-reconstructor')
+  WHERE rn = 1
+)
+SELECT e.topic, e."partition", first_offset, end_offset, committed_offset,
+       end_offset - CASE WHEN committed_offset BETWEEN first_offset AND end_offset
+                         THEN committed_offset ELSE first_offset END AS lag
+FROM ext e LEFT JOIN cur c ON e.topic = c.topic AND e."partition" = c."partition"
+"""

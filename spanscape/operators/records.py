@@ -131,3 +131,60 @@ def key_by_token(records: DataFrame) -> DataFrame:
 def record_struct() -> Column:
     """The record columns packed into one struct, in wire order."""
     return F.struct(*[F.col(c) for c in RECORD_COLUMNS])
+
+
+# Reference SQL (DuckDB, over a view ``span_files``) stating what the conversion and
+# the quarantine return; tests compare the DataFrame operators with it.
+_SPAN_CHECKS_SQL = """
+WITH s AS (
+  SELECT *,
+    "timestamp".seconds::HUGEINT * 1000 + floor("timestamp".nanoAdjust / 1000000.0)::HUGEINT AS ms,
+    CASE WHEN rtrim(fullyQualifiedOperationName, '.') = '' AND fullyQualifiedOperationName <> ''
+         THEN []::VARCHAR[]
+         ELSE string_split(rtrim(fullyQualifiedOperationName, '.'), '.') END AS p
+  FROM span_files
+), r AS (
+  SELECT *,
+    CASE WHEN spanId IS NULL OR landscapeToken IS NULL OR "timestamp" IS NULL
+              OR "timestamp".seconds IS NULL OR "timestamp".nanoAdjust IS NULL
+              OR hashCode IS NULL OR fullyQualifiedOperationName IS NULL OR hostname IS NULL
+              OR hostIpAddress IS NULL OR appName IS NULL OR appPid IS NULL OR appLanguage IS NULL
+         THEN 'null_field'
+         WHEN ms NOT BETWEEN -9223372036854775808 AND 9223372036854775807 THEN 'time_overflow'
+         WHEN len(p) < 2 THEN 'short_name' END AS reason
+  FROM s
+)
+"""
+
+SPANS_TO_RECORDS_SQL = (
+    _SPAN_CHECKS_SQL
+    + """
+SELECT landscapeToken, ms::BIGINT AS "timestamp",
+       struct_pack(ipAddress := hostIpAddress, hostName := hostname) AS node,
+       struct_pack(name := appName, pid := appPid, language := appLanguage) AS application,
+       array_to_string(p[1:len(p) - 2], '.') AS "package", p[len(p) - 1] AS "class", p[len(p)] AS "method",
+       hashCode
+FROM r WHERE reason IS NULL
+"""
+)
+
+VALIDATE_SPANS_SQL = (
+    _SPAN_CHECKS_SQL
+    + """
+SELECT spanId, landscapeToken, "timestamp", hashCode, fullyQualifiedOperationName, hostname,
+       hostIpAddress, appName, appPid, appLanguage, reason
+FROM r WHERE reason IS NOT NULL
+"""
+)
+
+KEY_BY_TOKEN_SQL = (
+    _SPAN_CHECKS_SQL
+    + """
+SELECT encode(landscapeToken) AS "key", landscapeToken, ms::BIGINT AS "timestamp",
+       struct_pack(ipAddress := hostIpAddress, hostName := hostname) AS node,
+       struct_pack(name := appName, pid := appPid, language := appLanguage) AS application,
+       array_to_string(p[1:len(p) - 2], '.') AS "package", p[len(p) - 1] AS "class", p[len(p)] AS "method",
+       hashCode
+FROM r WHERE reason IS NULL
+"""
+)

@@ -59,7 +59,7 @@ class Registry:
         pairs = []
         for sid in self.ids:
             pairs += [F.lit(sid), F.lit(self.schemas[sid][index])]
-        return F.create_map(*pairs).getItem(schema_id).cast(kind)
+        return F.create_map(*pairs)[schema_id].cast(kind)
 
 
 def frame_schema_id(value: Column) -> Column:
@@ -99,3 +99,33 @@ def resolve_writer_schemas(messages: DataFrame, registry: Registry) -> DataFrame
         F.when(known, registry.version(sid)).alias("version"),
         status.alias("status"),
     )
+
+
+# Reference SQL (DuckDB, views ``span_messages`` and ``writer_schemas``): frame id,
+# status and registry entry per message, and message counts per day and id.
+_FRAME_SQL = """
+SELECT *,
+  CASE WHEN value IS NULL OR octet_length(value) < 5 OR substr(hex(value), 1, 2) <> '00' THEN NULL
+       ELSE ('0x' || substr(hex(value), 3, 8))::BIGINT END AS uid
+FROM span_messages
+"""
+
+RESOLVE_WRITER_SCHEMAS_SQL = f"""
+WITH f AS ({_FRAME_SQL}),
+g AS (SELECT *, CASE WHEN uid >= 2147483648 THEN uid - 4294967296 ELSE uid END::INTEGER AS sid FROM f)
+SELECT g."partition", g."offset", g.sid AS schema_id,
+       w.subject, w.version,
+       CASE WHEN g.value IS NULL THEN 'null_value'
+            WHEN g.sid IS NULL THEN 'bad_frame'
+            WHEN w.schema_id IS NULL THEN 'unknown_schema'
+            ELSE 'known' END AS status
+FROM g LEFT JOIN writer_schemas w ON w.schema_id = g.sid
+"""
+
+WRITER_SCHEMA_USAGE_SQL = f"""
+WITH f AS ({_FRAME_SQL})
+SELECT ("timestamp" AT TIME ZONE 'UTC')::DATE AS day,
+       (CASE WHEN uid >= 2147483648 THEN uid - 4294967296 ELSE uid END)::INTEGER AS schema_id,
+       count(*) AS messages
+FROM f GROUP BY ALL
+"""

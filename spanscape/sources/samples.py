@@ -102,3 +102,40 @@ def load_record_samples(samples: DataFrame) -> DataFrame:
 def sample_rejects(samples: DataFrame) -> DataFrame:
     """The quarantine: sample_id, source and reason of every row that does not parse."""
     return parse_record_samples(samples).where(F.col("reason").isNotNull()).select("sample_id", "source", "reason")
+
+
+# Reference SQL (DuckDB, view ``record_samples``) for the accepted samples.
+LOAD_RECORD_SAMPLES_SQL = """
+WITH j AS (
+  SELECT sample_id, source, record_json::JSON AS v
+  FROM record_samples
+  WHERE json_valid(record_json) AND json_type(record_json) = 'OBJECT'
+), t AS (
+  SELECT *,
+    CASE WHEN json_type(v, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+           THEN TRY_CAST(json_extract(v, '$.timestamp')::VARCHAR AS BIGINT)
+         WHEN json_type(v, '$.timestamp') = 'VARCHAR'
+              AND regexp_full_match(json_extract_string(v, '$.timestamp'), '-?[0-9]+')
+           THEN TRY_CAST(json_extract_string(v, '$.timestamp') AS BIGINT) END AS ts
+  FROM j
+)
+SELECT sample_id, source,
+       json_extract_string(v, '$.landscapeToken') AS landscapeToken, ts AS "timestamp",
+       struct_pack(ipAddress := json_extract_string(v, '$.node.ipAddress'),
+                   hostName := json_extract_string(v, '$.node.hostName')) AS node,
+       struct_pack(name := json_extract_string(v, '$.application.name'),
+                   pid := json_extract_string(v, '$.application.pid'),
+                   language := json_extract_string(v, '$.application.language')) AS application,
+       json_extract_string(v, '$."package$"') AS "package",
+       json_extract_string(v, '$."class$"') AS "class",
+       json_extract_string(v, '$.method') AS "method",
+       json_extract_string(v, '$.hashCode') AS hashCode
+FROM t
+WHERE ts IS NOT NULL
+  AND json_type(v, '$.landscapeToken') = 'VARCHAR' AND json_type(v, '$.hashCode') = 'VARCHAR'
+  AND json_type(v, '$.method') = 'VARCHAR' AND json_type(v, '$."package$"') = 'VARCHAR'
+  AND json_type(v, '$."class$"') = 'VARCHAR'
+  AND json_type(v, '$.node.ipAddress') = 'VARCHAR' AND json_type(v, '$.node.hostName') = 'VARCHAR'
+  AND json_type(v, '$.application.name') = 'VARCHAR' AND json_type(v, '$.application.pid') = 'VARCHAR'
+  AND json_type(v, '$.application.language') = 'VARCHAR'
+"""
