@@ -53,6 +53,9 @@ def stream_path(path: str) -> str:
 
     A file stream needs a directory or a glob; writing the last character as a
     character class turns a single file (or folder) into a glob that matches exactly it.
+    A path that is already a glob is returned unchanged.
     """
     path = path.rstrip("/")
+    if any(c in path for c in "*?[{"):
+        return path
     return f"{path[:-1]}[{path[-1]}]"
