@@ -6,7 +6,6 @@ from spanscape.functions.names import (
     method_name,
     operation_parts,
     package_name,
-    part_count,
 )
 from spanscape.functions.time import epoch_millis, span_millis
 
@@ -18,6 +17,5 @@ __all__ = [
     "murmur2",
     "operation_parts",
     "package_name",
-    "part_count",
     "span_millis",
 ]

@@ -11,44 +11,61 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DOT = r"\."
 
+def operation_parts_sql(name: str) -> str:
+    """SQL text of :func:`operation_parts` over a SQL expression."""
+    trimmed = f"TRIM(TRAILING '.' FROM {name})"
+    return (
+        f"CASE WHEN {name} IS NULL THEN CAST(NULL AS ARRAY<STRING>) "
+        f"WHEN {trimmed} = '' AND {name} != '' THEN CAST(array() AS ARRAY<STRING>) "
+        f"ELSE split({trimmed}, '\\\\.', -1) END"
+    )
 
-def operation_parts(name: Column) -> Column:
-    """The dot-separated parts of ``name`` with trailing empty parts dropped.
 
-    A name made only of dots gives an empty array; the empty name gives ``[""]``.
-    Only dots at the very end are dropped, so ``"a.C.m.\\n"`` keeps four parts.
+def has_two_parts_sql(name: str) -> str:
+    """SQL text: whether ``name`` splits into at least two parts.
+
+    Equivalent to ``size(parts) >= 2`` without building the parts: after the trailing
+    dots are removed, at least one dot must remain.
     """
-    trimmed = F.rtrim(name, F.lit("."))
-    return (
-        F.when(name.isNull(), F.lit(None))
-        .when((trimmed == F.lit("")) & (name != F.lit("")), F.array().cast("array<string>"))
-        .otherwise(F.split(trimmed, _DOT, -1))
-    )
+    return f"instr(TRIM(TRAILING '.' FROM {name}), '.') > 0"
+
+
+def operation_parts(name: str) -> Column:
+    """The dot-separated parts of ``name`` (a column name or SQL expression).
+
+    Trailing empty parts are dropped; a name made only of dots gives an empty array and
+    the empty name gives ``[""]``.  Only dots at the very end are dropped, so
+    ``"a.C.m.\\n"`` keeps four parts.
+    """
+    return F.expr(operation_parts_sql(name))
+
+
+def package_name_sql(parts: str) -> str:
+    return f"CASE WHEN size({parts}) >= 2 THEN array_join(slice({parts}, 1, size({parts}) - 2), '.') END"
 
 
-def part_count(name: Column) -> Column:
-    """Number of parts of ``name`` (see :func:`operation_parts`); at least two are needed."""
-    return F.size(operation_parts(name))
+def class_name_sql(parts: str) -> str:
+    return f"CASE WHEN size({parts}) >= 2 THEN element_at({parts}, -2) END"
 
 
-def package_name(parts: Column) -> Column:
+def method_name_sql(parts: str) -> str:
+    return f"CASE WHEN size({parts}) >= 2 THEN element_at({parts}, -1) END"
+
+
+def package_name(parts: str) -> Column:
     """All parts but the last two, joined with dots; ``""`` when there are exactly two."""
-    return F.when(
-        F.size(parts) >= 2,
-        F.array_join(F.slice(parts, F.lit(1), F.size(parts) - F.lit(2)), "."),
-    )
+    return F.expr(package_name_sql(parts))
 
 
-def class_name(parts: Column) -> Column:
+def class_name(parts: str) -> Column:
     """The next-to-last part."""
-    return F.when(F.size(parts) >= 2, F.element_at(parts, -2))
+    return F.expr(class_name_sql(parts))
 
 
-def method_name(parts: Column) -> Column:
+def method_name(parts: str) -> Column:
     """The last part, parentheses and parameter lists kept."""
-    return F.when(F.size(parts) >= 2, F.element_at(parts, -1))
+    return F.expr(method_name_sql(parts))
 
 
 # Reference SQL (DuckDB, view ``span_files``) for the parts and the last-two-parts rule.

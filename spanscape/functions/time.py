@@ -5,35 +5,41 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NANOS_PER_MILLI = 1_000_000
+def epoch_millis_sql(seconds: str, nano_adjust: str) -> str:
+    """SQL text of :func:`epoch_millis` over two SQL expressions."""
+    q = f"CAST(floor(CAST({nano_adjust} AS DOUBLE) / 1000000D) AS BIGINT)"
+    direct = f"try_add(try_multiply({seconds}, 1000L), {q})"
+    shifted = (
+        f"CASE WHEN {seconds} > 0 THEN try_add(try_multiply({seconds} - 3L, 1000L), {q} + 3000L) "
+        f"ELSE try_add(try_multiply({seconds} + 3L, 1000L), {q} - 3000L) END"
+    )
+    return (
+        f"CASE WHEN {seconds} IS NULL OR {nano_adjust} IS NULL THEN CAST(NULL AS BIGINT) "
+        f"ELSE coalesce({direct}, {shifted}) END"
+    )
 
 
-def epoch_millis(seconds: Column, nano_adjust: Column) -> Column:
+def epoch_millis(seconds: str, nano_adjust: str) -> Column:
     """``seconds * 1000 + floor(nano_adjust / 1e6)``, exact, or null on 64-bit overflow.
 
-    ``nano_adjust`` is a signed nanosecond offset that may be negative or exceed one
-    second, so (1 s, -1 ns) is 999 ms.  The result is null when an input is null or when
-    the exact result does not fit a signed long.  Plain long arithmetic throughout: the
-    first attempt overflows only when ``seconds * 1000`` alone does, and the second
-    moves three seconds into the small millisecond term so that any exact result near
-    the boundary is still reached without an intermediate overflow.
+    Arguments are column names or SQL expressions.  ``nano_adjust`` is a signed
+    nanosecond offset that may be negative or exceed one second, so (1 s, -1 ns) is
+    999 ms.  The result is null when an input is null or when the exact result does
+    not fit a signed long.  Plain long arithmetic throughout: the first attempt
+    overflows only when ``seconds * 1000`` alone does, and the second moves three
+    seconds into the small millisecond term so that any exact result near the boundary
+    is still reached without an intermediate overflow.
     """
-    millis_part = F.floor(nano_adjust.cast("long") / F.lit(_NANOS_PER_MILLI)).cast("long")
-    direct = F.try_add(F.try_multiply(seconds, F.lit(1000)), millis_part)
-    shifted = F.when(
-        seconds > 0,
-        F.try_add(F.try_multiply(seconds - F.lit(3), F.lit(1000)), millis_part + F.lit(3000)),
-    ).otherwise(
-        F.try_add(F.try_multiply(seconds + F.lit(3), F.lit(1000)), millis_part - F.lit(3000))
-    )
-    return F.when(seconds.isNull() | nano_adjust.isNull(), F.lit(None).cast("long")).otherwise(
-        F.coalesce(direct, shifted)
-    )
+    return F.expr(epoch_millis_sql(seconds, nano_adjust))
+
+
+def span_millis_sql(timestamp: str = "`timestamp`") -> str:
+    return epoch_millis_sql(f"{timestamp}.seconds", f"{timestamp}.nanoAdjust")
 
 
-def span_millis(timestamp: Column) -> Column:
+def span_millis(timestamp: str = "`timestamp`") -> Column:
     """Epoch milliseconds of a span ``timestamp`` struct (seconds, nanoAdjust)."""
-    return epoch_millis(timestamp.getField("seconds"), timestamp.getField("nanoAdjust"))
+    return F.expr(span_millis_sql(timestamp))
 
 
 # Reference SQL (DuckDB, view ``span_files``): exact milliseconds, null on overflow.

@@ -56,3 +56,4 @@ def read_records_by_token(spark: SparkSession, path: str, token: str | None = No
             F.col("landscapeToken") == F.lit(token)
         )
     return df.drop(TOKEN_FOLDER)
+

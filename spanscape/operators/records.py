@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanscape.functions.names import (
-    class_name,
-    method_name,
-    operation_parts,
-    package_name,
+    class_name_sql,
+    has_two_parts_sql,
+    method_name_sql,
+    operation_parts_sql,
+    package_name_sql,
 )
-from spanscape.functions.time import span_millis
+from spanscape.functions.time import span_millis_sql
 from spanscape.schemas import RECORD_COLUMNS, SPAN_COLUMNS
 
 NULL_FIELD = "null_field"
@@ -29,44 +30,36 @@ SHORT_NAME = "short_name"
 # Reasons a typed span is rejected, in the order they are checked.
 SPAN_REASONS = (NULL_FIELD, TIME_OVERFLOW, SHORT_NAME)
 
+_NAME = "fullyQualifiedOperationName"
 
-def _any_null(df: DataFrame) -> Column:
-    cond = F.col("timestamp").isNull()
-    cond = cond | F.col("timestamp.seconds").isNull() | F.col("timestamp.nanoAdjust").isNull()
-    for name in SPAN_COLUMNS:
-        if name != "timestamp":
-            cond = cond | F.col(name).isNull()
-    return cond
 
-
-def span_reject_reason(df: DataFrame) -> Column:
-    """The first reason a span of ``df`` cannot be converted, or null when it is valid."""
-    parts = operation_parts(F.col("fullyQualifiedOperationName"))
+def span_reject_reason_sql() -> str:
+    """SQL text: the first reason a span cannot be converted, or null when it is valid."""
+    nulls = ["`timestamp` IS NULL", "`timestamp`.seconds IS NULL", "`timestamp`.nanoAdjust IS NULL"]
+    nulls += [f"`{c}` IS NULL" for c in SPAN_COLUMNS if c != "timestamp"]
     return (
-        F.when(_any_null(df), F.lit(NULL_FIELD))
-        .when(span_millis(F.col("timestamp")).isNull(), F.lit(TIME_OVERFLOW))
-        .when(F.size(parts) < 2, F.lit(SHORT_NAME))
+        f"CASE WHEN {' OR '.join(nulls)} THEN '{NULL_FIELD}' "
+        f"WHEN ({span_millis_sql()}) IS NULL THEN '{TIME_OVERFLOW}' "
+        f"WHEN NOT {has_two_parts_sql(_NAME)} THEN '{SHORT_NAME}' END"
     )
 
 
+def span_reject_reason() -> Column:
+    """The first reason a span cannot be converted, or null when it is valid."""
+    return F.expr(span_reject_reason_sql())
+
+
 def record_columns(parts_col: str = "__parts") -> list[Column]:
     """The record columns, in wire order, of a span frame that already holds ``parts_col``."""
-    parts = F.col(parts_col)
+    p = f"`{parts_col}`"
     return [
         F.col("landscapeToken"),
-        span_millis(F.col("timestamp")).alias("timestamp"),
-        F.struct(
-            F.col("hostIpAddress").alias("ipAddress"),
-            F.col("hostname").alias("hostName"),
-        ).alias("node"),
-        F.struct(
-            F.col("appName").alias("name"),
-            F.col("appPid").alias("pid"),
-            F.col("appLanguage").alias("language"),
-        ).alias("application"),
-        package_name(parts).alias("package"),
-        class_name(parts).alias("class"),
-        method_name(parts).alias("method"),
+        F.expr(span_millis_sql()).alias("timestamp"),
+        F.expr("named_struct('ipAddress', hostIpAddress, 'hostName', hostname)").alias("node"),
+        F.expr("named_struct('name', appName, 'pid', appPid, 'language', appLanguage)").alias("application"),
+        F.expr(package_name_sql(p)).alias("package"),
+        F.expr(class_name_sql(p)).alias("class"),
+        F.expr(method_name_sql(p)).alias("method"),
         F.col("hashCode"),
     ]
 
@@ -78,18 +71,18 @@ def to_records(spans: DataFrame, keep: list[str] | None = None) -> DataFrame:
     in front of the record columns.
     """
     keep = keep or []
-    with_parts = spans.withColumn("__parts", operation_parts(F.col("fullyQualifiedOperationName")))
+    with_parts = spans.withColumn("__parts", F.expr(operation_parts_sql(_NAME)))
     return with_parts.select(*[F.col(c) for c in keep], *record_columns())
 
 
 def with_reject_reason(spans: DataFrame) -> DataFrame:
     """``spans`` plus a ``reason`` column, null for convertible spans."""
-    return spans.withColumn("reason", span_reject_reason(spans))
+    return spans.withColumn("reason", span_reject_reason())
 
 
 def spans_to_records(spans: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One landscape record per valid span, repeats kept; invalid spans are left out."""
-    valid = spans.where(span_reject_reason(spans).isNull())
+    valid = spans.where(span_reject_reason().isNull())
     return to_records(valid, keep)
 
 
@@ -112,7 +105,7 @@ def require_valid_spans(spans: DataFrame) -> DataFrame:
     The check is a filter, not a projected column, so Catalyst cannot prune it when a
     caller only counts rows or selects a few columns.
     """
-    reason = span_reject_reason(spans)
+    reason = span_reject_reason()
     check = F.when(reason.isNull(), F.lit(True)).otherwise(
         F.raise_error(F.concat(F.lit("invalid span: "), reason))
     )

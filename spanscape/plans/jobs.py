@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanscape.functions.hashing import kafka_partition
+from spanscape.functions.hashing import with_kafka_partition
 from spanscape.functions.names import class_name, method_name, operation_parts, package_name
 from spanscape.functions.time import span_millis
 from spanscape.operators import layout, offsets, structure, throughput
@@ -56,7 +56,7 @@ def epoch_millis_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "spanId",
         F.col("timestamp.seconds").alias("seconds"),
         F.col("timestamp.nanoAdjust").alias("nanoAdjust"),
-        span_millis(F.col("timestamp")).alias("millis"),
+        span_millis().alias("millis"),
     )
 
 
@@ -68,18 +68,17 @@ def _distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def operation_parts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct operation name with its dot-separated parts."""
-    return _distinct_names(spark, data_dir).select("name", operation_parts(F.col("name")).alias("parts"))
+    return _distinct_names(spark, data_dir).select("name", operation_parts("name").alias("parts"))
 
 
 def split_operation_name_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct operation name with package, class and method (null when too short)."""
-    names = _distinct_names(spark, data_dir).withColumn("__parts", operation_parts(F.col("name")))
-    parts = F.col("__parts")
+    names = _distinct_names(spark, data_dir).withColumn("__parts", operation_parts("name"))
     return names.select(
         "name",
-        package_name(parts).alias("package"),
-        class_name(parts).alias("class"),
-        method_name(parts).alias("method"),
+        package_name("__parts").alias("package"),
+        class_name("__parts").alias("class"),
+        method_name("__parts").alias("method"),
     )
 
 
@@ -141,13 +140,8 @@ def landscape_records_for_token_job(spark: SparkSession, data_dir: str, token: s
 
 def route_records_by_token_job(spark: SparkSession, data_dir: str, partitions: int = RECORD_TOPIC_PARTITIONS) -> DataFrame:
     """The record-topic partition a keyed producer picks for every converted record."""
-    records = records_from_topic_job(spark, data_dir)
-    return records.select(
-        "partition",
-        "offset",
-        "landscapeToken",
-        kafka_partition(F.col("landscapeToken"), partitions).alias("out_partition"),
-    )
+    records = records_from_topic_job(spark, data_dir).select("partition", "offset", "landscapeToken")
+    return with_kafka_partition(records, "landscapeToken", partitions)
 
 
 def writer_schema_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:

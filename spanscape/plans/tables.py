@@ -34,11 +34,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df``, redistributed round-robin when it has fewer partitions than the cluster has cores.
+
+    A topic landed as a few large row groups is read by a few tasks, which would then
+    decode every message alone.  Batch jobs do not depend on physical row order
+    (they order by partition and offset where it matters), so a small round-robin
+    shuffle buys full parallelism; inputs that already have enough splits (any table
+    at cluster scale) are left as they are, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df._jdf.rdd().getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def span_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "span_messages")
+    return spread(read_table(spark, data_dir, "span_messages"))
 
 
 def span_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Conversion costs about as much per row as the scan itself, so a shuffle to spread
+    # the rows would cost more than it saves; the files are read as they are split.
     return read_table(spark, data_dir, "span_files")
 
 

@@ -112,7 +112,7 @@ def classify_messages(messages: DataFrame, registry: Registry, keep: list[str] |
     decoded = decode_messages(messages, registry, keep)
     spans = _span_fields(decoded, keep + ["reason"])
     return spans.withColumn(
-        "reason", F.coalesce(F.col("reason"), span_reject_reason(spans))
+        "reason", F.coalesce(F.col("reason"), span_reject_reason())
     )
 
 

@@ -62,21 +62,21 @@ TIMES = [
 
 def test_operation_name_rule(spark):
     df = spark.createDataFrame([(n,) for n, _ in NAMES], "name string")
-    p = operation_parts(F.col("name"))
-    got = {r[0]: (r[1], r[2], r[3]) for r in df.select("name", package_name(p), class_name(p), method_name(p)).collect()}
+    parts = df.withColumn("p", operation_parts("name"))
+    got = {r[0]: (r[1], r[2], r[3]) for r in parts.select("name", package_name("p"), class_name("p"), method_name("p")).collect()}
     for name, want in NAMES:
         assert got[name] == (want if want else (None, None, None)), name
 
 
 def test_operation_parts_edges(spark):
     df = spark.createDataFrame([("",), ("...",), ("a.C.m.\n",), ("..C.m",)], "name string")
-    got = {r[0]: r[1] for r in df.select("name", operation_parts(F.col("name"))).collect()}
+    got = {r[0]: r[1] for r in df.select("name", operation_parts("name")).collect()}
     assert got == {"": [""], "...": [], "a.C.m.\n": ["a", "C", "m", "\n"], "..C.m": ["", "", "C", "m"]}
 
 
 def test_epoch_millis_rounds_down_and_detects_overflow(spark):
     df = spark.createDataFrame([(s, n) for s, n, _ in TIMES], "s long, n int")
-    got = [r[0] for r in df.select(epoch_millis(F.col("s"), F.col("n"))).collect()]
+    got = [r[0] for r in df.select(epoch_millis("s", "n")).collect()]
     assert got == [m for _, _, m in TIMES]
 
 
@@ -84,7 +84,7 @@ def test_epoch_millis_rounds_down_and_detects_overflow(spark):
 @given(st.lists(st.tuples(st.integers(-(2**62), 2**62), st.integers(-(2**31), 2**31 - 1)), min_size=1, max_size=60))
 def test_epoch_millis_property(spark, pairs):
     df = spark.createDataFrame(pairs, "s long, n int")
-    got = [r[0] for r in df.select(epoch_millis(F.col("s"), F.col("n"))).collect()]
+    got = [r[0] for r in df.select(epoch_millis("s", "n")).collect()]
     want = []
     for s, n in pairs:
         m = s * 1000 + n // 1_000_000
@@ -96,11 +96,12 @@ def test_epoch_millis_property(spark, pairs):
 @given(st.lists(st.text(alphabet=st.characters(blacklist_characters=".", blacklist_categories=("Cs",)), min_size=1), min_size=2, max_size=6))
 def test_join_then_split_gives_the_parts_back(spark, parts):
     name = ".".join(parts)
-    row = spark.createDataFrame([(name,)], "name string").select(
-        package_name(operation_parts(F.col("name"))),
-        class_name(operation_parts(F.col("name"))),
-        method_name(operation_parts(F.col("name"))),
-    ).first()
+    row = (
+        spark.createDataFrame([(name,)], "name string")
+        .withColumn("p", operation_parts("name"))
+        .select(package_name("p"), class_name("p"), method_name("p"))
+        .first()
+    )
     rebuilt = ".".join([x for x in (row[0],) if x] + [row[1], row[2]])
     assert rebuilt == name
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 import brute
 from conftest import data_dir
 from helpers import diff, spark_rows
+from spanscape.operators.records import spans_to_records
 from spanscape.plans import jobs, tables
 from spanscape.sources.messages import decode_record_messages
 from spanscape.sources.samples import sample_rejects
@@ -80,14 +81,15 @@ def _plan(df) -> str:
 
 
 def test_conversion_is_one_fused_stage(spark):
-    plan = _plan(jobs.spans_to_records_job(spark, data_dir("sf0.01")))
+    spans = tables.read_table(spark, data_dir("sf0.01"), "span_files")
+    plan = _plan(spans_to_records(spans))
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "WholeStageCodegen" in plan or "*(" in plan
 
 
 def test_filters_and_columns_reach_the_scan(spark):
-    records = jobs.spans_to_records_job(spark, data_dir("sf0.01"))
+    records = spans_to_records(tables.read_table(spark, data_dir("sf0.01"), "span_files"))
     df = records.where(F.col("node.hostName") == "x").select("landscapeToken")
     plan = _plan(df)
     assert "PushedFilters: [" in plan and "hostname" in plan.split("PushedFilters")[1][:200]

@@ -82,7 +82,7 @@ def test_strict_validation_fails_even_when_only_counting(spark):
 
 def test_strict_validation_passes_clean_spans(spark):
     spans = tables.span_files(spark, data_dir("sf0.01"))
-    valid = spans.where(span_reject_reason(spans).isNull())
+    valid = spans.where(span_reject_reason().isNull())
     assert require_valid_spans(valid).count() == valid.count()
 
 
