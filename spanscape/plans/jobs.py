@@ -24,7 +24,7 @@ from spanscape.plans import tables
 from spanscape.schemas import RECORD_COLUMNS, RECORD_SCHEMA_ID, SERVICE_GROUP, SPAN_SCHEMA_ID
 from spanscape.sources import messages as wire
 from spanscape.sources import registry as reg
-from spanscape.session import work_dir
+from spanscape.session import materialize, work_dir
 from spanscape.sources import samples, topic
 
 # Partition count of the record topic, for routing when none is given.
@@ -205,13 +205,19 @@ def converted_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def throughput_blocks_job(spark: SparkSession, data_dir: str, n: int = throughput.DEFAULT_BLOCK) -> DataFrame:
-    """Full count windows of n converted messages per partition, with elapsed message time."""
-    return throughput.message_blocks(converted_events_job(spark, data_dir), n)
+    """Full count windows of n converted messages per partition, with elapsed message time.
+
+    Numbering reads the events twice (bucket counts, then the rows), so the decoded
+    events (three numbers per message) are written once instead of decoded twice.
+    """
+    events = materialize(converted_events_job(spark, data_dir), "converted_events")
+    return throughput.message_blocks(events, n)
 
 
 def throughput_blocks_by_token_job(spark: SparkSession, data_dir: str, n: int = throughput.DEFAULT_BLOCK) -> DataFrame:
     """Full count windows of n records per landscape, with elapsed span time."""
-    return throughput.token_blocks(records_from_topic_job(spark, data_dir), n)
+    records = records_from_topic_job(spark, data_dir).select("landscapeToken", "timestamp", "partition", "offset")
+    return throughput.token_blocks(materialize(records, "token_events"), n)
 
 
 # --- consumer offsets --------------------------------------------------------------

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -59,3 +59,16 @@ def stream_path(path: str) -> str:
     if any(c in path for c in "*?[{"):
         return path
     return f"{path[:-1]}[{path[-1]}]"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the checkpoint root and return the table read back.
+
+    Used where a plan would otherwise compute an expensive input twice (for example a
+    decode feeding both a count table and the rows it numbers).  The written table cuts
+    the lineage, so a lost executor re-reads files instead of re-running the decode.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
