@@ -110,17 +110,17 @@ def resolve_writer_schemas_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_spans_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed spans of every decodable message, with partition, offset and schema id."""
-    return topic.decode_spans(tables.span_messages(spark, data_dir), tables.registry(spark, data_dir))
+    return topic.decode_spans(tables.messages_to_decode(spark, data_dir), tables.registry(spark, data_dir))
 
 
 def message_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that cannot become records: partition, offset and first failing reason."""
-    return topic.message_rejects(tables.span_messages(spark, data_dir), tables.registry(spark, data_dir))
+    return topic.message_rejects(tables.messages_to_decode(spark, data_dir), tables.registry(spark, data_dir))
 
 
 def records_from_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landscape records of the topic, tagged with partition and offset of their message."""
-    return topic.records_from_messages(tables.span_messages(spark, data_dir), tables.registry(spark, data_dir))
+    return topic.records_from_messages(tables.messages_to_decode(spark, data_dir), tables.registry(spark, data_dir))
 
 
 def busiest_token(records: DataFrame) -> DataFrame:
@@ -134,8 +134,12 @@ def landscape_records_for_token_job(spark: SparkSession, data_dir: str, token: s
     records = records_from_topic_job(spark, data_dir)
     if token is not None:
         return records.where(F.col("landscapeToken") == F.lit(token))
-    # A one-row frame: the join is a broadcast filter, no shuffle of the records.
-    return records.join(F.broadcast(busiest_token(records)), "landscapeToken", "left_semi")
+    # Finding the busiest landscape reads all records once more; write the decoded
+    # records once instead of decoding twice.  The one-row token frame is broadcast,
+    # so selecting its records needs no shuffle.
+    records = materialize(records, "records_from_topic")
+    chosen = records.join(F.broadcast(busiest_token(records)), "landscapeToken", "left_semi")
+    return chosen.select(*records.columns)
 
 
 def route_records_by_token_job(spark: SparkSession, data_dir: str, partitions: int = RECORD_TOPIC_PARTITIONS) -> DataFrame:
@@ -174,7 +178,7 @@ def decode_record_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconstruct_backfill_job(spark: SparkSession, data_dir: str, schema_id: int = RECORD_SCHEMA_ID) -> DataFrame:
     """(key, value) record messages for every convertible message of the retained topic."""
     registry = tables.registry(spark, data_dir)
-    records = topic.records_from_messages(tables.span_messages(spark, data_dir), registry)
+    records = topic.records_from_messages(tables.messages_to_decode(spark, data_dir), registry)
     return wire.encode_records(records, schema_id, registry.writer_json(schema_id))
 
 
@@ -201,7 +205,7 @@ def approx_landscape_size_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def converted_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """partition, offset and message time of every message the service converts."""
-    return topic.converted_events(tables.span_messages(spark, data_dir), tables.registry(spark, data_dir))
+    return topic.converted_events(tables.messages_to_decode(spark, data_dir), tables.registry(spark, data_dir))
 
 
 def throughput_blocks_job(spark: SparkSession, data_dir: str, n: int = throughput.DEFAULT_BLOCK) -> DataFrame:

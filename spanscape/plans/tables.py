@@ -50,7 +50,12 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def span_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "span_messages"))
+    return read_table(spark, data_dir, "span_messages")
+
+
+def messages_to_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The span topic for batch jobs that decode it, spread over the cluster's cores."""
+    return spread(span_messages(spark, data_dir))
 
 
 def span_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from spanscape.schemas import RECORD_AVRO, RECORD_SCHEMA_ID, SERVICE_GROUP
 from spanscape.sources.messages import encode_records
 from spanscape.sources.registry import Registry
 from spanscape.sources.topic import messages_with_outcome
-from spanscape.streaming.sinks import read_batches, write_batch
+from spanscape.streaming.sinks import read_batches, write_batch, write_batch_row
 
 OUTPUT_SCHEMA = T.StructType(
     [
@@ -152,12 +152,15 @@ def start_reconstruction(
     Records go to ``output_topic`` through Kafka when it is given (with
     ``kafka_options`` such as ``kafka.bootstrap.servers``), else to ``layout.records``.
     With ``commit_group`` the largest converted-or-rejected offset plus one of every
-    partition is committed to ``layout.commits`` after each batch.
+    partition is committed to ``layout.commits`` after each batch (strict mode stops
+    on the first rejected message and commits through the stream checkpoint only).
     """
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    # The conversion is declared once on the stream; each micro-batch only writes it.
+    outcome_stream = classified_records(messages, registry, output_schema_id, strict)
+
+    def process(outcome: DataFrame, batch_id: int) -> None:
         started = _now_ms()
-        outcome = classified_records(batch, registry, output_schema_id, strict)
         if strict:
             # Every row that survives the strict check is a record; filtering on the
             # reason again would let Catalyst skip the check, so the rows go out as is.
@@ -185,9 +188,8 @@ def start_reconstruction(
                 reject_stats = Observation(f"rejects_{batch_id}_{uuid.uuid4().hex}")
                 write_batch(rejects.observe(reject_stats, F.count(F.lit(1)).alias("rejects")), layout.quarantine, batch_id)
                 rejected = int(reject_stats.get["rejects"])
-            if commit_group:
-                source = batch if strict else outcome
-                commits = source.groupBy("topic", "partition").agg(
+            if commit_group and not strict:
+                commits = outcome.groupBy("topic", "partition").agg(
                     (F.max("offset") + F.lit(1)).alias("committed_offset")
                 )
                 write_batch(
@@ -202,13 +204,13 @@ def start_reconstruction(
                     layout.commits,
                     batch_id,
                 )
-            row = (int(stats.get["records"]), rejected, started, _now_ms())
-            write_batch(spark.createDataFrame([row], METRICS_SCHEMA).coalesce(1), layout.metrics, batch_id)
+            row = {"records": int(stats.get["records"]), "rejects": rejected, "started_ms": started, "finished_ms": _now_ms()}
+            write_batch_row(spark, layout.metrics, batch_id, row)
         finally:
             if not strict:
                 outcome.unpersist()
 
-    writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", layout.checkpoint)
+    writer = outcome_stream.writeStream.foreachBatch(process).option("checkpointLocation", layout.checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:
@@ -228,7 +230,7 @@ def read_quarantine(spark: SparkSession, layout: ServiceLayout) -> DataFrame:
 
 def read_metrics(spark: SparkSession, layout: ServiceLayout) -> DataFrame:
     """One row per completed batch: batch_id, records, rejects, started_ms, finished_ms."""
-    return read_batches(spark, layout.metrics, METRICS_SCHEMA, keep_batch_id=True)
+    return read_batches(spark, layout.metrics, METRICS_SCHEMA, keep_batch_id=True, fmt="json")
 
 
 def read_commits(spark: SparkSession, layout: ServiceLayout) -> DataFrame:

@@ -9,6 +9,8 @@ folders as one table partitioned by ``batch_id``.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -26,11 +28,33 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType, keep_batch_id: bool = False) -> DataFrame:
+def write_batch_row(spark: SparkSession, root: str, batch_id: int, row: dict) -> None:
+    """Write one small JSON row for a micro-batch straight to the file system.
+
+    Per-batch bookkeeping (a handful of numbers) does not need a Spark job; the file is
+    replaced when the batch is replayed, like :func:`write_batch` folders.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{batch_folder(root, batch_id)}/part-00000.json")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray((json.dumps(row) + "\n").encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_batches(
+    spark: SparkSession,
+    root: str,
+    schema: T.StructType,
+    keep_batch_id: bool = False,
+    fmt: str = "parquet",
+) -> DataFrame:
     """All batch folders under ``root`` as one table with ``schema`` (empty when none yet)."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
     if not path_exists(spark, root):
         df = spark.createDataFrame([], full)
     else:
-        df = spark.read.schema(full).parquet(root)
+        df = spark.read.schema(full).format(fmt).load(root)
     return df if keep_batch_id else df.drop(BATCH_COLUMN)
