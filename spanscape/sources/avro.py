@@ -1,19 +1,26 @@
-"""Avro binary wire format as native Spark Column expressions.
+"""Avro binary wire format: schemas, resolution, native encoding and native decoding.
 
 Messages on the span and record topics are framed the way a schema registry expects:
 a zero byte, the writer schema id as four big-endian bytes, then the Avro binary body.
 Bodies use only zigzag varints (int, long), length-prefixed UTF-8 strings and nested
-records, so both directions can be written with built-in functions and stay inside
-whole-stage code generation: no Python worker, no per-row UDF.
-
-Decoding walks the body with a position column.  At each step one 8-byte window at the
-current position is read as a long (``conv(hex(substring(...)))``), and the varint,
-the string length and the next position are derived from it with bit arithmetic.  Each
-writer schema id gets its own resolved step list (fields matched by name, extra writer
-fields skipped, ``int`` promoted to ``long``); rows pick their steps with a ``CASE`` on
-the schema id, so one scan decodes a stream that mixes schema versions.  A body that
-ends early, a negative length or an over-long varint leaves the position null, and the
-row is reported as undecodable instead of raising.
+records.
+
+* Schemas are parsed on the driver, and each writer schema is resolved against the
+  reader schema into a flat step list: fields matched by name, extra writer fields
+  skipped, ``int`` promoted to ``long``, reader defaults filled in.  A writer that
+  cannot be read (another record name, a missing field without default) gets no plan,
+  and its messages are reported as undecodable.
+* Encoding (:func:`with_encoded`) is built-in expressions only and stays inside
+  whole-stage code generation.
+* Decoding has two engines behind :func:`decode_bodies`: Arrow batches in Python
+  workers (the default, :mod:`spanscape.sources.avro_arrow`) and a native walk
+  (:func:`decode_bodies_sql`).  The native walk keeps a position column; at each step
+  one 8-byte window at the current position is read as a long
+  (``conv(hex(substring(...)))``) and the varint, the string length and the next
+  position follow with bit arithmetic.  Rows pick their steps with a ``CASE`` on the
+  schema id, so one scan decodes a stream that mixes schema versions.  A body that ends
+  early, a negative length or an over-long varint leaves the position null, and the row
+  is reported as undecodable instead of raising.
 """
 
 from __future__ import annotations
@@ -22,8 +29,7 @@ import json
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 FRAME_BYTES = 5

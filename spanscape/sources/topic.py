@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spanscape.operators.records import span_reject_reason, to_records
 from spanscape.schemas import MESSAGE_SCHEMA, SPAN_AVRO, SPAN_COLUMNS
+from spanscape.session import stream_path
 from spanscape.sources.avro import decode_bodies
 from spanscape.sources.registry import (
     BAD_PAYLOAD,
@@ -51,6 +52,7 @@ def read_span_topic(
             .option("subscribe", topic)
             .option("startingOffsets", "earliest")
             .option("includeHeaders", "true")
+            .option("failOnDataLoss", "true")
         )
         if not streaming:
             reader = reader.option("endingOffsets", "latest")
@@ -63,7 +65,7 @@ def read_span_topic(
         reader = spark.readStream.schema(MESSAGE_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(path)
+        return reader.parquet(stream_path(path))
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
 

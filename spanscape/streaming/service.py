@@ -16,6 +16,7 @@ the original service stops on its first bad message.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from dataclasses import dataclass
@@ -25,10 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from spanscape.schemas import RECORD_AVRO, RECORD_SCHEMA_ID, SERVICE_GROUP
+from spanscape.schemas import RECORD_AVRO, RECORD_SCHEMA_ID
 from spanscape.sources.messages import encode_records
 from spanscape.sources.registry import Registry
-from spanscape.sources.topic import messages_with_outcome
+from spanscape.sources.topic import messages_with_outcome, read_span_topic
 from spanscape.streaming.sinks import read_batches, write_batch, write_batch_row
 
 OUTPUT_SCHEMA = T.StructType(
@@ -245,5 +246,52 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def default_group() -> str:
-    return SERVICE_GROUP
+def run_reconstruction_service(
+    spark: SparkSession,
+    *,
+    span_topic: str,
+    registry_table: str,
+    root: str,
+    record_topic: str | None = None,
+    output_schema_id: int = RECORD_SCHEMA_ID,
+    bootstrap_servers: str | None = None,
+    messages_path: str | None = None,
+    strict: bool = False,
+    commit_group: str | None = None,
+    starting_offsets: dict[int, int] | None = None,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Start the service from names: topics, registry table path and a folder root.
+
+    The span topic is read from Kafka (``bootstrap_servers``) or from message files
+    under ``messages_path``.  ``root`` holds the checkpoint, quarantine, metrics and
+    (without ``record_topic``) the record messages.  ``starting_offsets`` maps Kafka
+    partitions to the offset to resume from (see
+    :func:`spanscape.operators.offsets.start_offsets`); unlisted partitions start at
+    their earliest offset.
+    """
+    options = None
+    if starting_offsets:
+        offsets = {str(p): int(o) for p, o in starting_offsets.items()}
+        options = {"startingOffsets": json.dumps({span_topic: offsets})}
+    messages = read_span_topic(
+        spark,
+        path=messages_path,
+        bootstrap_servers=bootstrap_servers,
+        topic=span_topic,
+        kafka_options=options,
+    )
+    registry = Registry.from_table(spark.read.parquet(registry_table))
+    kafka = {"kafka.bootstrap.servers": bootstrap_servers} if bootstrap_servers else None
+    return start_reconstruction(
+        spark,
+        messages,
+        registry,
+        ServiceLayout(root),
+        output_schema_id=output_schema_id,
+        strict=strict,
+        output_topic=record_topic,
+        kafka_options=kafka,
+        commit_group=commit_group,
+        available_now=available_now,
+    )

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from spanscape.functions.hashing import kafka_partition, murmur2
+from spanscape.functions.hashing import kafka_partition, murmur2, with_kafka_partition
 from spanscape.functions.names import class_name, method_name, operation_parts, package_name
 from spanscape.functions.time import epoch_millis
 from spanscape.operators.records import spans_to_records
@@ -195,3 +195,22 @@ def test_murmur2_matches_python(spark, tokens):
 
 def test_record_schema_constants_agree():
     assert [f.name for f in RECORD_SCHEMA.fields] == [f["name"] for f in json.loads(RECORD_AVRO)["fields"]]
+
+
+# Published MurmurHash2 values of the keyed producer's partitioner, as signed ints.
+KAFKA_MURMUR2 = [
+    ("21", -973932308),
+    ("foobar", -790332482),
+    ("a-little-bit-long-string", -985981536),
+    ("a-little-bit-longer-string", -1486304829),
+    ("lkjh234lh9fiuh90y23oiuhsafujhadof229phr9h19h89h8", -58897971),
+    ("abc", 479470107),
+]
+
+
+def test_murmur2_known_values(spark):
+    df = spark.createDataFrame([(k,) for k, _ in KAFKA_MURMUR2], "k string")
+    got = [r[0] for r in df.select(murmur2(F.col("k"))).collect()]
+    assert [h - 2**32 if h >= 2**31 else h for h in got] == [v for _, v in KAFKA_MURMUR2]
+    routed = with_kafka_partition(df, "k", 12).collect()
+    assert [r.out_partition for r in routed] == [(v & 0x7FFFFFFF) % 12 for _, v in KAFKA_MURMUR2]

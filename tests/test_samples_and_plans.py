@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 import brute
 from conftest import data_dir
 from helpers import diff, spark_rows
+from spanscape.operators.layout import read_records_by_token, write_records_by_token
 from spanscape.operators.records import spans_to_records
 from spanscape.plans import jobs, tables
 from spanscape.sources.messages import decode_record_messages
@@ -101,3 +102,20 @@ def test_filters_and_columns_reach_the_scan(spark):
 def test_structure_combines_before_the_shuffle(spark):
     plan = _plan(jobs.landscape_structure_job(spark, data_dir("sf0.01")))
     assert plan.count("HashAggregate") >= 2 and "partial_count" in plan
+
+
+def test_token_groups_read_back_whole_and_one_at_a_time(spark, scratch):
+    path = data_dir("odd")
+    records = jobs.records_from_topic_job(spark, path)
+    # Made-up tokens that differ only in case or white space, plus the empty token.
+    extra = records.limit(3).withColumn(
+        "landscapeToken", F.element_at(F.array(F.lit(""), F.lit(" Tok"), F.lit("tok")), F.col("partition") % 3 + 1)
+    )
+    data = records.unionByName(extra)
+    out = f"{scratch}/by_token"
+    write_records_by_token(data, out)
+    assert spark_rows(read_records_by_token(spark, out).select(*data.columns)) == spark_rows(data)
+    for token in ["", " Tok", "tok", data.first().landscapeToken]:
+        one = read_records_by_token(spark, out, token)
+        assert "PartitionFilters: [" in _plan(one) and "token_group" in _plan(one)
+        assert spark_rows(one.select(*data.columns)) == spark_rows(data.where(F.col("landscapeToken") == token))

@@ -137,3 +137,26 @@ def test_stream_jobs_equal_their_batch_forms(spark):
     assert spark_rows(services.replay_span_files_job(spark, folder)) == spark_rows(jobs.encode_records_job(spark, folder))
     resumed = services.resume_from_committed_offsets_job(spark, folder)
     assert resumed.where(F.col("value").isNull()).count() == 0
+
+
+def test_service_entry_point_from_names(spark, scratch):
+    folder = data_dir("sf0.001")
+    query = service.run_reconstruction_service(
+        spark,
+        span_topic="span-structure",
+        registry_table=f"{folder}/writer_schemas.parquet",
+        root=os.path.join(scratch, "svc"),
+        messages_path=f"{folder}/span_messages.parquet",
+        commit_group="landscape-reconstructor",
+        available_now=True,
+    )
+    service.run_to_end(query)
+    layout = service.ServiceLayout(os.path.join(scratch, "svc"))
+    assert spark_rows(service.read_output(spark, layout).select("key", "value")) == spark_rows(
+        jobs.reconstruct_backfill_job(spark, folder)
+    )
+    commits = service.read_commits(spark, layout)
+    ends = tables.span_messages(spark, folder).groupBy("partition").agg((F.max("offset") + 1).alias("end"))
+    joined = commits.join(ends, "partition")
+    assert joined.where(F.col("committed_offset") != F.col("end")).count() == 0
+    assert commits.count() == ends.count()
