@@ -6,7 +6,7 @@ each micro-batch emits only the keys it changed.  Spark aggregates each batch ma
 before the shuffle, so a hot landscape costs one partial row per key and task.  The
 changed rows are appended to batch folders; the current table is the latest row per
 key.  ``first_seen`` emits every structure key once, the first time it appears, with
-the set of emitted keys kept in the checkpointed deduplication state.
+the first and last batch time of every key kept in the checkpointed aggregation state.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from spanscape.operators.structure import STRUCTURE_KEY, structure_rows
-from spanscape.session import path_exists
 from spanscape.streaming.sinks import BATCH_COLUMN, read_batches, write_batch
 
 STRUCTURE_SCHEMA = T.StructType(
@@ -62,16 +61,32 @@ def current_structure(spark: SparkSession, changes_dir: str) -> DataFrame:
 
 
 def start_first_seen(records: DataFrame, keys_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append each structure key once, in the micro-batch that first converts a record with it."""
-    keys = structure_rows(records).select(*STRUCTURE_KEY).dropDuplicates(STRUCTURE_KEY)
-    writer = keys.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
+    """Append each structure key once, in the micro-batch that first converts a record with it.
+
+    A streaming aggregation keeps, per key, the earliest and latest micro-batch time in
+    which it was seen (``current_timestamp()`` is the batch's own time in a stream, and
+    is replayed unchanged with the batch).  A key changed in this batch is new exactly
+    when both are this batch's time.  Unlike a streaming deduplication, the aggregation
+    combines map-side, so a key that holds a large share of a batch costs one partial
+    row per task rather than one shuffled row per record.
+    """
+    seen = (
+        structure_rows(records)
+        .withColumn("__batch_time", F.current_timestamp())
+        .groupBy(*STRUCTURE_KEY)
+        .agg(F.min("__batch_time").alias("__first_batch"), F.max("__batch_time").alias("__last_batch"))
+    )
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("__first_batch") == F.col("__last_batch")).select(*STRUCTURE_KEY)
+        write_batch(new, keys_dir, batch_id)
+
+    writer = seen.writeStream.outputMode("update").foreachBatch(emit).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(keys_dir)
+    return writer.start()
 
 
 def read_first_seen(spark: SparkSession, keys_dir: str) -> DataFrame:
-    """Keys emitted so far (read through the file sink's log, so only committed batches)."""
-    if not path_exists(spark, keys_dir):
-        return spark.createDataFrame([], KEY_SCHEMA)
-    return spark.read.schema(KEY_SCHEMA).parquet(keys_dir)
+    """Keys emitted so far, one row per key over all batches."""
+    return read_batches(spark, keys_dir, KEY_SCHEMA)
