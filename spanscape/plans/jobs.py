@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spanscape.functions.hashing import with_kafka_partition
 from spanscape.functions.names import class_name, method_name, operation_parts, package_name
 from spanscape.functions.time import span_millis
-from spanscape.operators import layout, offsets, structure, throughput
+from spanscape.operators import layout, offsets, quality, structure, throughput
 from spanscape.operators.records import (
     key_by_token,
     require_valid_spans,
@@ -260,3 +260,18 @@ def write_records_by_token_job(spark: SparkSession, data_dir: str, out: str | No
     target = out or work_dir(spark, "write_records_by_token")
     layout.write_records_by_token(records_from_topic_job(spark, data_dir), target)
     return layout.read_records_by_token(spark, target).select("partition", "offset", *RECORD_COLUMNS)
+
+
+# --- delivery quality --------------------------------------------------------------
+
+
+def redelivered_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: messages, distinct payloads and byte-identical redeliveries."""
+    return quality.redelivered_messages(tables.span_messages(spark, data_dir))
+
+
+def span_arrival_delay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landscape: delay from span start to message time, with counts of late spans."""
+    msgs = tables.messages_to_decode(spark, data_dir).withColumnRenamed("timestamp", "message_time")
+    records = topic.records_from_messages(msgs, tables.registry(spark, data_dir), keep=["message_time"])
+    return quality.arrival_delay(records)

@@ -9,6 +9,7 @@ from conftest import data_dir
 from spanscape.functions.names import OPERATION_PARTS_SQL, SPLIT_OPERATION_NAME_SQL
 from spanscape.functions.time import EPOCH_MILLIS_SQL
 from spanscape.operators.offsets import CONSUMER_LAG_SQL, CURRENT_COMMITTED_OFFSETS_SQL
+from spanscape.operators.quality import REDELIVERED_MESSAGES_SQL
 from spanscape.operators.records import KEY_BY_TOKEN_SQL, SPANS_TO_RECORDS_SQL, VALIDATE_SPANS_SQL
 from spanscape.plans import jobs
 from spanscape.sources.registry import RESOLVE_WRITER_SCHEMAS_SQL, WRITER_SCHEMA_USAGE_SQL
@@ -26,6 +27,7 @@ CASES = [
     (jobs.consumer_lag_job, CONSUMER_LAG_SQL),
     (jobs.resolve_writer_schemas_job, RESOLVE_WRITER_SCHEMAS_SQL),
     (jobs.writer_schema_usage_job, WRITER_SCHEMA_USAGE_SQL),
+    (jobs.redelivered_messages_job, REDELIVERED_MESSAGES_SQL),
 ]
 
 

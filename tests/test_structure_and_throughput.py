@@ -110,3 +110,35 @@ def test_count_window_example(spark):
     events = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp")
     got = sorted(tuple(r) for r in message_blocks(events, 3).collect())
     assert got == [(0, 0, 3, 0, 2, 25), (0, 1, 3, 3, 5, 90)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_redelivered_messages(spark, folder):
+    path = data_dir(folder)
+    per = defaultdict(lambda: [0, set(), 0])
+    for m in brute.read(path, "span_messages"):
+        slot = per[(m["topic"], m["partition"])]
+        slot[0] += 1
+        if m["value"] is None:
+            slot[2] += 1
+        else:
+            slot[1].add((m["key"], m["value"]))
+    want = Counter((t, p, n, len(payloads) + nulls, n - nulls - len(payloads)) for (t, p), (n, payloads, nulls) in per.items())
+    got = spark_rows(jobs.redelivered_messages_job(spark, path))
+    assert got == want, diff(got, want)
+
+
+def test_span_arrival_delay(spark):
+    path = data_dir("sf0.01")
+    per = defaultdict(list)
+    for m, _, reason, span in brute.topic_outcomes(path):
+        if reason is None:
+            rec = brute.to_record(span)
+            micros = int(m["timestamp"].timestamp() * 1_000_000)
+            per[rec[0]].append((micros - rec[1] * 1000) // 1000)
+    want = Counter(
+        (t, len(d), min(d), max(d), sum(x > 60_000 for x in d), sum(x > 3_600_000 for x in d), sum(x > 86_400_000 for x in d))
+        for t, d in per.items()
+    )
+    got = spark_rows(jobs.span_arrival_delay_job(spark, path))
+    assert got == want, diff(got, want)
