@@ -35,16 +35,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df``, redistributed round-robin when it has fewer partitions than the cluster has cores.
+    """``df``, redistributed round-robin when it would keep most of the cluster idle.
 
     A topic landed as a few large row groups is read by a few tasks, which would then
     decode every message alone.  Batch jobs do not depend on physical row order
     (they order by partition and offset where it matters), so a small round-robin
-    shuffle buys full parallelism; inputs that already have enough splits (any table
-    at cluster scale) are left as they are, without a shuffle.
+    shuffle buys full parallelism.  Only an input that would leave three quarters of
+    the cores idle is spread; inputs with enough splits (any table at cluster scale)
+    are read as they are, without a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df._jdf.rdd().getNumPartitions() >= cores:
+    if df._jdf.rdd().getNumPartitions() * 4 >= cores:
         return df
     return df.repartition(cores)
 

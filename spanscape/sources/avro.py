@@ -496,26 +496,21 @@ def _varint_sql(z: str) -> str:
     """Varint bytes of an already zigzagged long, as binary.
 
     Seven bits per byte, least significant group first, with the continuation bit on
-    every byte but the last.  One- and two-byte varints (short strings, small numbers)
-    are cut from a 256-byte constant; longer ones are spelled in hex and converted once.
+    every byte but the last.  Each byte is cut from a 256-byte constant.  A value below
+    128 (most string lengths) is one cut; longer values cut all ten possible bytes and
+    keep as many as the value needs, so no text conversion happens anywhere.
     """
 
-    def group(i: int) -> str:
-        return f"(shiftrightunsigned({z}, {7 * i}) & 127L)"
+    def cut(i: int) -> str:
+        group = f"(shiftrightunsigned({z}, {7 * i}) & 127L)"
+        more = f"CASE WHEN shiftrightunsigned({z}, {7 * (i + 1)}) != 0 THEN 128L ELSE 0L END"
+        return f"substring({_BYTES}, CAST(({group} | {more}) AS INT) + 1, 1)"
 
-    def cut(value: str) -> str:
-        return f"substring({_BYTES}, CAST({value} AS INT) + 1, 1)"
-
-    pieces = []
-    for i in range(10):
-        more = f"shiftrightunsigned({z}, {7 * (i + 1)}) != 0"
-        text = f"lpad(hex({group(i)} | CASE WHEN {more} THEN 128L ELSE 0L END), 2, '0')"
-        pieces.append(text if i == 0 else f"CASE WHEN shiftrightunsigned({z}, {7 * i}) != 0 THEN {text} END")
-    general = f"unhex(concat_ws('', {', '.join(pieces)}))"
+    size = "CASE " + " ".join(f"WHEN shiftrightunsigned({z}, {7 * n}) = 0 THEN {n}" for n in range(1, 10)) + " ELSE 10 END"
+    every = f"concat({', '.join(cut(i) for i in range(10))})"
     return (
-        f"CASE WHEN shiftrightunsigned({z}, 7) = 0 THEN {cut(z)} "
-        f"WHEN shiftrightunsigned({z}, 14) = 0 THEN concat({cut(group(0) + ' | 128L')}, {cut(group(1))}) "
-        f"ELSE {general} END"
+        f"CASE WHEN shiftrightunsigned({z}, 7) = 0 THEN substring({_BYTES}, CAST({z} AS INT) + 1, 1) "
+        f"ELSE substring({every}, 1, {size}) END"
     )
 
 
@@ -577,4 +572,11 @@ def with_encoded(
         parts.append(_varint_sql(f"__enc_z{i}"))
         if kind == "bytes":
             parts.append(f"__enc_d{i}")
-    return _project_layers(df, [[*base, *staged], [*base, f"concat({', '.join(parts)}) AS {_q(out)}"]])
+    body = f"concat({', '.join(parts)})"
+    # The concatenation of every field's varint is long code.  Inside whole-stage code
+    # generation it would land in one method too large for the JVM to compile to native
+    # code; a higher-order function keeps this projection out of the fused stage, and a
+    # stand-alone projection is generated as many small methods.  The test is always
+    # true for a row that has a first field, and the value is null otherwise anyway.
+    guard = f"exists(array(__enc_z0), x -> x IS NOT NULL)"
+    return _project_layers(df, [[*base, *staged], [*base, f"CASE WHEN {guard} THEN {body} END AS {_q(out)}"]])
