@@ -10,8 +10,8 @@ took; optionally the consumer group's offsets are committed to a commits table a
 each batch.  Everything a batch writes goes to folders named by batch id and is
 replaced when Spark replays that batch, so restarts neither lose nor repeat rows.
 
-In strict mode the first rejected message fails the batch, and with it the query, as
-the original service stops on its first bad message.
+In strict mode the first rejected message fails the batch, and with it the query: the
+service stops on its first bad message instead of quarantining it.
 """
 
 from __future__ import annotations
