@@ -34,20 +34,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df``, redistributed round-robin when it would keep most of the cluster idle.
-
-    A topic landed as a few large row groups is read by a few tasks, which would then
-    decode every message alone.  Batch jobs do not depend on physical row order
-    (they order by partition and offset where it matters), so a small round-robin
-    shuffle buys full parallelism.  Only an input that would leave three quarters of
-    the cores idle is spread; inputs with enough splits (any table at cluster scale)
-    are read as they are, without a shuffle.
+# Inputs up to this size are spread over all cores before an expensive per-row step.
+SPREAD_MAX_BYTES = 256 * 1024 * 1024
+
+
+def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """``df`` redistributed round-robin over all cores when the input is small.
+
+    A small table is often a single row group, which one task reads and then decodes
+    alone however many splits Spark plans around it.  For an input of at most
+    ``max_bytes`` (estimated from the file sizes, no job runs) a round-robin shuffle
+    costs little and lets every core decode.  Larger inputs, and any table at cluster
+    scale, are read as they are split, without a shuffle.  Batch jobs do not depend on
+    physical row order (they order by partition and offset where it matters).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df._jdf.rdd().getNumPartitions() * 4 >= cores:
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size > max_bytes:
         return df
-    return df.repartition(cores)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def span_messages(spark: SparkSession, data_dir: str) -> DataFrame:
