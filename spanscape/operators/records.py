@@ -21,7 +21,7 @@ from spanscape.functions.names import (
     package_name_sql,
 )
 from spanscape.functions.time import span_millis_sql
-from spanscape.schemas import RECORD_COLUMNS, SPAN_COLUMNS
+from spanscape.schemas import SPAN_COLUMNS
 
 NULL_FIELD = "null_field"
 TIME_OVERFLOW = "time_overflow"
@@ -91,14 +91,6 @@ def validate_spans(spans: DataFrame) -> DataFrame:
     return with_reject_reason(spans).where(F.col("reason").isNotNull())
 
 
-def split_valid(spans: DataFrame, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Records of the valid spans and the quarantine of the rest, from one reason column."""
-    tagged = with_reject_reason(spans)
-    records = to_records(tagged.where(F.col("reason").isNull()), keep)
-    rejects = tagged.where(F.col("reason").isNotNull())
-    return records, rejects
-
-
 def require_valid_spans(spans: DataFrame) -> DataFrame:
     """Strict mode: ``spans`` unchanged, but the job fails on the first invalid span.
 
@@ -121,11 +113,6 @@ def key_by_token(records: DataFrame) -> DataFrame:
     return records.select(F.col("landscapeToken").cast("binary").alias("key"), *cols)
 
 
-def record_struct() -> Column:
-    """The record columns packed into one struct, in wire order."""
-    return F.struct(*[F.col(c) for c in RECORD_COLUMNS])
-
-
 # Reference SQL (DuckDB, over a view ``span_files``) stating what the conversion and
 # the quarantine return; tests compare the DataFrame operators with it.
 _SPAN_CHECKS_SQL = """

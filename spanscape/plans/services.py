@@ -10,10 +10,9 @@ session's ``spark.checkpoint.dir`` (see :mod:`spanscape.session`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spanscape.operators.offsets import MAX_BROADCAST_PARTITIONS, start_offsets
+from spanscape.operators.offsets import MAX_BROADCAST_PARTITIONS, from_start_offsets, start_offsets
 from spanscape.operators.throughput import DEFAULT_BLOCK
 from spanscape.plans import tables
 from spanscape.schemas import MESSAGE_SCHEMA, RECORD_SCHEMA, RECORD_SCHEMA_ID, SERVICE_GROUP, SPAN_SCHEMA
@@ -91,12 +90,7 @@ def resume_from_committed_offsets_job(spark: SparkSession, data_dir: str, group:
     if len(rows) > MAX_BROADCAST_PARTITIONS:
         raise ValueError("too many topic partitions to broadcast start offsets")
     bounds = spark.createDataFrame(rows, "topic string, partition int, start_offset long")
-    stream = _messages_stream(spark, data_dir)
-    remaining = (
-        stream.join(F.broadcast(bounds), ["topic", "partition"])
-        .where(F.col("offset") >= F.col("start_offset"))
-        .drop("start_offset")
-    )
+    remaining = from_start_offsets(_messages_stream(spark, data_dir), bounds)
     layout = run_service(spark, data_dir, "resume_from_committed_offsets", messages=remaining, commit_group=group)
     return service.read_output(spark, layout)
 
