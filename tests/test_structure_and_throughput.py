@@ -9,9 +9,11 @@ import pytest
 
 import brute
 from conftest import data_dir
-from helpers import diff, spark_rows
+from helpers import diff, plain, spark_rows
 from spanscape.operators.throughput import message_blocks, token_blocks
-from spanscape.plans import jobs, tables
+from spanscape.plans import jobs, services, tables
+from spanscape.schemas import RECORD_COLUMNS
+from spanscape.streaming.throughput import processing_time_per_thousand
 from spanscape.sources import topic
 
 
@@ -142,3 +144,55 @@ def test_span_arrival_delay(spark):
     )
     got = spark_rows(jobs.span_arrival_delay_job(spark, path))
     assert got == want, diff(got, want)
+
+
+def test_processing_time_interpolates_inside_batches(spark):
+    # Made-up per-batch metrics: 1,500 records in 0-1,500 ms, then 1,500 in 2,000-3,500 ms.
+    metrics = spark.createDataFrame(
+        [(0, 1500, 0, 0, 1500), (1, 1500, 0, 2000, 3500), (2, 0, 3, 3600, 3700)],
+        "batch_id long, records long, rejects long, started_ms long, finished_ms long",
+    )
+    got = sorted(tuple(r) for r in processing_time_per_thousand(metrics).collect())
+    assert got == [(0, 1000, 999), (1, 1000, 1499), (2, 1000, 999)]
+
+
+def test_busiest_landscape_records(spark):
+    path = data_dir("sf0.01")
+    counts = Counter()
+    rows = []
+    for m, r in _records(path):
+        counts[r[0]] += 1
+        rows.append((m, r))
+    top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[0][0]
+    want = Counter(plain((m["partition"], m["offset"], *r)) for m, r in rows if r[0] == top)
+    got = spark_rows(jobs.landscape_records_for_token_job(spark, path).select("partition", "offset", *RECORD_COLUMNS))
+    assert got == want, diff(got, want)
+    assert jobs.landscape_records_for_token_job(spark, path, "no such token").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_resume_converts_exactly_what_remains(spark, folder):
+    path = data_dir(folder)
+    commits = [c for c in brute.read(path, "consumer_offsets") if c["group_id"] == "landscape-reconstructor"]
+    latest = {}
+    for c in commits:
+        key = (c["topic"], c["partition"])
+        rank = (c["commit_time"], c["committed_offset"])
+        if key not in latest or rank > latest[key]:
+            latest[key] = rank
+    extent = {}
+    for m in brute.read(path, "span_messages"):
+        lo, hi = extent.get((m["topic"], m["partition"]), (m["offset"], m["offset"]))
+        extent[(m["topic"], m["partition"])] = (min(lo, m["offset"]), max(hi, m["offset"]))
+    start = {}
+    for key, (lo, hi) in extent.items():
+        c = latest.get(key, (None, None))[1]
+        start[key] = c if c is not None and lo <= c <= hi + 1 else lo
+    want = Counter(
+        (m["partition"], m["offset"])
+        for m, _, reason, _ in brute.topic_outcomes(path)
+        if reason is None and m["offset"] >= start[(m["topic"], m["partition"])]
+    )
+    resumed = services.resume_from_committed_offsets_job(spark, path)
+    got = Counter((r.partition, r.offset) for r in resumed.select("partition", "offset").collect())
+    assert got == want, diff(got, want)
