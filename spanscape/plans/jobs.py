@@ -20,12 +20,13 @@ from spanscape.operators.records import (
     spans_to_records,
     validate_spans,
 )
-from spanscape.plans import tables
+from spanscape.plans import outputs, tables
 from spanscape.schemas import RECORD_COLUMNS, RECORD_SCHEMA_ID, SERVICE_GROUP, SPAN_SCHEMA_ID
 from spanscape.sources import messages as wire
 from spanscape.sources import registry as reg
 from spanscape.session import materialize, work_dir
 from spanscape.sources import samples, topic
+from spanscape.sources.messages import classified_records
 
 # Partition count of the record topic, for routing when none is given.
 RECORD_TOPIC_PARTITIONS = 8
@@ -39,9 +40,14 @@ def spans_to_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spans_to_records(tables.span_files(spark, data_dir))
 
 
-def validate_spans_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed spans that cannot be converted, unchanged, with the first reason."""
-    return validate_spans(tables.span_files(spark, data_dir))
+def validate_spans_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Typed spans that cannot be converted, unchanged, with the first reason.
+
+    The quarantine is written to ``out`` (a new folder under the checkpoint root by
+    default) and returned as written.
+    """
+    rejects = validate_spans(tables.span_files(spark, data_dir))
+    return outputs.write_table(rejects, out or work_dir(spark, "span_quarantine"))
 
 
 def validate_spans_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,9 +119,14 @@ def decode_spans_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.decode_spans(tables.messages_to_decode(spark, data_dir), tables.registry(spark, data_dir))
 
 
-def message_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages that cannot become records: partition, offset and first failing reason."""
-    return topic.message_rejects(tables.messages_to_decode(spark, data_dir), tables.registry(spark, data_dir))
+def message_rejects_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Messages that cannot become records: partition, offset and first failing reason.
+
+    The quarantine is written to ``out`` (a new folder under the checkpoint root by
+    default) and returned as written.
+    """
+    rejects = topic.message_rejects(tables.messages_to_decode(spark, data_dir), tables.registry(spark, data_dir))
+    return outputs.write_table(rejects, out or work_dir(spark, "message_quarantine"))
 
 
 def records_from_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,11 +186,20 @@ def decode_record_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return wire.decode_record_messages(backfill, registry)
 
 
-def reconstruct_backfill_job(spark: SparkSession, data_dir: str, schema_id: int = RECORD_SCHEMA_ID) -> DataFrame:
-    """(key, value) record messages for every convertible message of the retained topic."""
+def reconstruct_backfill_job(
+    spark: SparkSession, data_dir: str, schema_id: int = RECORD_SCHEMA_ID, out: str | None = None
+) -> DataFrame:
+    """Convert the retained topic in one batch run into a folder of record messages.
+
+    Each message is decoded and converted once: records (key, value) and rejected
+    messages (partition, offset, reason) are written together to ``out``, split by
+    outcome, and the record messages are returned as written.
+    """
     registry = tables.registry(spark, data_dir)
-    records = topic.records_from_messages(tables.messages_to_decode(spark, data_dir), registry)
-    return wire.encode_records(records, schema_id, registry.writer_json(schema_id))
+    outcome = classified_records(tables.messages_to_decode(spark, data_dir), registry, schema_id)
+    target = out or work_dir(spark, "reconstruct_backfill")
+    outputs.write_split(outcome, "reason", target)
+    return outputs.read_side(spark, target, outputs.RECORDS, outcome, ["key", "value"])
 
 
 # --- landscape structure -----------------------------------------------------------
@@ -240,16 +260,26 @@ def consumer_lag_job(spark: SparkSession, data_dir: str, group: str = SERVICE_GR
 # --- record samples ----------------------------------------------------------------
 
 
-def load_record_samples_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed records parsed from the JSON samples, with sample_id and source."""
-    return samples.load_record_samples(tables.record_samples(spark, data_dir))
+def load_record_samples_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Typed records parsed from the JSON samples, with sample_id and source.
+
+    Parsed records and the quarantine of unparsable rows (sample_id, source, reason) are
+    written together to ``out``, split by outcome; the records are returned as written.
+    """
+    parsed = samples.parse_record_samples(tables.record_samples(spark, data_dir))
+    target = out or work_dir(spark, "record_samples")
+    outputs.write_split(parsed, "reason", target)
+    return outputs.read_side(spark, target, outputs.RECORDS, parsed, [c for c in parsed.columns if c != "reason"])
 
 
-def republish_record_samples_job(spark: SparkSession, data_dir: str, schema_id: int = RECORD_SCHEMA_ID) -> DataFrame:
-    """The parsed samples as keyed, framed record messages."""
+def republish_record_samples_job(
+    spark: SparkSession, data_dir: str, schema_id: int = RECORD_SCHEMA_ID, out: str | None = None
+) -> DataFrame:
+    """The parsed samples as keyed, framed record messages, appended to a message folder."""
     registry = tables.registry(spark, data_dir)
-    parsed = load_record_samples_job(spark, data_dir).select(*RECORD_COLUMNS)
-    return wire.encode_records(parsed, schema_id, registry.writer_json(schema_id))
+    parsed = samples.load_record_samples(tables.record_samples(spark, data_dir)).select(*RECORD_COLUMNS)
+    messages = wire.encode_records(parsed, schema_id, registry.writer_json(schema_id))
+    return outputs.write_table(messages, out or work_dir(spark, "republished_samples"), mode="append")
 
 
 # --- grouped storage ---------------------------------------------------------------

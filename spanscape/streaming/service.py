@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from spanscape.schemas import RECORD_AVRO, RECORD_SCHEMA_ID
-from spanscape.sources.messages import encode_records
+from spanscape.schemas import RECORD_SCHEMA_ID
+from spanscape.sources.messages import classified_records
 from spanscape.sources.registry import Registry
-from spanscape.sources.topic import messages_with_outcome, read_span_topic
+from spanscape.sources.topic import read_span_topic
 from spanscape.streaming.sinks import read_batches, write_batch, write_batch_row
 
 OUTPUT_SCHEMA = T.StructType(
@@ -94,42 +94,6 @@ class ServiceLayout:
         return f"{self.root}/checkpoint"
 
 
-def classified_records(
-    messages: DataFrame,
-    registry: Registry,
-    output_schema_id: int = RECORD_SCHEMA_ID,
-    strict: bool = False,
-) -> DataFrame:
-    """partition, offset, key, value and reason for every message, in input order.
-
-    key and value are null for rejected messages.  In strict mode the first rejected
-    message fails the job instead.
-    """
-    outcome = messages_with_outcome(messages, registry, keep=["topic", "partition", "offset"])
-    if strict:
-        fail = F.raise_error(
-            F.concat(
-                F.lit("rejected message ("),
-                F.col("reason"),
-                F.lit(") at partition "),
-                F.col("partition").cast("string"),
-                F.lit(" offset "),
-                F.col("offset").cast("string"),
-            )
-        )
-        outcome = outcome.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(fail))
-    encoded = encode_records(outcome, output_schema_id, RECORD_AVRO, keep=["topic", "partition", "offset", "reason"])
-    ok = F.col("reason").isNull()
-    return encoded.select(
-        "topic",
-        "partition",
-        "offset",
-        F.when(ok, F.col("key")).alias("key"),
-        F.when(ok, F.col("value")).alias("value"),
-        "reason",
-    )
-
-
 def _now_ms() -> int:
     return int(time.time() * 1000)
 
