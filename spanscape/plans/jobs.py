@@ -173,10 +173,13 @@ def writer_schema_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected rows per source table and reason."""
-    from_topic = message_rejects_job(spark, data_dir).select(F.lit("span_messages").alias("source"), "reason")
-    from_files = validate_spans_job(spark, data_dir).select(F.lit("span_files").alias("source"), "reason")
-    return from_topic.unionByName(from_files).groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rejects"))
+    """Rejected rows per source table and reason: one small aggregation over both quarantines."""
+    messages = topic.message_rejects(tables.messages_to_decode(spark, data_dir), tables.registry(spark, data_dir))
+    spans = validate_spans(tables.span_files(spark, data_dir))
+    both = messages.select(F.lit("span_messages").alias("source"), "reason").unionByName(
+        spans.select(F.lit("span_files").alias("source"), "reason")
+    )
+    return both.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rejects"))
 
 
 def decode_record_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:

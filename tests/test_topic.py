@@ -64,3 +64,17 @@ def test_backfill_decodes_back_to_the_records(spark):
     decoded = spark_rows(jobs.decode_record_messages_job(spark, path))
     records = spark_rows(jobs.records_from_topic_job(spark, path).drop("partition", "offset"))
     assert decoded == records
+
+
+def test_reject_counts_add_up_both_quarantines(spark):
+    path = data_dir("odd")
+    want = Counter()
+    for _, _, reason, _ in brute.topic_outcomes(path):
+        if reason:
+            want[("span_messages", reason)] += 1
+    for span in brute.read(path, "span_files"):
+        reason = brute.span_reason(span)
+        if reason:
+            want[("span_files", reason)] += 1
+    got = {(r.source, r.reason): r.rejects for r in jobs.reject_counts_job(spark, path).collect()}
+    assert got == dict(want)
