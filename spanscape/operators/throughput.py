@@ -3,11 +3,13 @@
 Events of a group are numbered in a fixed order; block b holds events b*n .. b*n+n-1,
 and only full blocks are reported.  Numbering a whole group with one window would sort
 every event of the group in a single task, and one topic partition or one landscape can
-hold a large share of all events.  Instead each group is cut into ordered buckets (an
-offset range, a time range): a small per-bucket count table gives every bucket its
-starting index with a running sum, and events are numbered only within their bucket.
-The numbering shuffle is keyed by (group, bucket), so a hot group spreads over many
-tasks, and the final per-block aggregation combines map-side.
+hold a large share of all events.  Instead each group is cut into ordered buckets: an
+offset range of a partition (offsets are dense, so a range bounds its size), or a
+minute and then a millisecond of a landscape's span time.  Small per-bucket count
+tables give every bucket its starting index with running sums, and events are numbered
+only within their finest bucket.  The numbering shuffle is keyed by (group, buckets),
+so a hot group spreads over many tasks, and the final per-block aggregation combines
+map-side.
 """
 
 from __future__ import annotations
@@ -22,25 +24,42 @@ OFFSET_BUCKET = 1_000_000
 TIME_BUCKET_MS = 60_000
 
 
-def number_events(events: DataFrame, group: list[str], order: list[str], bucket: Column) -> DataFrame:
+def number_events(events: DataFrame, group: list[str], order: list[str], buckets: list[Column]) -> DataFrame:
     """``events`` plus ``event_index``: the 0-based rank of each event within its group.
 
-    ``bucket`` must be non-decreasing in ``order`` within a group (a coarse prefix of
-    the order), so that every event of an earlier bucket precedes every later one.
+    ``buckets`` are coarse-to-fine prefixes of ``order``: each must be non-decreasing in
+    ``order`` within its parent bucket, so every event of an earlier bucket precedes
+    every later one.  Each level gets its offset inside its parent from a running sum
+    over one row per bucket, partitioned by the parent; events are then numbered only
+    within their finest bucket.  No window ever spans a whole group, so a group that
+    holds a large share of all events is spread over as many tasks as it has buckets.
     """
-    with_bucket = events.withColumn("__bucket", bucket)
-    counts = with_bucket.groupBy(*group, "__bucket").agg(F.count(F.lit(1)).alias("__in_bucket"))
-    running = Window.partitionBy(*group).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = counts.select(
-        *group,
-        "__bucket",
-        (F.sum("__in_bucket").over(running) - F.col("__in_bucket")).alias("__bucket_start"),
-    )
-    joined = with_bucket.join(starts, [*group, "__bucket"])
-    within = Window.partitionBy(*group, "__bucket").orderBy(*order)
+    cols = [f"__bucket{i}" for i in range(len(buckets))]
+    staged = events.select("*", *[b.alias(c) for b, c in zip(buckets, cols)])
+    finest = staged.groupBy(*group, *cols).agg(F.count(F.lit(1)).alias("__in_bucket"))
+    starts = finest.select(*group, *cols)
+    offsets = []
+    for level in range(len(cols)):
+        keys = [*group, *cols[: level + 1]]
+        counts = finest.groupBy(*keys).agg(F.sum("__in_bucket").alias("__n"))
+        running = (
+            Window.partitionBy(*group, *cols[:level])
+            .orderBy(cols[level])
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        offset = f"__offset{level}"
+        counts = counts.select(*keys, (F.sum("__n").over(running) - F.col("__n")).alias(offset))
+        starts = starts.join(counts, keys)
+        offsets.append(F.col(offset))
+    start = offsets[0]
+    for o in offsets[1:]:
+        start = start + o
+    starts = starts.select(*group, *cols, start.alias("__bucket_start"))
+    joined = staged.join(starts, [*group, *cols])
+    within = Window.partitionBy(*group, *cols).orderBy(*order)
     return joined.withColumn(
         "event_index", F.col("__bucket_start") + F.row_number().over(within) - F.lit(1)
-    ).drop("__bucket", "__bucket_start")
+    ).drop(*cols, "__bucket_start")
 
 
 def _floor_div(a: Column, b: int) -> Column:
@@ -60,7 +79,7 @@ def message_blocks(events: DataFrame, n: int = DEFAULT_BLOCK, offset_bucket: int
         events.select("partition", "offset", F.unix_micros(F.col("timestamp")).alias("__us")),
         ["partition"],
         ["offset"],
-        _floor_div(F.col("offset"), offset_bucket),
+        [_floor_div(F.col("offset"), offset_bucket)],
     )
     blocks = (
         numbered.withColumn("block", _floor_div(F.col("event_index"), n))
@@ -95,7 +114,7 @@ def token_blocks(records: DataFrame, n: int = DEFAULT_BLOCK, time_bucket_ms: int
         records.select("landscapeToken", "timestamp", "partition", "offset"),
         ["landscapeToken"],
         ["timestamp", "partition", "offset"],
-        _floor_div(F.col("timestamp"), time_bucket_ms),
+        [_floor_div(F.col("timestamp"), time_bucket_ms), F.col("timestamp")],
     )
     blocks = (
         numbered.withColumn("block", _floor_div(F.col("event_index"), n))
