@@ -107,7 +107,7 @@ def test_join_then_split_gives_the_parts_back(spark, parts):
 
 
 def test_reference_parity_case(spark):
-    # The converter's own example span, at a fixed time.
+    # A made-up span at a fixed time, with a parameter list and a nested package.
     span = ("id", "tok", (1700000000, 123456789), "12345", "foo.bar.TestClass.testMethod()", "Host", "1.2.3.4", "Test App", "1234", "java")
     rec = spans_to_records(spark.createDataFrame([span], SPAN_SCHEMA)).first()
     assert tuple(rec) == (
