@@ -282,7 +282,9 @@ def republish_record_samples_job(
     registry = tables.registry(spark, data_dir)
     parsed = samples.load_record_samples(tables.record_samples(spark, data_dir)).select(*RECORD_COLUMNS)
     messages = wire.encode_records(parsed, schema_id, registry.writer_json(schema_id))
-    return outputs.write_table(messages, out or work_dir(spark, "republished_samples"), mode="append")
+    target = out or work_dir(spark, "republished_samples")
+    wire.publish_messages(messages, path=target)
+    return spark.read.schema(messages.schema).parquet(target)
 
 
 # --- grouped storage ---------------------------------------------------------------

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from spanscape.schemas import RECORD_SCHEMA_ID
-from spanscape.sources.messages import classified_records
+from spanscape.sources.messages import classified_records, publish_messages
 from spanscape.sources.registry import Registry
 from spanscape.sources.topic import read_span_topic
 from spanscape.streaming.sinks import read_batches, write_batch, write_batch_row
@@ -138,13 +138,7 @@ def start_reconstruction(
             stats = Observation(f"records_{batch_id}_{uuid.uuid4().hex}")
             records = records.observe(stats, F.count(F.lit(1)).alias("records"))
             if output_topic:
-                (
-                    records.select("key", "value")
-                    .write.format("kafka")
-                    .options(**(kafka_options or {}))
-                    .option("topic", output_topic)
-                    .save()
-                )
+                publish_messages(records, topic=output_topic, kafka_options=kafka_options)
             else:
                 write_batch(records.select("partition", "offset", "key", "value"), layout.records, batch_id)
             rejected = 0
