@@ -2,9 +2,10 @@
 
 The topic is read either from Kafka or from files that carry Kafka's message columns
 (``key, value, topic, partition, offset, timestamp, timestampType, headers``), in both
-cases with the message schema declared up front.  Decoding is native (see
-:mod:`spanscape.sources.avro`), so a message goes from bytes to record in one fused
-projection with no shuffle, and Kafka partition order is kept.
+cases with the message schema declared up front.  Framing, validation and conversion
+are native expressions; message bodies are decoded in Arrow batches on the executors
+(see :mod:`spanscape.sources.avro`).  Nothing here shuffles, so the order within a
+topic partition is kept from bytes to record.
 """
 
 from __future__ import annotations
