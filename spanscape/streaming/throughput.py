@@ -5,8 +5,9 @@ keeps (events in the open block, its block number, its first offset and message
 in checkpointed state.  ``applyInPandasWithState`` hands the state function one
 partition's events of a batch at a time, as Arrow batches, and the events are numbered
 with vectorised NumPy; only two small columns (offset, time) cross into Python.  Topic
-partitions arrive in offset order across micro-batches (as Kafka delivers them); within
-a batch they are sorted here.
+partitions must arrive in offset order across micro-batches, as Kafka delivers them;
+within a batch they are sorted here, and an offset that arrives after a larger one
+already counted stops the query instead of producing wrong blocks.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_SCHEMA = (
     "partition int, block long, events long, first_offset long, last_offset long, elapsed_ms long"
 )
-STATE_SCHEMA = "open_events long, block long, first_offset long, first_us long"
+STATE_SCHEMA = "open_events long, block long, first_offset long, first_us long, last_offset long"
 
 
 def _blocks_state_fn(n: int):
@@ -39,14 +40,21 @@ def _blocks_state_fn(n: int):
         (partition,) = key
         frames = [p for p in pdfs if len(p)]
         if state.exists:
-            open_events, block, first_offset, first_us = state.get
+            open_events, block, first_offset, first_us, last_offset = state.get
         else:
-            open_events, block, first_offset, first_us = 0, 0, -1, 0
+            open_events, block, first_offset, first_us, last_offset = 0, 0, -1, 0, None
         if not frames:
             return
         events = pd.concat(frames).sort_values("offset", kind="stable")
         offsets = events["offset"].to_numpy(dtype=np.int64)
         micros = events["us"].to_numpy(dtype=np.int64)
+        if last_offset is not None and offsets[0] <= last_offset:
+            # Blocks are numbered in offset order; an offset at or below one already
+            # counted means the partition was not delivered in order.  Fail rather than
+            # emit wrong blocks.
+            raise ValueError(
+                f"partition {partition}: offset {int(offsets[0])} arrived after offset {int(last_offset)}"
+            )
         m = len(offsets)
         position = open_events + np.arange(m, dtype=np.int64)
         ends = np.nonzero(position % n == n - 1)[0]
@@ -77,7 +85,7 @@ def _blocks_state_fn(n: int):
         else:
             start = m - new_open
             new_first_offset, new_first_us = int(offsets[start]), int(micros[start])
-        state.update((int(new_open), int(new_block), int(new_first_offset), int(new_first_us)))
+        state.update((int(new_open), int(new_block), int(new_first_offset), int(new_first_us), int(offsets[-1])))
         if out:
             yield pd.DataFrame(
                 out,

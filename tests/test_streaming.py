@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -160,3 +161,25 @@ def test_service_entry_point_from_names(spark, scratch):
     joined = commits.join(ends, "partition")
     assert joined.where(F.col("committed_offset") != F.col("end")).count() == 0
     assert commits.count() == ends.count()
+
+
+def test_blocks_stream_rejects_out_of_order_partitions(spark, scratch):
+    # Made-up events: the second file holds offsets below those already counted.
+    inbox = os.path.join(scratch, "events")
+    os.makedirs(inbox)
+    base = dt.datetime(2026, 12, 1)
+    rows = [(0, o, base + dt.timedelta(milliseconds=o)) for o in range(10, 20)]
+    late = [(0, o, base + dt.timedelta(milliseconds=o)) for o in range(0, 5)]
+    schema = "partition int, offset long, timestamp timestamp"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(inbox, "a"))
+    root = os.path.join(scratch, "blocks")
+
+    def run():
+        events = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(inbox, "*"))
+        service.run_to_end(throughput.start_message_blocks(events, f"{root}/out", f"{root}/cp", n=3))
+
+    run()
+    assert throughput.read_blocks(spark, f"{root}/out").count() == 3
+    spark.createDataFrame(late, schema).coalesce(1).write.parquet(os.path.join(inbox, "b"))
+    with pytest.raises(Exception, match="arrived after"):
+        run()
