@@ -44,9 +44,22 @@ def _arrow_type(schema: dict) -> pa.DataType:
     return _ARROW_TYPES[schema["type"]]
 
 
-def _compile(plan: Plan, leaf_index: dict[tuple[str, ...], int]) -> tuple[list[tuple[str, int, int]], list[tuple[int, object]]]:
-    """Steps as (kind, output slot or -1, fixed size) and defaults as (slot, value)."""
-    steps = [(s.kind, leaf_index[s.path] if s.path is not None else -1, s.size) for s in plan.steps]
+# Step kinds as small integers, compared in the per-message loop.
+_STRING, _SKIP_BYTES, _INT, _LONG, _SKIP_VARINT, _SKIP_FIXED = range(6)
+_KINDS = {
+    "string": _STRING,
+    "skip_bytes": _SKIP_BYTES,
+    "int": _INT,
+    "long": _LONG,
+    "skip_varint": _SKIP_VARINT,
+    "skip_fixed": _SKIP_FIXED,
+}
+_MASK64 = (1 << 64) - 1
+
+
+def _compile(plan: Plan, leaf_index: dict[tuple[str, ...], int]) -> tuple[list[tuple[int, int, int]], list[tuple[int, object]]]:
+    """Steps as (kind code, output slot or -1, fixed size) and defaults as (slot, value)."""
+    steps = [(_KINDS[s.kind], leaf_index[s.path] if s.path is not None else -1, s.size) for s in plan.steps]
     defaults = [(leaf_index[p], v) for p, v in plan.defaults.items()]
     return steps, defaults
 
@@ -57,37 +70,42 @@ def _walk(data: bytes, steps, n_leaves: int) -> list | None:
     p = FRAME_BYTES
     end = len(data)
     for kind, slot, size in steps:
-        if kind == "skip_fixed":
+        if kind == _SKIP_FIXED:
             p += size
             if p > end:
                 return None
             continue
-        raw = 0
-        shift = 0
-        while True:
-            if p >= end or shift > 63:
-                return None
-            c = data[p]
-            p += 1
-            raw |= (c & 0x7F) << shift
-            if c < 0x80:
-                break
-            shift += 7
-        raw &= 0xFFFFFFFFFFFFFFFF
+        if p >= end:
+            return None
+        c = data[p]
+        p += 1
+        if c < 0x80:
+            raw = c
+        else:
+            raw = c & 0x7F
+            shift = 7
+            while True:
+                if p >= end or shift > 63:
+                    return None
+                c = data[p]
+                p += 1
+                raw |= (c & 0x7F) << shift
+                if c < 0x80:
+                    break
+                shift += 7
+            raw &= _MASK64
         value = (raw >> 1) ^ -(raw & 1)
-        if kind in ("string", "skip_bytes"):
+        if kind <= _SKIP_BYTES:
             if value < 0 or p + value > end:
                 return None
-            if kind == "string":
+            if kind == _STRING:
                 out[slot] = data[p : p + value].decode("utf-8", "replace")
             p += value
-        elif kind == "int":
-            if not -(2**31) <= value < 2**31:
+        elif kind == _INT:
+            if not -2147483648 <= value <= 2147483647:
                 return None
             out[slot] = value
-        elif kind == "long":
-            if not -(2**63) <= value < 2**63:
-                return None
+        elif kind == _LONG:
             out[slot] = value
     return out
 
