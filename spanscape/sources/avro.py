@@ -503,6 +503,8 @@ def _varint_sql(z: str) -> str:
 
     def cut(i: int) -> str:
         group = f"(shiftrightunsigned({z}, {7 * i}) & 127L)"
+        if i == 9:  # the tenth byte holds the last bit and never continues
+            return f"substring({_BYTES}, CAST({group} AS INT) + 1, 1)"
         more = f"CASE WHEN shiftrightunsigned({z}, {7 * (i + 1)}) != 0 THEN 128L ELSE 0L END"
         return f"substring({_BYTES}, CAST(({group} | {more}) AS INT) + 1, 1)"
 

@@ -70,7 +70,9 @@ def read_span_topic(
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
 
-def decode_messages(messages: DataFrame, registry: Registry, keep: list[str] | None = None) -> DataFrame:
+def decode_messages(
+    messages: DataFrame, registry: Registry, keep: list[str] | None = None, engine: str = "arrow"
+) -> DataFrame:
     """``keep`` message columns plus ``schema_id``, the decoded ``span`` struct and a ``reason``.
 
     ``reason`` is null for a message that becomes a record, else the first of
@@ -84,7 +86,7 @@ def decode_messages(messages: DataFrame, registry: Registry, keep: list[str] | N
     )
     # Only what later steps read travels through the decode walk.
     framed = framed.select(*[c for c in keep if c not in ("schema_id", "value")], "value", "schema_id", "__status")
-    decoded = decode_bodies(framed, plans, SPAN_AVRO, out="span")
+    decoded = decode_bodies(framed, plans, SPAN_AVRO, out="span", engine=engine)
     return decoded.withColumn(
         "reason",
         F.when(F.col("__status") != F.lit(KNOWN), F.col("__status")).when(
@@ -97,12 +99,13 @@ def _span_fields(decoded: DataFrame, keep: list[str]) -> DataFrame:
     return decoded.select(*keep, *[F.col(f"span.{c}").alias(c) for c in SPAN_COLUMNS])
 
 
-def decode_spans(messages: DataFrame, registry: Registry) -> DataFrame:
+def decode_spans(messages: DataFrame, registry: Registry, engine: str = "arrow") -> DataFrame:
     """Typed spans of every decodable message, with partition, offset and schema_id.
 
     Names and times are not validated here; redelivered copies give one row each.
+    ``engine`` picks the body decoder (see :func:`spanscape.sources.avro.decode_bodies`).
     """
-    decoded = decode_messages(messages, registry).where(F.col("reason").isNull())
+    decoded = decode_messages(messages, registry, engine=engine).where(F.col("reason").isNull())
     return _span_fields(decoded, ["partition", "offset", "schema_id"])
 
 

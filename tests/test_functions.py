@@ -214,3 +214,43 @@ def test_murmur2_known_values(spark):
     assert [h - 2**32 if h >= 2**31 else h for h in got] == [v for _, v in KAFKA_MURMUR2]
     routed = with_kafka_partition(df, "k", 12).collect()
     assert [r.out_partition for r in routed] == [(v & 0x7FFFFFFF) % 12 for _, v in KAFKA_MURMUR2]
+
+
+_text = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=30)
+_span = st.tuples(
+    _text, _text,
+    st.tuples(st.integers(-(2**63), 2**63 - 1), st.integers(-(2**31), 2**31 - 1)),
+    _text, _text, _text, _text, _text, _text, _text,
+)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(_span, min_size=1, max_size=40))
+def test_span_messages_round_trip(spark, spans):
+    df = spark.createDataFrame(spans, SPAN_SCHEMA)
+    framed = encode_spans(df).select(
+        F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"), "value"
+    )
+    registry = Registry({1: ("span-structure-value", 1, SPAN_AVRO)})
+    for engine in ("arrow", "sql"):
+        decoded = decode_spans(framed, registry, engine=engine).drop("partition", "offset", "schema_id")
+        assert sorted(map(tuple, decoded.collect())) == sorted(tuple(r) for r in df.collect())
+
+
+def test_span_messages_round_trip_extremes(spark):
+    # Made-up spans at the edges of every type: longest varints, empty and non-ASCII text.
+    spans = [
+        ("a", "b", (-(2**63), -(2**31)), "", "", "", "", "", "", ""),
+        ("a", "b", (2**63 - 1, 2**31 - 1), "x", "y", "z", "w", "v", "u", "t"),
+        ("\x00", "😀", (0, 0), "é", "a.b", "", "", "", "", ""),
+        ("a" * 200, "b", (123, 456), "", "", "", "", "", "", ""),
+        ("a", "b", (-1, -1), "", "", "", "", "", "", ""),
+    ]
+    df = spark.createDataFrame(spans, SPAN_SCHEMA)
+    framed = encode_spans(df).select(
+        F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"), "value"
+    )
+    registry = Registry({1: ("span-structure-value", 1, SPAN_AVRO)})
+    for engine in ("arrow", "sql"):
+        decoded = decode_spans(framed, registry, engine=engine).drop("partition", "offset", "schema_id")
+        assert sorted(map(tuple, decoded.collect())) == sorted(tuple(r) for r in df.collect())
