@@ -254,3 +254,16 @@ def test_span_messages_round_trip_extremes(spark):
     for engine in ("arrow", "sql"):
         decoded = decode_spans(framed, registry, engine=engine).drop("partition", "offset", "schema_id")
         assert sorted(map(tuple, decoded.collect())) == sorted(tuple(r) for r in df.collect())
+
+
+def test_record_messages_round_trip_extremes(spark):
+    # Made-up records at the edges of the timestamp range, with empty and non-ASCII text.
+    records = [
+        ("t", -(2**63), ("", ""), ("", "", ""), "", "", "", ""),
+        ("t", 2**63 - 1, ("1.1.1.1", "n"), ("app", "7", "go"), "a.b", "C", "m", "h"),
+        ("😀", 0, ("::1", "höst"), ("α", "0", "java"), "", "Outer$Inner", "<init>", "x" * 300),
+    ]
+    df = spark.createDataFrame(records, RECORD_SCHEMA)
+    registry = Registry({2: ("landscape-records-value", 1, RECORD_AVRO)})
+    back = decode_record_messages(encode_records(df), registry)
+    assert sorted(map(tuple, back.collect())) == sorted(tuple(r) for r in df.collect())
