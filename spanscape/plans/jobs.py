@@ -1,8 +1,10 @@
 """Batch jobs over a folder of tables: each takes (spark, data_dir) and returns a DataFrame.
 
 These are the ready-made entry points of the package.  Each reads only the tables it
-needs, with declared schemas, and expresses its work as one DataFrame plan; nothing is
-collected to the driver except the schema registry (one row per schema version).
+needs, with declared schemas, and expresses its work as DataFrame plans.  Nothing is
+collected to the driver except the schema registry (one row per schema version).  Jobs
+that need an expensive input twice write it once under ``spark.checkpoint.dir`` and read
+the written table, and jobs with a quarantine write records and rejects in one pass.
 """
 
 from __future__ import annotations
