@@ -48,7 +48,7 @@ def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of each document; labels are learned from two of three folds."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     labels = read(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(docs, docs.filter(~in_fold("doc_id", 3, 1)).join(labels, "doc_id"))
+    model = fit_toxicity(docs, labels.filter(~in_fold("doc_id", 3, 1)))
     scored = score_toxicity(docs, model)
     return scored.select(
         F.col("id").alias("doc_id"),
