@@ -69,10 +69,10 @@ def shuffle_into_shards(table: DataFrame, shards: int, seed: int = 0) -> DataFra
         .groupBy("_part")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "_first", "_row"))).alias("cuts"))
     )
-    # A share can be empty, so one cut can end several shards' shares.
+    # A share can be empty: one cut can end several shares, and a null one ends before all rows.
     cuts = ends.join(cuts, "_part", "left").select(
         "_part",
-        F.transform("ends", lambda end: F.filter("cuts", lambda cut: cut["rank"] == end)[0]).alias("cuts"),
+        F.transform("ends", lambda end: F.get(F.filter("cuts", lambda cut: cut["rank"] == end), F.lit(0))).alias("cuts"),
     )
     last = F.struct("_first", "_row")
     before = F.filter("cuts", lambda cut: cut.isNull() | (F.struct(cut["_first"], cut["_row"]) < last))
