@@ -21,6 +21,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spanscape.session import materialize
+
 CELL_ROWS = 50_000
 
 
@@ -74,6 +76,8 @@ def shuffle_into_shards(table: DataFrame, shards: int, seed: int = 0) -> DataFra
         "_part",
         F.transform("ends", lambda end: F.get(F.filter("cuts", lambda cut: cut["rank"] == end), F.lit(0))).alias("cuts"),
     )
+    # Written first, so that Spark sees how small the cuts are and leaves the rows in place.
+    cuts = materialize(cuts, "sharding")
     last = F.struct("_first", "_row")
     before = F.filter("cuts", lambda cut: cut.isNull() | (F.struct(cut["_first"], cut["_row"]) < last))
     dealt = placed.join(cuts, "_part").withColumn("shard", F.size(before))
@@ -83,6 +87,7 @@ def shuffle_into_shards(table: DataFrame, shards: int, seed: int = 0) -> DataFra
     in_order = Window.partitionBy("shard").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
     sizes = dealt.groupBy("shard", "_cell").count()
     offsets = sizes.select("shard", "_cell", F.coalesce(F.sum("count").over(in_order), F.lit(0)).alias("_offset"))
+    offsets = materialize(offsets, "sharding")
     within = Window.partitionBy("shard", "_cell").orderBy("_second", "_row")
     dealt = dealt.withColumn("_rank", F.row_number().over(within)).join(offsets, ["shard", "_cell"])
     slot = (F.col("_offset") + F.col("_rank") - 1).cast("bigint").alias("slot")
