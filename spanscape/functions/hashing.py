@@ -1,12 +1,9 @@
-"""The partition a keyed Kafka producer picks for a key, as a native Column expression.
+"""The partition a keyed Kafka producer picks for a key.
 
 The default producer partitioner hashes the key bytes with 32-bit MurmurHash2 (seed
 0x9747b28c) and takes ``(h & 0x7fffffff) mod n``.  Spark has no MurmurHash2.
-:func:`murmur2` folds the hash over the key's 4-byte words with a higher-order
-``aggregate`` (32-bit words live in longs and every product is masked back to 32 bits,
-so no step can overflow under ANSI arithmetic); it is exact but interpreted per row.
-:func:`with_kafka_partition` routes whole tables: it hashes each distinct key of an
-Arrow batch once, which is what keys that repeat (landscape tokens) call for.
+:func:`with_kafka_partition` hashes each distinct key of an Arrow batch once, which is what
+keys that repeat (landscape tokens) call for.
 """
 
 from __future__ import annotations
@@ -16,8 +13,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 # Ship this module's functions with the task instead of importing the package on executors.
@@ -30,63 +26,6 @@ _SEED = 0x9747B28C
 _MASK32 = 0xFFFFFFFF
 
 
-def _mul32(a: Column, b: int) -> Column:
-    # a < 2**32 and b < 2**31, so the product fits a signed long before masking.
-    return (a * F.lit(b)).bitwiseAND(F.lit(_MASK32))
-
-
-def _byte(hexed: Column, index: Column) -> Column:
-    """Unsigned byte ``index`` (0-based) of a key given as upper-case hex text."""
-    return F.conv(F.substring(hexed, index * 2 + 1, 2), 16, 10).cast("long")
-
-
-def murmur2(key: Column) -> Column:
-    """32-bit MurmurHash2 of the bytes of ``key`` (binary, or a string as UTF-8), unsigned, as a long."""
-    data = key.cast("binary")
-    hexed = F.hex(data)
-    length = F.octet_length(data).cast("long")
-    words = F.floor(length / F.lit(4)).cast("int")
-
-    def mix(h: Column, i: Column) -> Column:
-        base = i * 4
-        k = (
-            _byte(hexed, base)
-            .bitwiseOR(F.shiftleft(_byte(hexed, base + 1), 8))
-            .bitwiseOR(F.shiftleft(_byte(hexed, base + 2), 16))
-            .bitwiseOR(F.shiftleft(_byte(hexed, base + 3), 24))
-        )
-        k = _mul32(k, _M)
-        k = k.bitwiseXOR(F.shiftright(k, _R))
-        k = _mul32(k, _M)
-        return _mul32(h, _M).bitwiseXOR(k)
-
-    start = F.lit(_SEED).bitwiseXOR(length).bitwiseAND(F.lit(_MASK32))
-    body = F.aggregate(
-        F.when(words > 0, F.sequence(F.lit(0), words - 1)).otherwise(F.array().cast("array<int>")),
-        start,
-        mix,
-    )
-    tail_at = (words * 4).cast("long")
-    rem = length - tail_at
-    tail = (
-        F.when(rem >= 3, F.shiftleft(_byte(hexed, tail_at + 2), 16)).otherwise(F.lit(0))
-        .bitwiseOR(F.when(rem >= 2, F.shiftleft(_byte(hexed, tail_at + 1), 8)).otherwise(F.lit(0)))
-        .bitwiseOR(F.when(rem >= 1, _byte(hexed, tail_at)).otherwise(F.lit(0)))
-    )
-    h = F.when(rem > 0, _mul32(body.bitwiseXOR(tail), _M)).otherwise(body)
-    h = h.bitwiseXOR(F.shiftright(h, 13))
-    h = _mul32(h, _M)
-    h = h.bitwiseXOR(F.shiftright(h, 15))
-    return F.when(key.isNotNull(), h)
-
-
-def kafka_partition(key: Column, partitions: int) -> Column:
-    """Output partition ``(murmur2(key) & 0x7fffffff) mod partitions`` of a keyed producer."""
-    if partitions < 1:
-        raise ValueError("a topic has at least one partition")
-    return F.pmod(murmur2(key).bitwiseAND(F.lit(0x7FFFFFFF)), F.lit(partitions)).cast("int")
-
-
 def murmur2_bytes(data: bytes) -> int:
     """32-bit MurmurHash2 (seed 0x9747b28c) of ``data``, unsigned."""
     h = (_SEED ^ len(data)) & _MASK32
@@ -121,19 +60,10 @@ def with_kafka_partition(df: DataFrame, key: str, partitions: int, out: str = "o
     schema = T.StructType([*df.schema.fields, T.StructField(out, T.IntegerType())])
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo: dict[str, int] = {}
         for batch in batches:
-            keys = batch.column(names.index(key)).to_pylist()
-            parts = []
-            for k in keys:
-                if k is None:
-                    parts.append(None)
-                    continue
-                p = memo.get(k)
-                if p is None:
-                    p = (murmur2_bytes(k.encode("utf-8")) & 0x7FFFFFFF) % partitions
-                    memo[k] = p
-                parts.append(p)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(parts, pa.int32())], names=[*names, out])
+            encoded = batch.column(names.index(key)).dictionary_encode()
+            hashes = (murmur2_bytes(k.encode("utf-8")) for k in encoded.dictionary.to_pylist())
+            parts = pa.array([(h & 0x7FFFFFFF) % partitions for h in hashes], pa.int32()).take(encoded.indices)
+            yield pa.RecordBatch.from_arrays([*batch.columns, parts], names=[*names, out])
 
     return df.mapInArrow(route, schema)

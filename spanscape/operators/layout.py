@@ -1,8 +1,7 @@
 """Landscape records stored grouped by token, so one landscape is read without the rest.
 
-Records are written partitioned by a folder name derived from the token: ``t`` plus
-the hex of its UTF-8 bytes, or ``h`` plus its SHA-256 for long tokens.  Hex keeps every
-token distinct and reversible (case, white space, the empty token), and never meets
+Records are written partitioned by a folder named after the SHA-256 of the token's UTF-8
+bytes.  This keeps every token distinct (case, white space, the empty token), and never meets
 the special handling Spark gives to empty or escaped partition values.  Before the
 write, rows are rebalanced by that folder; adaptive execution splits a landscape that
 holds a large share of all records over several tasks and packs the long tail of small
@@ -15,27 +14,19 @@ import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 TOKEN_FOLDER = "token_group"
-# Tokens up to this many UTF-8 bytes are spelled out in hex in the folder name.
-MAX_HEX_BYTES = 100
 
 
 def token_folder(token: Column) -> Column:
     """Folder name of a landscape token."""
-    data = token.cast("binary")
-    return F.when(
-        F.octet_length(data) <= MAX_HEX_BYTES,
-        F.concat(F.lit("t"), F.lower(F.hex(data))),
-    ).otherwise(F.concat(F.lit("h"), F.sha2(data, 256)))
+    return F.concat(F.lit("t"), F.sha2(token.cast("binary"), 256))
 
 
 def token_folder_name(token: str) -> str:
     """:func:`token_folder` of a Python string, to address one landscape's folder."""
-    data = token.encode("utf-8")
-    if len(data) <= MAX_HEX_BYTES:
-        return "t" + data.hex()
-    return "h" + hashlib.sha256(data).hexdigest()
+    return "t" + hashlib.sha256(token.encode("utf-8")).hexdigest()
 
 
 def write_records_by_token(records: DataFrame, path: str) -> None:
@@ -44,13 +35,15 @@ def write_records_by_token(records: DataFrame, path: str) -> None:
     grouped.hint("rebalance", TOKEN_FOLDER).write.mode("overwrite").partitionBy(TOKEN_FOLDER).parquet(path)
 
 
-def read_records_by_token(spark: SparkSession, path: str, token: str | None = None) -> DataFrame:
-    """Records written by :func:`write_records_by_token`; one landscape's only when ``token`` is given.
+def read_records_by_token(
+    spark: SparkSession, path: str, schema: StructType, token: str | None = None
+) -> DataFrame:
+    """Records of ``schema`` as :func:`write_records_by_token` wrote them; with ``token``, one landscape's.
 
     The token filter is on the folder column, so partition pruning reads that
     landscape's files alone.
     """
-    df = spark.read.parquet(path)
+    df = spark.read.schema(StructType([*schema.fields, StructField(TOKEN_FOLDER, StringType())])).parquet(path)
     if token is not None:
         df = df.where(F.col(TOKEN_FOLDER) == F.lit(token_folder_name(token))).where(
             F.col("landscapeToken") == F.lit(token)

@@ -2,8 +2,6 @@
 
 The commit history is a table of (group, topic, partition, offset, time) rows.  The
 current position of a partition is its latest commit, even when that commit rewinds.
-Per-partition tables are bounded by the number of topic partitions, which is what
-makes them safe to broadcast against the (much larger) message table.
 """
 
 from __future__ import annotations
@@ -13,9 +11,6 @@ from pyspark.sql import functions as F
 
 from spanscape.schemas import SERVICE_GROUP
 
-# A topic with more partitions than this is not broadcast against messages.
-MAX_BROADCAST_PARTITIONS = 1_000_000
-
 
 def current_committed_offsets(commits: DataFrame) -> DataFrame:
     """Latest commit per (group_id, topic, partition); ties on time go to the larger offset."""
@@ -78,13 +73,13 @@ def consumer_lag(messages: DataFrame, commits: DataFrame, group: str = SERVICE_G
 def from_start_offsets(messages: DataFrame, starts: DataFrame) -> DataFrame:
     """Messages at or after their partition's start offset.
 
-    ``starts`` has one row per partition, so it is broadcast: the filter needs no
-    shuffle of the messages, and it runs before any decoding.
+    A partition without a start offset, such as one created later, is read from its
+    beginning.  The filter runs before any decoding.
     """
     bounds = starts.select("topic", "partition", "start_offset")
     return (
-        messages.join(F.broadcast(bounds), ["topic", "partition"])
-        .where(F.col("offset") >= F.col("start_offset"))
+        messages.join(bounds, ["topic", "partition"], "left")
+        .where(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset")))
         .drop("start_offset")
     )
 

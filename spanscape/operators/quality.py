@@ -24,8 +24,14 @@ def redelivered_messages(messages: DataFrame) -> DataFrame:
     at a smaller offset of the same partition; messages without a value are counted but
     never treated as copies.
     """
-    copies = messages.groupBy("topic", "partition", "key", "value").agg(F.count(F.lit(1)).alias("n"))
-    with_value = F.col("value").isNotNull()
+    # A digest moves instead of the payload; the key's length keeps key and value apart.
+    key_size = F.coalesce(F.octet_length("key"), F.lit(-1)).cast("string").cast("binary")
+    nothing = F.lit(bytearray())
+    content = F.concat(key_size, F.lit(bytearray(b":")), F.coalesce("key", nothing), F.coalesce("value", nothing))
+    payload = F.sha2(content, 256).alias("payload")
+    digests = messages.select("topic", "partition", F.col("value").isNotNull().alias("with_value"), payload)
+    copies = digests.groupBy("topic", "partition", "with_value", "payload").agg(F.count(F.lit(1)).alias("n"))
+    with_value = F.col("with_value")
     return copies.groupBy("topic", "partition").agg(
         F.sum("n").cast("long").alias("messages"),
         F.sum(F.when(with_value, F.lit(1)).otherwise(F.col("n"))).cast("long").alias("distinct_payloads"),
@@ -39,10 +45,10 @@ def arrival_delay(records: DataFrame) -> DataFrame:
     ``records`` holds landscapeToken, the record ``timestamp`` (span start, epoch ms)
     and ``message_time`` (the message's create time).  The delay is message time minus
     span start, in milliseconds; it can be negative when clocks disagree.
+    A span whose delay does not fit a long is counted, but has no delay.
     """
-    delay = (F.unix_micros(F.col("message_time")) - F.col("timestamp") * F.lit(1000)) / F.lit(1000)
-    d = F.floor(delay).cast("long")
-    staged = records.select("landscapeToken", d.alias("delay_ms"))
+    delay = F.try_subtract(F.unix_millis("message_time"), F.col("timestamp"))
+    staged = records.select("landscapeToken", delay.alias("delay_ms"))
     return staged.groupBy("landscapeToken").agg(
         F.count(F.lit(1)).alias("spans"),
         F.min("delay_ms").alias("min_delay_ms"),

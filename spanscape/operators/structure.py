@@ -76,16 +76,20 @@ def landscape_summary(structure: DataFrame) -> DataFrame:
     )
 
 
-def approx_landscape_size(records: DataFrame, relative_error: float = 0.02) -> DataFrame:
-    """Estimated distinct structure keys per landscape, from a HyperLogLog++ sketch.
+# Base-2 logarithm of the sketch's size: a standard error of about 0.8%.
+SKETCH_BITS = 14
 
-    ``relative_error`` is the sketch's standard error; the default keeps estimates
-    well within 10% of the exact count.  Sketches merge map-side, so the cost is one
-    small partial sketch per token and input partition, whatever the skew; the result
-    does not depend on row order, and repeated rows do not change it.
+
+def approx_landscape_size(records: DataFrame) -> DataFrame:
+    """Estimated distinct structure keys per landscape, from a HyperLogLog sketch.
+
+    Small counts are exact but for rounding; larger ones stay well within 10%.  Sketches
+    merge map-side, so the cost is one small partial sketch per token and input partition,
+    whatever the skew; the result does not depend on row order, and repeated rows do not
+    change it.
     """
-    rows = structure_rows(records)
-    key = F.struct(*[F.col(c) for c in STRUCTURE_KEY[1:]])
-    return rows.groupBy("landscapeToken").agg(
-        F.approx_count_distinct(key, rsd=relative_error).cast("double").alias("methods_estimate")
+    key = F.xxhash64(*STRUCTURE_KEY[1:])
+    sketch = F.hll_sketch_agg(key, SKETCH_BITS)
+    return structure_rows(records).groupBy("landscapeToken").agg(
+        F.hll_sketch_estimate(sketch).cast("double").alias("methods_estimate")
     )

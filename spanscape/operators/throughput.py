@@ -106,7 +106,8 @@ def message_blocks(events: DataFrame, n: int = DEFAULT_BLOCK, offset_bucket: int
 def token_blocks(records: DataFrame, n: int = DEFAULT_BLOCK, time_bucket_ms: int = TIME_BUCKET_MS) -> DataFrame:
     """Full blocks of ``n`` records per landscape, ordered by record time, partition, offset.
 
-    ``records`` has landscapeToken, timestamp (epoch ms), partition and offset.
+    ``records`` has landscapeToken, timestamp (epoch ms), partition and offset.  The elapsed
+    time is null where it does not fit a long.
     """
     if n < 1:
         raise ValueError("a block holds at least one event")
@@ -132,5 +133,5 @@ def token_blocks(records: DataFrame, n: int = DEFAULT_BLOCK, time_bucket_ms: int
         "events",
         "first_ms",
         "last_ms",
-        (F.col("last_ms") - F.col("first_ms")).alias("elapsed_ms"),
+        F.try_subtract("last_ms", "first_ms").alias("elapsed_ms"),
     )

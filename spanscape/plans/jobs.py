@@ -118,7 +118,7 @@ def resolve_writer_schemas_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_spans_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed spans of every decodable message, with partition, offset and schema id."""
-    return topic.decode_spans(tables.messages_to_decode(spark, data_dir), tables.registry(spark, data_dir))
+    return topic.decode_spans(tables.span_messages(spark, data_dir), tables.registry(spark, data_dir))
 
 
 def message_rejects_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -127,13 +127,13 @@ def message_rejects_job(spark: SparkSession, data_dir: str, out: str | None = No
     The quarantine is written to ``out`` (a new folder under the checkpoint root by
     default) and returned as written.
     """
-    rejects = topic.message_rejects(tables.messages_to_decode(spark, data_dir), tables.registry(spark, data_dir))
+    rejects = topic.message_rejects(tables.span_messages(spark, data_dir), tables.registry(spark, data_dir))
     return outputs.write_table(rejects, out or work_dir(spark, "message_quarantine"))
 
 
 def records_from_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landscape records of the topic, tagged with partition and offset of their message."""
-    return topic.records_from_messages(tables.messages_to_decode(spark, data_dir), tables.registry(spark, data_dir))
+    return topic.records_from_messages(tables.span_messages(spark, data_dir), tables.registry(spark, data_dir))
 
 
 def busiest_token(records: DataFrame) -> DataFrame:
@@ -176,7 +176,7 @@ def writer_schema_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected rows per source table and reason: one small aggregation over both quarantines."""
-    messages = topic.message_rejects(tables.messages_to_decode(spark, data_dir), tables.registry(spark, data_dir))
+    messages = topic.message_rejects(tables.span_messages(spark, data_dir), tables.registry(spark, data_dir))
     spans = validate_spans(tables.span_files(spark, data_dir))
     both = messages.select(F.lit("span_messages").alias("source"), "reason").unionByName(
         spans.select(F.lit("span_files").alias("source"), "reason")
@@ -201,7 +201,7 @@ def reconstruct_backfill_job(
     outcome, and the record messages are returned as written.
     """
     registry = tables.registry(spark, data_dir)
-    outcome = classified_records(tables.messages_to_decode(spark, data_dir), registry, schema_id)
+    outcome = classified_records(tables.span_messages(spark, data_dir), registry, schema_id)
     target = out or work_dir(spark, "reconstruct_backfill")
     outputs.write_split(outcome, "reason", target)
     return outputs.read_side(spark, target, outputs.RECORDS, outcome, ["key", "value"])
@@ -230,7 +230,7 @@ def approx_landscape_size_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def converted_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """partition, offset and message time of every message the service converts."""
-    return topic.converted_events(tables.messages_to_decode(spark, data_dir), tables.registry(spark, data_dir))
+    return topic.converted_events(tables.span_messages(spark, data_dir), tables.registry(spark, data_dir))
 
 
 def throughput_blocks_job(spark: SparkSession, data_dir: str, n: int = throughput.DEFAULT_BLOCK) -> DataFrame:
@@ -295,8 +295,9 @@ def republish_record_samples_job(
 def write_records_by_token_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the topic's records grouped by landscape token and read the whole folder back."""
     target = out or work_dir(spark, "write_records_by_token")
-    layout.write_records_by_token(records_from_topic_job(spark, data_dir), target)
-    return layout.read_records_by_token(spark, target).select("partition", "offset", *RECORD_COLUMNS)
+    records = records_from_topic_job(spark, data_dir)
+    layout.write_records_by_token(records, target)
+    return layout.read_records_by_token(spark, target, records.schema).select("partition", "offset", *RECORD_COLUMNS)
 
 
 # --- delivery quality --------------------------------------------------------------
@@ -309,6 +310,6 @@ def redelivered_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def span_arrival_delay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landscape: delay from span start to message time, with counts of late spans."""
-    msgs = tables.messages_to_decode(spark, data_dir).withColumnRenamed("timestamp", "message_time")
+    msgs = tables.span_messages(spark, data_dir).withColumnRenamed("timestamp", "message_time")
     records = topic.records_from_messages(msgs, tables.registry(spark, data_dir), keep=["message_time"])
     return quality.arrival_delay(records)

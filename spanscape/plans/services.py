@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from spanscape.operators.offsets import MAX_BROADCAST_PARTITIONS, from_start_offsets, start_offsets
+from spanscape.operators.offsets import from_start_offsets, start_offsets
 from spanscape.operators.throughput import DEFAULT_BLOCK
 from spanscape.plans import tables
 from spanscape.schemas import MESSAGE_SCHEMA, RECORD_SCHEMA, RECORD_SCHEMA_ID, SERVICE_GROUP, SPAN_SCHEMA
-from spanscape.session import table_path, work_dir
+from spanscape.session import materialize, table_path, work_dir
 from spanscape.sources.topic import converted_events, records_from_messages
 from spanscape.streaming import files, service, structure, throughput
 from spanscape.streaming.sinks import read_batches
@@ -79,17 +79,12 @@ def reconstruct_stream_strict_job(spark: SparkSession, data_dir: str, schema_id:
 def resume_from_committed_offsets_job(spark: SparkSession, data_dir: str, group: str = SERVICE_GROUP) -> DataFrame:
     """Restart the service from the group's committed offsets and convert what remains.
 
-    The start offset of each partition is computed once from the commit history and
-    the topic's extent.  That table has one row per topic partition; it is collected
-    under a size check and broadcast into the stream, so the filter needs no shuffle
-    and runs before any decoding.
+    The start offset of each partition is computed once from the commit history and the
+    topic's extent, and written as a table that the stream joins.
     """
     msgs = tables.span_messages(spark, data_dir)
     starts = start_offsets(msgs, tables.consumer_offsets(spark, data_dir), group)
-    rows = starts.select("topic", "partition", "start_offset").limit(MAX_BROADCAST_PARTITIONS + 1).collect()
-    if len(rows) > MAX_BROADCAST_PARTITIONS:
-        raise ValueError("too many topic partitions to broadcast start offsets")
-    bounds = spark.createDataFrame(rows, "topic string, partition int, start_offset long")
+    bounds = materialize(starts.select("topic", "partition", "start_offset"), "start_offsets")
     remaining = from_start_offsets(_messages_stream(spark, data_dir), bounds)
     layout = run_service(spark, data_dir, "resume_from_committed_offsets", messages=remaining, commit_group=group)
     return service.read_output(spark, layout)

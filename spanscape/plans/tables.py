@@ -34,38 +34,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-# Inputs up to this size are spread over all cores before an expensive per-row step.
-SPREAD_MAX_BYTES = 256 * 1024 * 1024
-
-
-def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
-    """``df`` redistributed round-robin over all cores when the input is small.
-
-    A small table is often a single row group, which one task reads and then decodes
-    alone however many splits Spark plans around it.  For an input of at most
-    ``max_bytes`` (estimated from the file sizes, no job runs) a round-robin shuffle
-    costs little and lets every core decode.  Larger inputs, and any table at cluster
-    scale, are read as they are split, without a shuffle.  Batch jobs do not depend on
-    physical row order (they order by partition and offset where it matters).
-    """
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size > max_bytes:
-        return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-
-
 def span_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "span_messages")
 
 
-def messages_to_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The span topic for batch jobs that decode it, spread over the cluster's cores."""
-    return spread(span_messages(spark, data_dir))
-
-
 def span_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Conversion costs about as much per row as the scan itself, so a shuffle to spread
-    # the rows would cost more than it saves; the files are read as they are split.
     return read_table(spark, data_dir, "span_files")
 
 

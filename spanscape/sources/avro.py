@@ -5,29 +5,19 @@ a zero byte, the writer schema id as four big-endian bytes, then the Avro binary
 Bodies use only zigzag varints (int, long), length-prefixed UTF-8 strings and nested
 records.
 
-* Schemas are parsed on the driver, and each writer schema is resolved against the
-  reader schema into a flat step list: fields matched by name, extra writer fields
-  skipped, ``int`` promoted to ``long``, reader defaults filled in.  A writer that
-  cannot be read (another record name, a missing field without default) gets no plan,
-  and its messages are reported as undecodable.
-* Encoding (:func:`with_encoded`) is built-in expressions only and stays inside
-  whole-stage code generation.
-* Decoding has two engines behind :func:`decode_bodies`: Arrow batches in Python
-  workers (the default, :mod:`spanscape.sources.avro_arrow`) and a native walk
-  (:func:`decode_bodies_sql`).  The native walk keeps a position column; at each step
-  one 8-byte window at the current position is read as a long
-  (``conv(hex(substring(...)))``) and the varint, the string length and the next
-  position follow with bit arithmetic.  Rows pick their steps with a ``CASE`` on the
-  schema id, so one scan decodes a stream that mixes schema versions.  A body that ends
-  early, a negative length or an over-long varint leaves the position null, and the row
-  is reported as undecodable instead of raising.
+* Each writer schema is resolved against the reader schema into a short step text: fields
+  matched by name, extra writer fields skipped whatever their type, ``int`` promoted to
+  ``long``, reader defaults filled in.  A writer that cannot be read (another record name,
+  a missing field without default) gets no steps, and its messages are reported as
+  undecodable.
+* Encoding (:func:`with_encoded`) is built-in expressions only.
+* Decoding (:mod:`spanscape.sources.avro_arrow`) follows the step texts in Arrow batches.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -93,7 +83,7 @@ def parse_schema(text: str) -> dict:
             names[fname] = out
             return out
         if kind in ("array", "map"):
-            return {"type": kind}
+            return {"type": kind, "items": walk(node["items" if kind == "array" else "values"], namespace)}
         raise SchemaMismatch(f"unsupported Avro type {kind!r}")
 
     return walk(json.loads(text), None)
@@ -111,350 +101,109 @@ def spark_type(schema: dict) -> T.DataType:
 
 
 # ---------------------------------------------------------------------------
-# Resolution: writer schema + reader schema -> step list
+# Resolution: writer schema + reader schema -> steps
 # ---------------------------------------------------------------------------
-
-
-@dataclass(frozen=True)
-class Step:
-    """One walk step: read a reader leaf (``path`` set) or skip ``kind`` bytes."""
-
-    kind: str  # string, long, int, skip_varint, skip_bytes, skip_fixed
-    path: tuple[str, ...] | None = None
-    size: int = 0
-
-
-@dataclass
-class Plan:
-    steps: list[Step] = field(default_factory=list)
-    defaults: dict[tuple[str, ...], object] = field(default_factory=dict)
-
-
-def _skip_steps(writer: dict) -> list[Step]:
+#
+# A step is a list whose first element says what lies next in the body:
+#   ["string", slot], ["long", slot], ["int", slot]  a value of the reader's leaf ``slot``
+#   ["varint"], ["bytes"], ["fixed", size]           something to skip
+#   ["union", [steps, ...]]                          a branch number, then that branch
+#   ["blocks", steps]                                an array's or map's blocks of items
+#   ["unreadable"]                                   a value that the reader cannot take
+
+_SKIPPED = {
+    "null": [],
+    "boolean": [["fixed", 1]],
+    "int": [["varint"]],
+    "long": [["varint"]],
+    "enum": [["varint"]],
+    "float": [["fixed", 4]],
+    "double": [["fixed", 8]],
+    "string": [["bytes"]],
+    "bytes": [["bytes"]],
+}
+
+
+def reader_leaves(schema: dict, path: tuple[str, ...] = ()) -> list[tuple[tuple[str, ...], str]]:
+    """(path, type) of each value in a reader schema; a leaf's slot is its index here."""
+    if schema["type"] != "record":
+        return [(path, schema["type"])]
+    return [leaf for f in schema["fields"] for leaf in reader_leaves(f["type"], (*path, f["name"]))]
+
+
+def _skip(writer: dict) -> list:
     kind = writer["type"]
-    if kind == "null":
-        return []
-    if kind == "boolean":
-        return [Step("skip_fixed", size=1)]
-    if kind in ("int", "long", "enum"):
-        return [Step("skip_varint")]
-    if kind == "float":
-        return [Step("skip_fixed", size=4)]
-    if kind == "double":
-        return [Step("skip_fixed", size=8)]
     if kind == "fixed":
-        return [Step("skip_fixed", size=writer["size"])]
-    if kind in ("string", "bytes"):
-        return [Step("skip_bytes")]
+        return [["fixed", writer["size"]]]
     if kind == "record":
-        out: list[Step] = []
+        return [step for f in writer["fields"] for step in _skip(f["type"])]
+    if kind == "union":
+        return [["union", [_skip(branch) for branch in writer["branches"]]]]
+    if kind == "array":
+        return [["blocks", _skip(writer["items"])]]
+    if kind == "map":
+        return [["blocks", [["bytes"], *_skip(writer["items"])]]]
+    return _SKIPPED[kind]
+
+
+def _read(writer: dict, reader: dict, path: tuple[str, ...], slots: dict, defaults: dict) -> list:
+    """Steps that read a ``writer`` value as ``reader``; defaults of missing fields are added."""
+    kind, wanted = writer["type"], reader["type"]
+    if kind == "union":
+        branches = []
+        for branch in writer["branches"]:
+            try:
+                branches.append(_read(branch, reader, path, slots, defaults))
+            except SchemaMismatch:
+                branches.append([["unreadable"]])
+        if all(branch == [["unreadable"]] for branch in branches):
+            raise SchemaMismatch(f"field {'.'.join(path)}: no branch can be read as {wanted!r}")
+        return [["union", branches]]
+    if kind == wanted == "record":
+        if writer["name"] != reader["name"]:
+            raise SchemaMismatch(f"record {writer['name']!r} is not {reader['name']!r}")
+        fields = {f["name"]: f for f in reader["fields"]}
+        steps = []
         for f in writer["fields"]:
-            out.extend(_skip_steps(f["type"]))
-        return out
-    raise SchemaMismatch(f"cannot skip a writer field of type {kind!r}")
-
-
-def _leaf_step(writer: dict, reader: dict, path: tuple[str, ...]) -> Step:
-    w, r = writer["type"], reader["type"]
-    if r == "string" and w in ("string", "bytes"):
-        return Step("string", path)
-    if r == "long" and w in ("int", "long"):
-        return Step("long", path)
-    if r == "int" and w == "int":
-        return Step("int", path)
-    raise SchemaMismatch(f"field {'.'.join(path)}: writer {w!r} cannot be read as {r!r}")
-
-
-def _resolve_record(writer: dict, reader: dict, path: tuple[str, ...], plan: Plan) -> None:
-    if writer["type"] != "record" or reader["type"] != "record":
-        raise SchemaMismatch(f"field {'.'.join(path)}: record expected")
-    if writer["name"] != reader["name"]:
-        raise SchemaMismatch(f"record {writer['name']!r} is not {reader['name']!r}")
-    reader_fields = {f["name"]: f for f in reader["fields"]}
-    seen = set()
-    for wf in writer["fields"]:
-        rf = reader_fields.get(wf["name"])
-        if rf is None:
-            plan.steps.extend(_skip_steps(wf["type"]))
-            continue
-        seen.add(wf["name"])
-        sub = path + (wf["name"],)
-        if rf["type"]["type"] == "record":
-            _resolve_record(wf["type"], rf["type"], sub, plan)
-        else:
-            plan.steps.append(_leaf_step(wf["type"], rf["type"], sub))
-    for name, rf in reader_fields.items():
-        if name in seen:
-            continue
-        if "default" not in rf or rf["type"]["type"] == "record":
-            raise SchemaMismatch(f"writer lacks field {'.'.join(path + (name,))} and it has no default")
-        plan.defaults[path + (name,)] = rf["default"]
-
-
-def resolve(writer_json: str, reader_json: str) -> Plan:
-    """The decode steps for bodies written with ``writer_json`` and read as ``reader_json``.
-
-    Raises :class:`SchemaMismatch` when the two cannot be reconciled (another record
-    name, a reader field without default missing in the writer, an incompatible type,
-    or a writer field whose type cannot be skipped with a fixed step list).
+            found = fields.pop(f["name"], None)
+            steps += _skip(f["type"]) if found is None else _read(
+                f["type"], found["type"], (*path, f["name"]), slots, defaults
+            )
+        for name, f in fields.items():
+            if "default" not in f or f["type"]["type"] == "record":
+                raise SchemaMismatch(f"writer lacks field {'.'.join((*path, name))} and it has no default")
+            defaults[slots[(*path, name)]] = f["default"]
+        return steps
+    if kind in {"string": ("string", "bytes"), "long": ("int", "long"), "int": ("int",)}.get(wanted, ()):
+        return [[wanted, slots[path]]]
+    raise SchemaMismatch(f"field {'.'.join(path)}: writer {kind!r} cannot be read as {wanted!r}")
+
+
+def resolve(writer_json: str, reader_json: str) -> str:
+    """The step text for bodies written with ``writer_json`` and read as ``reader_json``.
+
+    Raises :class:`SchemaMismatch` when the two cannot be reconciled: another record name,
+    a reader field without default missing in the writer, or an incompatible type.
     """
-    writer = parse_schema(writer_json)
     reader = parse_schema(reader_json)
-    plan = Plan()
-    _resolve_record(writer, reader, (), plan)
-    return plan
+    slots = {path: i for i, (path, _) in enumerate(reader_leaves(reader))}
+    defaults: dict[int, object] = {}
+    steps = _read(parse_schema(writer_json), reader, (), slots, defaults)
+    return json.dumps([steps, list(defaults.items())], separators=(",", ":"))
 
 
-def resolve_all(writers: dict[int, str], reader_json: str) -> dict[int, Plan | None]:
-    """Plans per writer schema id; ``None`` marks an id whose bodies cannot be read."""
-    out: dict[int, Plan | None] = {}
-    for sid, text in writers.items():
-        try:
-            out[sid] = resolve(text, reader_json)
-        except (SchemaMismatch, KeyError, TypeError, json.JSONDecodeError):
-            out[sid] = None
-    return out
-
-
-# ---------------------------------------------------------------------------
-# Decoding
-# ---------------------------------------------------------------------------
-#
-# The walk is written as SQL expression text: building thousands of small Column
-# objects one gateway call at a time would cost more than running the query.  Every
-# step reads one token at the current position: a varint (int, long, enum), a
-# length-prefixed string, or a fixed-size skip.  Which kind a step reads depends on
-# the row's schema id, but the expensive part (the window read and the varint) is the
-# same for all ids, so it is computed once per row and step.
-
-# Bit 7 of every byte of a 64-bit word, as a signed long (0x8080808080808080).
-_STOP_BITS = -9187201950435737472
-
-# Steps fused into one generated function.  The whole walk in one function would grow
-# past the JVM's 64 KB method limit, so the chain is cut into stages of this many steps.
-_STEPS_PER_STAGE = 4
+def resolve_or_none(writer_json: str | None, reader_json: str) -> str | None:
+    """As :func:`resolve`, with None for a schema that is unreadable or refers to itself."""
+    try:
+        return resolve(writer_json, reader_json)
+    except (SchemaMismatch, KeyError, TypeError, RecursionError, json.JSONDecodeError):
+        return None
 
 
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _window_sql(padded: str, pos: str, offset: int, n: int) -> str:
-    """Bytes pos+offset .. pos+offset+n-1 (0-based) as a long, first byte highest.
-
-    ``conv`` to base -10 gives the two's-complement value, so a full 8-byte window with
-    its top bit set still casts to a long.
-    """
-    return f"CAST(conv(hex(substring({padded}, {pos} + {offset + 1}, {n})), 16, -10) AS BIGINT)"
-
-
-def _size_sql(stops: str, padded: str, pos: str) -> str:
-    """Varint length from the stop bits of the window (bit 7 clear = last byte).
-
-    ``stops`` holds the inverted bit 7 of each window byte; the first byte whose bit is
-    set is the highest set bit, found by comparing against the byte boundaries.  The
-    rare 9- and 10-byte varints read a 2-byte tail window.
-    """
-    tail = _window_sql(padded, pos, 8, 2)
-    branches = [f"WHEN {stops} < 0 THEN 1"]
-    for i in range(1, 8):
-        branches.append(f"WHEN {stops} >= {1 << (63 - 8 * i)} THEN {i + 1}")
-    branches.append(f"WHEN shiftright({tail}, 8) < 128 THEN 9")
-    branches.append(f"WHEN ({tail} & 255) < 128 THEN 10")
-    return "CASE " + " ".join(branches) + " END"
-
-
-def _value_sql(word: str, size: str, padded: str, pos: str) -> str:
-    """Zigzag-decoded value of the varint of ``size`` bytes that starts the window."""
-    kept = f"({word} & shiftleft(-1L, 64 - 8 * least({size}, 8)))"
-    groups = [f"shiftleft(shiftrightunsigned({kept}, {56 - 8 * i}) & 127L, {7 * i})" for i in range(8)]
-    tail = _window_sql(padded, pos, 8, 2)
-    groups.append(
-        f"CASE WHEN {size} > 8 THEN shiftleft(shiftright({tail}, 8) & 127L, 56) "
-        f"| shiftleft({tail} & 127L, 63) ELSE 0L END"
-    )
-    raw = "(" + " | ".join(groups) + ")"
-    return f"(shiftrightunsigned({raw}, 1) ^ -({raw} & 1L))"
-
-
-_P = "__avro_pos"
-_V = "__avro_padded"
-_L = "__avro_len"
-_W = "__avro_word"
-_STOP = "__avro_stop"
-_SIZE = "__avro_size"
-_VAL = "__avro_value"
-
-
-def _token(kind: str, k: int) -> str:
-    return f"__avro_{kind}{k}"
-
-
-def _reader_leaves(schema: dict, path: tuple[str, ...] = ()) -> list[tuple[tuple[str, ...], dict]]:
-    if schema["type"] == "record":
-        out = []
-        for f in schema["fields"]:
-            out.extend(_reader_leaves(f["type"], path + (f["name"],)))
-        return out
-    return [(path, schema)]
-
-
-def _case(sid: str, branches: dict[int, str], default: str = "NULL") -> str:
-    if not branches:
-        return default
-    body = " ".join(f"WHEN {s} THEN {e}" for s, e in branches.items())
-    return f"CASE {sid} {body} ELSE {default} END"
-
-
-def _sql_literal(value: object, kind: str) -> str:
-    if kind == "string":
-        return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return f"CAST({int(value)} AS {'INT' if kind == 'int' else 'BIGINT'})"
-
-
-def decode_bodies(
-    df: DataFrame,
-    plans: dict[int, Plan | None],
-    reader_json: str,
-    *,
-    value: str = "value",
-    schema_id: str = "schema_id",
-    out: str = "decoded",
-    engine: str = "arrow",
-) -> DataFrame:
-    """Add struct column ``out`` (reader schema) and boolean ``{out}_ok`` to ``df``.
-
-    ``engine`` picks the implementation: ``"arrow"`` decodes Arrow batches in Python
-    workers (:mod:`spanscape.sources.avro_arrow`), ``"sql"`` walks the bytes with
-    native expressions (:func:`decode_bodies_sql`).  Both give the same rows; the
-    Arrow path measured about four times faster per message, since reading bytes as
-    numbers costs several string conversions per byte in SQL.
-    """
-    if engine == "arrow":
-        from spanscape.sources.avro_arrow import decode_bodies_arrow
-
-        return decode_bodies_arrow(df, plans, reader_json, value=value, schema_id=schema_id, out=out)
-    if engine != "sql":
-        raise ValueError(f"unknown decode engine {engine!r}")
-    return decode_bodies_sql(df, plans, reader_json, value=value, schema_id=schema_id, out=out)
-
-
-def decode_bodies_sql(
-    df: DataFrame,
-    plans: dict[int, Plan | None],
-    reader_json: str,
-    *,
-    value: str = "value",
-    schema_id: str = "schema_id",
-    out: str = "decoded",
-) -> DataFrame:
-    """Add struct column ``out`` (reader schema) and boolean ``{out}_ok`` to ``df``, natively.
-
-    ``df`` must hold the framed ``value`` and its ``schema_id``.  ``{out}_ok`` is true
-    when the body after the frame decodes completely under the plan of its id; for
-    other rows ``out`` is null.  Bytes after a complete body are ignored.  Keep ``df``
-    to the columns the caller needs: all of them travel through the walk.
-    """
-    reader = parse_schema(reader_json)
-    usable = {sid: p for sid, p in plans.items() if p is not None}
-    base = [_q(c) for c in df.columns]
-    sid, val = _q(schema_id), _q(value)
-    start = f"CASE WHEN {sid} IN ({', '.join(map(str, usable))}) THEN 5L END" if usable else "CAST(NULL AS BIGINT)"
-    layers: list[list[str]] = [
-        [
-            *base,
-            f"concat({val}, X'{_PAD.hex()}') AS {_V}",
-            f"CAST(octet_length({val}) AS BIGINT) AS {_L}",
-            f"{start} AS {_P}",
-        ]
-    ]
-    carried = list(base)  # token columns join this list as steps produce them
-    where_leaf: dict[int, dict[tuple[str, ...], str]] = {s: {} for s in usable}
-    n_steps = max((len(p.steps) for p in usable.values()), default=0)
-    fits = f"{_VAL} >= 0 AND {_VAL} <= {_L} - ({_P} + {_SIZE})"
-    int_ok = f"{_VAL} BETWEEN -2147483648 AND 2147483647"
-    for k in range(n_steps):
-        fixed = [*carried, _V, _L, _P]
-        window = _window_sql(_V, _P, 0, 8)
-        layers.append([*fixed, f"{window} AS {_W}", f"(~{window}) & {_STOP_BITS}L AS {_STOP}"])
-        layers.append([*fixed, _W, f"{_size_sql(_STOP, _V, _P)} AS {_SIZE}"])
-        layers.append([*fixed, _SIZE, f"{_value_sql(_W, _SIZE, _V, _P)} AS {_VAL}"])
-        next_pos: dict[int, str] = {}
-        strings: dict[int, str] = {}
-        numbers: dict[int, str] = {}
-        for s, plan in usable.items():
-            if k >= len(plan.steps):
-                continue
-            step = plan.steps[k]
-            if step.kind == "skip_fixed":
-                next_pos[s] = f"{_P} + {step.size}"
-            elif step.kind in ("skip_varint", "long"):
-                next_pos[s] = f"{_P} + {_SIZE}"
-            elif step.kind == "int":
-                next_pos[s] = f"CASE WHEN {int_ok} THEN {_P} + {_SIZE} END"
-            else:
-                next_pos[s] = f"CASE WHEN {fits} THEN {_P} + {_SIZE} + {_VAL} END"
-            if step.kind == "string":
-                strings[s] = "TRUE"
-                where_leaf[s][step.path] = _token("s", k)
-            elif step.kind in ("long", "int"):
-                numbers[s] = "TRUE"
-                where_leaf[s][step.path] = _token("n", k)
-        tokens = []
-        previous = list(carried)
-        if strings:
-            text = f"CAST(substring({val}, CAST({_P} + {_SIZE} + 1 AS INT), CAST({_VAL} AS INT)) AS STRING)"
-            tokens.append(f"CASE WHEN {_case(sid, strings, 'FALSE')} AND {fits} THEN {text} END AS {_token('s', k)}")
-            carried.append(_token("s", k))
-        if numbers:
-            tokens.append(f"{_VAL} AS {_token('n', k)}")
-            carried.append(_token("n", k))
-        nxt = _case(sid, next_pos, _P)
-        if (k + 1) % _STEPS_PER_STAGE == 0 and k + 1 < n_steps:
-            # Higher-order functions run without generated code, and Spark keeps a
-            # projection holding one out of whole-stage code generation: this ends the
-            # current generated stage at the cost of one row copy.
-            nxt = f"CASE WHEN exists(array({nxt}), x -> x IS NOT NULL) THEN {nxt} END"
-        layers.append([*previous, _V, _L, *tokens, f"{nxt} AS {_P}"])
-
-    def leaf(path: tuple[str, ...], schema: dict) -> str:
-        kind = schema["type"]
-        branches = {}
-        for s, plan in usable.items():
-            if path in plan.defaults:
-                branches[s] = _sql_literal(plan.defaults[path], kind)
-            elif path in where_leaf[s]:
-                branches[s] = where_leaf[s][path]
-        target = {"string": "STRING", "long": "BIGINT", "int": "INT"}[kind]
-        return f"CAST({_case(sid, branches)} AS {target})"
-
-    def build(schema: dict, path: tuple[str, ...]) -> str:
-        if schema["type"] == "record":
-            inner = ", ".join(f"'{f['name']}', {build(f['type'], path + (f['name'],))}" for f in schema["fields"])
-            return f"named_struct({inner})"
-        return leaf(path, schema)
-
-    ok = f"({_P} IS NOT NULL AND {_P} <= {_L})"
-    # The walk is a chain of projections that use each position several times.  A
-    # filter pushed down through them would have every alias substituted and grow
-    # exponentially, so the last projection carries a free nondeterministic term that
-    # Catalyst does not push predicates through.  It is always true.
-    barrier = "spark_partition_id() >= 0"
-    layers.append(
-        [
-            *base,
-            f"CASE WHEN {ok} THEN {build(reader, ())} END AS {_q(out)}",
-            f"coalesce({ok}, FALSE) AND {barrier} AS {_q(out + '_ok')}",
-        ]
-    )
-    walked = _project_layers(df, layers)
-    # Catalyst derives constraints through every alias of the walk; above a join those
-    # derivations multiply without bound.  A one-row-per-row generator carries no
-    # constraints, so the plan above starts afresh.  It is generated code and keeps
-    # the rows as they are.
-    return walked.selectExpr("inline(array(struct(*)))")
-
-
 def _project_layers(df: DataFrame, layers: list[list[str]], per_statement: int = 24) -> DataFrame:
     """Apply projections in order, as nested SQL statements of up to ``per_statement`` layers.
 

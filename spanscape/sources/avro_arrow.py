@@ -1,171 +1,214 @@
-"""Avro message bodies decoded in Arrow batches on the executors.
-
-``mapInArrow`` hands each task its rows as Arrow record batches; the framed values are
-walked with the resolved step list of their writer schema id (see
-:func:`spanscape.sources.avro.resolve`) and the decoded fields are returned as Arrow
-columns.  Other columns pass through untouched, and row order is kept, so the Kafka
-partition order survives.  The per-message walk is a short loop over varints and
-string slices; everything around it (framing, validation, conversion, encoding) stays
-in native Spark expressions.
+"""Avro message bodies decoded column by column in Arrow batches.
+
+Every message comes with the step text of its writer schema (see
+:func:`spanscape.sources.avro.resolve`).  The messages of a batch that share a text are
+decoded together: each step advances all their positions at once with NumPy, over the
+batch's value buffer.  Only schemas with unions, arrays or maps are walked message by
+message.  Row order is kept, so the order within a topic partition survives.
 """
 
 from __future__ import annotations
 
+import json
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from spanscape.sources.avro import FRAME_BYTES, Plan, parse_schema, spark_type
+from spanscape.sources.avro import FRAME_BYTES, parse_schema, reader_leaves, spark_type
 
 # Ship this module's functions with the task instead of importing the package on the
-# executors, so that only PyArrow has to be installed there.
+# executors, so that only PyArrow and NumPy have to be installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ARROW_TYPES = {"string": pa.string(), "long": pa.int64(), "int": pa.int32()}
-
-
-def _leaves(schema: dict, path: tuple[str, ...] = ()) -> list[tuple[tuple[str, ...], str]]:
-    if schema["type"] == "record":
-        out = []
-        for f in schema["fields"]:
-            out.extend(_leaves(f["type"], path + (f["name"],)))
-        return out
-    return [(path, schema["type"])]
-
-
-def _arrow_type(schema: dict) -> pa.DataType:
-    if schema["type"] == "record":
-        return pa.struct([pa.field(f["name"], _arrow_type(f["type"])) for f in schema["fields"]])
-    return _ARROW_TYPES[schema["type"]]
-
-
-# Step kinds as small integers, compared in the per-message loop.
-_STRING, _SKIP_BYTES, _INT, _LONG, _SKIP_VARINT, _SKIP_FIXED = range(6)
-_KINDS = {
-    "string": _STRING,
-    "skip_bytes": _SKIP_BYTES,
-    "int": _INT,
-    "long": _LONG,
-    "skip_varint": _SKIP_VARINT,
-    "skip_fixed": _SKIP_FIXED,
-}
-_MASK64 = (1 << 64) - 1
-
-
-def _compile(plan: Plan, leaf_index: dict[tuple[str, ...], int]) -> tuple[list[tuple[int, int, int]], list[tuple[int, object]]]:
-    """Steps as (kind code, output slot or -1, fixed size) and defaults as (slot, value)."""
-    steps = [(_KINDS[s.kind], leaf_index[s.path] if s.path is not None else -1, s.size) for s in plan.steps]
-    defaults = [(leaf_index[p], v) for p, v in plan.defaults.items()]
-    return steps, defaults
-
-
-def _walk(data: bytes, steps, n_leaves: int) -> list | None:
-    """Decode one body after the frame; None when it ends early or is malformed."""
-    out = [None] * n_leaves
-    p = FRAME_BYTES
-    end = len(data)
-    for kind, slot, size in steps:
-        if kind == _SKIP_FIXED:
-            p += size
-            if p > end:
-                return None
+INT_RANGE = (-(2**31), 2**31 - 1)
+SIMPLE = {"string", "long", "int", "varint", "bytes", "fixed"}
+
+
+class Columns:
+    """Decoded values of a batch: numbers, or places in the value buffer for texts."""
+
+    def __init__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, leaves: int):
+        self.data, self.starts, self.ends = data, starts, ends
+        self.ok = np.zeros(len(starts), bool)
+        self.values = np.zeros((leaves, len(starts)), np.int64)
+        self.lengths = np.zeros((leaves, len(starts)), np.int64)
+
+
+def read_varints(data: np.ndarray, at: np.ndarray, end: np.ndarray, ok: np.ndarray) -> np.ndarray:
+    """Zigzag numbers at the positions ``at``, which move on; ``ok`` turns false where one is cut off."""
+    raw = np.zeros(len(at), np.uint64)
+    active = ok.copy()
+    for shift in range(0, 70, 7):
+        ok &= ~active | (at < end)
+        active &= at < end
+        byte = data[np.where(active, at, 0)]
+        raw |= np.where(active, (byte & 0x7F).astype(np.uint64) << np.uint64(shift), np.uint64(0))
+        at += active
+        active &= byte >= 0x80
+        if not active.any():
+            break
+    ok &= ~active
+    return (raw >> np.uint64(1)).view(np.int64) ^ -(raw & np.uint64(1)).view(np.int64)
+
+
+def decode_together(out: Columns, rows: np.ndarray, steps: list) -> None:
+    """Decode the messages ``rows``, which share their steps, one step at a time."""
+    at, end = out.starts[rows] + FRAME_BYTES, out.ends[rows]
+    ok = at <= end
+    for kind, *rest in steps:
+        if kind == "fixed":
+            at += rest[0]
+            ok &= at <= end
             continue
-        if p >= end:
-            return None
-        c = data[p]
-        p += 1
-        if c < 0x80:
-            raw = c
-        else:
-            raw = c & 0x7F
-            shift = 7
-            while True:
-                if p >= end or shift > 63:
-                    return None
-                c = data[p]
-                p += 1
-                raw |= (c & 0x7F) << shift
-                if c < 0x80:
-                    break
-                shift += 7
-            raw &= _MASK64
-        value = (raw >> 1) ^ -(raw & 1)
-        if kind <= _SKIP_BYTES:
-            if value < 0 or p + value > end:
-                return None
-            if kind == _STRING:
-                out[slot] = data[p : p + value].decode("utf-8", "replace")
-            p += value
-        elif kind == _INT:
-            if not -2147483648 <= value <= 2147483647:
-                return None
-            out[slot] = value
-        elif kind == _LONG:
-            out[slot] = value
-    return out
-
-
-def decode_bodies_arrow(
-    df: DataFrame,
-    plans: dict[int, Plan | None],
-    reader_json: str,
-    *,
-    value: str = "value",
-    schema_id: str = "schema_id",
-    out: str = "decoded",
+        value = read_varints(out.data, at, end, ok)
+        if kind in ("string", "bytes"):
+            ok &= (value >= 0) & (value <= end - at)
+            value = np.where(ok, value, 0)
+            if kind == "string":
+                out.values[rest[0], rows], out.lengths[rest[0], rows] = at, value
+            at += value
+        elif kind != "varint":
+            if kind == "int":
+                ok &= (value >= INT_RANGE[0]) & (value <= INT_RANGE[1])
+            out.values[rest[0], rows] = value
+    out.ok[rows] = ok
+
+
+def decode_alone(out: Columns, row: int, steps: list) -> None:
+    """Decode one message whose steps depend on its content."""
+    data, at, end = out.data, int(out.starts[row]) + FRAME_BYTES, int(out.ends[row])
+
+    def varint() -> int:
+        nonlocal at
+        raw = 0
+        for shift in range(0, 70, 7):
+            if at >= end:
+                break
+            byte = int(data[at])
+            at += 1
+            raw |= (byte & 0x7F) << shift
+            if byte < 0x80:
+                raw &= 2**64 - 1
+                return (raw >> 1) ^ -(raw & 1)
+        raise ValueError("cut off")
+
+    def skip(size: int) -> None:
+        nonlocal at
+        if not 0 <= size <= end - at:
+            raise ValueError("cut off")
+        at += size
+
+    def walk(steps: list) -> None:
+        for kind, *rest in steps:
+            if kind == "unreadable":
+                raise ValueError("no value for the reader")
+            if kind == "fixed":
+                skip(rest[0])
+            elif kind == "blocks":
+                while count := varint():
+                    if count < 0:
+                        varint()
+                    # Items without content take no bytes, however many there are.
+                    for _ in range(abs(count) if rest[0] else 0):
+                        walk(rest[0])
+            elif kind == "union":
+                branch = varint()
+                if not 0 <= branch < len(rest[0]):
+                    raise ValueError("no such branch")
+                walk(rest[0][branch])
+            else:
+                value = varint()
+                if kind == "int" and not INT_RANGE[0] <= value <= INT_RANGE[1]:
+                    raise ValueError("not an int")
+                if kind == "string":
+                    out.values[rest[0], row], out.lengths[rest[0], row] = at, value
+                elif kind in ("long", "int"):
+                    out.values[rest[0], row] = value
+                if kind in ("string", "bytes"):
+                    skip(value)
+
+    try:
+        walk(steps)
+        out.ok[row] = True
+    except ValueError:
+        out.ok[row] = False
+
+
+def texts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The texts at the given places of ``data``; bytes that aren't UTF-8 are replaced."""
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    picked = data[np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(picked)]
+    found = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+    try:
+        return found.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([text.decode("utf-8", "replace") for text in found.to_pylist()], pa.string())
+
+
+def decode_bodies(
+    df: DataFrame, reader_json: str, *, value: str = "value", steps: str = "steps", out: str = "decoded"
 ) -> DataFrame:
-    """``df`` plus struct ``out`` (reader schema, null when undecodable) and ``{out}_ok``."""
+    """``df`` with struct ``out`` (reader schema) and ``{out}_ok`` in place of ``value`` and ``steps``.
+
+    A message without a value or steps, or whose body doesn't follow them, is not ok; its
+    struct is null.
+    """
     reader = parse_schema(reader_json)
-    leaves = _leaves(reader)
-    leaf_index = {p: i for i, (p, _) in enumerate(leaves)}
-    compiled = {sid: _compile(p, leaf_index) for sid, p in plans.items() if p is not None}
-    leaf_types = [_ARROW_TYPES[t] for _, t in leaves]
-    n = len(leaves)
-    names = list(df.columns)
-    out_schema = T.StructType(
-        [*df.schema.fields, T.StructField(out, spark_type(reader)), T.StructField(f"{out}_ok", T.BooleanType())]
-    )
-
-    def build_struct(schema: dict, path: tuple[str, ...], columns: list[pa.Array], valid: pa.Array) -> pa.Array:
-        if schema["type"] != "record":
-            return columns[leaf_index[path]]
-        children = [build_struct(f["type"], path + (f["name"],), columns, valid) for f in schema["fields"]]
-        mask = None if path else pc.invert(valid)
-        return pa.StructArray.from_arrays(children, fields=list(_arrow_type(schema)), mask=mask)
+    leaves = reader_leaves(reader)
+    kept = [f for f in df.schema.fields if f.name not in (value, steps)]
+    schema = T.StructType([*kept, T.StructField(out, spark_type(reader)), T.StructField(f"{out}_ok", T.BooleanType())])
+    numbers = {"long": pa.int64(), "int": pa.int32()}
+
+    def decoded(values: pa.Array, plans: pa.Array) -> Columns:
+        values = values.cast(pa.binary())
+        places = np.frombuffer(values.buffers()[1], np.int32)[values.offset : values.offset + len(values) + 1]
+        content = values.buffers()[2]
+        data = np.frombuffer(content, np.uint8) if content is not None and content.size else np.zeros(1, np.uint8)
+        places = places.astype(np.int64)
+        columns = Columns(data, places[:-1], places[1:], len(leaves))
+        encoded = plans.dictionary_encode()
+        usable = values.is_valid().to_numpy(zero_copy_only=False)
+        codes = np.where(usable, encoded.indices.fill_null(-1).to_numpy(zero_copy_only=False), -1)
+        for code, text in enumerate(encoded.dictionary.to_pylist()):
+            rows = np.flatnonzero(codes == code)
+            steps, defaults = json.loads(text)
+            if all(step[0] in SIMPLE for step in steps):
+                decode_together(columns, rows, steps)
+            else:
+                for row in rows:
+                    decode_alone(columns, row, steps)
+            for slot, default in defaults:
+                if leaves[slot][1] == "string":
+                    columns.values[slot, rows], columns.lengths[slot, rows] = len(columns.data), len(default.encode())
+                    columns.data = np.concatenate([columns.data, np.frombuffer(default.encode(), np.uint8)])
+                else:
+                    columns.values[slot, rows] = default
+        return columns
+
+    def tree(node: dict, arrays: Iterator[pa.Array], mask: pa.Array | None = None) -> pa.Array:
+        if node["type"] != "record":
+            return next(arrays)
+        children = [tree(f["type"], arrays) for f in node["fields"]]
+        return pa.StructArray.from_arrays(children, names=[f["name"] for f in node["fields"]], mask=mask)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.column(names.index(value)).to_pylist()
-            ids = batch.column(names.index(schema_id)).to_pylist()
-            cols: list[list] = [[] for _ in range(n)]
-            ok: list[bool] = []
-            for data, sid in zip(values, ids):
-                row = None
-                step_defaults = compiled.get(sid) if data is not None else None
-                if step_defaults is not None:
-                    steps, defaults = step_defaults
-                    row = _walk(data, steps, n)
-                    if row is not None:
-                        for slot, v in defaults:
-                            row[slot] = v
-                if row is None:
-                    ok.append(False)
-                    for c in cols:
-                        c.append(None)
-                else:
-                    ok.append(True)
-                    for c, v in zip(cols, row):
-                        c.append(v)
-            arrays = [pa.array(c, type=t) for c, t in zip(cols, leaf_types)]
-            valid = pa.array(ok, type=pa.bool_())
-            struct = build_struct(reader, (), arrays, valid)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, struct, valid], names=[*names, out, f"{out}_ok"]
+            found = decoded(batch.column(value), batch.column(steps))
+            lengths = np.where(found.ok, found.lengths, 0)
+            arrays = (
+                texts(found.data, np.where(found.ok, found.values[i], 0), lengths[i])
+                if kind == "string"
+                else pa.array(np.where(found.ok, found.values[i], 0), numbers[kind])
+                for i, (_, kind) in enumerate(leaves)
             )
+            struct = tree(reader, arrays, pa.array(~found.ok))
+            passed = [batch.column(f.name) for f in kept]
+            yield pa.RecordBatch.from_arrays([*passed, struct, pa.array(found.ok)], names=schema.fieldNames())
 
-    return df.mapInArrow(decode, out_schema)
+    return df.mapInArrow(decode, schema)

@@ -1,18 +1,18 @@
 """The schema registry as a table, and the frame at the start of every message.
 
-The registry (``schema_id, subject, version, schema_json``) holds one row per schema
-version, so it is small by construction; it is read once on the driver, size-checked,
-and turned into per-id decode plans and literal lookups.  Messages never join it.
+The registry (``schema_id, subject, version, schema_json``) holds one row per schema version.
+Messages are left-joined to it by the id in their frame; Spark broadcasts it as long as it
+is small.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanscape.sources.avro import FRAME_BYTES, Plan, resolve_all
+from spanscape.sources.avro import FRAME_BYTES, resolve_or_none
 
 NULL_VALUE = "null_value"
 BAD_FRAME = "bad_frame"
@@ -20,46 +20,37 @@ UNKNOWN_SCHEMA = "unknown_schema"
 BAD_PAYLOAD = "bad_payload"
 KNOWN = "known"
 
-# A registry with more versions than this is not a registry but data; refuse to plan on it.
-MAX_REGISTRY_ROWS = 100_000
-
 
 @dataclass(frozen=True)
 class Registry:
-    """Writer schemas by id, collected from a registry table."""
+    """Writer schemas by id, as a table."""
 
-    schemas: dict[int, tuple[str, int, str]]  # id -> (subject, version, schema_json)
+    table: DataFrame
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "Registry":
-        rows = table.select("schema_id", "subject", "version", "schema_json").limit(MAX_REGISTRY_ROWS + 1).collect()
-        if len(rows) > MAX_REGISTRY_ROWS:
-            raise ValueError(f"registry table has more than {MAX_REGISTRY_ROWS} rows")
-        return cls({int(r.schema_id): (r.subject, r.version, r.schema_json) for r in rows if r.schema_id is not None})
+    def from_table(cls, table: DataFrame) -> Registry:
+        return cls(table.select("schema_id", "subject", "version", "schema_json").dropna(subset=["schema_id"]))
 
-    @property
-    def ids(self) -> list[int]:
-        return sorted(self.schemas)
+    @classmethod
+    def of(cls, spark: SparkSession, schemas: dict[int, tuple[str, int, str]]) -> Registry:
+        """A registry of (subject, version, schema JSON) by id."""
+        rows = [(schema_id, *entry) for schema_id, entry in schemas.items()]
+        return cls(spark.createDataFrame(rows, "schema_id int, subject string, version int, schema_json string"))
 
     def writer_json(self, schema_id: int) -> str:
-        return self.schemas[schema_id][2]
-
-    def plans(self, reader_json: str) -> dict[int, Plan | None]:
-        return resolve_all({sid: s[2] for sid, s in self.schemas.items()}, reader_json)
-
-    def subject(self, schema_id: Column) -> Column:
-        return self._lookup(schema_id, 0, "string")
+        """The schema registered under ``schema_id``."""
+        row = self.table.where(F.col("schema_id") == F.lit(schema_id)).first()
+        if row is None:
+            raise KeyError(f"no schema {schema_id} in the registry")
+        return row.schema_json
 
-    def version(self, schema_id: Column) -> Column:
-        return self._lookup(schema_id, 1, "int")
+    def steps(self, reader_json: str) -> DataFrame:
+        """(schema_id, known, steps): how to read each writer's bodies as ``reader_json``.
 
-    def _lookup(self, schema_id: Column, index: int, kind: str) -> Column:
-        if not self.schemas:
-            return F.lit(None).cast(kind)
-        pairs = []
-        for sid in self.ids:
-            pairs += [F.lit(sid), F.lit(self.schemas[sid][index])]
-        return F.create_map(*pairs)[schema_id].cast(kind)
+        ``steps`` is null for a writer that cannot be read.
+        """
+        resolved = F.udf(lambda text: resolve_or_none(text, reader_json), "string")
+        return self.table.select("schema_id", F.lit(True).alias("known"), resolved("schema_json").alias("steps"))
 
 
 def frame_schema_id(value: Column) -> Column:
@@ -74,30 +65,27 @@ def frame_ok(value: Column) -> Column:
     return (F.octet_length(value) >= FRAME_BYTES) & (F.substring(value, 1, 1) == F.lit(bytearray(b"\x00")))
 
 
-def frame_status(value: Column, registry: Registry) -> Column:
+def frame_status(value: Column, known: Column) -> Column:
     """null_value, bad_frame, unknown_schema or known, the first that applies."""
-    sid = frame_schema_id(value)
-    known = sid.isin(registry.ids) if registry.ids else F.lit(False)
     return (
         F.when(value.isNull(), F.lit(NULL_VALUE))
         .when(~frame_ok(value), F.lit(BAD_FRAME))
-        .when(~known, F.lit(UNKNOWN_SCHEMA))
+        .when(known.isNull(), F.lit(UNKNOWN_SCHEMA))
         .otherwise(F.lit(KNOWN))
     )
 
 
 def resolve_writer_schemas(messages: DataFrame, registry: Registry) -> DataFrame:
     """Per message: partition, offset, schema_id, subject, version and frame status."""
-    sid = F.when(F.col("value").isNotNull(), frame_schema_id(F.col("value")))
-    status = frame_status(F.col("value"), registry)
-    known = status == F.lit(KNOWN)
-    return messages.select(
+    framed = messages.select("partition", "offset", "value", frame_schema_id(F.col("value")).alias("schema_id"))
+    writers = registry.table.select("schema_id", "subject", "version", F.lit(True).alias("known"))
+    return framed.join(writers, "schema_id", "left").select(
         "partition",
         "offset",
-        sid.alias("schema_id"),
-        F.when(known, registry.subject(sid)).alias("subject"),
-        F.when(known, registry.version(sid)).alias("version"),
-        status.alias("status"),
+        "schema_id",
+        "subject",
+        "version",
+        frame_status(F.col("value"), F.col("known")).alias("status"),
     )
 
 

@@ -51,7 +51,14 @@ def _timestamp(v: Column) -> tuple[Column, Column]:
 def parse_record_samples(samples: DataFrame) -> DataFrame:
     """Every sample row with its parsed record columns and a ``reason`` (null when valid)."""
     v = F.col("__v")
-    parsed = samples.select("sample_id", "source", F.try_parse_json(F.col("record_json")).alias("__v"))
+    # The parser ignores what follows the first value.  Text that is one value and nothing
+    # else also parses inside an array and inside an object.
+    text = F.col("record_json")
+    alone = (
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+        & F.try_parse_json(F.concat(F.lit('{"r":'), text, F.lit("}"))).isNotNull()
+    )
+    parsed = samples.select("sample_id", "source", F.when(alone, F.try_parse_json(text)).alias("__v"))
     from_int, as_text = _timestamp(v)
     staged = parsed.select(
         "sample_id",

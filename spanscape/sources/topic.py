@@ -4,7 +4,7 @@ The topic is read either from Kafka or from files that carry Kafka's message col
 (``key, value, topic, partition, offset, timestamp, timestampType, headers``), in both
 cases with the message schema declared up front.  Framing, validation and conversion
 are native expressions; message bodies are decoded in Arrow batches on the executors
-(see :mod:`spanscape.sources.avro`).  Nothing here shuffles, so the order within a
+(see :mod:`spanscape.sources.avro_arrow`).  Nothing here shuffles, so the order within a
 topic partition is kept from bytes to record.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spanscape.operators.records import span_reject_reason, to_records
 from spanscape.schemas import MESSAGE_SCHEMA, SPAN_AVRO, SPAN_COLUMNS
 from spanscape.session import stream_path
-from spanscape.sources.avro import decode_bodies
+from spanscape.sources.avro_arrow import decode_bodies
 from spanscape.sources.registry import (
     BAD_PAYLOAD,
     KNOWN,
@@ -70,9 +70,7 @@ def read_span_topic(
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
 
-def decode_messages(
-    messages: DataFrame, registry: Registry, keep: list[str] | None = None, engine: str = "arrow"
-) -> DataFrame:
+def decode_messages(messages: DataFrame, registry: Registry, keep: list[str] | None = None) -> DataFrame:
     """``keep`` message columns plus ``schema_id``, the decoded ``span`` struct and a ``reason``.
 
     ``reason`` is null for a message that becomes a record, else the first of
@@ -80,18 +78,15 @@ def decode_messages(
     later, in :func:`classify_messages`).  ``keep`` defaults to partition and offset.
     """
     keep = keep if keep is not None else ["partition", "offset"]
-    plans = registry.plans(SPAN_AVRO)
-    framed = messages.withColumn("schema_id", frame_schema_id(F.col("value"))).withColumn(
-        "__status", frame_status(F.col("value"), registry)
+    kept = [c for c in keep if c not in ("schema_id", "value")]
+    framed = messages.select(*kept, "value", frame_schema_id(F.col("value")).alias("schema_id"))
+    joined = framed.join(registry.steps(SPAN_AVRO), "schema_id", "left").withColumn(
+        "__status", frame_status(F.col("value"), F.col("known"))
     )
-    # Only what later steps read travels through the decode walk.
-    framed = framed.select(*[c for c in keep if c not in ("schema_id", "value")], "value", "schema_id", "__status")
-    decoded = decode_bodies(framed, plans, SPAN_AVRO, out="span", engine=engine)
+    decoded = decode_bodies(joined.select(*kept, "schema_id", "__status", "value", "steps"), SPAN_AVRO, out="span")
     return decoded.withColumn(
         "reason",
-        F.when(F.col("__status") != F.lit(KNOWN), F.col("__status")).when(
-            ~F.col("span_ok"), F.lit(BAD_PAYLOAD)
-        ),
+        F.when(F.col("__status") != F.lit(KNOWN), F.col("__status")).when(~F.col("span_ok"), F.lit(BAD_PAYLOAD)),
     ).drop("__status")
 
 
@@ -99,13 +94,12 @@ def _span_fields(decoded: DataFrame, keep: list[str]) -> DataFrame:
     return decoded.select(*keep, *[F.col(f"span.{c}").alias(c) for c in SPAN_COLUMNS])
 
 
-def decode_spans(messages: DataFrame, registry: Registry, engine: str = "arrow") -> DataFrame:
+def decode_spans(messages: DataFrame, registry: Registry) -> DataFrame:
     """Typed spans of every decodable message, with partition, offset and schema_id.
 
     Names and times are not validated here; redelivered copies give one row each.
-    ``engine`` picks the body decoder (see :func:`spanscape.sources.avro.decode_bodies`).
     """
-    decoded = decode_messages(messages, registry, engine=engine).where(F.col("reason").isNull())
+    decoded = decode_messages(messages, registry).where(F.col("reason").isNull())
     return _span_fields(decoded, ["partition", "offset", "schema_id"])
 
 

@@ -43,26 +43,17 @@ def start_batches(
     outputs: Callable[[DataFrame], dict[str, DataFrame]],
     checkpoint: str,
     *,
-    prepare: Callable[[DataFrame], DataFrame] | None = None,
-    persist: bool = True,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Run ``stream`` writing each DataFrame of ``outputs(batch)`` to ``<folder>/batch_id=N``.
 
-    ``prepare`` turns the batch into the rows every output reads (a decode, a
-    validation); with ``persist`` that result is kept for the batch, so that outputs
-    split it without converting it again.
+    Each output reads the batch from its source again, so nothing is held in memory however
+    large a batch is.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prepared = prepare(batch) if prepare else batch
-        source = prepared.persist() if persist else prepared
-        try:
-            for folder, df in outputs(source).items():
-                write_batch(df, folder, batch_id)
-        finally:
-            if persist:
-                source.unpersist()
+        for folder, df in outputs(batch).items():
+            write_batch(df, folder, batch_id)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if available_now:
@@ -70,7 +61,8 @@ def start_batches(
     return writer.start()
 
 
-def _split(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _split(spans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    tagged = with_reject_reason(spans)
     records = to_records(tagged.where(F.col("reason").isNull()).drop("reason"))
     return records, tagged.where(F.col("reason").isNotNull())
 
@@ -78,11 +70,11 @@ def _split(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
 def convert_span_files(stream: DataFrame, records_dir: str, quarantine_dir: str, checkpoint: str, **kw) -> StreamingQuery:
     """Typed spans to landscape records, invalid spans to the quarantine with their reason."""
 
-    def outputs(tagged: DataFrame) -> dict[str, DataFrame]:
-        records, rejects = _split(tagged)
+    def outputs(spans: DataFrame) -> dict[str, DataFrame]:
+        records, rejects = _split(spans)
         return {records_dir: records.select(*RECORD_COLUMNS), quarantine_dir: rejects}
 
-    return start_batches(stream, outputs, checkpoint, prepare=with_reject_reason, **kw)
+    return start_batches(stream, outputs, checkpoint, **kw)
 
 
 def replay_span_files(
@@ -95,11 +87,11 @@ def replay_span_files(
 ) -> StreamingQuery:
     """Typed spans to framed, token-keyed record messages; invalid spans to the quarantine."""
 
-    def outputs(tagged: DataFrame) -> dict[str, DataFrame]:
-        records, rejects = _split(tagged)
+    def outputs(spans: DataFrame) -> dict[str, DataFrame]:
+        records, rejects = _split(spans)
         return {messages_dir: encode_records(records, schema_id), quarantine_dir: rejects}
 
-    return start_batches(stream, outputs, checkpoint, prepare=with_reject_reason, **kw)
+    return start_batches(stream, outputs, checkpoint, **kw)
 
 
 def archive_span_topic(
@@ -116,16 +108,17 @@ def archive_span_topic(
     decode reason (null_value, bad_frame, unknown_schema, bad_payload).
     """
 
-    def outputs(decoded: DataFrame) -> dict[str, DataFrame]:
+    def outputs(batch: DataFrame) -> dict[str, DataFrame]:
+        decoded = decode_messages(batch, registry)
         spans = decoded.where(F.col("reason").isNull()).select(
             "partition", "offset", "schema_id", *[F.col(f"span.{c}").alias(c) for c in SPAN_SCHEMA.fieldNames()]
         )
         rejects = decoded.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
         return {spans_dir: spans, quarantine_dir: rejects}
 
-    return start_batches(stream, outputs, checkpoint, prepare=lambda b: decode_messages(b, registry), **kw)
+    return start_batches(stream, outputs, checkpoint, **kw)
 
 
 def capture_topic(stream: DataFrame, messages_dir: str, checkpoint: str, **kw) -> StreamingQuery:
     """Land the span topic as message files, unchanged, headers included."""
-    return start_batches(stream, lambda batch: {messages_dir: batch}, checkpoint, persist=False, **kw)
+    return start_batches(stream, lambda batch: {messages_dir: batch}, checkpoint, **kw)

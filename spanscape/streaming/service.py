@@ -4,7 +4,7 @@
 the earliest offset of every partition, resolves each message's writer schema in the
 registry table, decodes, validates and converts it, keys the record by its landscape
 token and appends framed Avro record messages to the output (a Kafka topic or a
-folder).  Rejected messages go to a quarantine with partition, offset and reason; a
+folder).  Rejected messages are written beside them with partition, offset and reason; a
 per-batch metrics table reports how many records each batch converted and how long it
 took; optionally the consumer group's offsets are committed to a commits table after
 each batch.  Everything a batch writes goes to folders named by batch id and is
@@ -16,9 +16,9 @@ service stops on its first bad message instead of quarantining it.
 
 from __future__ import annotations
 
-import json
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,25 +26,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from spanscape.operators.offsets import from_start_offsets
+from spanscape.plans.outputs import OUTCOME, QUARANTINE, RECORDS, write_split
 from spanscape.schemas import RECORD_SCHEMA_ID
 from spanscape.sources.messages import classified_records, publish_messages
 from spanscape.sources.registry import Registry
 from spanscape.sources.topic import read_span_topic
-from spanscape.streaming.sinks import read_batches, write_batch, write_batch_row
+from spanscape.streaming.sinks import batch_folder, read_batches, write_batch, write_batch_row
 
-OUTPUT_SCHEMA = T.StructType(
+OUTCOME_SCHEMA = T.StructType(
     [
+        T.StructField("topic", T.StringType()),
         T.StructField("partition", T.IntegerType()),
         T.StructField("offset", T.LongType()),
         T.StructField("key", T.BinaryType()),
         T.StructField("value", T.BinaryType()),
-    ]
-)
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
         T.StructField("reason", T.StringType()),
+        T.StructField(OUTCOME, T.StringType()),
     ]
 )
 METRICS_SCHEMA = T.StructType(
@@ -74,12 +72,8 @@ class ServiceLayout:
     root: str
 
     @property
-    def records(self) -> str:
-        return f"{self.root}/records"
-
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
+    def outcomes(self) -> str:
+        return f"{self.root}/outcomes"
 
     @property
     def metrics(self) -> str:
@@ -101,7 +95,7 @@ def _now_ms() -> int:
 def start_reconstruction(
     spark: SparkSession,
     messages: DataFrame,
-    registry: Registry,
+    registry: Registry | Callable[[], Registry],
     layout: ServiceLayout,
     *,
     output_schema_id: int = RECORD_SCHEMA_ID,
@@ -115,61 +109,48 @@ def start_reconstruction(
     """Start the service over the streaming DataFrame ``messages`` (message columns).
 
     Records go to ``output_topic`` through Kafka when it is given (with
-    ``kafka_options`` such as ``kafka.bootstrap.servers``), else to ``layout.records``.
+    ``kafka_options`` such as ``kafka.bootstrap.servers``), and always to ``layout.outcomes``.
+    A ``registry`` given as a function is called for each micro-batch, so schemas registered
+    while the service runs are used without a restart.
     With ``commit_group`` the largest converted-or-rejected offset plus one of every
     partition is committed to ``layout.commits`` after each batch (strict mode stops
     on the first rejected message and commits through the stream checkpoint only).
     """
 
-    # The conversion is declared once on the stream; each micro-batch only writes it.
-    outcome_stream = classified_records(messages, registry, output_schema_id, strict)
-
-    def process(outcome: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
         started = _now_ms()
-        if strict:
-            # Every row that survives the strict check is a record; filtering on the
-            # reason again would let Catalyst skip the check, so the rows go out as is.
-            records = outcome
-        else:
-            # Two outputs read the batch; keep the decoded rows instead of decoding twice.
-            outcome = outcome.persist()
-            records = outcome.where(F.col("reason").isNull())
-        try:
-            stats = Observation(f"records_{batch_id}_{uuid.uuid4().hex}")
-            records = records.observe(stats, F.count(F.lit(1)).alias("records"))
-            if output_topic:
-                publish_messages(records, topic=output_topic, kafka_options=kafka_options)
-            else:
-                write_batch(records.select("partition", "offset", "key", "value"), layout.records, batch_id)
-            rejected = 0
-            if not strict:
-                rejects = outcome.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
-                reject_stats = Observation(f"rejects_{batch_id}_{uuid.uuid4().hex}")
-                write_batch(rejects.observe(reject_stats, F.count(F.lit(1)).alias("rejects")), layout.quarantine, batch_id)
-                rejected = int(reject_stats.get["rejects"])
-            if commit_group and not strict:
-                commits = outcome.groupBy("topic", "partition").agg(
-                    (F.max("offset") + F.lit(1)).alias("committed_offset")
-                )
-                write_batch(
-                    commits.select(
-                        F.lit(commit_group).alias("group_id"),
-                        "topic",
-                        "partition",
-                        "committed_offset",
-                        F.current_timestamp().alias("commit_time"),
-                        F.lit(None).cast("string").alias("metadata"),
-                    ),
-                    layout.commits,
-                    batch_id,
-                )
-            row = {"records": int(stats.get["records"]), "rejects": rejected, "started_ms": started, "finished_ms": _now_ms()}
-            write_batch_row(spark, layout.metrics, batch_id, row)
-        finally:
-            if not strict:
-                outcome.unpersist()
-
-    writer = outcome_stream.writeStream.foreachBatch(process).option("checkpointLocation", layout.checkpoint)
+        current = registry() if callable(registry) else registry
+        # Records and rejects are written in one pass; everything else reads what was written.
+        outcome = classified_records(batch, current, output_schema_id, strict)
+        stats = Observation(f"outcome_{batch_id}_{uuid.uuid4().hex}")
+        kept = F.col("reason").isNull()
+        outcome = outcome.observe(stats, F.count_if(kept).alias("records"), F.count_if(~kept).alias("rejects"))
+        write_split(outcome, "reason", batch_folder(layout.outcomes, batch_id))
+        counts = stats.get
+        if output_topic:
+            written = read_batches(spark, layout.outcomes, OUTCOME_SCHEMA, keep_batch_id=True)
+            records = written.where((F.col("batch_id") == F.lit(batch_id)) & (F.col(OUTCOME) == F.lit(RECORDS)))
+            publish_messages(records, topic=output_topic, kafka_options=kafka_options)
+        if commit_group and not strict:
+            written = read_batches(spark, layout.outcomes, OUTCOME_SCHEMA, keep_batch_id=True)
+            commits = written.where(F.col("batch_id") == F.lit(batch_id)).groupBy("topic", "partition")
+            commits = commits.agg((F.max("offset") + F.lit(1)).alias("committed_offset"))
+            write_batch(
+                commits.select(
+                    F.lit(commit_group).alias("group_id"),
+                    "topic",
+                    "partition",
+                    "committed_offset",
+                    F.current_timestamp().alias("commit_time"),
+                    F.lit(None).cast("string").alias("metadata"),
+                ),
+                layout.commits,
+                batch_id,
+            )
+        row = {"records": counts["records"], "rejects": counts["rejects"], "started_ms": started, "finished_ms": _now_ms()}
+        write_batch_row(spark, layout.metrics, batch_id, row)
+
+    writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", layout.checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:
@@ -177,14 +158,18 @@ def start_reconstruction(
     return writer.start()
 
 
+def _read_outcome(spark: SparkSession, layout: ServiceLayout, side: str) -> DataFrame:
+    return read_batches(spark, layout.outcomes, OUTCOME_SCHEMA).where(F.col(OUTCOME) == F.lit(side))
+
+
 def read_output(spark: SparkSession, layout: ServiceLayout) -> DataFrame:
     """Record messages written so far: partition, offset, key, value."""
-    return read_batches(spark, layout.records, OUTPUT_SCHEMA)
+    return _read_outcome(spark, layout, RECORDS).select("partition", "offset", "key", "value")
 
 
 def read_quarantine(spark: SparkSession, layout: ServiceLayout) -> DataFrame:
     """Rejected messages so far: partition, offset, reason."""
-    return read_batches(spark, layout.quarantine, QUARANTINE_SCHEMA)
+    return _read_outcome(spark, layout, QUARANTINE).select("partition", "offset", "reason")
 
 
 def read_metrics(spark: SparkSession, layout: ServiceLayout) -> DataFrame:
@@ -217,34 +202,38 @@ def run_reconstruction_service(
     strict: bool = False,
     commit_group: str | None = None,
     starting_offsets: dict[int, int] | None = None,
+    source_options: dict[str, str] | None = None,
+    max_files_per_trigger: int | None = None,
     available_now: bool = False,
 ) -> StreamingQuery:
     """Start the service from names: topics, registry table path and a folder root.
 
     The span topic is read from Kafka (``bootstrap_servers``) or from message files
     under ``messages_path``.  ``root`` holds the checkpoint, quarantine, metrics and
-    (without ``record_topic``) the record messages.  ``starting_offsets`` maps Kafka
+    (without ``record_topic``) the record messages.  ``starting_offsets`` maps topic
     partitions to the offset to resume from (see
     :func:`spanscape.operators.offsets.start_offsets`); unlisted partitions start at
-    their earliest offset.
+    their earliest offset.  ``source_options`` go to the Kafka source
+    (``maxOffsetsPerTrigger``, for example); ``max_files_per_trigger`` limits the batches of a
+    message folder.
     """
-    options = None
-    if starting_offsets:
-        offsets = {str(p): int(o) for p, o in starting_offsets.items()}
-        options = {"startingOffsets": json.dumps({span_topic: offsets})}
     messages = read_span_topic(
         spark,
         path=messages_path,
         bootstrap_servers=bootstrap_servers,
         topic=span_topic,
-        kafka_options=options,
+        max_files_per_trigger=max_files_per_trigger,
+        kafka_options=source_options,
     )
-    registry = Registry.from_table(spark.read.parquet(registry_table))
+    if starting_offsets:
+        rows = [(span_topic, partition, offset) for partition, offset in starting_offsets.items()]
+        starts = spark.createDataFrame(rows, "topic string, partition int, start_offset long")
+        messages = from_start_offsets(messages, starts)
     kafka = {"kafka.bootstrap.servers": bootstrap_servers} if bootstrap_servers else None
     return start_reconstruction(
         spark,
         messages,
-        registry,
+        lambda: Registry.from_table(spark.read.parquet(registry_table)),
         ServiceLayout(root),
         output_schema_id=output_schema_id,
         strict=strict,

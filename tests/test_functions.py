@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from spanscape.functions.hashing import kafka_partition, murmur2, with_kafka_partition
+from spanscape.functions.hashing import murmur2_bytes, with_kafka_partition
 from spanscape.functions.names import class_name, method_name, operation_parts, package_name
 from spanscape.functions.time import epoch_millis
 from spanscape.operators.records import spans_to_records
@@ -106,12 +106,12 @@ def test_join_then_split_gives_the_parts_back(spark, parts):
     assert rebuilt == name
 
 
-def test_reference_parity_case(spark):
-    # A made-up span at a fixed time, with a parameter list and a nested package.
-    span = ("id", "tok", (1700000000, 123456789), "12345", "foo.bar.TestClass.testMethod()", "Host", "1.2.3.4", "Test App", "1234", "java")
+def test_parameters_with_dots_shift_the_split(spark):
+    # A made-up span: the last two dots decide, even inside a parameter list.
+    span = ("9f", "shop", (-2, 1_999_999), "77", "io.shop.Cart.add(java.util.List)", "web-1", "::1", "cart", "3", "kotlin")
     rec = spans_to_records(spark.createDataFrame([span], SPAN_SCHEMA)).first()
     assert tuple(rec) == (
-        "tok", 1700000000123, ("1.2.3.4", "Host"), ("Test App", "1234", "java"), "foo.bar", "TestClass", "testMethod()", "12345",
+        "shop", -1999, ("::1", "web-1"), ("cart", "3", "kotlin"), "io.shop.Cart.add(java", "util", "List)", "77",
     )
 
 
@@ -126,7 +126,7 @@ def test_golden_bytes_both_ways(spark):
     records = spans_to_records(span)
     key, value = encode_records(records).first()
     assert (bytes(key).hex(), bytes(value).hex()) == ("74", RECORD_HEX)
-    registry = Registry({2: ("landscape-records-value", 1, RECORD_AVRO)})
+    registry = Registry.of(spark, {2: ("landscape-records-value", 1, RECORD_AVRO)})
     msgs = spark.createDataFrame([(bytearray.fromhex(RECORD_HEX),)], "value binary")
     back = decode_record_messages(msgs, registry).first()
     assert tuple(back) == ("t", 1500, ("1.1.1.1", "n"), ("app", "7", "go"), "a.b", "C", "m", "h")
@@ -143,13 +143,46 @@ def test_mixed_writer_versions_decode_to_the_same_span(spark):
     cols = {c: f"`{c}`" for c in with_extra.columns}
     m1 = with_encoded(span, {c: f"`{c}`" for c in span.columns}, SPAN_AVRO, 1).select("value")
     m3 = with_encoded(with_extra, cols, v3, 3).select("value")
-    registry = Registry({1: ("s", 1, SPAN_AVRO), 3: ("s", 2, v3)})
+    registry = Registry.of(spark, {1: ("s", 1, SPAN_AVRO), 3: ("s", 2, v3)})
     msgs = m1.union(m3).select(F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"), "value")
     rows = decode_spans(msgs, registry).drop("partition", "offset").collect()
     assert {r.schema_id for r in rows} == {1, 3}
     assert len({tuple(r)[1:] for r in rows}) == 1
 
 
+def test_writers_with_optional_and_repeated_fields(spark):
+    """Made-up writers that add a union, an array and a map, or make a span field nullable."""
+    schema = json.loads(SPAN_AVRO)
+
+    def text(value):
+        return bytes([2 * len(value)]) + value.encode()
+
+    # Field bodies in wire order, after the made-up extra field.
+    rest = b"".join([text("s1"), text("t"), bytes([2, 0]), *map(text, ("h", "a.b.C.m", "n", "1.1.1.1", "app", "7"))])
+    extras = {
+        10: (["null", "string"], b"\x00"),
+        11: (["null", "string"], b"\x02" + text("x")),
+        12: ({"type": "array", "items": "long"}, b"\x04\x02\x80\x01\x00"),
+        13: ({"type": "array", "items": "string"}, b"\x01\x04" + text("y") + b"\x00"),
+        14: ({"type": "map", "values": ["null", "int"]}, b"\x02" + text("k") + b"\x02\x06\x00"),
+    }
+    registry, messages = {}, []
+    for schema_id, (kind, body) in extras.items():
+        fields = [{"name": "extra", "type": kind}, *schema["fields"]]
+        registry[schema_id] = ("s", 1, json.dumps({**schema, "fields": fields}))
+        messages.append((0, schema_id, bytearray(b"\x00" + schema_id.to_bytes(4, "big") + body + rest + text("go"))))
+    nullable = [{**f, "type": ["null", "string"]} if f["name"] == "appLanguage" else f for f in schema["fields"]]
+    registry[20] = ("s", 1, json.dumps({**schema, "fields": nullable}))
+    frame = b"\x00" + (20).to_bytes(4, "big") + rest
+    messages += [(0, 20, bytearray(frame + b"\x02" + text("go"))), (0, 21, bytearray(frame + b"\x00"))]
+    table = spark.createDataFrame(messages, "partition int, offset long, value binary")
+    rows = {r.offset: r for r in decode_spans(table, Registry.of(spark, registry)).collect()}
+    assert set(rows) == {*extras, 20}
+    assert {tuple(r)[3:] for r in rows.values()} == {
+        ("s1", "t", (1, 0), "h", "a.b.C.m", "n", "1.1.1.1", "app", "7", "go")
+    }
+
+
 def test_resolution_rejects_missing_fields_and_other_records():
     legacy = parse_schema(SPAN_AVRO)
     legacy_json = {"type": "record", "name": "SpanStructure", "fields": [f for f in json.loads(SPAN_AVRO)["fields"] if f["name"] != "appLanguage"]}
@@ -188,7 +221,8 @@ def _murmur2(data: bytes) -> int:
 @given(st.lists(st.text(max_size=40), min_size=1, max_size=50))
 def test_murmur2_matches_python(spark, tokens):
     df = spark.createDataFrame([(t,) for t in tokens], "t string")
-    got = [(r[0], r[1]) for r in df.select(murmur2(F.col("t")), kafka_partition(F.col("t"), 7)).collect()]
+    routed = with_kafka_partition(df, "t", 7).collect()
+    got = [(murmur2_bytes(r.t.encode()), r.out_partition) for r in routed]
     want = [(_murmur2(t.encode()), (_murmur2(t.encode()) & 0x7FFFFFFF) % 7) for t in tokens]
     assert got == want
 
@@ -209,11 +243,11 @@ KAFKA_MURMUR2 = [
 
 
 def test_murmur2_known_values(spark):
-    df = spark.createDataFrame([(k,) for k, _ in KAFKA_MURMUR2], "k string")
-    got = [r[0] for r in df.select(murmur2(F.col("k"))).collect()]
+    df = spark.createDataFrame([(k,) for k, _ in KAFKA_MURMUR2] + [(None,)], "k string")
+    got = [murmur2_bytes(k.encode()) for k, _ in KAFKA_MURMUR2]
     assert [h - 2**32 if h >= 2**31 else h for h in got] == [v for _, v in KAFKA_MURMUR2]
     routed = with_kafka_partition(df, "k", 12).collect()
-    assert [r.out_partition for r in routed] == [(v & 0x7FFFFFFF) % 12 for _, v in KAFKA_MURMUR2]
+    assert [r.out_partition for r in routed] == [(v & 0x7FFFFFFF) % 12 for _, v in KAFKA_MURMUR2] + [None]
 
 
 _text = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=30)
@@ -231,10 +265,9 @@ def test_span_messages_round_trip(spark, spans):
     framed = encode_spans(df).select(
         F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"), "value"
     )
-    registry = Registry({1: ("span-structure-value", 1, SPAN_AVRO)})
-    for engine in ("arrow", "sql"):
-        decoded = decode_spans(framed, registry, engine=engine).drop("partition", "offset", "schema_id")
-        assert sorted(map(tuple, decoded.collect())) == sorted(tuple(r) for r in df.collect())
+    registry = Registry.of(spark, {1: ("span-structure-value", 1, SPAN_AVRO)})
+    decoded = decode_spans(framed, registry).drop("partition", "offset", "schema_id")
+    assert sorted(map(tuple, decoded.collect())) == sorted(tuple(r) for r in df.collect())
 
 
 def test_span_messages_round_trip_extremes(spark):
@@ -250,10 +283,9 @@ def test_span_messages_round_trip_extremes(spark):
     framed = encode_spans(df).select(
         F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"), "value"
     )
-    registry = Registry({1: ("span-structure-value", 1, SPAN_AVRO)})
-    for engine in ("arrow", "sql"):
-        decoded = decode_spans(framed, registry, engine=engine).drop("partition", "offset", "schema_id")
-        assert sorted(map(tuple, decoded.collect())) == sorted(tuple(r) for r in df.collect())
+    registry = Registry.of(spark, {1: ("span-structure-value", 1, SPAN_AVRO)})
+    decoded = decode_spans(framed, registry).drop("partition", "offset", "schema_id")
+    assert sorted(map(tuple, decoded.collect())) == sorted(tuple(r) for r in df.collect())
 
 
 def test_record_messages_round_trip_extremes(spark):
@@ -264,6 +296,6 @@ def test_record_messages_round_trip_extremes(spark):
         ("😀", 0, ("::1", "höst"), ("α", "0", "java"), "", "Outer$Inner", "<init>", "x" * 300),
     ]
     df = spark.createDataFrame(records, RECORD_SCHEMA)
-    registry = Registry({2: ("landscape-records-value", 1, RECORD_AVRO)})
+    registry = Registry.of(spark, {2: ("landscape-records-value", 1, RECORD_AVRO)})
     back = decode_record_messages(encode_records(df), registry)
     assert sorted(map(tuple, back.collect())) == sorted(tuple(r) for r in df.collect())

@@ -114,8 +114,8 @@ def test_token_groups_read_back_whole_and_one_at_a_time(spark, scratch):
     data = records.unionByName(extra)
     out = f"{scratch}/by_token"
     write_records_by_token(data, out)
-    assert spark_rows(read_records_by_token(spark, out).select(*data.columns)) == spark_rows(data)
+    assert spark_rows(read_records_by_token(spark, out, data.schema).select(*data.columns)) == spark_rows(data)
     for token in ["", " Tok", "tok", data.first().landscapeToken]:
-        one = read_records_by_token(spark, out, token)
+        one = read_records_by_token(spark, out, data.schema, token)
         assert "PartitionFilters: [" in _plan(one) and "token_group" in _plan(one)
         assert spark_rows(one.select(*data.columns)) == spark_rows(data.where(F.col("landscapeToken") == token))

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from conftest import data_dir
 from helpers import diff, spark_rows
+from spanscape.sources.registry import Registry
 from spanscape.operators.records import require_valid_spans, span_reject_reason
 from spanscape.plans import jobs, services, tables
 from spanscape.sources.topic import converted_events, records_from_messages
@@ -66,14 +67,41 @@ def test_reconstruct_stream_survives_restarts(spark, scratch):
     assert sum(m.records for m in metrics) == sum(want.values())
 
 
+def test_schemas_registered_between_batches_are_used(spark, scratch):
+    folder = data_dir("sf0.01")
+    paths = _split_messages(folder, os.path.join(scratch, "all"), 2)
+    inbox, table = os.path.join(scratch, "inbox"), os.path.join(scratch, "registry")
+    known = spark.read.parquet(f"{folder}/writer_schemas.parquet")
+    known.where("schema_id <> 3").write.parquet(f"{table}/a")
+    layout = service.ServiceLayout(os.path.join(scratch, "service"))
+    _stage(paths, inbox, 1)
+    stream = files.read_message_files_stream(spark, inbox, max_files_per_trigger=1)
+    reads = []
+
+    def registry():
+        if reads:  # a producer registers its schema after the first batch
+            known.where("schema_id = 3").write.mode("ignore").parquet(f"{table}/b")
+        reads.append(1)
+        return Registry.from_table(spark.read.option("recursiveFileLookup", "true").parquet(table))
+
+    _stage(paths, inbox, 2)
+    service.run_to_end(service.start_reconstruction(spark, stream, registry, layout))
+    want = jobs.message_rejects_job(spark, folder)
+    extra = service.read_quarantine(spark, layout).exceptAll(want)
+    assert len(reads) == 2
+    assert {r.reason for r in extra.collect()} <= {"unknown_schema"}
+    second = spark.read.parquet(paths[1]).select("partition", "offset")
+    assert extra.join(second, ["partition", "offset"]).count() == 0
+
+
 def test_strict_stream_stops_on_the_first_bad_message(spark, scratch):
     folder = data_dir("sf0.01")
     stream = files.read_message_files_stream(spark, f"{folder}/span_messages.parquet")
     layout = service.ServiceLayout(os.path.join(scratch, "strict"))
     query = service.start_reconstruction(spark, stream, tables.registry(spark, folder), layout, strict=True)
-    with pytest.raises(Exception) as err:
+    reasons = "null_value|bad_frame|unknown_schema|bad_payload|short_name|time_overflow"
+    with pytest.raises(Exception, match=rf"rejected message \(({reasons})\) at partition \d+"):
         service.run_to_end(query)
-    assert any(r in str(err.value) for r in ("null_value", "bad_frame", "unknown_schema", "bad_payload", "short_name", "time_overflow"))
     assert service.read_output(spark, layout).count() == 0
 
 

@@ -10,9 +10,6 @@ import brute
 from conftest import data_dir
 from helpers import diff, plain, spark_rows
 from spanscape.plans import jobs, tables
-from spanscape.sources import topic
-from spanscape.sources.avro import decode_bodies
-from spanscape.schemas import SPAN_AVRO
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -46,19 +43,6 @@ def test_message_rejects_and_records_partition_the_topic(spark, folder):
     assert sum(got_records.values()) + sum(got_rejects.values()) == len(outcomes)
 
 
-def test_sql_and_arrow_decoders_agree(spark):
-    path = data_dir("odd")
-    registry = tables.registry(spark, path)
-    msgs = tables.span_messages(spark, path)
-    framed = msgs.select("partition", "offset", "value").withColumn(
-        "schema_id", topic.frame_schema_id(msgs["value"])
-    )
-    plans = registry.plans(SPAN_AVRO)
-    a = decode_bodies(framed, plans, SPAN_AVRO, engine="arrow").drop("value")
-    b = decode_bodies(framed, plans, SPAN_AVRO, engine="sql").drop("value")
-    assert spark_rows(a) == spark_rows(b)
-
-
 def test_backfill_decodes_back_to_the_records(spark):
     path = data_dir("sf0.01")
     decoded = spark_rows(jobs.decode_record_messages_job(spark, path))
