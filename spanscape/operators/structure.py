@@ -93,3 +93,50 @@ def approx_landscape_size(records: DataFrame) -> DataFrame:
     return structure_rows(records).groupBy("landscapeToken").agg(
         F.hll_sketch_estimate(sketch).cast("double").alias("methods_estimate")
     )
+
+
+def package_tree(structure: DataFrame) -> DataFrame:
+    """Per application and package path: the classes, methods and spans at or beneath it.
+
+    A package lies beneath itself, each of its prefixes that end before a dot, and the root
+    path ''.  ``parent`` is the next shorter path, null for the root.  Methods are summed up
+    by class first, so each class is repeated for its ancestors, not each method.
+    """
+    app = STRUCTURE_KEY[:6]
+    classes = structure.groupBy(*app, "package", "class").agg(
+        F.count("*").alias("methods"), F.sum("spans").alias("spans")
+    )
+    parts = F.split("package", r"\.")
+    paths = F.transform(
+        F.sequence(F.lit(1), F.size(parts)),
+        lambda n: F.struct(
+            F.array_join(F.slice(parts, 1, n), ".").alias("path"),
+            F.array_join(F.slice(parts, 1, n - 1), ".").alias("parent"),
+        ),
+    )
+    root = F.struct(F.lit("").alias("path"), F.lit(None).cast("string").alias("parent"))
+    nodes = F.concat(F.array(root), F.filter(paths, lambda node: node["path"] != ""))
+    spread = classes.select(*app, F.explode(nodes).alias("node"), "methods", "spans")
+    return spread.groupBy(*app, "node.path", "node.parent").agg(
+        F.count("*").alias("classes"), F.sum("methods").alias("methods"), F.sum("spans").alias("spans")
+    )
+
+
+def compare_releases(records: DataFrame, release_ms: int) -> DataFrame:
+    """Per method of an application: its spans before and after a release, and what changed.
+
+    Hosts, process ids and languages play no part, as a new deployment changes them.
+    ``change`` is added, removed or kept.
+    """
+    before = F.col("timestamp") < F.lit(release_ms)
+    counted = records.groupBy(
+        "landscapeToken", F.col("application.name").alias("appName"), "package", "class", "method"
+    ).agg(F.count_if(before).alias("spans_before"), F.count_if(~before).alias("spans_after"))
+    change = (
+        F.when(F.col("spans_before") == 0, F.lit("added"))
+        .when(F.col("spans_after") == 0, F.lit("removed"))
+        .otherwise(F.lit("kept"))
+    )
+    return counted.select(
+        "landscapeToken", "appName", "package", "class", "method", change.alias("change"), "spans_before", "spans_after"
+    )

@@ -225,6 +225,16 @@ def approx_landscape_size_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.approx_landscape_size(records_from_topic_job(spark, data_dir))
 
 
+def landscape_package_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each application's package tree with the classes, methods and spans beneath every package."""
+    return structure.package_tree(landscape_structure_job(spark, data_dir))
+
+
+def compare_releases_job(spark: SparkSession, data_dir: str, release_ms: int = 1_796_342_400_000) -> DataFrame:
+    """Methods added, removed or kept by a release (by default that of 2026-12-04, 00:00 UTC)."""
+    return structure.compare_releases(records_from_topic_job(spark, data_dir), release_ms)
+
+
 # --- throughput --------------------------------------------------------------------
 
 

@@ -10,9 +10,10 @@ session's ``spark.checkpoint.dir`` (see :mod:`spanscape.session`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spanscape.operators.offsets import from_start_offsets, start_offsets
+from spanscape.operators.offsets import from_start_offsets, partition_extent, start_offsets
 from spanscape.operators.throughput import DEFAULT_BLOCK
 from spanscape.plans import tables
 from spanscape.schemas import MESSAGE_SCHEMA, RECORD_SCHEMA, RECORD_SCHEMA_ID, SERVICE_GROUP, SPAN_SCHEMA
@@ -149,6 +150,47 @@ def landscape_structure_stream_job(spark: SparkSession, data_dir: str) -> DataFr
     return structure.current_structure(spark, f"{root}/changes")
 
 
+def landscape_structure_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The structure keys that each micro-batch of the streamed topic changed, with their new totals."""
+    root = work_dir(spark, "landscape_structure_changes")
+    _finish(structure.start_structure_updates(_records_stream(spark, data_dir), f"{root}/changes", f"{root}/checkpoint"))
+    return structure.structure_changes(spark, f"{root}/changes")
+
+
+def landscape_activity_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans and active applications of each landscape per minute, maintained over the streamed topic."""
+    root = work_dir(spark, "landscape_activity_stream")
+    _finish(structure.start_activity(_records_stream(spark, data_dir), f"{root}/changes", f"{root}/checkpoint"))
+    return structure.current_activity(spark, f"{root}/changes")
+
+
+def resume_from_own_commits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two runs of the service that share commits but no checkpoint; ``run`` tells which converted a message.
+
+    The first run sees the topic as it was when half of each partition had arrived.  The
+    second one starts at the first run's commits and reads to the end.
+    """
+    group = "replacement"
+    topic = tables.span_messages(spark, data_dir)
+    half = partition_extent(topic).withColumn("half", F.expr("first_offset + (end_offset - first_offset) div 2"))
+    half = materialize(half.select("topic", "partition", "half"), "resume_from_own_commits")
+    arrived = _messages_stream(spark, data_dir).join(half, ["topic", "partition"]).where("offset < half").drop("half")
+    first = run_service(spark, data_dir, "resume_from_own_commits", messages=arrived, commit_group=group)
+    starts = start_offsets(topic, service.read_commits(spark, first), group)
+    starts = materialize(starts.select("topic", "partition", "start_offset"), "resume_from_own_commits")
+    rest = from_start_offsets(_messages_stream(spark, data_dir), starts)
+    second = run_service(spark, data_dir, "resume_from_own_commits", messages=rest, commit_group=group)
+    runs = [service.read_output(spark, layout).select(F.lit(i).alias("run"), "*") for i, layout in ((1, first), (2, second))]
+    return runs[0].union(runs[1])
+
+
+def quarantine_summary_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages per reason, counted from the quarantine of a service run."""
+    layout = run_service(spark, data_dir, "quarantine_summary_stream")
+    _finish(service.start_quarantine_summary(spark, layout))
+    return service.read_quarantine_summary(spark, layout)
+
+
 def first_seen_structure_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each structure key of the streamed topic, emitted once when first seen."""
     root = work_dir(spark, "first_seen_structure_stream")

@@ -45,6 +45,7 @@ OUTCOME_SCHEMA = T.StructType(
         T.StructField(OUTCOME, T.StringType()),
     ]
 )
+REJECT_COUNT_SCHEMA = T.StructType([T.StructField("reason", T.StringType()), T.StructField("rejects", T.LongType())])
 METRICS_SCHEMA = T.StructType(
     [
         T.StructField("records", T.LongType()),
@@ -75,6 +76,10 @@ class ServiceLayout:
     def outcomes(self) -> str:
         return f"{self.root}/outcomes"
 
+    @property
+    def reject_counts(self) -> str:
+        return f"{self.root}/reject_counts"
+
     @property
     def metrics(self) -> str:
         return f"{self.root}/metrics"
@@ -172,6 +177,32 @@ def read_quarantine(spark: SparkSession, layout: ServiceLayout) -> DataFrame:
     return _read_outcome(spark, layout, QUARANTINE).select("partition", "offset", "reason")
 
 
+def start_quarantine_summary(spark: SparkSession, layout: ServiceLayout, available_now: bool = True) -> StreamingQuery:
+    """Keep the number of rejected messages per reason current from what the service writes.
+
+    The counts of all reasons are written after each batch.  A message that a restarted
+    service rejects again counts once.
+    """
+    outcomes = spark.readStream.schema(OUTCOME_SCHEMA).parquet(layout.outcomes)
+    rejects = outcomes.where(F.col(OUTCOME) == F.lit(QUARANTINE)).dropDuplicates(["topic", "partition", "offset"])
+    writer = (
+        rejects.groupBy("reason")
+        .agg(F.count("*").alias("rejects"))
+        .writeStream.outputMode("complete")
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, layout.reject_counts, batch_id))
+        .option("checkpointLocation", f"{layout.reject_counts}_checkpoint")
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def read_quarantine_summary(spark: SparkSession, layout: ServiceLayout) -> DataFrame:
+    """(reason, rejects) as of the summary's last batch."""
+    counts = read_batches(spark, layout.reject_counts, REJECT_COUNT_SCHEMA)
+    return counts.groupBy("reason").agg(F.max("rejects").alias("rejects"))
+
+
 def read_metrics(spark: SparkSession, layout: ServiceLayout) -> DataFrame:
     """One row per completed batch: batch_id, records, rejects, started_ms, finished_ms."""
     return read_batches(spark, layout.metrics, METRICS_SCHEMA, keep_batch_id=True, fmt="json")

@@ -51,6 +51,13 @@ def start_structure_updates(records: DataFrame, changes_dir: str, checkpoint: st
     return writer.start()
 
 
+def structure_changes(spark: SparkSession, changes_dir: str) -> DataFrame:
+    """(batch_id, key, totals) of every key that a micro-batch changed, for consumers that follow along."""
+    return read_batches(spark, changes_dir, STRUCTURE_SCHEMA, keep_batch_id=True).select(
+        BATCH_COLUMN, *STRUCTURE_SCHEMA.fieldNames()
+    )
+
+
 def current_structure(spark: SparkSession, changes_dir: str) -> DataFrame:
     """The structure table as of the last completed batch: the latest change of every key."""
     changes = read_batches(spark, changes_dir, STRUCTURE_SCHEMA, keep_batch_id=True)
@@ -90,3 +97,40 @@ def start_first_seen(records: DataFrame, keys_dir: str, checkpoint: str, availab
 def read_first_seen(spark: SparkSession, keys_dir: str) -> DataFrame:
     """Keys emitted so far, one row per key over all batches."""
     return read_batches(spark, keys_dir, KEY_SCHEMA)
+
+
+ACTIVITY_KEY = ["landscapeToken", "minute", "ipAddress", "hostName", "appName", "appPid", "appLanguage"]
+ACTIVITY_SCHEMA = T.StructType(
+    [T.StructField(c, T.LongType() if c == "minute" else T.StringType()) for c in ACTIVITY_KEY]
+    + [T.StructField("spans", T.LongType())]
+)
+MINUTE_MS = 60_000
+
+
+def start_activity(records: DataFrame, changes_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Count each application's spans per minute over a stream of records; append changed counts.
+
+    A span counts for the minute in which it started, however late it arrives: there is no
+    watermark, so no minute is ever closed.
+    """
+    timestamp = F.col("timestamp")
+    minute = F.floor(timestamp.cast("decimal(20,0)") / MINUTE_MS).cast("long")
+    counted = structure_rows(records).withColumn("minute", minute).groupBy(*ACTIVITY_KEY)
+    writer = (
+        counted.agg(F.count("*").alias("spans"))
+        .writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, changes_dir, batch_id))
+        .option("checkpointLocation", checkpoint)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def current_activity(spark: SparkSession, changes_dir: str) -> DataFrame:
+    """(landscapeToken, minute, spans, applications) as of the last completed batch."""
+    changes = read_batches(spark, changes_dir, ACTIVITY_SCHEMA)
+    latest = changes.groupBy(*ACTIVITY_KEY).agg(F.max("spans").alias("spans"))
+    return latest.groupBy("landscapeToken", "minute").agg(
+        F.sum("spans").alias("spans"), F.count("*").alias("applications")
+    )
