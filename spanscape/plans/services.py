@@ -18,6 +18,7 @@ from spanscape.operators.throughput import DEFAULT_BLOCK
 from spanscape.plans import tables
 from spanscape.schemas import MESSAGE_SCHEMA, RECORD_SCHEMA, RECORD_SCHEMA_ID, SERVICE_GROUP, SPAN_SCHEMA
 from spanscape.session import materialize, table_path, work_dir
+from spanscape.sources.registry import Registry, frame_schema_id
 from spanscape.sources.topic import converted_events, records_from_messages
 from spanscape.streaming import files, service, structure, throughput
 from spanscape.streaming.sinks import read_batches
@@ -184,6 +185,26 @@ def resume_from_own_commits_job(spark: SparkSession, data_dir: str) -> DataFrame
     return runs[0].union(runs[1])
 
 
+def adopt_new_writer_schemas_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record messages of a service that starts with the first schema versions and meets the rest later.
+
+    The topic is landed as several files, so that it comes in several micro-batches.  The
+    later schemas are registered after the first of them; what was quarantined until then is
+    adopted at the end.
+    """
+    root = work_dir(spark, "adopt_new_writer_schemas")
+    topic, table = tables.span_messages(spark, data_dir), tables.registry(spark, data_dir).table
+    topic.repartition(4, "partition").write.parquet(f"{root}/topic")
+    registries = iter([Registry(table.where("version = 1"))])
+    layout = service.ServiceLayout(f"{root}/service")
+    stream = files.read_message_files_stream(spark, f"{root}/topic", max_files_per_trigger=1)
+    _finish(service.start_reconstruction(spark, stream, lambda: next(registries, Registry(table)), layout))
+    service.adopt_new_schemas(spark, topic, Registry(table), layout)
+    ids = topic.select("partition", "offset", frame_schema_id(F.col("value")).alias("schema_id"))
+    found = service.read_output(spark, layout).join(ids, ["partition", "offset"])
+    return found.select("partition", "offset", "schema_id", "key", "value")
+
+
 def quarantine_summary_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected messages per reason, counted from the quarantine of a service run."""
     layout = run_service(spark, data_dir, "quarantine_summary_stream")

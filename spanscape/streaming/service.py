@@ -30,10 +30,12 @@ from spanscape.operators.offsets import from_start_offsets
 from spanscape.plans.outputs import OUTCOME, QUARANTINE, RECORDS, write_split
 from spanscape.schemas import RECORD_SCHEMA_ID
 from spanscape.sources.messages import classified_records, publish_messages
-from spanscape.sources.registry import Registry
+from spanscape.sources.registry import UNKNOWN_SCHEMA, Registry
 from spanscape.sources.topic import read_span_topic
 from spanscape.streaming.sinks import batch_folder, read_batches, write_batch, write_batch_row
 
+# What tells a message apart from all others.
+MESSAGE_PLACE = ["topic", "partition", "offset"]
 OUTCOME_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -76,6 +78,10 @@ class ServiceLayout:
     def outcomes(self) -> str:
         return f"{self.root}/outcomes"
 
+    @property
+    def adopted(self) -> str:
+        return f"{self.root}/adopted"
+
     @property
     def reject_counts(self) -> str:
         return f"{self.root}/reject_counts"
@@ -167,14 +173,47 @@ def _read_outcome(spark: SparkSession, layout: ServiceLayout, side: str) -> Data
     return read_batches(spark, layout.outcomes, OUTCOME_SCHEMA).where(F.col(OUTCOME) == F.lit(side))
 
 
+def _read_adopted(spark: SparkSession, layout: ServiceLayout) -> DataFrame:
+    return read_batches(spark, layout.adopted, OUTCOME_SCHEMA)
+
+
 def read_output(spark: SparkSession, layout: ServiceLayout) -> DataFrame:
     """Record messages written so far: partition, offset, key, value."""
-    return _read_outcome(spark, layout, RECORDS).select("partition", "offset", "key", "value")
+    adopted = _read_adopted(spark, layout).where(F.col(OUTCOME) == F.lit(RECORDS))
+    return _read_outcome(spark, layout, RECORDS).union(adopted).select("partition", "offset", "key", "value")
 
 
 def read_quarantine(spark: SparkSession, layout: ServiceLayout) -> DataFrame:
     """Rejected messages so far: partition, offset, reason."""
-    return _read_outcome(spark, layout, QUARANTINE).select("partition", "offset", "reason")
+    adopted = _read_adopted(spark, layout)
+    still = _read_outcome(spark, layout, QUARANTINE).join(adopted, MESSAGE_PLACE, "left_anti")
+    columns = ["partition", "offset", "reason"]
+    return still.select(columns).union(adopted.where(F.col(OUTCOME) == F.lit(QUARANTINE)).select(columns))
+
+
+def adopt_new_schemas(
+    spark: SparkSession,
+    retained: DataFrame,
+    registry: Registry,
+    layout: ServiceLayout,
+    output_schema_id: int = RECORD_SCHEMA_ID,
+) -> DataFrame:
+    """Convert quarantined messages whose writer schema is registered by now.
+
+    ``retained`` is the topic as a batch table.  The messages move from the quarantine to the
+    output, or keep another reason there.  This can run beside the service, after each change
+    of the registry, one run at a time; what one run adopted the next leaves alone.  Returns
+    the record messages (key, value) of this run, for publishing to a topic.
+    """
+    waiting = _read_outcome(spark, layout, QUARANTINE).where(F.col("reason") == F.lit(UNKNOWN_SCHEMA))
+    waiting = waiting.join(_read_adopted(spark, layout), MESSAGE_PLACE, "left_anti").select(MESSAGE_PLACE)
+    outcome = classified_records(retained.join(waiting, MESSAGE_PLACE, "left_semi"), registry, output_schema_id)
+    resolved = outcome.where(F.col("reason").isNull() | (F.col("reason") != F.lit(UNKNOWN_SCHEMA)))
+    adopted = read_batches(spark, layout.adopted, OUTCOME_SCHEMA, keep_batch_id=True)
+    run = 1 + (adopted.agg(F.max("batch_id")).first()[0] or 0)
+    write_split(resolved, "reason", batch_folder(layout.adopted, run))
+    written = read_batches(spark, layout.adopted, OUTCOME_SCHEMA, keep_batch_id=True)
+    return written.where((F.col("batch_id") == F.lit(run)) & (F.col(OUTCOME) == F.lit(RECORDS))).select("key", "value")
 
 
 def start_quarantine_summary(spark: SparkSession, layout: ServiceLayout, available_now: bool = True) -> StreamingQuery:

@@ -9,7 +9,9 @@ import pytest
 from conftest import data_dir
 from helpers import spark_rows
 from spanscape.operators.structure import STRUCTURE_KEY, package_tree
-from spanscape.plans import jobs, services
+from spanscape.plans import jobs, services, tables
+from spanscape.sources.registry import Registry
+from spanscape.streaming import files, service
 
 FOLDERS = ["sf0.01", "odd"]
 APP = STRUCTURE_KEY[:6]
@@ -82,3 +84,25 @@ def test_a_replacement_continues_at_the_first_runs_commits(spark):
     starts = {(r.partition, r.run): r["min(offset)"] for r in found.groupBy("partition", "run").agg({"offset": "min"}).collect()}
     assert all(ends[p][1] < starts[p, 2] for p in ends if len(ends[p]) == 2)
     assert {run for by_run in ends.values() for run in by_run} == {1, 2}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_messages_of_new_schemas_are_adopted(spark, folder):
+    path = data_dir(folder)
+    found = services.adopt_new_writer_schemas_job(spark, path)
+    assert spark_rows(found.select("key", "value")) == spark_rows(jobs.reconstruct_backfill_job(spark, path))
+    known = jobs.resolve_writer_schemas_job(spark, path).select("partition", "offset", "schema_id")
+    assert found.select("partition", "offset", "schema_id").exceptAll(known).count() == 0
+
+
+def test_adopting_twice_changes_nothing(spark, scratch):
+    path = data_dir("odd")
+    topic, registry = tables.span_messages(spark, path), tables.registry(spark, path)
+    layout = service.ServiceLayout(f"{scratch}/service")
+    stream = files.read_message_files_stream(spark, f"{path}/span_messages.parquet")
+    old = Registry(registry.table.where("version = 1"))
+    service.run_to_end(service.start_reconstruction(spark, stream, old, layout))
+    assert service.adopt_new_schemas(spark, topic, old, layout).count() == 0
+    assert service.adopt_new_schemas(spark, topic, registry, layout).count() > 0
+    assert service.adopt_new_schemas(spark, topic, registry, layout).count() == 0
+    assert spark_rows(service.read_quarantine(spark, layout)) == spark_rows(jobs.message_rejects_job(spark, path))
