@@ -103,7 +103,9 @@ def message_blocks(events: DataFrame, n: int = DEFAULT_BLOCK, offset_bucket: int
     )
 
 
-def token_blocks(records: DataFrame, n: int = DEFAULT_BLOCK, time_bucket_ms: int = TIME_BUCKET_MS) -> DataFrame:
+def token_blocks(
+    records: DataFrame, n: int = DEFAULT_BLOCK, time_bucket_ms: int = TIME_BUCKET_MS, offset_bucket: int = OFFSET_BUCKET
+) -> DataFrame:
     """Full blocks of ``n`` records per landscape, ordered by record time, partition, offset.
 
     ``records`` has landscapeToken, timestamp (epoch ms), partition and offset.  The elapsed
@@ -115,7 +117,13 @@ def token_blocks(records: DataFrame, n: int = DEFAULT_BLOCK, time_bucket_ms: int
         records.select("landscapeToken", "timestamp", "partition", "offset"),
         ["landscapeToken"],
         ["timestamp", "partition", "offset"],
-        [_floor_div(F.col("timestamp"), time_bucket_ms), F.col("timestamp")],
+        # A landscape can send very many spans with one and the same start time.
+        [
+            _floor_div(F.col("timestamp"), time_bucket_ms),
+            F.col("timestamp"),
+            F.col("partition"),
+            _floor_div(F.col("offset"), offset_bucket),
+        ],
     )
     blocks = (
         numbered.withColumn("block", _floor_div(F.col("event_index"), n))

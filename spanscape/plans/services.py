@@ -224,4 +224,4 @@ def throughput_blocks_stream_job(spark: SparkSession, data_dir: str, n: int = DE
     root = work_dir(spark, "throughput_blocks_stream")
     events = converted_events(_messages_stream(spark, data_dir), tables.registry(spark, data_dir))
     _finish(throughput.start_message_blocks(events, f"{root}/blocks", f"{root}/checkpoint", n))
-    return throughput.read_blocks(spark, f"{root}/blocks")
+    return throughput.read_blocks(spark, f"{root}/blocks", n)

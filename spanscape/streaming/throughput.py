@@ -1,98 +1,75 @@
 """Count-window throughput blocks over a stream, and per-batch service metrics.
 
-Blocks of a topic partition can span micro-batches and restarts, so each partition
-keeps (events in the open block, its block number, its first offset and message time)
-in checkpointed state.  ``applyInPandasWithState`` hands the state function one
-partition's events of a batch at a time, as Arrow batches, and the events are numbered
-with vectorised NumPy; only two small columns (offset, time) cross into Python.  Topic
-partitions must arrive in offset order across micro-batches, as Kafka delivers them;
-within a batch they are sorted here, and an offset that arrives after a larger one
-already counted stops the query instead of producing wrong blocks.
+Blocks of a topic partition can span micro-batches and restarts.  Each batch is numbered with
+the same bucketed operator as a batch job, so no task gets a whole partition.  What is carried
+from batch to batch is one small row per partition: its open block.  Topic partitions must
+arrive in offset order across micro-batches, as Kafka delivers them; an offset that arrives
+after a larger one already counted stops the query instead of producing wrong blocks.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from spanscape.operators.throughput import DEFAULT_BLOCK
-from spanscape.session import path_exists
 
-# Ship the state function with the task instead of importing the package on executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from spanscape.operators.throughput import DEFAULT_BLOCK, OFFSET_BUCKET, number_events
+from spanscape.streaming.sinks import BATCH_COLUMN, batch_folder, read_batches, write_batch
 
-BLOCK_SCHEMA = (
-    "partition int, block long, events long, first_offset long, last_offset long, elapsed_ms long"
+# A part of a block, or a whole one if it holds n events.  An open block may still be empty.
+PIECE_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        *(T.StructField(c, T.LongType()) for c in ("block", "events", "first_offset", "last_offset", "first_us", "last_us")),
+    ]
 )
-STATE_SCHEMA = "open_events long, block long, first_offset long, first_us long, last_offset long"
-
-
-def _blocks_state_fn(n: int):
-    def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (partition,) = key
-        frames = [p for p in pdfs if len(p)]
-        if state.exists:
-            open_events, block, first_offset, first_us, last_offset = state.get
-        else:
-            open_events, block, first_offset, first_us, last_offset = 0, 0, -1, 0, None
-        if not frames:
-            return
-        events = pd.concat(frames).sort_values("offset", kind="stable")
-        offsets = events["offset"].to_numpy(dtype=np.int64)
-        micros = events["us"].to_numpy(dtype=np.int64)
-        if last_offset is not None and offsets[0] <= last_offset:
-            # Blocks are numbered in offset order; an offset at or below one already
-            # counted means the partition was not delivered in order.  Fail rather than
-            # emit wrong blocks.
-            raise ValueError(
-                f"partition {partition}: offset {int(offsets[0])} arrived after offset {int(last_offset)}"
-            )
-        m = len(offsets)
-        position = open_events + np.arange(m, dtype=np.int64)
-        ends = np.nonzero(position % n == n - 1)[0]
-        out = []
-        for e in ends:
-            s = e - (n - 1)
-            if s >= 0:
-                f_off, f_us = offsets[s], micros[s]
-            else:  # the block opened in an earlier batch
-                f_off, f_us = first_offset, first_us
-            out.append(
-                (
-                    partition,
-                    block + int(position[e] // n),
-                    n,
-                    int(f_off),
-                    int(offsets[e]),
-                    int((micros[e] - f_us) // 1000),
-                )
-            )
-        total = open_events + m
-        new_open = total % n
-        new_block = block + total // n
-        if new_open == 0:
-            new_first_offset, new_first_us = -1, 0
-        elif total // n == 0 and open_events > 0:
-            new_first_offset, new_first_us = first_offset, first_us
-        else:
-            start = m - new_open
-            new_first_offset, new_first_us = int(offsets[start]), int(micros[start])
-        state.update((int(new_open), int(new_block), int(new_first_offset), int(new_first_us), int(offsets[-1])))
-        if out:
-            yield pd.DataFrame(
-                out,
-                columns=["partition", "block", "events", "first_offset", "last_offset", "elapsed_ms"],
-            )
-
-    return fn
+# Blocks of a row of service metrics that are listed at once.
+BLOCKS_AT_ONCE = 10_000
+
+
+def _pieces(events: DataFrame, before: DataFrame, n: int) -> DataFrame:
+    """The blocks that a batch's events fall into, joined with the open blocks ``before`` it."""
+    numbered = number_events(events, ["partition"], ["offset"], [F.floor(F.col("offset") / OFFSET_BUCKET).cast("long")])
+    counted = before.select(
+        "partition", (F.col("block") * n + F.col("events")).alias("total"), F.col("last_offset").alias("counted_to")
+    )
+    late = F.concat(
+        F.lit("partition "), F.col("partition"), F.lit(": offset "), F.col("offset"),
+        F.lit(" arrived after offset "), F.col("counted_to"),
+    )
+    index = F.coalesce("total", F.lit(0)) + F.col("event_index")
+    index = F.when(F.col("offset") <= F.col("counted_to"), F.raise_error(late).cast("long")).otherwise(index)
+    placed = numbered.join(counted, "partition", "left").withColumn("block", F.floor(index / n).cast("long"))
+    new = placed.groupBy("partition", "block").agg(
+        F.count("*").alias("events"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+        F.min_by("us", "offset").alias("first_us"),
+        F.max_by("us", "offset").alias("last_us"),
+    )
+    return new.unionByName(before).groupBy("partition", "block").agg(
+        F.sum("events").alias("events"),
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+        F.min_by("first_us", "first_offset").alias("first_us"),
+        F.max_by("last_us", "last_offset").alias("last_us"),
+    )
+
+
+def _open_blocks(pieces: DataFrame, n: int) -> DataFrame:
+    """Each partition's last piece, or an empty next block if that piece is full."""
+    last = pieces.groupBy("partition").agg(F.max_by(F.struct(*PIECE_SCHEMA.fieldNames()[1:]), "block").alias("p"))
+    full = F.col("p.events") == n
+    return last.select(
+        "partition",
+        F.when(full, F.col("p.block") + 1).otherwise(F.col("p.block")).alias("block"),
+        F.when(full, F.lit(0)).otherwise(F.col("p.events")).alias("events"),
+        F.when(~full, F.col("p.first_offset")).alias("first_offset"),
+        F.col("p.last_offset").alias("last_offset"),
+        F.when(~full, F.col("p.first_us")).alias("first_us"),
+        F.col("p.last_us").alias("last_us"),
+    )
 
 
 def start_message_blocks(
@@ -108,25 +85,31 @@ def start_message_blocks(
     """
     if n < 1:
         raise ValueError("a block holds at least one event")
+    spark = events.sparkSession
+    opened, scratch = f"{blocks_dir}_open", f"{blocks_dir}_events"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        # Numbering reads the events twice, so what it needs of them is written first.
+        write_batch(batch, scratch, 0)
+        slim = spark.read.schema(batch.schema).parquet(batch_folder(scratch, 0))
+        before = read_batches(spark, opened, PIECE_SCHEMA, keep_batch_id=True)
+        before = before.where(F.col(BATCH_COLUMN) == F.lit(batch_id - 1)).drop(BATCH_COLUMN)
+        write_batch(_pieces(slim, before, n), f"{blocks_dir}/pieces", batch_id)
+        pieces = spark.read.schema(PIECE_SCHEMA).parquet(batch_folder(f"{blocks_dir}/pieces", batch_id))
+        write_batch(_open_blocks(pieces, n), opened, batch_id)
+
     slim = events.select("partition", "offset", F.unix_micros(F.col("timestamp")).alias("us"))
-    blocks = slim.groupBy("partition").applyInPandasWithState(
-        _blocks_state_fn(n),
-        outputStructType=BLOCK_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    writer = blocks.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
+    writer = slim.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(blocks_dir)
+    return writer.start()
 
 
-def read_blocks(spark: SparkSession, blocks_dir: str) -> DataFrame:
-    """Blocks emitted so far (through the file sink's log, so only committed batches)."""
-    if not path_exists(spark, blocks_dir):
-        return spark.createDataFrame([], BLOCK_SCHEMA)
-    return spark.read.schema(BLOCK_SCHEMA).parquet(blocks_dir)
+def read_blocks(spark: SparkSession, blocks_dir: str, n: int = DEFAULT_BLOCK) -> DataFrame:
+    """The full blocks of ``n`` events emitted so far."""
+    pieces = read_batches(spark, f"{blocks_dir}/pieces", PIECE_SCHEMA).where(F.col("events") == F.lit(n))
+    elapsed = F.floor((F.col("last_us") - F.col("first_us")) / 1000).cast("long").alias("elapsed_ms")
+    return pieces.select("partition", "block", "events", "first_offset", "last_offset", elapsed)
 
 
 def processing_time_per_thousand(metrics: DataFrame, per: int = 1000) -> DataFrame:
@@ -148,10 +131,11 @@ def processing_time_per_thousand(metrics: DataFrame, per: int = 1000) -> DataFra
     )
     last_block = F.floor((F.col("before") + F.col("records")) / F.lit(per)).cast("long")
     first_block = F.floor(F.col("before") / F.lit(per)).cast("long")
-    marks = batches.select(
-        "*",
-        F.explode(F.sequence(first_block, last_block)).alias("block"),
-    )
+    # In two steps, so that no row holds an array as long as its batch.
+    starts = F.explode(F.sequence(first_block, last_block, F.lit(BLOCKS_AT_ONCE).cast("long"))).alias("start")
+    ranges = batches.select("*", last_block.alias("last"), starts)
+    ends = F.least("last", F.col("start") + (BLOCKS_AT_ONCE - 1))
+    marks = ranges.select("*", F.explode(F.sequence("start", ends)).alias("block"))
 
     def at(index: Column) -> Column:
         frac = (index - F.col("before")) / F.col("records")

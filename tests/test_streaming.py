@@ -135,7 +135,7 @@ def test_structure_and_blocks_streams_match_batch(spark, scratch):
     keys = structure.read_first_seen(spark, f"{root}/keys")
     assert spark_rows(keys) == spark_rows(batch.drop("spans", "first_ms", "last_ms"))
     want_blocks = spark_rows(message_blocks(jobs.converted_events_job(spark, folder), 50))
-    got_blocks = spark_rows(throughput.read_blocks(spark, f"{root}/blocks"))
+    got_blocks = spark_rows(throughput.read_blocks(spark, f"{root}/blocks", 50))
     assert got_blocks == want_blocks, diff(got_blocks, want_blocks)
 
 
@@ -208,7 +208,7 @@ def test_blocks_stream_rejects_out_of_order_partitions(spark, scratch):
         service.run_to_end(throughput.start_message_blocks(events, f"{root}/out", f"{root}/cp", n=3))
 
     run()
-    assert throughput.read_blocks(spark, f"{root}/out").count() == 3
+    assert throughput.read_blocks(spark, f"{root}/out", 3).count() == 3
     spark.createDataFrame(late, schema).coalesce(1).write.parquet(os.path.join(inbox, "b"))
     with pytest.raises(Exception, match="arrived after"):
         run()

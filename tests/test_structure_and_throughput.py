@@ -105,6 +105,14 @@ def test_token_blocks(spark, n):
     assert got == want, diff(got, want)
 
 
+def test_one_token_at_one_millisecond_uses_several_buckets(spark):
+    """Made-up records that all start at the same time."""
+    rows = [("t", 0, p, o) for p in (0, 1) for o in range(500)]
+    records = spark.createDataFrame(rows, "landscapeToken string, timestamp long, partition int, offset long")
+    got = sorted(tuple(r) for r in token_blocks(records, 70, offset_bucket=37).collect())
+    assert got == [("t", b, 70, 0, 0, 0) for b in range(1000 // 70)]
+
+
 def test_count_window_example(spark):
     # Three events per block, one partition, times 0, 10, 25, 100, 130, 190, 500 ms.
     base = dt.datetime(2026, 12, 1)
