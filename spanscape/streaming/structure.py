@@ -4,8 +4,8 @@
 one row per structure key with its running span count and first and last times, and
 each micro-batch emits only the keys it changed.  Spark aggregates each batch map-side
 before the shuffle, so a hot landscape costs one partial row per key and task.  The
-changed rows are appended to batch folders; the current table is the latest row per
-key.  ``first_seen`` emits every structure key once, the first time it appears, with
+changed rows are appended to batch folders.  At intervals the current table is written as a
+whole; readers take the last such table and the changes since.  ``first_seen`` emits every structure key once, the first time it appears, with
 the first and last batch time of every key kept in the checkpointed aggregation state.
 """
 
@@ -30,8 +30,25 @@ STRUCTURE_SCHEMA = T.StructType(
 KEY_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in STRUCTURE_KEY])
 
 
-def start_structure_updates(records: DataFrame, changes_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+# Micro-batches between two compacted tables.
+COMPACT_EVERY = 50
+
+
+def start_structure_updates(
+    records: DataFrame,
+    changes_dir: str,
+    checkpoint: str,
+    available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
+) -> StreamingQuery:
     """Maintain per-key counts and times over a stream of records; append changed keys per batch."""
+    spark = records.sparkSession
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, changes_dir, batch_id)
+        if batch_id % compact_every == compact_every - 1:
+            write_batch(current_structure(spark, changes_dir, before=batch_id), _compacted(changes_dir), batch_id)
+
     aggregated = (
         structure_rows(records)
         .groupBy(*STRUCTURE_KEY)
@@ -43,7 +60,7 @@ def start_structure_updates(records: DataFrame, changes_dir: str, checkpoint: st
     )
     writer = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, changes_dir, batch_id))
+        .foreachBatch(process)
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -51,6 +68,10 @@ def start_structure_updates(records: DataFrame, changes_dir: str, checkpoint: st
     return writer.start()
 
 
+def _compacted(changes_dir: str) -> str:
+    return f"{changes_dir}_compacted"
+
+
 def structure_changes(spark: SparkSession, changes_dir: str) -> DataFrame:
     """(batch_id, key, totals) of every key that a micro-batch changed, for consumers that follow along."""
     return read_batches(spark, changes_dir, STRUCTURE_SCHEMA, keep_batch_id=True).select(
@@ -58,9 +79,19 @@ def structure_changes(spark: SparkSession, changes_dir: str) -> DataFrame:
     )
 
 
-def current_structure(spark: SparkSession, changes_dir: str) -> DataFrame:
-    """The structure table as of the last completed batch: the latest change of every key."""
+def current_structure(spark: SparkSession, changes_dir: str, before: int | None = None) -> DataFrame:
+    """The structure table as of the last completed batch: the latest change of every key.
+
+    Starts from the last compacted table, or from the last one older than batch ``before``.
+    """
+    tables = read_batches(spark, _compacted(changes_dir), STRUCTURE_SCHEMA, keep_batch_id=True)
+    if before is not None:
+        tables = tables.where(F.col(BATCH_COLUMN) < F.lit(before))
+    last = tables.agg(F.max(BATCH_COLUMN)).first()[0]
     changes = read_batches(spark, changes_dir, STRUCTURE_SCHEMA, keep_batch_id=True)
+    if last is not None:
+        since = changes.where(F.col(BATCH_COLUMN) > F.lit(last))
+        changes = tables.where(F.col(BATCH_COLUMN) == F.lit(last)).unionByName(since)
     latest = changes.groupBy(*STRUCTURE_KEY).agg(
         F.max_by(F.struct("spans", "first_ms", "last_ms"), BATCH_COLUMN).alias("__latest")
     )

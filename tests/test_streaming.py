@@ -126,12 +126,13 @@ def test_structure_and_blocks_streams_match_batch(spark, scratch):
         _stage(paths, inbox, upto)
         msgs = files.read_message_files_stream(spark, inbox, max_files_per_trigger=1)
         records = records_from_messages(msgs, registry)
-        service.run_to_end(structure.start_structure_updates(records, f"{root}/changes", f"{root}/cp1"))
+        service.run_to_end(structure.start_structure_updates(records, f"{root}/changes", f"{root}/cp1", compact_every=2))
         service.run_to_end(structure.start_first_seen(records, f"{root}/keys", f"{root}/cp2"))
         events = converted_events(msgs, registry)
         service.run_to_end(throughput.start_message_blocks(events, f"{root}/blocks", f"{root}/cp3", n=50))
     batch = jobs.landscape_structure_job(spark, folder)
     assert spark_rows(structure.current_structure(spark, f"{root}/changes")) == spark_rows(batch)
+    assert len(os.listdir(f"{root}/changes_compacted")) >= 2
     keys = structure.read_first_seen(spark, f"{root}/keys")
     assert spark_rows(keys) == spark_rows(batch.drop("spans", "first_ms", "last_ms"))
     want_blocks = spark_rows(message_blocks(jobs.converted_events_job(spark, folder), 50))
