@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from spanscape.session import materialize
 
-CELL_ROWS = 50_000
+CELL_ROWS = 10_000
 
 
 def shard_sizes(rows: int, shards: int) -> np.ndarray:
