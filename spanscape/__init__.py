@@ -10,7 +10,7 @@ operators shared by batch jobs and Structured Streaming:
 * ``operators``  -- DataFrame -> DataFrame steps: validation, conversion, keying,
   landscape structure, throughput blocks, consumer offsets.
 * ``sources``    -- the span topic (Kafka or files), the schema-registry table, the
-  Avro wire codec written as native Column expressions, JSON record samples.
+  Avro wire codec, JSON record samples.
 * ``streaming``  -- long-running services: the reconstruction stream, file
   conversion, structure maintenance and throughput measurement.
 * ``plans``      -- ready-made jobs that read a folder of tables and return a
