@@ -33,19 +33,32 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash of each word: A-Z lower-cased, words parted by ASCII white space."""
+def located_words(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The text's UTF-8 bytes, and each word's 64-bit hash, first byte and end.
+
+    A-Z are lower-cased; words are parted by ASCII white space.
+    """
     data = np.frombuffer((text or "").encode("utf-8", "replace").translate(_LOWER), np.uint8)
     inside = np.concatenate([[False], ~_IS_SPACE[data], [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
+    return data, run_hashes(_BYTE_VALUES[data], starts, ends), starts, ends
+
+
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of ``values`` from a start to before its end."""
     if not len(starts):
         return np.empty(0, np.uint64)
-    up, down = _powers_to(len(data))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * up)])
+    up, down = _powers_to(len(values))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * up)])
     return _mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def word_hashes(text: str | None) -> np.ndarray:
+    """The 64-bit hash of each word of the text."""
+    return located_words(text)[1]
+
+
 def shingle_set(text: str | None, k: int = 5) -> np.ndarray:
     """Sorted distinct hashes of the text's runs of ``k`` words.
 

@@ -155,6 +155,23 @@ def test_repeated_passages_keep_their_first_occurrence(spark):
     assert texts[5] is None and texts[6] == ""
 
 
+def test_passages_inside_paragraphs_are_cut(spark):
+    rng = random.Random(8)
+    passage = " ".join(made_up_words(rng, 60))
+    shouted = re.sub("[a-z]", lambda m: m.group().upper(), passage)
+    around = [[" ".join(made_up_words(rng, 40)) for _ in range(2)] for _ in range(4)]
+    docs = [(i, f"{before} {passage if i else shouted} {after}") for i, (before, after) in enumerate(around)]
+    docs += [(3, docs[3][1]), (3, " ".join(made_up_words(rng, 90))), (None, passage), (9, "é " * 50)]
+    found = drop_repeated_passages(spark.createDataFrame(docs, DOCS)).collect()
+    assert sorted((r.doc_id is None, r.doc_id or 0) for r in found) == sorted((i is None, i or 0) for i, _ in docs)
+    texts = [(r.doc_id, r.text) for r in found]
+    assert all(row in texts for row in (docs[0], *docs[5:]))
+    for i in (1, 2, 3):
+        before, after = around[i]
+        text = next(t for j, t in texts if j == i and t.startswith(before))
+        assert text.endswith(after) and len(text.split()) <= 80 + 20
+
+
 def test_languages_of_held_out_rows(spark):
     """Made-up languages that differ in their letters."""
     rng = random.Random(1)
