@@ -189,6 +189,36 @@ def test_languages_of_held_out_rows(spark):
     assert odd == [(0, "und", True), (1, "und", True), (2, "und", True), (3, None, True), (3, None, True)]
 
 
+def test_paragraphs_in_languages_that_were_not_learned_are_rejected(spark):
+    """Learned texts are shuffled words of two paragraphs; all paragraphs are made up for the test."""
+    learned = {
+        "en": "the old mill at the edge of the village was repaired last year and now visitors can watch how the grain "
+        "is ground on saturdays the miller sells bread that is baked in the small oven behind the house while children "
+        "play near the river and their parents talk about the weather",
+        "de": "die alte mühle am rand des dorfes wurde im letzten jahr repariert und nun können besucher sehen wie das "
+        "korn gemahlen wird am samstag verkauft der müller brot das im kleinen ofen hinter dem haus gebacken wird "
+        "während kinder am fluss spielen und ihre eltern über das wetter reden",
+    }
+    foreign = [
+        "De oude molen aan de rand van het dorp werd vorig jaar hersteld, en nu kunnen bezoekers zien hoe het graan "
+        "wordt gemalen. Op zaterdag verkoopt de molenaar brood dat in de kleine oven wordt gebakken.",
+        "Il vecchio mulino ai margini del paese è stato riparato l'anno scorso, e ora i visitatori possono vedere come "
+        "si macina il grano. Il sabato il mugnaio vende il pane cotto nel piccolo forno dietro la casa.",
+        "Stary młyn na skraju wsi został naprawiony w zeszłym roku, a teraz goście mogą zobaczyć, jak miele się zboże. "
+        "W soboty młynarz sprzedaje chleb, który piecze w małym piecu za domem.",
+    ]
+    rng = random.Random(4)
+    rows = []
+    for i in range(400):
+        lang = rng.choice(["en", "de"])
+        rows.append((i, " ".join(rng.choices(learned[lang].split(), k=rng.choice([3, 10, 40, 120]))), lang))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = fit_languages(docs.filter("doc_id < 300"))
+    found = identify_languages(docs.filter("doc_id >= 300"), model).collect()
+    assert sum(r.rejected for r in found) <= 2 and all(r.lang_pred == rows[r.id][2] for r in found)
+    assert all(r.rejected for r in identify_languages(spark.createDataFrame(list(enumerate(foreign)), DOCS), model).collect())
+
+
 def test_toxic_words_are_found_in_disguise(spark):
     """Texts and insults are made up for the test."""
     rng = random.Random(2)
