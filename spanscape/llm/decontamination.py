@@ -21,6 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanscape.llm.rows import ROW, with_row_keys
 from spanscape.session import materialize
 
 WINDOW = 10
@@ -118,7 +119,12 @@ def contamination(
     )
 
 
-def clean_documents(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold a benchmark window."""
-    found = contaminated_words(docs, benchmark, id_column, text_column).select(F.col("id").alias("_found")).distinct()
-    return docs.join(found, docs[id_column] == F.col("_found"), "left_anti")
+def clean_documents(
+    docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_text_column: str = "text"
+) -> DataFrame:
+    """``docs`` without the rows that hold a benchmark window, whatever the ids on either side."""
+    keyed = with_row_keys(docs, "decontamination")
+    # Which item a window is from doesn't matter here.
+    items = benchmark.select(F.lit(0).alias("item_id"), F.col(item_text_column).alias("text"))
+    found = contaminated_words(keyed, items, ROW, text_column).select(F.col("id").alias(ROW)).distinct()
+    return keyed.join(materialize(found, "decontamination"), ROW, "left_anti").drop(ROW)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanscape.llm.components import connected_components
-from spanscape.llm.rows import map_rows
+from spanscape.llm.rows import ROW, map_rows, with_row_keys
 from spanscape.llm.shingles import min_hash_keys, shingle_set
 from spanscape.session import materialize
 
@@ -260,7 +260,15 @@ def _block_pairs(large: DataFrame, joined: DataFrame, texts: DataFrame) -> DataF
 
 
 def one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 75) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the one with the smallest id."""
-    found = near_duplicates(docs, id_column, text_column, percent)
-    dropped = found.filter("component_id != id").select(F.col("id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs[id_column] == F.col("_dropped"), "left_anti")
+    """``docs`` with one document of each group of near duplicates: the one with the smallest id.
+
+    Rows are told apart by keys of their own: copies go even if they share an id or have none,
+    and different texts stay.  A row without an id is kept only if its whole group has none.
+    """
+    keyed = with_row_keys(docs, "near_duplicates")
+    found = near_duplicates(keyed, ROW, text_column, percent).select(F.col("id").alias(ROW), "component_id")
+    found = materialize(found.join(keyed.select(ROW, F.col(id_column).alias("id")), ROW), "near_duplicates")
+    first = F.min(F.struct(F.col("id").isNull(), "id", ROW)).getField(ROW)
+    kept = found.groupBy("component_id").agg(first.alias(ROW))
+    dropped = materialize(found.select(ROW).join(kept, ROW, "left_anti"), "near_duplicates")
+    return keyed.join(dropped, ROW, "left_anti").drop(ROW)

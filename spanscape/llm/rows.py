@@ -6,11 +6,23 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spanscape.session import materialize
+
 # Rows of one Arrow batch sent back to Spark; keeps long texts from piling up in a worker.
 BATCH_ROWS = 2000
+ROW = "_row"
+
+
+def with_row_keys(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with a key of its own for each row in column ``ROW``, as ids can be null or repeated.
+
+    The table is written, so that a row has the same key each time it is read.
+    """
+    return materialize(df.withColumn(ROW, F.monotonically_increasing_id()), name)
 
 
 def map_rows(

@@ -76,6 +76,23 @@ def test_near_duplicates_equal_brute_force(spark, copies):
     assert kept == set(expected.values())
 
 
+def test_copies_go_whatever_their_ids(spark):
+    rng = random.Random(6)
+    a, b, c, d = (" ".join(made_up_words(rng, 40)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, b), (None, b), (None, c), (None, c), (3, c + " end"), (None, d), (None, d), (2, None)]
+    kept = [tuple(r) for r in one_of_each(spark.createDataFrame(rows, DOCS)).collect()]
+    assert Counter(kept) == Counter([(1, a), (2, b), (3, c + " end"), (None, d), (2, None)])
+
+
+def test_benchmark_passages_go_whatever_their_ids(spark):
+    rng = random.Random(7)
+    known, nameless, own = (" ".join(made_up_words(rng, 20)) for _ in range(3))
+    rows = [(1, own), (1, f"{own} {known}"), (None, f"{known} {own}"), (2, f"x {nameless}"), (None, own), (3, None)]
+    benchmark = spark.createDataFrame([(1, known), (None, nameless)], "item_id bigint, text string")
+    kept = [tuple(r) for r in clean_documents(spark.createDataFrame(rows, DOCS), benchmark).collect()]
+    assert Counter(kept) == Counter([(1, own), (None, own), (3, None)])
+
+
 def test_large_clusters_are_compared_block_by_block(spark, copies, monkeypatch):
     monkeypatch.setattr("spanscape.llm.near_duplicates.BLOCK_SHINGLES", 60)
     expected = components({i: shingles(text) for i, text in copies}, jaccard_75)
