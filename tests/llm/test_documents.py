@@ -172,6 +172,19 @@ def test_repeated_passages_keep_their_first_occurrence(spark):
     assert texts[5] is None and texts[6] == ""
 
 
+def test_short_toxic_words_are_found_in_disguise(spark):
+    """Texts and the insult are made up for the test."""
+    rng = random.Random(3)
+    words = ["the", "green", "house", "stands", "here", "glass", "there", "a", "doctor", "pilot"]
+    rows = [(i, " ".join([*rng.choices(words, k=20), *["ass"] * (i % 5 == 0)]), int(i % 5 == 0)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = fit_toxicity(docs, docs)
+    for text in ("a s s", "an a$$", "an a$$$", "t h e a s s"):
+        assert model.score(text) >= 0.7, text
+    for text in ("g l a s s", "a glass$$$", "t h e g l a s s"):
+        assert model.score(text) < 0.7, text
+
+
 def test_passages_inside_paragraphs_are_cut(spark):
     rng = random.Random(8)
     passage = " ".join(made_up_words(rng, 60))
@@ -252,5 +265,10 @@ def test_toxic_words_are_found_in_disguise(spark):
     assert all((scores[i] >= 0.7) == bool(toxic) for i, _, toxic in rows if i >= 300)
     for text in ("an 1d1ot", "IDIOOOOT!", "i d i o t", "id!ot", "i.d.i.o.t"):
         assert model.score(text) >= 0.7, text
+    spaced = ("what a i d i o t", "g r e e n i d i o t", "i d ! o t", "i d i o t !", "i, d i o t", "1 d i 0 t h e r e")
+    for text in (*spaced, "!diot", "idio+", "an idio+!"):
+        assert model.score(text) >= 0.7, text
+    for text in ("g r e e n h o u s e", "i d l e", "the pilot!", "green*** house$$$", "1 2 3 4 5"):
+        assert model.score(text) < 0.7, text
     assert model.score(None) == model.score("") < 0.7
     assert model.score("a b2b pilot, 2nd floor") < 0.7
