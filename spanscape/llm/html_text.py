@@ -4,7 +4,7 @@ The standard library's parser streams a page's events into *lines*, one per bloc
 Each line's ratio of text length to tags is smoothed with a Gaussian over its neighbours, and
 two-means clustering of the ratios sets the threshold above which a line belongs to the
 content.  A region that holds such a line is kept whole, short paragraphs and headings
-included.  Lines inside elements that never hold an article, such as menus, footers,
+included; the sections of an article are one region with it.  Lines inside elements that never hold an article, such as menus, footers,
 adverts, forms and reader comments, count as having no text.
 """
 
@@ -78,7 +78,9 @@ class LineParser(HTMLParser):
         page_header = tag == "header" and not any(t in ("article", "main") for t, _ in self.open)
         named = tag not in ("html", "body", "article", "main") and bool(names & OUTSIDE_NAMES)
         self.open.append((tag, self.outside() or tag in OUTSIDE or page_header or named))
-        if tag in REGIONS:
+        if tag == "section" and any(t in ("article", "main") for t, _ in self.open):
+            self.regions.append(self.regions[-1])
+        elif tag in REGIONS:
             self.n_regions += 1
             self.regions.append(self.n_regions)
 
