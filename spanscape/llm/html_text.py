@@ -5,7 +5,8 @@ Each line's ratio of text length to tags is smoothed with a Gaussian over its ne
 two-means clustering of the ratios sets the threshold above which a line belongs to the
 content.  A region that holds such a line is kept whole, short paragraphs and headings
 included; the sections of an article are one region with it.  Lines inside elements that never hold an article, such as menus, footers,
-adverts, forms and reader comments, count as having no text.
+adverts, forms and reader comments, count as having no text.  An element that only looks like
+one of these, but holds most of the article, doesn't count as one.
 """
 
 from __future__ import annotations
@@ -29,13 +30,24 @@ OUTSIDE = {
     "aside", "audio", "button", "canvas", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript",
     "object", "script", "select", "style", "svg", "template", "textarea", "title", "video",
 }
-# Words in an element's class or id that mark it as something other than the article.
+# Of these, the ones that some pages wrap around their article.
+WRAPPERS = {"dialog", "form"}
+# An element that holds this share of the article is no menu, advert or the like.
+MOST = 0.8
+# Classes and ids that mark an element as something other than the article.
 OUTSIDE_NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
     "cookie", "cookies", "disqus", "footer", "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
     "notice", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
     "subscribe", "widget",
+    "ad-banner", "ad-container", "ad-slot", "ad-wrapper", "comment-form", "comment-list", "comments-area",
+    "comments-section", "cookie-banner", "cookie-consent", "cookie-notice", "footer-widgets", "main-menu",
+    "main-nav", "main-navigation", "nav-bar", "nav-menu", "newsletter-signup", "page-footer", "page-header",
+    "related-articles", "related-posts", "share-buttons", "side-bar", "site-footer", "site-header", "site-nav",
+    "site-navigation", "social-links", "social-share", "widget-area",
 }
+# Inside an article, these hold its headline.
+HEADERS = {"header", "page-header"}
 REGIONS = {"article", "body", "main", "section"}
 # These end an open paragraph of the same element.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
@@ -49,6 +61,10 @@ class LineParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int, bool]] = []
         self.open: list[tuple[str, bool]] = []
+        # The open elements' places in ``spans``, or None.
+        self.marked: list[int | None] = []
+        # Articles and elements that seem to be outside of them: kind, first line, line after the last.
+        self.spans: list[tuple[str, int, int | None]] = []
         self.text: list[str] = []
         self.tags = 0
         self.regions = [0]
@@ -73,17 +89,32 @@ class LineParser(HTMLParser):
         if tag in VOID:
             return
         if tag in SELF_CLOSING and self.open and self.open[-1][0] == tag:
-            self.open.pop()
-        names = {n for key, value in attrs if key in ("class", "id") for n in re.split(r"[\s_-]+", (value or "").lower())}
-        page_header = tag == "header" and not any(t in ("article", "main") for t, _ in self.open)
-        named = tag not in ("html", "body", "article", "main") and bool(names & OUTSIDE_NAMES)
-        self.open.append((tag, self.outside() or tag in OUTSIDE or page_header or named))
-        if tag == "section" and any(t in ("article", "main") for t, _ in self.open):
+            self.end_element()
+        names = {n for key, value in attrs if key in ("class", "id") for n in (value or "").lower().replace("_", "-").split()}
+        in_article = any(t in ("article", "main") for t, _ in self.open)
+        named = names & (OUTSIDE_NAMES - HEADERS if in_article else OUTSIDE_NAMES)
+        kind = None
+        if tag in ("article", "main"):
+            kind = tag
+        elif tag in WRAPPERS or tag == "header" and not in_article or named and tag not in ("html", "body"):
+            kind = "outside"
+        self.marked.append(len(self.spans) if kind else None)
+        if kind:
+            self.spans.append((kind, len(self.lines), None))
+        self.open.append((tag, self.outside() or tag in OUTSIDE - WRAPPERS))
+        if tag == "section" and in_article:
             self.regions.append(self.regions[-1])
         elif tag in REGIONS:
             self.n_regions += 1
             self.regions.append(self.n_regions)
 
+    def end_element(self) -> str:
+        """Close the innermost element and return its tag."""
+        place = self.marked.pop()
+        if place is not None:
+            self.spans[place] = (*self.spans[place][:2], len(self.lines))
+        return self.open.pop()[0]
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
         if tag not in VOID:
@@ -96,7 +127,7 @@ class LineParser(HTMLParser):
         if any(name == tag for name, _ in self.open):
             closed = None
             while closed != tag:
-                closed = self.open.pop()[0]
+                closed = self.end_element()
                 if closed in REGIONS:
                     self.regions.pop()
 
@@ -104,6 +135,30 @@ class LineParser(HTMLParser):
         self.text.append(data)
 
 
+def outside_article(parser: LineParser) -> np.ndarray:
+    """Whether each line is in an element that is not part of the article.
+
+    The article is the longest article element, else the longest main element, else the page.
+    """
+    never = np.array([outside for *_, outside in parser.lines], bool)
+    lengths = [0 if outside else len(text) for text, _, _, outside in parser.lines]
+    before = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+    spans = [(kind, start, len(never) if end is None else end) for kind, start, end in parser.spans]
+    first, last = 0, len(never)
+    for wanted in ("article", "main"):
+        if found := [(start, end) for kind, start, end in spans if kind == wanted]:
+            first, last = max(found, key=lambda span: before[span[1]] - before[span[0]])
+            break
+    whole = before[last] - before[first]
+    changes = np.zeros(len(never) + 1, np.int64)
+    for kind, start, end in spans:
+        held = before[min(max(end, first), last)] - before[min(max(start, first), last)]
+        if kind == "outside" and (not whole or held < MOST * whole):
+            changes[start] += 1
+            changes[end] -= 1
+    return never | (np.cumsum(changes)[:-1] > 0)
+
+
 def smoothed(ratios: np.ndarray) -> np.ndarray:
     """Gaussian-weighted mean of each ratio and its neighbours."""
     reach = int(3 * SIGMA)
@@ -130,7 +185,8 @@ def main_text(html: str | None) -> str:
     parser.feed(re.sub(r"<[a-zA-Z/!][^<>]*\Z", "", html or ""))
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    away = outside_article(parser).tolist()
+    lines = [(*line[:3], outside) for line, outside in zip(parser.lines, away, strict=True)]
     if all(outside for *_, outside in lines):
         return ""
     ratios = np.array([0.0 if outside else len(text) / max(1, tags) for text, tags, _, outside in lines])

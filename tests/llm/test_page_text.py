@@ -14,3 +14,23 @@ def test_short_sections_of_an_article_are_kept():
     for tag in ("article", "main"):
         text = main_text(f"<body><nav><a href='/'>Home</a></nav><{tag}><h1>Mill</h1>{sections}</{tag}></body>")
         assert text.startswith("Mill\n") and "Questions\nWhy 0?" in text and text.endswith("Why 11?")
+
+
+def test_wrappers_of_the_article_are_kept():
+    article = f"<article><header class='article-header'><h1>Mill</h1></header>{PARAGRAPHS}</article>"
+    menu = "<div class='menu'>Home About</div><div id='site-footer'>Imprint</div>"
+    expected = "\n".join(["Mill", *[LONG.strip()] * 4])
+    for start, end in (
+        ("<div class='content has-sidebar'>", "</div>"),
+        ("<form action='/'>", "</form>"),
+        ("<div class='widget'>", "</div>"),
+    ):
+        assert main_text(f"<body>{start}{menu}{article}{end}</body>") == expected
+        assert main_text(f"<body>{menu}{start}{PARAGRAPHS}{end}</body>") == expected.removeprefix("Mill\n")
+
+
+def test_adverts_and_comments_beside_an_article_are_left_out():
+    comments = f"<div id='comments'><article>{LONG}</article>{PARAGRAPHS * 3}</div>"
+    page = f"<div class='ad'>{LONG}</div><article>{PARAGRAPHS}</article>{comments}<form>{LONG}</form>"
+    assert main_text(f"<body>{page}</body>") == "\n".join([LONG.strip()] * 4)
+    assert main_text(f"<body><div class='ad'>{LONG}</div><article></article></body>") == ""
