@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanscape.llm.chat import format_conversations
 from spanscape.llm.decontamination import contamination
 from spanscape.llm.html_text import extract_main_text
+from spanscape.llm.impact_search import top_by_impact
 from spanscape.llm.language_id import fit_languages, identify_languages
 from spanscape.llm.line_dedup import drop_repeated_passages
 from spanscape.llm.mixing import mix_sources
 from spanscape.llm.near_duplicates import near_duplicates
 from spanscape.llm.sharding import shuffle_into_shards
+from spanscape.llm.token_alignment import align_tokens
 from spanscape.llm.toxicity import fit_toxicity, score_toxicity
 from spanscape.llm.vector_dedup import near_vectors
 from spanscape.session import table_path
@@ -112,3 +116,19 @@ def mixture_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents each source contributes to a tempered mix, epoch by epoch."""
     docs = read(spark, data_dir, "documents").select("doc_id", "source", "text")
     return mix_sources(docs).drop("text")
+
+
+def top_neighbours_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most similar vectors of every fiftieth embedding, by integer inner product."""
+    found = top_by_impact(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def token_alignment_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a piece tokenizer's tokens correspond in each document.
+
+    The vocabularies lie in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return align_tokens(read(spark, data_dir, "documents"), *files).withColumnRenamed("id", "doc_id")

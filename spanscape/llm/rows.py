@@ -15,14 +15,24 @@ from spanscape.session import materialize
 # Rows of one Arrow batch sent back to Spark; keeps long texts from piling up in a worker.
 BATCH_ROWS = 2000
 ROW = "_row"
+# Bits of a row's key that hold its place in the file.
+INDEX_BITS = 36
 
 
 def with_row_keys(df: DataFrame, name: str) -> DataFrame:
     """``df`` with a key of its own for each row in column ``ROW``, as ids can be null or repeated.
 
-    The table is written, so that a row has the same key each time it is read.
+    The key is the number of the row's file and its place there, so it is the same each time
+    the row is read, however tasks split the files.  Rows that don't come straight from files
+    are written first, under ``name``.
     """
-    return materialize(df.withColumn(ROW, F.monotonically_increasing_id()), name)
+    if not df._jdf.queryExecution().analyzed().children().isEmpty() or not df.inputFiles():
+        df = materialize(df, name)
+    placed = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    names = sorted(row[0] for row in placed.select("_file").distinct().collect())
+    numbers = df.sparkSession.createDataFrame(list(enumerate(names)), "_number bigint, _file string")
+    key = F.shiftleft("_number", INDEX_BITS) + F.col("_index")
+    return placed.join(numbers, "_file").withColumn(ROW, key).drop("_file", "_index", "_number")
 
 
 def map_rows(
