@@ -17,6 +17,8 @@ BATCH_ROWS = 2000
 ROW = "_row"
 # Bits of a row's key that hold its place in the file.
 INDEX_BITS = 36
+# File names of more bytes are not sent to every task.
+BROADCAST_BYTES = 50_000_000
 
 
 def with_row_keys(df: DataFrame, name: str) -> DataFrame:
@@ -31,6 +33,8 @@ def with_row_keys(df: DataFrame, name: str) -> DataFrame:
     placed = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
     names = sorted(row[0] for row in placed.select("_file").distinct().collect())
     numbers = df.sparkSession.createDataFrame(list(enumerate(names)), "_number bigint, _file string")
+    if sum(map(len, names)) <= BROADCAST_BYTES:
+        numbers = F.broadcast(numbers)
     key = F.shiftleft("_number", INDEX_BITS) + F.col("_index")
     return placed.join(numbers, "_file").withColumn(ROW, key).drop("_file", "_index", "_number")
 

@@ -18,12 +18,13 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import sha256
-from itertools import accumulate, groupby, islice, zip_longest
+from itertools import chain, groupby, islice, zip_longest
 from operator import itemgetter
 
 import numpy as np
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from spanscape.llm.rows import ROW, map_rows, with_row_keys
+from spanscape.llm.rows import map_rows
 from spanscape.session import materialize
 
 CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -41,11 +42,12 @@ SPACES = re.compile(r"\s\s|\A\s|\s\Z")
 RANGE = 1 << 16
 # Fragments that one task joins in a round.
 FAN_IN = 16
-# Rows of a file whose link counts are looked up together.
+# Texts whose link counts are looked up together: 2**13.
 BLOCK_BITS = 13
-# Words and link counts that a task remembers before it starts anew or passes them on.
-WORDS, COUNTS = 200_000, 500_000
-TEXTS = 200
+# Words that a worker remembers before it starts anew, and texts that it cuts at a time.
+WORDS, TEXTS = 400_000, 200
+# Links of one group that are listed singly; those of larger groups are counted by id.
+LISTED = 64
 
 
 @dataclass(frozen=True)
@@ -78,22 +80,86 @@ def joined(first: tuple[str, str], second: tuple[str, str]) -> tuple[str, str]:
     return tuple(",".join(filter(None, side)) for side in zip(first, second, strict=True))
 
 
-def fragment(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> Fragment:
-    """The fragment of a stretch in which these tokens end at these bytes."""
-    common = sorted({*a_ends} & {*b_ends})
-    groups, i, j = [], 0, 0
-    for end in common:
-        k, n = a_ends.index(end, i) + 1, b_ends.index(end, j) + 1
-        groups.append((listed(a[i:k]), listed(b[j:n])))
-        i, j = k, n
-    rest = listed(a[i:]), listed(b[j:])
-    if not groups:
-        return Fragment(rest)
-    return Fragment(groups[0], ";".join(map("|".join, groups[1:])), rest)
+@dataclass(frozen=True)
+class Tokens:
+    """The tokens of one tokenizer in a stretch of text: their ids and the groups they are in."""
+
+    ids: np.ndarray
+    groups: np.ndarray
+
+    def up_to(self, n: int) -> Tokens:
+        """Those in the first ``n`` groups."""
+        end = np.searchsorted(self.groups, n)
+        return Tokens(self.ids[:end], self.groups[:end])
 
 
-def listed(ids: list[int]) -> str:
-    return ",".join(map(str, ids))
+def grouped(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray) -> tuple[int, Tokens, Tokens]:
+    """How many groups close in a stretch whose tokens end at these bytes, and the tokens' groups."""
+    common = np.intersect1d(a_ends, b_ends, assume_unique=True)
+    return len(common), Tokens(a, np.searchsorted(common, a_ends)), Tokens(b, np.searchsorted(common, b_ends))
+
+
+@lru_cache(maxsize=1)
+def id_names(largest: int) -> np.ndarray:
+    """Each id up to ``largest`` as text, with what follows it: more of its side, the other side, a group."""
+    return np.array([[f"{i}{sign}" for i in range(largest + 1)] for sign in ",|;"], object)
+
+
+def written(a: Tokens, b: Tokens) -> str:
+    """Closed groups as ``a1,a2|b1;a3|b2``."""
+    if not len(a.ids):
+        return ""
+    ids = np.empty(len(a.ids) + len(b.ids), np.int64)
+    ends = np.empty(len(ids), np.int64)
+    for side, other, first in ((a, b, 0), (b, a, 1)):
+        places = np.arange(len(side.ids)) + np.searchsorted(other.groups, side.groups, "right" if first else "left")
+        ids[places] = side.ids
+        ends[places] = (1 + first) * np.append(side.groups[1:] != side.groups[:-1], True)
+    names = id_names(int(ids.max()) | 0xFFFF)
+    return "".join(names[ends, ids].tolist())[:-1]
+
+
+def fragment(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray) -> Fragment:
+    """The fragment of a stretch in which these tokens end at these bytes."""
+    n, a_tokens, b_tokens = grouped(a, a_ends, b, b_ends)
+    closed = [side.up_to(n) for side in (a_tokens, b_tokens)]
+    rest = tuple(",".join(map(str, ids[len(side.ids) :])) for ids, side in zip((a, b), closed, strict=True))
+    if not n:
+        return Fragment(rest)
+    first, _, others = written(*closed).partition(";")
+    return Fragment(tuple(first.split("|")), others, rest)
+
+
+def links(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """The id pairs linked in closed groups, as ``a << 32 | b``, and how often each is."""
+    starts, ends = np.searchsorted(b.groups, a.groups), np.searchsorted(b.groups, a.groups, "right")
+    n_a = np.bincount(a.groups)[a.groups] if len(a.groups) else a.groups
+    few = n_a * (ends - starts) <= LISTED
+    times = np.where(few, ends - starts, 0)
+    first = np.repeat(np.arange(len(a.ids)), times)
+    second = np.arange(len(first)) + np.repeat(starts - np.cumsum(times) + times, times)
+    pairs, counts = np.unique(a.ids[first] << 32 | b.ids[second], return_counts=True)
+    if few.all():
+        return pairs, counts
+    total = Counter(dict(zip(pairs.tolist(), counts.tolist(), strict=True)))
+    for group in np.unique(a.groups[~few]):
+        many = Counter(b.ids[b.groups == group].tolist())
+        for i, copies in Counter(a.ids[a.groups == group].tolist()).items():
+            for j, others in many.items():
+                total[i << 32 | j] += copies * others
+    return np.array(list(total)), np.array(list(total.values()))
+
+
+def read_groups(text: str) -> tuple[Tokens, Tokens]:
+    """The tokens of groups written as text."""
+    groups = [group.split("|") for group in text.split(";")]
+    return tuple(
+        Tokens(
+            np.array([int(i) for group in groups for i in group[side].split(",")]),
+            np.repeat(np.arange(len(groups)), [group[side].count(",") + 1 for group in groups]),
+        )
+        for side in (0, 1)
+    )
 
 
 def byte_signs() -> dict[str, int]:
@@ -113,11 +179,12 @@ class Aligner:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.a, self.b = Tokenizer.from_str(byte_level), SentencePieceProcessor(model_proto=pieces)
         self.a.encode_special_tokens = True
-        signs = byte_signs()
-        self.a_bytes = {
-            i: bytes(signs[c] for c in token) for token, i in self.a.get_vocab(False).items() if signs.keys() >= {*token}
-        }
+        signs, tokens = byte_signs(), self.a.get_vocab(False)
+        self.a_bytes = [b""] * (max(tokens.values()) + 1)
+        for token, i in tokens.items():
+            self.a_bytes[i] = bytes(signs.get(sign, 0) for sign in token)
         self.b_bytes = [self.piece_bytes(i) for i in range(self.b.get_piece_size())]
+        self.lengths = [np.array([*map(len, side)]) for side in (self.a_bytes, self.b_bytes)]
         self.forget()
 
     def piece_bytes(self, i: int) -> bytes:
@@ -125,77 +192,38 @@ class Aligner:
         return bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.groups: list[str | None] = []
-        # The id pairs linked in each word, and how often.
-        self.pairs: list[tuple[int, ...]] = []
-        self.times: list[tuple[int, ...]] = []
-        self.sizes: list[tuple[int, int, int, int]] = []
+        # The ids of each word's tokens, as packed integers.
+        self.known: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
+        # Words whose tokens don't hold their very bytes.
+        self.unsound: set[str] = set()
 
     def learn(self, words: Iterable[str]) -> None:
-        """Cut ``words``, each of which follows a space, and remember their groups."""
-        new = [word for word in dict.fromkeys(words) if word not in self.known]
-        encoded = self.a.encode_batch([" " + word for word in new], add_special_tokens=False)
-        for word, a, b in zip(new, encoded, self.b.encode(new, num_threads=1), strict=True):
-            self.remember(word, self.cut(word, a.ids, b))
-
-    def cut(self, word: str, a: list[int], b: list[int]) -> str | None:
-        """The groups of a word, or None if the tokens don't hold its very bytes."""
-        a_parts, b_parts = [self.a_bytes.get(i, b"") for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_parts) == b"".join(b_parts) == b" " + word.encode():
-            return None
-        return fragment(a, list(accumulate(map(len, a_parts))), b, list(accumulate(map(len, b_parts)))).whole()
-
-    def remember(self, key: str, groups: str | None) -> None:
-        """File groups under a word, or under their own text."""
-        links: Counter[int] = Counter()
-        n_a = n_b = n_groups = n_links = 0
-        for group in groups.split(";") if groups else ():
-            a, b = ([int(i) for i in side.split(",")] for side in group.split("|"))
-            n_a, n_b, n_groups, n_links = n_a + len(a), n_b + len(b), n_groups + 1, n_links + len(a) * len(b)
-            if len(a) == len(b) == 1:
-                links[a[0] << 32 | b[0]] += 1
-            else:
-                many = Counter(b)
-                for i, times in Counter(a).items():
-                    for j, copies in many.items():
-                        links[i << 32 | j] += times * copies
-        self.known[key] = len(self.groups)
-        self.groups.append(groups)
-        self.pairs.append(tuple(links))
-        self.times.append(tuple(links.values()))
-        self.sizes.append((n_a, n_b, n_groups, n_links))
-
-    def entries(self, texts: list[tuple[str | None, str | None]]) -> Iterator[list[int]]:
-        """For each (text, groups), where its words are remembered; empty if it has no tokens.
-
-        ``groups`` are given for texts that are cut already.
-        """
-        if len(self.known) > WORDS:
+        """Cut ``words``, each of which follows a space."""
+        if len(self.known[0]) > WORDS:
             self.forget()
-        cut = [None if groups is not None else words_of(text) for text, groups in texts]
-        self.learn(word for words in cut if words for word in words)
-        for (_, groups), words in zip(texts, cut, strict=True):
-            if words is None:
-                words = groups.split(";") if groups else []
-                for group in {*words} - self.known.keys():
-                    self.remember(group, group)
-            found = [self.known[word] for word in words]
-            yield [] if None in (self.groups[i] for i in {*found}) else found
-
-    def worth(self, i: int, counts: dict[int, tuple[int, bool]]) -> tuple[int, ...]:
-        """What a word adds to a text's figures: its sizes, best links and sum of counts."""
-        known = [(counts[pair], times) for pair, times in zip(self.pairs[i], self.times[i], strict=True)]
-        return *self.sizes[i], sum(t for (_, best), t in known if best), sum(n * t for (n, _), t in known)
-
-    def fragment(self, text: str) -> Fragment | None:
-        """The fragment of a range of a text, of which nothing but its own tokens is known."""
-        self.learn(words := words_of(text))
-        groups = [self.groups[self.known[word]] for word in words]
-        if None in groups:
-            return None
-        first, _, rest = ";".join(groups).partition(";")
-        return Fragment(tuple(first.split("|")), rest)
+        new = list({*words} - self.known[0].keys())
+        encoded = self.a.encode_batch([" " + word for word in new], add_special_tokens=False)
+        cut = [encoding.ids for encoding in encoded], self.b.encode(new, num_threads=1)
+        for known, side in zip(self.known, cut, strict=True):
+            known.update(zip(new, [array("i", ids).tobytes() for ids in side], strict=True))
+        if self.holds(" " + " ".join(new), *map(chain.from_iterable, cut)):
+            return
+        self.unsound.update(word for word, *ids in zip(new, *cut, strict=True) if not self.holds(" " + word, *ids))
+
+    def holds(self, text: str, a: Iterable[int], b: Iterable[int]) -> bool:
+        """Whether both tokenizers' tokens hold the very bytes of ``text``."""
+        sides = ((self.a_bytes, a), (self.b_bytes, b))
+        return all(b"".join([parts[i] for i in ids]) == text.encode() for parts, ids in sides)
+
+    def tokens(self, words: list[str]) -> Iterator[np.ndarray]:
+        """The ids of both tokenizers, each followed by the bytes at which the tokens end."""
+        for known, lengths in zip(self.known, self.lengths, strict=True):
+            ids = np.frombuffer(b"".join([known[word] for word in words]), np.int32).astype(np.int64)
+            yield ids
+            yield np.cumsum(lengths[ids])
+
+    def sound(self, words: list[str]) -> bool:
+        return bool(words) and self.unsound.isdisjoint(words)
 
 
 def words_of(text: str | None) -> list[str]:
@@ -211,12 +239,6 @@ def aligner(byte_level: str, pieces: bytes) -> Aligner:
     return Aligner(byte_level, pieces)
 
 
-def batched(rows: Iterable[tuple], n: int) -> Iterator[list[tuple]]:
-    rows = iter(rows)
-    while batch := list(islice(rows, n)):
-        yield batch
-
-
 def ranges(text: str, size: int) -> Iterator[str]:
     """``text`` in ranges of ``size`` characters or a few more, cut at spaces that may be cut."""
     start = 0
@@ -228,34 +250,38 @@ def ranges(text: str, size: int) -> Iterator[str]:
 
 
 def align_long(texts: DataFrame, load: tuple[str, bytes], size: int) -> DataFrame:
-    """(row key, groups) of each row of ``texts``; many tasks share the work on a text.
+    """(id, groups) of each row of ``texts``; many tasks share the work on a text.
 
     ``groups`` is empty if the tokens don't hold the text's very bytes.
     """
 
     def cut(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for row, text in rows:
+        for row, doc, text in rows:
             for part, piece in enumerate(ranges(text, size)):
-                yield row, part, piece
+                yield row, doc, part, piece
 
     def fragments(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for row, part, text in rows:
-            yield row, part, *stored(aligner(*load).fragment(text))
+        cutter = aligner(*load)
+        for row, doc, part, text in rows:
+            cutter.learn(words := words_of(text))
+            yield row, doc, part, *stored(fragment(*cutter.tokens(words)) if cutter.sound(words) else None)
 
     def join(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for (row, part), found in groupby(rows, key=lambda r: (r[0], r[1] // FAN_IN)):
-            yield row, part, *stored(total([loaded(*fields) for _, _, *fields in found]))
+        for (row, doc, part), found in groupby(rows, key=lambda r: (*r[:2], r[2] // FAN_IN)):
+            yield row, doc, part, *stored(total([loaded(*fields) for _, _, _, *fields in found]))
 
-    parts = materialize(map_rows(texts.select(ROW, "text"), cut, f"{ROW} bigint, part bigint, text string"), "token_alignment")
+    keyed = texts.select(F.monotonically_increasing_id().alias("row"), "id", "text")
+    # Written, so that the rows keep their keys.
+    parts = materialize(map_rows(keyed, cut, "row bigint, id bigint, part bigint, text string"), "token_alignment")
     last = parts.agg(F.max("part")).first()[0] or 0
-    schema = f"{ROW} bigint, part bigint, sound boolean, head array<string>, groups string, tail array<string>"
-    found = map_rows(parts.repartition(ROW, "part"), fragments, schema)
+    schema = "row bigint, id bigint, part bigint, sound boolean, head array<string>, groups string, tail array<string>"
+    found = map_rows(parts.repartition("row", "part"), fragments, schema)
     while last:
         together = F.floor(F.col("part") / FAN_IN)
-        found = map_rows(found.repartition(ROW, together).sortWithinPartitions(ROW, "part"), join, schema)
+        found = map_rows(found.repartition("row", together).sortWithinPartitions("row", "part"), join, schema)
         last //= FAN_IN
     whole = F.concat_ws(";", F.array_join("head", "|"), F.nullif("groups", F.lit("")))
-    return found.select(ROW, F.when(F.col("sound"), whole).otherwise("").alias("groups"))
+    return found.select("id", F.when(F.col("sound"), whole).otherwise("").alias("groups"))
 
 
 def total(fragments: list[Fragment | None]) -> Fragment | None:
@@ -296,52 +322,65 @@ def align_tokens(
     """
     with open(byte_level_file, encoding="utf-8") as a, open(pieces_file, "rb") as b:
         load = a.read(), b.read()
-    keyed = with_row_keys(docs, "token_alignment")
-    texts = keyed.select(ROW, F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     short = F.coalesce(F.length("text"), F.lit(0)) <= size
-    long = texts.filter(~short)
-    aligned = materialize(align_long(long, load, size), "token_alignment").join(long.select(ROW, "id"), ROW)
-    texts = texts.filter(short).unionByName(aligned, allowMissingColumns=True)
-    texts = texts.select(F.shiftright(ROW, BLOCK_BITS).alias("block"), "id", "text", "groups")
-
-    def count(rows: Iterable[tuple]) -> Iterator[tuple]:
-        words = aligner(*load)
-        for block, part in groupby(rows, key=itemgetter(0)):
-            counts: Counter[int] = Counter()
-            for batch in batched(part, TEXTS):
-                for found in words.entries([row[1:] for row in batch]):
-                    counts.update(set().union(*(words.pairs[i] for i in {*found})))
-                if len(counts) > COUNTS:
-                    yield from ((block, *item) for item in counts.items())
-                    counts.clear()
-            yield from ((block, *item) for item in counts.items())
-
-    counted = map_rows(texts.select("block", "text", "groups"), count, "block bigint, pair bigint, n bigint")
+    long = align_long(texts.filter(~short), load, size)
+    texts = texts.filter(short).unionByName(long, allowMissingColumns=True)
+    block = F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS)
+
+    def align(rows: Iterable[tuple]) -> Iterator[tuple]:
+        cutter = aligner(*load)
+        while batch := [(*row, words_of(row[2])) for row in islice(rows, TEXTS)]:
+            cutter.learn(chain.from_iterable(words for *_, words in batch))
+            for part, doc, _, groups, words in batch:
+                if groups:
+                    a, b = read_groups(groups)
+                elif cutter.sound(words):
+                    _, a, b = grouped(*cutter.tokens(words))
+                    groups = written(a, b)
+                else:
+                    yield part, doc, 0, 0, 0, 0, "", [], []
+                    continue
+                pairs, times = links(a, b)
+                digest = sha256(groups.encode()).hexdigest()
+                yield part, doc, len(a.ids), len(b.ids), int(a.groups[-1]) + 1, int(times.sum()), digest, pairs, times
+
+    # Written, so that texts are cut only once and stay in their blocks.
+    aligned = materialize(
+        map_rows(
+            texts.select(block.alias("block"), "id", "text", "groups"),
+            align,
+            "block bigint, id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, "
+            "pairs array<bigint>, times array<bigint>",
+        ),
+        "token_alignment",
+    )
+    counted = aligned.select("block", F.explode("pairs").alias("pair")).groupBy("block", "pair").agg(F.count("*").alias("n"))
     counted = materialize(counted, "token_alignment")
     totals = counted.groupBy("pair").agg(F.sum("n").alias("n")).withColumn("a", F.shiftright("pair", 32))
     most = totals.groupBy("a").agg(F.max("n").alias("most"))
-    totals = totals.join(most, "a").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
+    totals = totals.join(most, "a").select("pair", "n", (F.col("n") == F.col("most")).cast("bigint").alias("best"))
     # Each block of texts meets the counts of just the pairs that it holds.
     needed = counted.select("block", "pair").join(totals, "pair")
-    both = needed.unionByName(texts.withColumn("is_text", F.lit(True)), allowMissingColumns=True)
+    both = needed.unionByName(aligned.withColumn("is_text", F.lit(True)), allowMissingColumns=True)
 
     def sums(rows: Iterable[tuple]) -> Iterator[tuple]:
-        words, counts = aligner(*load), {}
         for (_, is_text), part in groupby(rows, key=itemgetter(0, 1)):
             if not is_text:
-                counts = {pair: (n, best) for _, _, pair, n, best, *_ in part}
+                known = np.array([row[2:5] for row in part])
                 continue
-            for batch in batched(part, TEXTS):
-                found = list(words.entries([row[-2:] for row in batch]))
-                worth = {i: words.worth(i, counts) for i in {i for entry in found for i in entry}}
-                for row, entry in zip(batch, found, strict=True):
-                    totals = np.array([worth[i] for i in entry] or [[0] * 6], np.int64).sum(axis=0).tolist()
-                    groups = ";".join([words.groups[i] for i in entry])
-                    yield row[-3], *totals, sha256(groups.encode()).hexdigest() if entry else ""
-
-    order = both.repartition("block").sortWithinPartitions("block", "is_text")
+            for row in part:
+                *fields, pairs, times = row[5:]
+                n_best = count_sum = 0
+                if pairs:
+                    found = known[np.searchsorted(known[:, 0], pairs)]
+                    count_sum, n_best = (int(x) for x in np.array(times) @ found[:, 1:])
+                yield *fields[:-1], n_best, count_sum, fields[-1]
+
+    order = both.repartition("block").sortWithinPartitions("block", "is_text", "pair")
+    fields = ["id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"]
     return map_rows(
-        order.select("block", "is_text", "pair", "n", "best", "id", "text", "groups"),
+        order.select("block", "is_text", "pair", "n", "best", *fields),
         sums,
         "id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, "
         "groups_sha256 string",

@@ -10,6 +10,7 @@ from hashlib import sha256
 from itertools import accumulate
 from operator import add
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ def plain_groups(both: Aligner, text: str | None) -> list[tuple[list[int], list[
     if not text:
         return []
     a, b = both.a.encode(" " + text, add_special_tokens=False).ids, both.b.encode(text)
-    parts = [[both.a_bytes.get(i, b"") for i in a], [both.b_bytes[i] for i in b]]
+    parts = [[both.a_bytes[i] for i in a], [both.b_bytes[i] for i in b]]
     if any(b"".join(side) != (" " + text).encode() for side in parts):
         return []
     ends = [list(accumulate(map(len, side))) for side in parts]
@@ -86,7 +87,7 @@ def test_fragments_join_in_any_order():
 
         def between(low: int, high: int) -> Fragment:
             sides = [[(i, end) for i, end in enumerate(side) if low < end <= high] for side in ends]
-            return fragment(*(list(part) for side in sides for part in (zip(*side) if side else ((), ()))))
+            return fragment(*(np.array(part, int) for side in sides for part in (zip(*side) if side else ((), ()))))
 
         parts = [between(low, high) for low, high in zip(cuts, cuts[1:])]
         whole = between(0, length).whole()
