@@ -24,7 +24,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import sha256
-from itertools import chain, groupby, islice, zip_longest
+from itertools import accumulate, chain, groupby, islice, zip_longest
 from operator import itemgetter
 
 import numpy as np
@@ -45,7 +45,7 @@ FAN_IN = 16
 # Texts whose link counts are looked up together: 2**13.
 BLOCK_BITS = 13
 # Words that a worker remembers before it starts anew, and texts that it cuts at a time.
-WORDS, TEXTS = 400_000, 200
+WORDS, TEXTS = 250_000, 200
 # Links of one group that are listed singly; those of larger groups are counted by id.
 LISTED = 64
 
@@ -192,39 +192,54 @@ class Aligner:
         return bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
     def forget(self) -> None:
-        # The ids of each word's tokens, as packed integers.
-        self.known: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
-        # Words whose tokens don't hold their very bytes.
-        self.unsound: set[str] = set()
+        self.known: dict[str, int] = {}
+        # For each tokenizer, the ids of all known words in one row, and where each word's begin.
+        self.ids, self.starts = (array("i"), array("i")), (array("q", [0]), array("q", [0]))
+        self.unsound: set[int] = set()
 
-    def learn(self, words: Iterable[str]) -> None:
-        """Cut ``words``, each of which follows a space."""
-        if len(self.known[0]) > WORDS:
+    def cut(self, texts: list[list[str]]) -> Iterator[list[np.ndarray] | None]:
+        """For each text, given as its words, both tokenizers' ids and the bytes where they end.
+
+        None for texts without words or whose tokens don't hold their very bytes.
+        """
+        if len(self.known) > WORDS:
             self.forget()
-        new = list({*words} - self.known[0].keys())
+        places = [list(map(self.known.get, words)) for words in texts]
+        gaps = [n for n, found in enumerate(places) if None in found]
+        self.learn({word for n in gaps for word, place in zip(texts[n], places[n], strict=True) if place is None})
+        for n in gaps:
+            places[n] = [self.known[word] for word in texts[n]]
+        ids, starts = [np.array(side) for side in self.ids], [np.array(side) for side in self.starts]
+        for found in places:
+            if not found or self.unsound and not self.unsound.isdisjoint(found):
+                yield None
+                continue
+            words, tokens = np.array(found), []
+            for side, start, lengths in zip(ids, starts, self.lengths, strict=True):
+                sizes = start[words + 1] - start[words]
+                ends = np.cumsum(sizes)
+                own = side[np.repeat(start[words] - ends + sizes, sizes) + np.arange(ends[-1])].astype(np.int64)
+                tokens += [own, np.cumsum(lengths[own])]
+            yield tokens
+
+    def learn(self, words: set[str]) -> None:
+        """Cut ``words``, each of which follows a space."""
+        new, first = list(words), len(self.known)
         encoded = self.a.encode_batch([" " + word for word in new], add_special_tokens=False)
         cut = [encoding.ids for encoding in encoded], self.b.encode(new, num_threads=1)
-        for known, side in zip(self.known, cut, strict=True):
-            known.update(zip(new, [array("i", ids).tobytes() for ids in side], strict=True))
-        if self.holds(" " + " ".join(new), *map(chain.from_iterable, cut)):
-            return
-        self.unsound.update(word for word, *ids in zip(new, *cut, strict=True) if not self.holds(" " + word, *ids))
+        self.known.update(zip(new, range(first, first + len(new)), strict=True))
+        for ids, starts, side in zip(self.ids, self.starts, cut, strict=True):
+            ids.extend(chain.from_iterable(side))
+            starts.extend(islice(accumulate(map(len, side), initial=starts[-1]), 1, None))
+        if not self.holds(" " + " ".join(new), *map(chain.from_iterable, cut)):
+            each = enumerate(zip(new, *cut, strict=True), first)
+            self.unsound.update(place for place, (word, *ids) in each if not self.holds(" " + word, *ids))
 
     def holds(self, text: str, a: Iterable[int], b: Iterable[int]) -> bool:
         """Whether both tokenizers' tokens hold the very bytes of ``text``."""
         sides = ((self.a_bytes, a), (self.b_bytes, b))
         return all(b"".join([parts[i] for i in ids]) == text.encode() for parts, ids in sides)
 
-    def tokens(self, words: list[str]) -> Iterator[np.ndarray]:
-        """The ids of both tokenizers, each followed by the bytes at which the tokens end."""
-        for known, lengths in zip(self.known, self.lengths, strict=True):
-            ids = np.frombuffer(b"".join([known[word] for word in words]), np.int32).astype(np.int64)
-            yield ids
-            yield np.cumsum(lengths[ids])
-
-    def sound(self, words: list[str]) -> bool:
-        return bool(words) and self.unsound.isdisjoint(words)
-
 
 def words_of(text: str | None) -> list[str]:
     """What lies between the spaces at which a text can be cut."""
@@ -263,8 +278,8 @@ def align_long(texts: DataFrame, load: tuple[str, bytes], size: int) -> DataFram
     def fragments(rows: Iterable[tuple]) -> Iterator[tuple]:
         cutter = aligner(*load)
         for row, doc, part, text in rows:
-            cutter.learn(words := words_of(text))
-            yield row, doc, part, *stored(fragment(*cutter.tokens(words)) if cutter.sound(words) else None)
+            (tokens,) = cutter.cut([words_of(text)])
+            yield row, doc, part, *stored(fragment(*tokens) if tokens else None)
 
     def join(rows: Iterable[tuple]) -> Iterator[tuple]:
         for (row, doc, part), found in groupby(rows, key=lambda r: (*r[:2], r[2] // FAN_IN)):
@@ -330,13 +345,13 @@ def align_tokens(
 
     def align(rows: Iterable[tuple]) -> Iterator[tuple]:
         cutter = aligner(*load)
-        while batch := [(*row, words_of(row[2])) for row in islice(rows, TEXTS)]:
-            cutter.learn(chain.from_iterable(words for *_, words in batch))
-            for part, doc, _, groups, words in batch:
+        while batch := list(islice(rows, TEXTS)):
+            cut = cutter.cut([words_of(text) for _, _, text, _ in batch])
+            for (part, doc, _, groups), tokens in zip(batch, cut, strict=True):
                 if groups:
                     a, b = read_groups(groups)
-                elif cutter.sound(words):
-                    _, a, b = grouped(*cutter.tokens(words))
+                elif tokens:
+                    _, a, b = grouped(*tokens)
                     groups = written(a, b)
                 else:
                     yield part, doc, 0, 0, 0, 0, "", [], []
