@@ -17,6 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spanscape.session import materialize
+
 # Pieces of a permutation whose tokens are summed before one of them is cut exactly.
 CELLS = 4096
 
@@ -89,8 +91,10 @@ def mix_sources(
     times = epochs(filled, mixing_exponent(filled, max_epochs, target_entropy)) if filled else {}
     # Rounding must not cost a source a whole epoch.
     plan = [(s, int(times.get(s, 1) + 1e-9), int((times.get(s, 1) + 1e-9) % 1 * n)) for s, n in totals.items()]
-    plan = docs.sparkSession.createDataFrame(plan, "_source string, _whole int, _rest bigint")
-    plan = plan.join(_last_blocks(slim, plan, seed), F.col("_source").eqNullSafe(F.col("_cut_source")), "left")
+    # Written first, so that Spark sees how small the plan is and leaves the documents in place.
+    plan = materialize(docs.sparkSession.createDataFrame(plan, "_source string, _whole int, _rest bigint"), "mixing")
+    cuts = _last_blocks(slim, plan, seed)
+    plan = materialize(plan.join(cuts, F.col("_source").eqNullSafe(F.col("_cut_source")), "left"), "mixing")
 
     joined = counted.join(plan, F.col(source_column).eqNullSafe(F.col("_source")))
     last = F.coalesce(_order(F.col(id_column), F.col("_whole") + 1, seed) <= F.col("_cut"), F.lit(False))

@@ -1,18 +1,16 @@
 """A uniform shuffle of a table into shards of exactly planned sizes.
 
-1. Draw how many rows each input partition sends to each shard.  This matrix follows the
-   multivariate hypergeometric law, so its sums are exact: every partition sends all it
-   has, and shard sizes differ by one row at most.
-2. Permute each partition locally and cut it at the counts drawn.
+1. Draw how many rows each piece of the input sends to each shard.  A piece is a range of a
+   file's rows.  This matrix follows the multivariate hypergeometric law, so its sums are
+   exact: every piece sends all it has, and shard sizes differ by one row at most.
+2. Permute each piece locally and cut it at the counts drawn.
 3. Exchange the rows, and permute again inside each shard.
 
-Every step works on bounded pieces: a partition, or one of the cells that a shard's second
+Every step works on bounded parts: a piece, or one of the cells that a shard's second
 permutation is cut into.  Wide columns move once, in the exchange.
 
-Rows are told apart by their place in the scan (partition and row number), so repeated
-rows are dealt like any others.  The input must therefore be read from files, which give
-each task the same rows again after an executor is lost; write other results to a table
-first.
+Rows are told apart by their file and their place in it, so repeated rows are dealt like any
+others, and neither the number of cores nor a lost executor changes where a row goes.
 """
 
 from __future__ import annotations
@@ -21,9 +19,12 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spanscape.llm.rows import ROW, with_row_keys
 from spanscape.session import materialize
 
 CELL_ROWS = 10_000
+# Rows of a piece: 2**17 at most.
+PIECE_BITS = 17
 
 
 def shard_sizes(rows: int, shards: int) -> np.ndarray:
@@ -32,7 +33,7 @@ def shard_sizes(rows: int, shards: int) -> np.ndarray:
 
 
 def communication_matrix(counts: list[int], shards: int, seed: int) -> list[list[int]]:
-    """How many rows each partition sends to each shard, drawn with exact sums."""
+    """How many rows each piece sends to each shard, drawn with exact sums."""
     rng = np.random.default_rng(seed)
     left = shard_sizes(sum(counts), shards)
     matrix = []
@@ -47,12 +48,11 @@ def shuffle_into_shards(table: DataFrame, shards: int, seed: int = 0) -> DataFra
     """``table`` with ``shard`` (0 to shards - 1) and ``slot`` (gapless from 0 in each shard).
 
     Columns of ``table`` named ``shard`` or ``slot`` are replaced.  An empty table stays
-    empty.  The driver holds one small row per input partition.
+    empty.  The driver holds one small row per piece.
     """
-    table = table.drop("shard", "slot")
-    placed = table.select(
-        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row")
-    )
+    if replaced := {"shard", "slot"} & {*table.columns}:
+        table = table.drop(*replaced)
+    placed = with_row_keys(table, "sharding").withColumn("_part", F.shiftright(ROW, PIECE_BITS))
     placed = placed.withColumn("_first", F.xxhash64("_row", F.lit(seed))).withColumn(
         "_second", F.xxhash64("_row", F.lit(seed + 1))
     )
@@ -61,9 +61,9 @@ def shuffle_into_shards(table: DataFrame, shards: int, seed: int = 0) -> DataFra
     rows = sum(count for _, count in counts)
     matrix = communication_matrix([count for _, count in counts], shards, seed)
     ends = [(part, np.cumsum(row)[:-1].tolist()) for (part, _), row in zip(counts, matrix, strict=True)]
-    ends = table.sparkSession.createDataFrame(ends, "_part int, ends array<bigint>")
+    ends = table.sparkSession.createDataFrame(ends, "_part bigint, ends array<bigint>")
 
-    # The row at which each shard's share of a partition ends, as a (hash, row) pair.
+    # The row at which each shard's share of a piece ends, as a (hash, row) pair.
     order = Window.partitionBy("_part").orderBy("_first", "_row")
     ranked = places.withColumn("rank", F.row_number().over(order)).join(ends, "_part")
     cuts = (

@@ -96,6 +96,26 @@ def test_shards_are_even_and_gapless(spark, scratch, monkeypatch, n):
     assert sorted(map(str, again.collect())) == sorted(map(str, found))
 
 
+def test_shard_sizes_do_not_depend_on_the_number_of_tasks(spark, scratch):
+    """The files are split otherwise between planning the shuffle and running it."""
+    spark.range(4000).withColumn("text", F.repeat(F.lit("x "), F.col("id").cast("int") % 50)).coalesce(1).write.option(
+        "parquet.block.size", 20_000
+    ).parquet(scratch + "/table")
+    names = {"spark.sql.leafNodeDefaultParallelism": ("8", "3"), "spark.sql.files.maxPartitionBytes": ("10000", "60000")}
+    try:
+        for name, (before, _) in names.items():
+            spark.conf.set(name, before)
+        dealt = shuffle_into_shards(spark.read.parquet(scratch + "/table"), 8)
+        for name, (_, after) in names.items():
+            spark.conf.set(name, after)
+        rows = dealt.collect()
+    finally:
+        for name in names:
+            spark.conf.unset(name)
+    assert set(Counter(r.shard for r in rows).values()) == {500}
+    assert {r.id for r in rows} == set(range(4000))
+
+
 def test_mixing_exponent_meets_its_limits():
     tokens = {"a": 1000, "b": 100, None: 10}
     exponent = mixing_exponent(tokens, max_epochs=3.0)
