@@ -6,7 +6,7 @@ current position of a partition is its latest commit, even when that commit rewi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanscape.schemas import SERVICE_GROUP
@@ -84,7 +84,58 @@ def from_start_offsets(messages: DataFrame, starts: DataFrame) -> DataFrame:
     )
 
 
+# Offsets of a topic partition that are put in order by one task.
+OFFSET_RANGE = 1_000_000
+
+
+def commit_delay(
+    messages: DataFrame, commits: DataFrame, group: str = SERVICE_GROUP, offset_range: int = OFFSET_RANGE
+) -> DataFrame:
+    """Per message: the earliest commit of ``group`` that covers it and the delay until then.
+
+    A commit covers all smaller offsets of its partition, whatever was committed later.  Both
+    columns are null for a message that no commit covers.
+
+    Messages and commits are merged in falling order of their offsets; the earliest commit met
+    so far is the answer.  A partition is cut into ranges of offsets that are merged on their
+    own.  Each starts with one row for all commits above it, so a busy partition is spread over
+    many tasks.
+    """
+    place = ["topic", "partition"]
+    ranged = F.floor(F.col("offset") / offset_range).cast("long").alias("range")
+    sent = messages.select(*place, "offset", F.col("timestamp").alias("sent"), ranged)
+    # The last offset that a commit covers; a commit and a message there meet in one range.
+    made = commits.where(F.col("group_id") == F.lit(group)).select(
+        *place, (F.col("committed_offset") - 1).alias("offset"), "commit_time"
+    )
+    made = made.groupBy(*place, "offset").agg(F.min("commit_time").alias("commit_time")).select("*", ranged)
+
+    ranges = sent.select(*place, "range").distinct().withColumn("commit_time", F.lit(None).cast("timestamp"))
+    ranges = ranges.union(made.select(*place, "range", "commit_time"))
+    ranges = ranges.groupBy(*place, "range").agg(F.min("commit_time").alias("commit_time"))
+    above = Window.partitionBy(*place).orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranges.select(*place, "range", F.min("commit_time").over(above).alias("commit_time")).dropna()
+
+    last = F.lit(2**63 - 1).alias("offset")
+    rows = sent.unionByName(made, allowMissingColumns=True)
+    rows = rows.unionByName(carried.select("*", last), allowMissingColumns=True)
+    falling = Window.partitionBy(*place, "range").orderBy(F.desc("offset"), F.col("sent").asc_nulls_first())
+    so_far = falling.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = rows.withColumn("commit_time", F.min("commit_time").over(so_far)).where("sent IS NOT NULL")
+    waited = F.unix_micros("commit_time") - F.unix_micros("sent")
+    return merged.select(*place, "offset", "commit_time", F.floor(waited / 1000).cast("long").alias("delay_ms"))
+
+
 # Reference SQL (DuckDB, views ``consumer_offsets`` and ``span_messages``).
+COMMIT_DELAY_SQL = """
+SELECT m.topic, m."partition", m."offset", min(c.commit_time) AS commit_time,
+       floor((epoch_us(min(c.commit_time)) - epoch_us(m."timestamp")) / 1000)::BIGINT AS delay_ms
+FROM span_messages m
+LEFT JOIN consumer_offsets c ON c.group_id = 'landscape-reconstructor' AND c.topic = m.topic
+  AND c."partition" = m."partition" AND c.committed_offset > m."offset"
+GROUP BY m.topic, m."partition", m."offset", m."timestamp"
+"""
+
 CURRENT_COMMITTED_OFFSETS_SQL = """
 SELECT group_id, topic, "partition", committed_offset, commit_time
 FROM (SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spanscape.functions.hashing import with_kafka_partition
 from spanscape.functions.names import class_name, method_name, operation_parts, package_name
 from spanscape.functions.time import span_millis
-from spanscape.operators import layout, offsets, quality, structure, throughput
+from spanscape.operators import layout, offsets, periods, quality, structure, throughput
 from spanscape.operators.records import (
     key_by_token,
     require_valid_spans,
@@ -235,6 +235,11 @@ def compare_releases_job(spark: SparkSession, data_dir: str, release_ms: int = 1
     return structure.compare_releases(records_from_topic_job(spark, data_dir), release_ms)
 
 
+def structure_validity_job(spark: SparkSession, data_dir: str, gap_ms: int = periods.DAY_MS) -> DataFrame:
+    """Periods in which each method was in use, split where it did not run for over a day."""
+    return periods.structure_validity(records_from_topic_job(spark, data_dir), gap_ms)
+
+
 # --- throughput --------------------------------------------------------------------
 
 
@@ -272,6 +277,11 @@ def consumer_lag_job(spark: SparkSession, data_dir: str, group: str = SERVICE_GR
     return offsets.consumer_lag(tables.span_messages(spark, data_dir), tables.consumer_offsets(spark, data_dir), group)
 
 
+def commit_delay_job(spark: SparkSession, data_dir: str, group: str = SERVICE_GROUP) -> DataFrame:
+    """How long each message of the topic waited until the group had committed it."""
+    return offsets.commit_delay(tables.span_messages(spark, data_dir), tables.consumer_offsets(spark, data_dir), group)
+
+
 # --- record samples ----------------------------------------------------------------
 
 

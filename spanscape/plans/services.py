@@ -20,7 +20,7 @@ from spanscape.schemas import MESSAGE_SCHEMA, RECORD_SCHEMA, RECORD_SCHEMA_ID, S
 from spanscape.session import materialize, table_path, work_dir
 from spanscape.sources.registry import Registry, frame_schema_id
 from spanscape.sources.topic import converted_events, records_from_messages
-from spanscape.streaming import files, service, structure, throughput
+from spanscape.streaming import files, service, structure, throughput, usage
 from spanscape.streaming.sinks import read_batches
 
 
@@ -165,6 +165,23 @@ def landscape_activity_stream_job(spark: SparkSession, data_dir: str) -> DataFra
     return structure.current_activity(spark, f"{root}/changes")
 
 
+def silent_applications_stream_job(spark: SparkSession, data_dir: str, limit_ms: int = usage.HOUR_MS) -> DataFrame:
+    """Applications that sent no span for an hour or more, and when they came back."""
+    root = work_dir(spark, "silent_applications_stream")
+    _finish(usage.start_heard(_messages_stream(spark, data_dir), tables.registry(spark, data_dir), root, limit_ms))
+    return usage.silent_applications(spark, root, limit_ms)
+
+
+def usage_sessions_stream_job(
+    spark: SparkSession, data_dir: str, idle_ms: int = usage.IDLE_MS, lateness_ms: int = usage.HOUR_MS
+) -> DataFrame:
+    """Sessions in which each application was in use, split where it was idle for over half an hour."""
+    root = work_dir(spark, "usage_sessions_stream")
+    registry = tables.registry(spark, data_dir)
+    _finish(usage.start_usage(_messages_stream(spark, data_dir), registry, root, idle_ms, lateness_ms))
+    return usage.usage_sessions(spark, root, idle_ms)
+
+
 def resume_from_own_commits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two runs of the service that share commits but no checkpoint; ``run`` tells which converted a message.
 

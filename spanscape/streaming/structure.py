@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spanscape.operators.structure import STRUCTURE_KEY, structure_rows
 from spanscape.streaming.sinks import BATCH_COLUMN, read_batches, write_batch
+from spanscape.streaming.totals import COMPACT_EVERY, Totals
 
 STRUCTURE_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in STRUCTURE_KEY]
@@ -30,10 +31,6 @@ STRUCTURE_SCHEMA = T.StructType(
 KEY_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in STRUCTURE_KEY])
 
 
-# Micro-batches between two compacted tables.
-COMPACT_EVERY = 50
-
-
 def start_structure_updates(
     records: DataFrame,
     changes_dir: str,
@@ -138,21 +135,31 @@ ACTIVITY_SCHEMA = T.StructType(
 MINUTE_MS = 60_000
 
 
-def start_activity(records: DataFrame, changes_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Count each application's spans per minute over a stream of records; append changed counts.
+def _activity(changes_dir: str, compact_every: int = COMPACT_EVERY) -> Totals:
+    return Totals(changes_dir, ACTIVITY_SCHEMA, {"spans": F.sum}, compact_every)
+
+
+def start_activity(
+    records: DataFrame,
+    changes_dir: str,
+    checkpoint: str,
+    available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
+) -> StreamingQuery:
+    """Count each application's spans per minute over a stream of records.
 
     A span counts for the minute in which it started, however late it arrives: there is no
     watermark, so no minute is ever closed.
     """
+    totals = _activity(changes_dir, compact_every)
     timestamp = F.col("timestamp")
     minute = F.floor(timestamp.cast("decimal(20,0)") / MINUTE_MS).cast("long")
-    counted = structure_rows(records).withColumn("minute", minute).groupBy(*ACTIVITY_KEY)
-    writer = (
-        counted.agg(F.count("*").alias("spans"))
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, changes_dir, batch_id))
-        .option("checkpointLocation", checkpoint)
-    )
+    timed = structure_rows(records).withColumn("minute", minute).select(*ACTIVITY_KEY)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        totals.add(batch.groupBy(*ACTIVITY_KEY).agg(F.count("*").alias("spans")), batch_id)
+
+    writer = timed.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -160,8 +167,6 @@ def start_activity(records: DataFrame, changes_dir: str, checkpoint: str, availa
 
 def current_activity(spark: SparkSession, changes_dir: str) -> DataFrame:
     """(landscapeToken, minute, spans, applications) as of the last completed batch."""
-    changes = read_batches(spark, changes_dir, ACTIVITY_SCHEMA)
-    latest = changes.groupBy(*ACTIVITY_KEY).agg(F.max("spans").alias("spans"))
-    return latest.groupBy("landscapeToken", "minute").agg(
+    return _activity(changes_dir).current(spark).groupBy("landscapeToken", "minute").agg(
         F.sum("spans").alias("spans"), F.count("*").alias("applications")
     )
