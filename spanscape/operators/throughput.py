@@ -120,9 +120,7 @@ def token_blocks(
         # A landscape can send very many spans with one and the same start time.
         [
             _floor_div(F.col("timestamp"), time_bucket_ms),
-            F.col("timestamp"),
-            F.col("partition"),
-            _floor_div(F.col("offset"), offset_bucket),
+            F.struct("timestamp", "partition", _floor_div(F.col("offset"), offset_bucket)),
         ],
     )
     blocks = (

@@ -9,6 +9,8 @@ session's ``spark.checkpoint.dir`` (see :mod:`spanscape.session`).
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,9 +51,13 @@ def run_service(
     schema_id: int = RECORD_SCHEMA_ID,
     messages: DataFrame | None = None,
     commit_group: str | None = None,
+    layout: service.ServiceLayout | None = None,
 ) -> service.ServiceLayout:
-    """One catch-up run of the reconstruction service over the data folder's topic."""
-    layout = service.ServiceLayout(work_dir(spark, name))
+    """One catch-up run of the reconstruction service over the data folder's topic.
+
+    It writes to ``layout``, by default a new folder.
+    """
+    layout = layout or service.ServiceLayout(work_dir(spark, name))
     stream = messages if messages is not None else _messages_stream(spark, data_dir)
     query = service.start_reconstruction(
         spark,
@@ -183,23 +189,27 @@ def usage_sessions_stream_job(
 
 
 def resume_from_own_commits_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two runs of the service that share commits but no checkpoint; ``run`` tells which converted a message.
+    """Two runs of the service that share output and commits but no checkpoint.
 
-    The first run sees the topic as it was when half of each partition had arrived.  The
-    second one starts at the first run's commits and reads to the end.
+    ``run`` tells which of them converted a message.  The first run sees the topic as it was
+    when half of each partition had arrived.  The second one starts at the first run's commits
+    and reads to the end.
     """
-    group = "replacement"
+    name, group = "resume_from_own_commits", "replacement"
     topic = tables.span_messages(spark, data_dir)
     half = partition_extent(topic).withColumn("half", F.expr("first_offset + (end_offset - first_offset) div 2"))
-    half = materialize(half.select("topic", "partition", "half"), "resume_from_own_commits")
+    half = materialize(half.select("topic", "partition", "half"), name)
     arrived = _messages_stream(spark, data_dir).join(half, ["topic", "partition"]).where("offset < half").drop("half")
-    first = run_service(spark, data_dir, "resume_from_own_commits", messages=arrived, commit_group=group)
-    starts = start_offsets(topic, service.read_commits(spark, first), group)
-    starts = materialize(starts.select("topic", "partition", "start_offset"), "resume_from_own_commits")
+    layout = run_service(spark, data_dir, name, messages=arrived, commit_group=group)
+    first = service.read_metrics(spark, layout).agg(F.max("run")).first()[0]
+    starts = start_offsets(topic, service.read_commits(spark, layout), group)
+    starts = materialize(starts.select("topic", "partition", "start_offset"), name)
     rest = from_start_offsets(_messages_stream(spark, data_dir), starts)
-    second = run_service(spark, data_dir, "resume_from_own_commits", messages=rest, commit_group=group)
-    runs = [service.read_output(spark, layout).select(F.lit(i).alias("run"), "*") for i, layout in ((1, first), (2, second))]
-    return runs[0].union(runs[1])
+    layout = replace(layout, checkpoint_name="second_checkpoint")
+    run_service(spark, data_dir, name, messages=rest, commit_group=group, layout=layout)
+    found = service.read_output(spark, layout, keep_run=True)
+    run = F.when(F.col("run") == F.lit(first), 1).otherwise(2).alias("run")
+    return found.select(run, "partition", "offset", "key", "value")
 
 
 def adopt_new_writer_schemas_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,11 +17,17 @@ records.
 from __future__ import annotations
 
 import json
+import sys
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+# Schemas are resolved on executors, which don't need this package: its functions travel with
+# the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FRAME_BYTES = 5
 _PAD = bytes(16)
 _PRIMITIVES = {"null", "boolean", "int", "long", "float", "double", "bytes", "string"}

@@ -19,7 +19,7 @@ from spanscape.session import stream_path
 from spanscape.sources.messages import encode_records
 from spanscape.sources.registry import Registry
 from spanscape.sources.topic import decode_messages
-from spanscape.streaming.sinks import write_batch
+from spanscape.streaming.sinks import current_run, write_batch
 
 
 def read_span_files_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -45,7 +45,7 @@ def start_batches(
     *,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Run ``stream`` writing each DataFrame of ``outputs(batch)`` to ``<folder>/batch_id=N``.
+    """Run ``stream`` writing each DataFrame of ``outputs(batch)`` to its own folder.
 
     Each output reads the batch from its source again, so nothing is held in memory however
     large a batch is.
@@ -53,7 +53,7 @@ def start_batches(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         for folder, df in outputs(batch).items():
-            write_batch(df, folder, batch_id)
+            write_batch(df, folder, batch_id, current_run(batch))
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if available_now:

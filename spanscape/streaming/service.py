@@ -7,8 +7,9 @@ token and appends framed Avro record messages to the output (a Kafka topic or a
 folder).  Rejected messages are written beside them with partition, offset and reason; a
 per-batch metrics table reports how many records each batch converted and how long it
 took; optionally the consumer group's offsets are committed to a commits table after
-each batch.  Everything a batch writes goes to folders named by batch id and is
-replaced when Spark replays that batch, so restarts neither lose nor repeat rows.
+each batch.  Everything a batch writes goes to folders named by checkpoint and batch id and
+is replaced when Spark replays that batch, so restarts neither lose nor repeat rows, and a
+service with a new checkpoint adds to the output and commits of an earlier one.
 
 In strict mode the first rejected message fails the batch, and with it the query: the
 service stops on its first bad message instead of quarantining it.
@@ -32,7 +33,7 @@ from spanscape.schemas import RECORD_SCHEMA_ID
 from spanscape.sources.messages import classified_records, publish_messages
 from spanscape.sources.registry import UNKNOWN_SCHEMA, Registry
 from spanscape.sources.topic import read_span_topic
-from spanscape.streaming.sinks import batch_folder, read_batches, write_batch, write_batch_row
+from spanscape.streaming.sinks import RUN_COLUMN, batch_folder, current_run, read_batches, write_batch, write_batch_row
 
 # What tells a message apart from all others.
 MESSAGE_PLACE = ["topic", "partition", "offset"]
@@ -70,9 +71,14 @@ COMMITS_SCHEMA = T.StructType(
 
 @dataclass(frozen=True)
 class ServiceLayout:
-    """Folders of one service deployment, all under a shared root."""
+    """Folders of one service deployment, all under a shared root.
+
+    A service that takes over without the checkpoint of the one before needs another name for
+    its own; everything else it shares.
+    """
 
     root: str
+    checkpoint_name: str = "checkpoint"
 
     @property
     def outcomes(self) -> str:
@@ -96,7 +102,7 @@ class ServiceLayout:
 
     @property
     def checkpoint(self) -> str:
-        return f"{self.root}/checkpoint"
+        return f"{self.root}/{self.checkpoint_name}"
 
 
 def _now_ms() -> int:
@@ -129,22 +135,21 @@ def start_reconstruction(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        started = _now_ms()
+        started, run = _now_ms(), current_run(batch)
         current = registry() if callable(registry) else registry
         # Records and rejects are written in one pass; everything else reads what was written.
         outcome = classified_records(batch, current, output_schema_id, strict)
         stats = Observation(f"outcome_{batch_id}_{uuid.uuid4().hex}")
         kept = F.col("reason").isNull()
         outcome = outcome.observe(stats, F.count_if(kept).alias("records"), F.count_if(~kept).alias("rejects"))
-        write_split(outcome, "reason", batch_folder(layout.outcomes, batch_id))
-        counts = stats.get
+        folder = batch_folder(layout.outcomes, batch_id, run)
+        write_split(outcome, "reason", folder)
+        counts, written = stats.get, spark.read.schema(OUTCOME_SCHEMA).parquet(folder)
         if output_topic:
-            written = read_batches(spark, layout.outcomes, OUTCOME_SCHEMA, keep_batch_id=True)
-            records = written.where((F.col("batch_id") == F.lit(batch_id)) & (F.col(OUTCOME) == F.lit(RECORDS)))
+            records = written.where(F.col(OUTCOME) == F.lit(RECORDS))
             publish_messages(records, topic=output_topic, kafka_options=kafka_options)
         if commit_group and not strict:
-            written = read_batches(spark, layout.outcomes, OUTCOME_SCHEMA, keep_batch_id=True)
-            commits = written.where(F.col("batch_id") == F.lit(batch_id)).groupBy("topic", "partition")
+            commits = written.groupBy("topic", "partition")
             commits = commits.agg((F.max("offset") + F.lit(1)).alias("committed_offset"))
             write_batch(
                 commits.select(
@@ -157,9 +162,10 @@ def start_reconstruction(
                 ),
                 layout.commits,
                 batch_id,
+                run,
             )
         row = {"records": counts["records"], "rejects": counts["rejects"], "started_ms": started, "finished_ms": _now_ms()}
-        write_batch_row(spark, layout.metrics, batch_id, row)
+        write_batch_row(spark, layout.metrics, batch_id, row, run)
 
     writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", layout.checkpoint)
     if query_name:
@@ -169,18 +175,22 @@ def start_reconstruction(
     return writer.start()
 
 
-def _read_outcome(spark: SparkSession, layout: ServiceLayout, side: str) -> DataFrame:
-    return read_batches(spark, layout.outcomes, OUTCOME_SCHEMA).where(F.col(OUTCOME) == F.lit(side))
+def _read_outcome(spark: SparkSession, layout: ServiceLayout, side: str, keep_run: bool = False) -> DataFrame:
+    return read_batches(spark, layout.outcomes, OUTCOME_SCHEMA, keep_run=keep_run).where(F.col(OUTCOME) == F.lit(side))
 
 
 def _read_adopted(spark: SparkSession, layout: ServiceLayout) -> DataFrame:
     return read_batches(spark, layout.adopted, OUTCOME_SCHEMA)
 
 
-def read_output(spark: SparkSession, layout: ServiceLayout) -> DataFrame:
-    """Record messages written so far: partition, offset, key, value."""
+def read_output(spark: SparkSession, layout: ServiceLayout, keep_run: bool = False) -> DataFrame:
+    """Record messages written so far: partition, offset, key, value.
+
+    ``keep_run`` adds the id of the service run that wrote each, null for adopted messages.
+    """
     adopted = _read_adopted(spark, layout).where(F.col(OUTCOME) == F.lit(RECORDS))
-    return _read_outcome(spark, layout, RECORDS).union(adopted).select("partition", "offset", "key", "value")
+    found = _read_outcome(spark, layout, RECORDS, keep_run).unionByName(adopted, allowMissingColumns=keep_run)
+    return found.select("partition", "offset", "key", "value", *[RUN_COLUMN] * keep_run)
 
 
 def read_quarantine(spark: SparkSession, layout: ServiceLayout) -> DataFrame:
@@ -243,8 +253,8 @@ def read_quarantine_summary(spark: SparkSession, layout: ServiceLayout) -> DataF
 
 
 def read_metrics(spark: SparkSession, layout: ServiceLayout) -> DataFrame:
-    """One row per completed batch: batch_id, records, rejects, started_ms, finished_ms."""
-    return read_batches(spark, layout.metrics, METRICS_SCHEMA, keep_batch_id=True, fmt="json")
+    """One row per completed batch: records, rejects, started_ms, finished_ms, batch_id and run."""
+    return read_batches(spark, layout.metrics, METRICS_SCHEMA, keep_batch_id=True, fmt="json", keep_run=True)
 
 
 def read_commits(spark: SparkSession, layout: ServiceLayout) -> DataFrame:

@@ -121,7 +121,7 @@ def processing_time_per_thousand(metrics: DataFrame, per: int = 1000) -> DataFra
     runs from record i*per to record i*per+per-1.  The metrics table has one row per
     batch, so the running sum over it is cheap.
     """
-    running = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = Window.orderBy("started_ms", "batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     batches = metrics.where(F.col("records") > 0).select(
         "batch_id",
         "records",

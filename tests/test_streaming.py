@@ -213,3 +213,17 @@ def test_blocks_stream_rejects_out_of_order_partitions(spark, scratch):
     spark.createDataFrame(late, schema).coalesce(1).write.parquet(os.path.join(inbox, "b"))
     with pytest.raises(Exception, match="arrived after"):
         run()
+
+
+def test_a_new_checkpoint_adds_to_the_same_output(spark, scratch):
+    """Batches are numbered from 0 again, but replace nothing that an earlier service wrote."""
+    folder = data_dir("odd")
+    registry, first = tables.registry(spark, folder), service.ServiceLayout(scratch)
+    for layout in (first, service.ServiceLayout(scratch, "other_checkpoint")):
+        stream = files.read_message_files_stream(spark, f"{folder}/span_messages.parquet")
+        service.run_to_end(service.start_reconstruction(spark, stream, registry, layout, commit_group="g"))
+    once = spark_rows(jobs.reconstruct_backfill_job(spark, folder))
+    assert spark_rows(service.read_output(spark, first).select("key", "value")) == once + once
+    partitions = tables.span_messages(spark, folder).select("partition").distinct().count()
+    assert service.read_commits(spark, first).count() == 2 * partitions
+    assert service.read_metrics(spark, first).select("run").distinct().count() == 2

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 from collections import Counter
 
 import pytest
+from pyspark import cloudpickle
 
 import brute
 from conftest import data_dir
 from helpers import diff, plain, spark_rows
 from spanscape.plans import jobs, tables
+from spanscape.schemas import SPAN_AVRO
+from spanscape.sources.avro import resolve_or_none
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -62,3 +67,14 @@ def test_reject_counts_add_up_both_quarantines(spark):
             want[("span_files", reason)] += 1
     got = {(r.source, r.reason): r.rejects for r in jobs.reject_counts_job(spark, path).collect()}
     assert got == dict(want)
+
+
+def test_schemas_are_resolved_without_the_package(tmp_path):
+    """An executor that has PySpark but not this package can run the resolver."""
+    task = cloudpickle.dumps(lambda text: resolve_or_none(text, SPAN_AVRO))
+    (tmp_path / "task").write_bytes(task)
+    code = "import pickle, sys; print(pickle.load(open(sys.argv[1], 'rb'))(sys.argv[2]), 'spanscape' in sys.modules)"
+    found = subprocess.run(
+        [sys.executable, "-I", "-c", code, str(tmp_path / "task"), SPAN_AVRO], cwd=tmp_path, capture_output=True, text=True
+    )
+    assert found.stdout.strip() == f"{resolve_or_none(SPAN_AVRO, SPAN_AVRO)} False", found.stderr
