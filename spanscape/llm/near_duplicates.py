@@ -193,14 +193,16 @@ def near_duplicates(
     copies = (
         filled.select("id", "set_hash", "set_sum")
         .join(classes.filter("copies > 1").withColumnRenamed("id", "first"), ["set_hash", "set_sum"])
-        .select("id", "first")
+        .filter("id != first")
+        .select("id", "first", "set_hash", "set_sum")
     )
-    clusters = materialize(_clusters(filled, classes), "near_duplicates")
+    copies = materialize(copies, "near_duplicates")
+    clusters = materialize(_clusters(filled, classes, copies), "near_duplicates")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     members = clusters.join(texts, "id")
     first = materialize(tree_links(_blocks(members), percent, k), "near_duplicates")
     large = clusters.filter("blocks > 1")
-    links = first.union(copies.toDF("a", "b"))
+    links = first.union(copies.select("id", "first"))
     if not large.isEmpty():
         links = links.union(tree_links(_block_pairs(large, connected_components(first), texts), percent, k))
     labels = connected_components(links)
@@ -209,12 +211,19 @@ def near_duplicates(
     )
 
 
-def _clusters(filled: DataFrame, classes: DataFrame) -> DataFrame:
-    """(id, cluster, block, blocks) of each class that shares a min-hash key with another."""
-    keyed = filled.join(classes.select("id", "set_hash", "set_sum"), ["id", "set_hash", "set_sum"], "left_semi")
+def _clusters(filled: DataFrame, classes: DataFrame, copies: DataFrame) -> DataFrame:
+    """(id, cluster, block, blocks) of each class that shares a min-hash key with another.
+
+    Most keys belong to one class alone, and most others to two, which their least and greatest
+    id name.  Only the keys of more classes are looked up again, from a written table, so that
+    Spark can see whether it is small enough to leave the signatures in place.
+    """
+    keyed = filled.join(copies.select("id", "set_hash", "set_sum"), ["id", "set_hash", "set_sum"], "left_anti")
     keyed = keyed.select("id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    clusters = connected_components(keyed.join(shared, "key").select("id", "first").filter("id > first").distinct())
+    shared = keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n"))
+    shared = materialize(shared.filter("first < last"), "near_duplicates")
+    others = keyed.join(shared.filter("n > 2").select("key", "first"), "key").select("id", "first").filter("id > first")
+    clusters = connected_components(shared.select(F.col("last").alias("id"), "first").union(others).distinct())
     sized = clusters.join(classes.select("id", "n"), "id")
     blocks = sized.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     return sized.join(blocks, "component").select(
