@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanscape.schemas import SPAN_COLUMNS
+
 # Delay thresholds reported by :func:`arrival_delay`, in milliseconds.
 MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
@@ -59,6 +61,21 @@ def arrival_delay(records: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_spans(topic: DataFrame, archive: DataFrame) -> DataFrame:
+    """Spans that ``topic`` and ``archive`` hold unequally often, with the copies in each.
+
+    Two spans are equal if all their fields are, exactly as stored; null equals only null.
+    Both sides are counted in one aggregation, so repeated spans are combined before they move.
+    """
+    sides = [("topic_copies", topic), ("file_copies", archive)]
+    rows = [
+        spans.select(*SPAN_COLUMNS, *(F.lit(int(side == name)).alias(side) for side, _ in sides)) for name, spans in sides
+    ]
+    counted = rows[0].unionByName(rows[1]).groupBy(*SPAN_COLUMNS)
+    counted = counted.agg(*(F.sum(side).cast("long").alias(side) for side, _ in sides))
+    return counted.where("topic_copies != file_copies")
+
+
 # Reference SQL (DuckDB, view ``span_messages``) for the redelivery report.
 REDELIVERED_MESSAGES_SQL = """
 SELECT topic, "partition", sum(n)::BIGINT AS messages,

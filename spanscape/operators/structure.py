@@ -9,7 +9,7 @@ shuffle carries one partial row per structure key and input partition, not per s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Columns that identify one piece of structure, as flat strings.
@@ -140,3 +140,17 @@ def compare_releases(records: DataFrame, release_ms: int) -> DataFrame:
     return counted.select(
         "landscapeToken", "appName", "package", "class", "method", change.alias("change"), "spans_before", "spans_after"
     )
+
+
+def load_bursts(activity: DataFrame, window: int = 360, factor: int = 5, min_spans: int = 3) -> DataFrame:
+    """Minutes in which a landscape sent over ``factor`` times its usual load, with the spans before.
+
+    ``activity`` has one row per landscape and minute with spans.  The usual load is the mean of
+    the ``window`` minutes before; the landscape's first ones give no row, as it isn't known yet.
+    """
+    in_order = Window.partitionBy("landscapeToken").orderBy("minute")
+    before = F.coalesce(F.sum("spans").over(in_order.rangeBetween(-window, -1)), F.lit(0))
+    known = F.col("minute") - F.min("minute").over(in_order) >= window
+    rated = activity.select("landscapeToken", "minute", "spans", before.alias("spans_before"), known.alias("known"))
+    burst = F.col("spans") * window > F.col("spans_before") * factor
+    return rated.where(F.col("known") & burst & (F.col("spans") >= min_spans)).drop("known")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spanscape.functions.hashing import with_kafka_partition
 from spanscape.functions.names import class_name, method_name, operation_parts, package_name
 from spanscape.functions.time import span_millis
-from spanscape.operators import layout, offsets, periods, quality, structure, throughput
+from spanscape.operators import layout, offsets, periods, quality, renames, structure, summaries, throughput
 from spanscape.operators.records import (
     key_by_token,
     require_valid_spans,
@@ -32,6 +32,8 @@ from spanscape.sources.messages import classified_records
 
 # Partition count of the record topic, for routing when none is given.
 RECORD_TOPIC_PARTITIONS = 8
+# The release that reports compare by default: 2026-12-04, 00:00 UTC.
+RELEASE_MS = 1_796_342_400_000
 
 
 # --- typed span files ------------------------------------------------------------
@@ -230,7 +232,7 @@ def landscape_package_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.package_tree(landscape_structure_job(spark, data_dir))
 
 
-def compare_releases_job(spark: SparkSession, data_dir: str, release_ms: int = 1_796_342_400_000) -> DataFrame:
+def compare_releases_job(spark: SparkSession, data_dir: str, release_ms: int = RELEASE_MS) -> DataFrame:
     """Methods added, removed or kept by a release (by default that of 2026-12-04, 00:00 UTC)."""
     return structure.compare_releases(records_from_topic_job(spark, data_dir), release_ms)
 
@@ -240,6 +242,28 @@ def structure_validity_job(spark: SparkSession, data_dir: str, gap_ms: int = per
     return periods.structure_validity(records_from_topic_job(spark, data_dir), gap_ms)
 
 
+def renamed_methods_job(
+    spark: SparkSession, data_dir: str, release_ms: int = RELEASE_MS, threshold: float = 0.6
+) -> DataFrame:
+    """Methods that a release probably renamed or moved, with their new names."""
+    # The join reads the comparison several times.
+    changes = materialize(compare_releases_job(spark, data_dir, release_ms), "compare_releases")
+    return renames.renamed_methods(changes, threshold)
+
+
+def landscape_churn_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many methods ran in each landscape each day, and how many of them the day before too."""
+    return summaries.landscape_churn(records_from_topic_job(spark, data_dir))
+
+
+def busiest_methods_job(
+    spark: SparkSession, data_dir: str, k: int = 10, first_day: int | None = None, last_day: int | None = None
+) -> DataFrame:
+    """The methods that run most in each landscape, from a small summary of each day that is kept."""
+    daily = materialize(summaries.daily_methods(records_from_topic_job(spark, data_dir)), "daily_methods")
+    return summaries.busiest_methods(daily, k, first_day, last_day)
+
+
 # --- throughput --------------------------------------------------------------------
 
 
@@ -328,8 +352,22 @@ def redelivered_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.redelivered_messages(tables.span_messages(spark, data_dir))
 
 
+def _records_with_message_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    msgs = tables.span_messages(spark, data_dir).withColumnRenamed("timestamp", "message_time")
+    return topic.records_from_messages(msgs, tables.registry(spark, data_dir), keep=["message_time"])
+
+
 def span_arrival_delay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landscape: delay from span start to message time, with counts of late spans."""
-    msgs = tables.span_messages(spark, data_dir).withColumnRenamed("timestamp", "message_time")
-    records = topic.records_from_messages(msgs, tables.registry(spark, data_dir), keep=["message_time"])
-    return quality.arrival_delay(records)
+    return quality.arrival_delay(_records_with_message_time(spark, data_dir))
+
+
+def arrival_delay_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 99% delay of each landscape and day, from a small summary of each day that is kept."""
+    daily = materialize(summaries.daily_delays(_records_with_message_time(spark, data_dir)), "daily_delays")
+    return summaries.delays_by_day(daily)
+
+
+def reconcile_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans that the topic and the span files hold unequally often."""
+    return quality.reconcile_spans(decode_spans_job(spark, data_dir), tables.span_files(spark, data_dir))

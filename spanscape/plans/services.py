@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spanscape.operators.offsets import from_start_offsets, partition_extent, start_offsets
+from spanscape.operators.structure import load_bursts
 from spanscape.operators.throughput import DEFAULT_BLOCK
 from spanscape.plans import tables
 from spanscape.schemas import MESSAGE_SCHEMA, RECORD_SCHEMA, RECORD_SCHEMA_ID, SERVICE_GROUP, SPAN_SCHEMA
@@ -171,6 +172,11 @@ def landscape_activity_stream_job(spark: SparkSession, data_dir: str) -> DataFra
     return structure.current_activity(spark, f"{root}/changes")
 
 
+def load_bursts_job(spark: SparkSession, data_dir: str, window: int = 360, factor: int = 5, min_spans: int = 3) -> DataFrame:
+    """Minutes in which a landscape sent far more spans than in the hours before, from its streamed timeline."""
+    return load_bursts(landscape_activity_stream_job(spark, data_dir), window, factor, min_spans)
+
+
 def silent_applications_stream_job(spark: SparkSession, data_dir: str, limit_ms: int = usage.HOUR_MS) -> DataFrame:
     """Applications that sent no span for an hour or more, and when they came back."""
     root = work_dir(spark, "silent_applications_stream")
