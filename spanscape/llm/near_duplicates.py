@@ -222,7 +222,8 @@ def _clusters(filled: DataFrame, classes: DataFrame, copies: DataFrame) -> DataF
     keyed = keyed.select("id", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n"))
     shared = materialize(shared.filter("first < last"), "near_duplicates")
-    others = keyed.join(shared.filter("n > 2").select("key", "first"), "key").select("id", "first").filter("id > first")
+    many = materialize(shared.filter("n > 2").select("key", "first"), "near_duplicates")
+    others = keyed.join(many, "key").select("id", "first").filter("id > first")
     clusters = connected_components(shared.select(F.col("last").alias("id"), "first").union(others).distinct())
     sized = clusters.join(classes.select("id", "n"), "id")
     blocks = sized.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
@@ -264,7 +265,8 @@ def _block_pairs(large: DataFrame, joined: DataFrame, texts: DataFrame) -> DataF
         .select("cluster", own, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "id", "known")
         .select("cluster", "block", "rest", "id", "known")
     )
-    cells = against.union(probes).distinct().join(texts, "id")
+    # Written first, so that Spark sees how small the cells are and leaves the other texts in place.
+    cells = materialize(against.union(probes).distinct(), "near_duplicates").join(texts, "id")
     return cells.select(F.struct("cluster", "block", "rest").alias("cell"), "id", "known", "text")
 
 
