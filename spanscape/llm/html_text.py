@@ -3,15 +3,18 @@
 The standard library's parser streams a page's events into *lines*, one per block element.
 Each line's ratio of text length to tags is smoothed with a Gaussian over its neighbours, and
 two-means clustering of the ratios sets the threshold above which a line belongs to the
-content.  A region that holds such a line is kept whole, short paragraphs and headings
-included; the sections of an article are one region with it.  Lines inside elements that never hold an article, such as menus, footers,
-adverts, forms and reader comments, count as having no text.  An element that only looks like
-one of these, but holds most of the article, doesn't count as one.
+content.  A region that holds such a line is kept whole, short paragraphs, headings and
+sections included, and so is what surrounds an article in its main element.  Lines inside
+elements that never hold an article, such as menus, footers, adverts, forms and reader
+comments, count as having no text.  An element that only looks like one of these, but holds
+most of the article, doesn't count as one.  Scripts and controls within a sentence are left out
+without breaking it.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
@@ -21,15 +24,19 @@ from pyspark.sql import DataFrame
 from spanscape.llm.rows import map_rows
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-INLINE = {
-    "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
-    "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
-    "var", "wbr",
+# Elements that start a new line; all others are part of one.
+BLOCKS = {
+    "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "dir", "div",
+    "dl", "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header",
+    "hgroup", "hr", "html", "legend", "li", "main", "menu", "nav", "ol", "p", "pre", "search", "section", "summary",
+    "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
-OUTSIDE = {
-    "aside", "audio", "button", "canvas", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript",
-    "object", "script", "select", "style", "svg", "template", "textarea", "title", "video",
+# Elements whose text a reader never sees as text of the page.
+HIDDEN = {
+    "audio", "button", "canvas", "head", "iframe", "noscript", "object", "script", "select", "style", "svg", "template",
+    "textarea", "title", "video",
 }
+OUTSIDE = {"aside", "dialog", "footer", "form", "menu", "nav", "search"}
 # Of these, the ones that some pages wrap around their article.
 WRAPPERS = {"dialog", "form"}
 # An element that holds this share of the article is no menu, advert or the like.
@@ -40,27 +47,45 @@ OUTSIDE_NAMES = {
     "cookie", "cookies", "disqus", "footer", "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
     "notice", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
     "subscribe", "widget",
-    "ad-banner", "ad-container", "ad-slot", "ad-wrapper", "comment-form", "comment-list", "comments-area",
-    "comments-section", "cookie-banner", "cookie-consent", "cookie-notice", "footer-widgets", "main-menu",
-    "main-nav", "main-navigation", "nav-bar", "nav-menu", "newsletter-signup", "page-footer", "page-header",
-    "related-articles", "related-posts", "share-buttons", "side-bar", "site-footer", "site-header", "site-nav",
-    "site-navigation", "social-links", "social-share", "widget-area",
 }
+# Words of a longer name that say what else an element has or lacks, as in "has-sidebar".
+CONDITIONS = {"has", "hide", "is", "no", "show", "with", "without"}
+# Their ids are often made from the words of a headline, so longer ones say nothing.
+HEADLINES = {"h1", "h2", "h3", "h4", "h5", "h6", "section"}
 # Inside an article, these hold its headline.
-HEADERS = {"header", "page-header"}
-REGIONS = {"article", "body", "main", "section"}
+HEADERS = {"header"}
+REGIONS = {"article", "body", "main"}
 # These end an open paragraph of the same element.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 SIGMA = 1.5
 
 
+def named_outside(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
+    """Whether an element's classes or id name something other than the article.
+
+    A longer name counts by its first and last word: "sidebar-left", "reader-comments".
+    """
+    words = OUTSIDE_NAMES - HEADERS if in_article else OUTSIDE_NAMES
+    for key, value in attrs:
+        if key == "class" or key == "id" and tag not in HEADLINES:
+            for name in (value or "").split():
+                parts = [part.lower() for part in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)]
+                if parts and (parts[0] in words or parts[-1] in words) and not CONDITIONS.intersection(parts):
+                    return True
+        elif key == "id" and tag == "section" and (value or "").lower() in words:
+            return True
+    return False
+
+
 class LineParser(HTMLParser):
     """Collects a page's lines: text, tag count, region and whether it can be content."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int, bool]] = []
-        self.open: list[tuple[str, bool]] = []
+        # Open elements: tag, whether outside of the article, whether hidden.
+        self.open: list[tuple[str, bool, bool]] = []
+        self.n_open: Counter[str] = Counter()
         # The open elements' places in ``spans``, or None.
         self.marked: list[int | None] = []
         # Articles and elements that seem to be outside of them: kind, first line, line after the last.
@@ -68,11 +93,15 @@ class LineParser(HTMLParser):
         self.text: list[str] = []
         self.tags = 0
         self.regions = [0]
-        self.n_regions = 0
+        # The region around each region that is kept with it, or None.
+        self.around: list[int | None] = [None]
 
     def outside(self) -> bool:
         return bool(self.open) and self.open[-1][1]
 
+    def hidden(self) -> bool:
+        return bool(self.open) and self.open[-1][2]
+
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
@@ -81,7 +110,9 @@ class LineParser(HTMLParser):
         self.text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in INLINE:
+        if tag in BLOCKS and self.open and self.open[-1][0] == "head":
+            self.end_element()
+        if tag in BLOCKS and not self.hidden():
             self.end_line()
         self.tags += 1
         if tag == "br":
@@ -90,30 +121,32 @@ class LineParser(HTMLParser):
             return
         if tag in SELF_CLOSING and self.open and self.open[-1][0] == tag:
             self.end_element()
-        names = {n for key, value in attrs if key in ("class", "id") for n in (value or "").lower().replace("_", "-").split()}
-        in_article = any(t in ("article", "main") for t, _ in self.open)
-        named = names & (OUTSIDE_NAMES - HEADERS if in_article else OUTSIDE_NAMES)
+        in_article = bool(self.n_open["article"] or self.n_open["main"])
+        named = tag not in ("html", "body") and named_outside(tag, attrs, in_article)
         kind = None
         if tag in ("article", "main"):
             kind = tag
-        elif tag in WRAPPERS or tag == "header" and not in_article or named and tag not in ("html", "body"):
+        elif tag in WRAPPERS or tag == "header" and not in_article or named:
             kind = "outside"
         self.marked.append(len(self.spans) if kind else None)
         if kind:
             self.spans.append((kind, len(self.lines), None))
-        self.open.append((tag, self.outside() or tag in OUTSIDE - WRAPPERS))
-        if tag == "section" and in_article:
-            self.regions.append(self.regions[-1])
-        elif tag in REGIONS:
-            self.n_regions += 1
-            self.regions.append(self.n_regions)
+        self.open.append((tag, self.outside() or tag in OUTSIDE - WRAPPERS, self.hidden() or tag in HIDDEN))
+        self.n_open[tag] += 1
+        if tag in REGIONS:
+            self.around.append(self.regions[-1] if in_article else None)
+            self.regions.append(len(self.around) - 1)
 
     def end_element(self) -> str:
         """Close the innermost element and return its tag."""
         place = self.marked.pop()
         if place is not None:
             self.spans[place] = (*self.spans[place][:2], len(self.lines))
-        return self.open.pop()[0]
+        tag = self.open.pop()[0]
+        self.n_open[tag] -= 1
+        if tag in REGIONS:
+            self.regions.pop()
+        return tag
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -121,18 +154,16 @@ class LineParser(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE:
+        if tag in BLOCKS and not self.hidden():
             self.end_line()
         self.tags += 1
-        if any(name == tag for name, _ in self.open):
-            closed = None
-            while closed != tag:
-                closed = self.end_element()
-                if closed in REGIONS:
-                    self.regions.pop()
+        if self.n_open[tag]:
+            while self.end_element() != tag:
+                pass
 
     def handle_data(self, data: str) -> None:
-        self.text.append(data)
+        if not self.hidden():
+            self.text.append(data)
 
 
 def outside_article(parser: LineParser) -> np.ndarray:
@@ -195,6 +226,9 @@ def main_text(html: str | None) -> str:
     regions = {region for (_, _, region, outside), chosen in zip(lines, content, strict=True) if chosen and not outside}
     if not regions:
         regions = {lines[int(ratios.argmax())][2]}
+    for region in sorted(regions, reverse=True):
+        while (region := parser.around[region]) is not None and region not in regions:
+            regions.add(region)
     return "\n".join(text for text, _, region, outside in lines if region in regions and not outside)
 
 

@@ -34,3 +34,29 @@ def test_adverts_and_comments_beside_an_article_are_left_out():
     page = f"<div class='ad'>{LONG}</div><article>{PARAGRAPHS}</article>{comments}<form>{LONG}</form>"
     assert main_text(f"<body>{page}</body>") == "\n".join([LONG.strip()] * 4)
     assert main_text(f"<body><div class='ad'>{LONG}</div><article></article></body>") == ""
+
+
+def test_sections_and_headlines_around_an_article_are_kept():
+    sections = f"<section>{PARAGRAPHS}</section><section><h2 id='comments'>Visits</h2><p>On Sundays.</p></section>"
+    assert main_text(f"<body>{sections}</body>") == "\n".join([*[LONG.strip()] * 4, "Visits", "On Sundays."])
+    around = f"<main><h1>Mill</h1><p>By Ann</p><article>{PARAGRAPHS}</article></main>"
+    assert main_text(f"<body>{around}</body>") == "\n".join(["Mill", "By Ann", *[LONG.strip()] * 4])
+
+
+def test_elements_within_a_sentence_do_not_break_it():
+    sentence = "Press <label>the</label> <ruby>ab<rt>c</rt></ruby> <new-tag>key</new-tag><script>run()</script>board."
+    assert main_text(f"<article>{PARAGRAPHS}<p>{sentence}</p></article>").endswith("\nPress the abc keyboard.")
+
+
+def test_longer_names_mark_what_is_beside_an_article():
+    for name in ("sidebar-left", "reader-comments", "commentBox", "top_advert"):
+        beside = f"<div class='{name}'><p>{LONG}</p></div>"
+        assert main_text(f"<body>{beside}<article>{PARAGRAPHS}</article>{beside}</body>") == "\n".join([LONG.strip()] * 4)
+    kept = "<p class='with-sidebar'>On Sundays.</p>"
+    assert main_text(f"<article>{PARAGRAPHS}{kept}</article>").endswith("\nOn Sundays.")
+
+
+def test_pages_with_very_many_open_elements():
+    cells = "<tr><td>A cell of the long table of mills" * 40_000
+    assert main_text(f"<body><table>{cells}</table></body>").count("\n") == 39_999
+    assert main_text("<div>" * 40_000 + LONG) == LONG.strip()
