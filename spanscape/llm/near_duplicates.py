@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanscape.llm.components import connected_components
-from spanscape.llm.rows import ROW, map_rows, with_row_keys
+from spanscape.llm.rows import ROW, map_rows, possibly_among, with_row_keys
 from spanscape.llm.shingles import min_hash_keys, shingle_set
 from spanscape.session import materialize
 
@@ -199,6 +199,7 @@ def near_duplicates(
     copies = materialize(copies, "near_duplicates")
     clusters = materialize(_clusters(filled, classes, copies), "near_duplicates")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    texts = possibly_among(texts, clusters)
     members = clusters.join(texts, "id")
     first = materialize(tree_links(_blocks(members), percent, k), "near_duplicates")
     large = clusters.filter("blocks > 1")

@@ -19,6 +19,10 @@ ROW = "_row"
 INDEX_BITS = 36
 # File names of more bytes are not sent to every task.
 BROADCAST_BYTES = 50_000_000
+# A filter has this many bits for each id that it holds, and at most 64 MB.
+BITS_PER_ID = 16
+MOST_FILTER_BITS = 1 << 29
+BITMAP_BITS = 32_768
 
 
 def with_row_keys(df: DataFrame, name: str) -> DataFrame:
@@ -39,6 +43,29 @@ def with_row_keys(df: DataFrame, name: str) -> DataFrame:
     return placed.join(numbers, "_file").withColumn(ROW, key).drop("_file", "_index", "_number")
 
 
+def possibly_among(df: DataFrame, ids: DataFrame) -> DataFrame:
+    """``df`` without most of the rows whose ``id`` is not in ``ids``; none that is in it goes.
+
+    A join with ``ids`` that shuffles then has few rows of ``df`` to move.  Each id sets one bit of
+    a bitmap that every task gets.  Beyond some 30 million ids the bitmap stops growing and
+    lets more rows pass.
+    """
+    bits = min(MOST_FILTER_BITS, max(BITMAP_BITS, BITS_PER_ID * ids.count()))
+    place = F.pmod(F.xxhash64(F.col("id").cast("bigint")), F.lit(bits))
+    placed = ids.select(place.alias("_place")).select(
+        F.expr(f"_place div {BITMAP_BITS}").alias("_part"), (F.col("_place") % BITMAP_BITS).alias("_bit")
+    )
+    # Dealt by part first, as a bitmap takes more room than the ids that one task has for it.
+    bitmaps = placed.repartition("_part").groupBy("_part").agg(F.bitmap_construct_agg("_bit").alias("_bitmap"))
+    found = df.withColumn("_place", place).withColumn("_part", F.expr(f"_place div {BITMAP_BITS}"))
+    byte = f"conv(hex(substring(_bitmap, cast(_place % {BITMAP_BITS} div 8 as int) + 1, 1)), 16, 10)"
+    return (
+        found.join(F.broadcast(bitmaps), "_part")
+        .filter(F.expr(f"getbit(cast({byte} as bigint), cast(_place % 8 as int)) = 1"))
+        .select(*df.columns)
+    )
+
+
 def map_rows(
     df: DataFrame, rows: Callable[[Iterator[tuple]], Iterable[tuple]], schema: StructType | str
 ) -> DataFrame:
