@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 APPLICATION = ["landscapeToken", "appName"]
@@ -25,6 +25,9 @@ def renamed_methods(changes: DataFrame, threshold: float = 0.6) -> DataFrame:
     Names are not compared all with all.  With the trigrams of an application in a fixed order,
     two names this similar must share one in a first part of each, whose length follows from
     the threshold.  The rarest come first, so few names meet.
+
+    The joins are merge joins: Spark takes the trigrams for as small as the file of names, and
+    would send them to the driver and every task.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold lies above 0 and is 1 at most")
@@ -33,7 +36,7 @@ def renamed_methods(changes: DataFrame, threshold: float = 0.6) -> DataFrame:
     grams = named.select("*", F.explode(trigrams("name")).alias("gram"))
     rarity = grams.groupBy(*APPLICATION, "gram").agg(F.count("*").alias("names"))
     ordered = (
-        grams.join(rarity, [*APPLICATION, "gram"])
+        grams.join(rarity.hint("merge"), [*APPLICATION, "gram"])
         .groupBy(*APPLICATION, "change", "name")
         .agg(F.sort_array(F.collect_list(F.struct("names", "gram"))).alias("grams"))
     )
@@ -43,13 +46,13 @@ def renamed_methods(changes: DataFrame, threshold: float = 0.6) -> DataFrame:
     keyed = ordered.select(*APPLICATION, "change", "name", F.explode(first["gram"]).alias("gram"))
     old = keyed.where("change = 'removed'").select(*APPLICATION, "gram", F.col("name").alias("old_name"))
     new = keyed.where("change = 'added'").select(*APPLICATION, "gram", F.col("name").alias("new_name"))
-    pairs = old.join(new, [*APPLICATION, "gram"]).drop("gram").distinct()
+    pairs = old.join(new.hint("merge"), [*APPLICATION, "gram"]).drop("gram").distinct()
 
     both = F.size(F.array_intersect(trigrams("old_name"), trigrams("new_name")))
     either = F.size(F.array_union(trigrams("old_name"), trigrams("new_name")))
     similar = pairs.withColumn("similarity", both / either).where(F.col("similarity") >= threshold)
-    best = similar
     for name, other in (("old_name", "new_name"), ("new_name", "old_name")):
-        choice = F.min(F.struct(-F.col("similarity"), other))[other].alias(other)
-        best = best.join(similar.groupBy(*APPLICATION, name).agg(choice), [*APPLICATION, "old_name", "new_name"], "left_semi")
+        choice = F.min(F.struct(-F.col("similarity"), other)).over(Window.partitionBy(*APPLICATION, name))
+        similar = similar.withColumn(f"best_{other}", choice[other])
+    best = similar.where("old_name = best_old_name AND new_name = best_new_name")
     return best.select(*APPLICATION, "old_name", "new_name", "similarity")

@@ -61,6 +61,14 @@ def test_renames_of_short_equal_and_tied_names(spark):
     assert renamed_methods(changes.limit(0)).count() == 0
 
 
+def test_renames_send_no_trigrams_to_the_driver(spark):
+    """A small file of names holds many trigrams, so its size must not lead to a broadcast."""
+    path = data_dir("sf0.01")
+    changes = materialize(jobs.compare_releases_job(spark, path), "test_changes")
+    plan = renamed_methods(changes)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def methods_by_day(spark, path) -> dict:
     used = defaultdict(Counter)
     for r in jobs.records_from_topic_job(spark, path).collect():
