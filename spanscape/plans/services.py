@@ -9,6 +9,7 @@ session's ``spark.checkpoint.dir`` (see :mod:`spanscape.session`).
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -218,6 +219,17 @@ def resume_from_own_commits_job(spark: SparkSession, data_dir: str) -> DataFrame
     return found.select(run, "partition", "offset", "key", "value")
 
 
+def _land_in_batches(topic: DataFrame, path: str, batches: int = 4) -> int:
+    """Write ``topic`` as files for about so many micro-batches; returns how many files one takes.
+
+    Each task writes what it read, so no task gets more of a larger topic.
+    """
+    most = max(1, math.ceil(topic.count() / batches))
+    topic.write.option("maxRecordsPerFile", most).parquet(path)
+    landed = topic.sparkSession.read.schema(topic.schema).parquet(path).inputFiles()
+    return max(1, math.ceil(len(landed) / batches))
+
+
 def adopt_new_writer_schemas_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record messages of a service that starts with the first schema versions and meets the rest later.
 
@@ -227,10 +239,10 @@ def adopt_new_writer_schemas_job(spark: SparkSession, data_dir: str) -> DataFram
     """
     root = work_dir(spark, "adopt_new_writer_schemas")
     topic, table = tables.span_messages(spark, data_dir), tables.registry(spark, data_dir).table
-    topic.repartition(4, "partition").write.parquet(f"{root}/topic")
+    files_at_once = _land_in_batches(topic, f"{root}/topic")
     registries = iter([Registry(table.where("version = 1"))])
     layout = service.ServiceLayout(f"{root}/service")
-    stream = files.read_message_files_stream(spark, f"{root}/topic", max_files_per_trigger=1)
+    stream = files.read_message_files_stream(spark, f"{root}/topic", max_files_per_trigger=files_at_once)
     _finish(service.start_reconstruction(spark, stream, lambda: next(registries, Registry(table)), layout))
     service.adopt_new_schemas(spark, topic, Registry(table), layout)
     ids = topic.select("partition", "offset", frame_schema_id(F.col("value")).alias("schema_id"))

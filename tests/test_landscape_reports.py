@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from helpers import spark_rows
@@ -95,6 +96,13 @@ def test_messages_of_new_schemas_are_adopted(spark, folder):
     assert found.select("partition", "offset", "schema_id").exceptAll(known).count() == 0
 
 
+def test_one_busy_partition_is_landed_as_several_files(spark, scratch):
+    topic = spark.range(1000, numPartitions=2).selectExpr("0 AS partition", "id AS offset")
+    assert services._land_in_batches(topic, f"{scratch}/topic") == 1
+    rows = spark.read.parquet(f"{scratch}/topic").groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in rows) == 1000 and max(r["count"] for r in rows) <= 250
+
+
 def test_adopting_twice_changes_nothing(spark, scratch):
     path = data_dir("odd")
     topic, registry = tables.span_messages(spark, path), tables.registry(spark, path)
