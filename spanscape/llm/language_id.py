@@ -1,8 +1,8 @@
 """Language identification by the nearest centroid of letter trigrams.
 
 A text becomes a TF-IDF vector of its letter trigrams, hashed to ``BUCKETS`` numbers and
-scaled to length 1.  A sample of each language's vectors is clustered, as one language
-holds several kinds of text.  A text gets the language of the centroid with the largest
+scaled to length 1.  Each language's vectors are clustered, as one language holds several
+kinds of text.  A text gets the language of the centroid with the largest
 cosine.  It is *rejected*, as in none of the learned languages, if even that centroid is
 clearly farther away than nearly all learned texts of its length are from theirs.  Short texts
 lie far from any centroid without being foreign, so beginnings of learned texts tell how far.
@@ -10,6 +10,7 @@ lie far from any centroid without being foreign, so beginnings of learned texts
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -25,6 +26,12 @@ SIZES = BUCKETS.bit_length()
 UNDETERMINED = "und"
 # A text is rejected below this share of the cosine that 99% of the learned texts reach.
 MARGIN = 0.75
+# How often all texts are dealt to their nearest centroids, which then move to their middle.
+PASSES = 2
+# Vectors are added up as whole numbers of this part, so that the order of rows plays no part.
+UNIT = 2.0**-30
+# Steps in which the cosines of learned texts are counted.
+STEPS = 10_000
 _GAPS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
 
 
@@ -50,10 +57,12 @@ class LanguageModel:
 
     def nearest(self, text: str) -> tuple[str, float, int]:
         """The language of the nearest centroid, its cosine, and the text's place in ``least_cosines``."""
-        vector = self.vector(text)
-        cosines = self.centroids @ vector
+        counts = trigrams(text)
+        found = np.flatnonzero(counts)
+        weights = np.log1p(counts[found]) * self.rarity[found]
+        cosines = self.centroids[:, found] @ (weights / max(np.linalg.norm(weights), 1e-12))
         best = int(cosines.argmax())
-        return self.languages[best], float(min(max(cosines[best], 0.0), 1.0)), size_class(np.count_nonzero(vector))
+        return self.languages[best], float(min(max(cosines[best], 0.0), 1.0)), size_class(len(found))
 
     def identify(self, text: str) -> tuple[str, float, bool]:
         """The text's language, the cosine to its centroid, and whether the text is rejected."""
@@ -82,13 +91,13 @@ def fit_languages(
     id_column: str = "doc_id",
     text_column: str = "text",
     lang_column: str = "lang",
-    sample_per_language: int = 400,
+    starts_per_language: int = 400,
 ) -> LanguageModel:
-    """Learn the languages of ``labelled``.
+    """Learn the languages of ``labelled`` from all its rows with a language and a letter.
 
-    How rare a trigram is comes from all rows.  Centroids come from a sample of about
-    ``sample_per_language`` rows each, picked by a hash of the id.  Rows without a language
-    or without a letter are ignored.
+    The search for centroids starts from those of about ``starts_per_language`` rows each,
+    picked by a hash of the id.  How rare a trigram is, where the centroids end up and how far
+    learned texts lie from them comes from all rows.
     """
     rows = labelled.select(
         F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang")
@@ -118,31 +127,68 @@ def fit_languages(
     drawn = F.pmod(F.xxhash64("id", F.lit(5)), F.lit(1_000_000)) / 1_000_000
     share = F.lit(1.0)
     for lang, size in sizes.items():
-        share = F.when(F.col("lang") == lang, min(1.0, sample_per_language / size)).otherwise(share)
-    sample = map_rows(rows.filter(drawn < share).select("lang", "text"), vectors, "lang string, vector binary")
+        share = F.when(F.col("lang") == lang, min(1.0, starts_per_language / size)).otherwise(share)
+    starts = map_rows(rows.filter(drawn < share).select("lang", "text"), vectors, "lang string, vector binary")
     by_language: dict[str, list[np.ndarray]] = {}
-    for lang, vector in sample.orderBy("lang", "vector").collect():
+    for lang, vector in starts.orderBy("lang", "vector").collect():
         by_language.setdefault(lang, []).append(np.frombuffer(vector, np.float32))
     for lang, found in by_language.items():
         centroids = cluster(np.stack(found), CENTROIDS)
         model.languages += [lang] * len(centroids)
         model.centroids = np.vstack([model.centroids, centroids])
+    texts = rows.select("lang", "text")
+    for _ in range(PASSES):
+        model.centroids = middles(texts, model)
+    for size, cosine in low_cosines(texts, model):
+        # Longer texts than any learned one are held to the same as the longest.
+        model.least_cosines[size:] = MARGIN * cosine
+    return model
+
+
+def middles(texts: DataFrame, model: LanguageModel) -> np.ndarray:
+    """The middle of all (lang, text) rows that are nearest to each centroid of their language."""
+    own = {lang: np.flatnonzero(np.array(model.languages) == lang) for lang in set(model.languages)}
+
+    def sums(values: Iterable[tuple]) -> Iterator[tuple]:
+        found: dict[int, np.ndarray] = {}
+        for lang, text in values:
+            if lang in own:
+                vector = model.vector(text)
+                nearest = int(own[lang][(model.centroids[own[lang]] @ vector).argmax()])
+                found.setdefault(nearest, np.zeros(BUCKETS, np.int64))
+                found[nearest] += np.rint(vector / UNIT).astype(np.int64)
+        for centroid, total in found.items():
+            yield from ((centroid, int(bucket), int(total[bucket])) for bucket in np.flatnonzero(total))
+
+    added = map_rows(texts, sums, "centroid int, bucket int, total bigint")
+    added = added.groupBy("centroid", "bucket").agg(F.sum("total").alias("total")).toArrow()
+    moved = np.zeros_like(model.centroids)
+    moved[added["centroid"].to_numpy(), added["bucket"].to_numpy()] = added["total"].to_numpy()
+    lengths = np.linalg.norm(moved, axis=1, keepdims=True)
+    # A centroid that no text is nearest to stays.
+    return np.where(lengths > 0, moved / np.maximum(lengths, 1), model.centroids)
+
+
+def low_cosines(texts: DataFrame, model: LanguageModel) -> list[tuple[int, float]]:
+    """The cosine that 99% of the beginnings of all (lang, text) rows reach, by their size class.
+
+    The language with the lowest one decides.
+    """
 
     def beginnings(values: Iterable[tuple]) -> Iterator[tuple]:
+        found: Counter[tuple] = Counter()
         for lang, text in values:
             for length in [*(1 << i for i in range((len(text) - 1).bit_length())), len(text)]:
                 _, cosine, size = model.nearest(text[:length])
                 if cosine:
-                    yield lang, size, cosine
-
-    # Other rows than the sample's, as far as there are any.
-    others = rows.filter(drawn >= 1 - share).select("lang", "text")
-    others = map_rows(others, beginnings, "lang string, size int, cosine double")
-    nearly_all = others.groupBy("lang", "size").agg(F.percentile("cosine", F.lit(0.01)).alias("cosine"))
-    for size, cosine in nearly_all.groupBy("size").agg(F.min("cosine")).orderBy("size").collect():
-        # Longer texts than any learned one are held to the same as the longest.
-        model.least_cosines[size:] = MARGIN * cosine
-    return model
+                    found[lang, size, int(cosine * STEPS)] += 1
+        yield from ((*key, n) for key, n in found.items())
+
+    counted = map_rows(texts, beginnings, "lang string, size int, step int, n bigint")
+    counted = counted.groupBy("lang", "size", "step").agg(F.sum("n").alias("n"))
+    nearly_all = counted.groupBy("lang", "size").agg(F.percentile("step", F.lit(0.01), F.col("n")).alias("step"))
+    lowest = nearly_all.groupBy("size").agg(F.min("step").alias("step")).orderBy("size")
+    return [(row.size, row.step / STEPS) for row in lowest.collect()]
 
 
 def has_letter(text: Column) -> Column:

@@ -6,11 +6,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from spanscape.llm.decontamination import clean_documents, contamination
-from spanscape.llm.language_id import fit_languages, identify_languages
+from spanscape.llm.language_id import BUCKETS, LanguageModel, fit_languages, identify_languages, middles
 from spanscape.llm.line_dedup import drop_repeated_passages
 from spanscape.llm.near_duplicates import SignatureTree, near_duplicates, one_of_each
 from spanscape.llm.shingles import shingle_set
@@ -219,6 +220,22 @@ def test_languages_of_held_out_rows(spark):
     assert odd == [(0, "und", True), (1, "und", True), (2, "und", True), (3, None, True), (3, None, True)]
 
 
+def test_centroids_lie_in_the_middle_of_all_texts(spark):
+    """Made-up texts, many more than the search for centroids starts from."""
+    rng = random.Random(3)
+    rows = [(i, " ".join("".join(rng.choices("abcdef", k=4)) for _ in range(10)), "aa") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string").repartition(3)
+    plain = LanguageModel(["aa"], np.eye(1, BUCKETS), np.ones(BUCKETS), np.zeros(1))
+    middle = sum(plain.vector(text) for _, text, _ in rows)
+    assert np.allclose(middles(docs.select("lang", "text"), plain), middle / np.linalg.norm(middle), atol=1e-6)
+    # Whatever the search starts from, the centroids' texts are all texts.
+    model = fit_languages(docs, starts_per_language=30)
+    nearest = [int((model.centroids @ model.vector(text)).argmax()) for _, text, _ in rows]
+    for i, centroid in enumerate(model.centroids):
+        own = sum(model.vector(text) for (_, text, _), place in zip(rows, nearest) if place == i)
+        assert centroid @ own / np.linalg.norm(own) > 0.95
+
+
 def test_paragraphs_in_languages_that_were_not_learned_are_rejected(spark):
     """Learned texts are shuffled words of two paragraphs; all paragraphs are made up for the test."""
     learned = {
