@@ -28,7 +28,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanscape.llm.rows import map_rows
+from spanscape.llm.rows import map_rows, possibly_among
 from spanscape.llm.shingles import min_hash_keys, shingle_set
 from spanscape.session import materialize
 
@@ -56,6 +56,8 @@ TWOFOLD = re.compile(r"(.)\1")
 # Single signs in a row that can be a spaced-out word, and the most that one word can have.
 LEAST_SPACED = 3
 MOST_SPACED = 32
+# Words and beginnings that a task counts before it passes the counts on.
+TALLIES = 500_000
 # How likely a word is none of those in labelled texts.
 UNKNOWN = math.log(0.001)
 
@@ -90,7 +92,7 @@ class ToxicityModel:
     pairs: np.ndarray
     weights: dict[str, float] = field(default_factory=dict)
     prior: float = 0.0
-    # Log probability of each word of the labelled texts.
+    # Log probability of those words of the labelled texts that a spaced-out run can hold.
     frequent: dict[str, float] = field(default_factory=dict)
 
     @cached_property
@@ -125,6 +127,12 @@ class ToxicityModel:
         codes = [ord(letter) - 96 if "a" <= letter <= "z" else 0 for letter in word]
         return UNKNOWN + sum(self.after[a][b] for a, b in pairwise([0, *codes, 0]))
 
+    def spellings(self, part: str) -> list[str]:
+        """What a part of a run of spaced-out signs can stand for."""
+        if len(part) == 1 or part.isalpha() and not THREEFOLD.search(part):
+            return [part]
+        return self.restore(part) if WORD.search(part) else []
+
     def split(self, run: str) -> set[str]:
         """The words of the likeliest way to cut a run of spaced-out signs into words."""
         # For each place in the run, the likeliest way to get there: (score, last word, where it starts).
@@ -132,11 +140,7 @@ class ToxicityModel:
         for end in range(1, len(run) + 1):
             found = []
             for start in range(max(0, end - MOST_SPACED), end):
-                part = run[start:end]
-                if len(part) == 1 or part.isalpha() and not THREEFOLD.search(part):
-                    spellings = [part]
-                else:
-                    spellings = self.restore(part) if WORD.search(part) else []
+                spellings = self.spellings(run[start:end])
                 found += [(ways[start][0] + self.likelihood(word), word, start) for word in spellings if word]
             ways.append(max(found))
         words, end = set(), len(run)
@@ -202,6 +206,22 @@ def spaced_out(tokens: list[str]) -> Iterator[str]:
             run = []
 
 
+def spaced_words(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """(word) for all that any part of a run of spaced-out signs in ``texts`` (one column) can stand for."""
+
+    def runs(values: Iterable[tuple]) -> Iterator[tuple]:
+        for (text,) in values:
+            yield from ((run,) for run in spaced_out(text.lower().split()))
+
+    def words(values: Iterable[tuple]) -> Iterator[tuple]:
+        for (run,) in values:
+            ends = ((start, end) for end in range(1, len(run) + 1) for start in range(max(0, end - MOST_SPACED), end))
+            yield from {(word,) for start, end in ends for word in model.spellings(run[start:end]) if word}
+
+    found = map_rows(texts.dropna(), runs, "run string").distinct()
+    return map_rows(found, words, "word string").distinct()
+
+
 def votes(texts: DataFrame) -> DataFrame:
     """(id, vote) of (id, text) rows: one divided by the number of the text's near copies.
 
@@ -233,22 +253,18 @@ def fit_toxicity(
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
-    max_labels: int = 16_000,
 ) -> ToxicityModel:
     """Learn from all texts of ``docs`` how words look, and from ``labels`` which are toxic.
 
-    Of larger sets of labels, about ``max_labels`` rows are used, picked by a hash of the id.
-    Rows without a label or id are ignored.  The words of these texts are all that the driver
-    holds.
+    All labels count; rows without a label or id are ignored.  The driver holds the evidence,
+    and how frequent those words are that spaced-out signs in ``docs`` can stand for.
     """
     model = ToxicityModel(letter_pairs(docs.select(text_column)))
     marks = labels.select(F.col(id_column).alias("id"), (F.col(label_column) > 0).cast("double").alias("toxic"))
-    marks = marks.dropna()
-    share = int(min(1.0, max_labels / max(1, marks.count())) * 1_000_000)
-    # Written first, so that Spark sees how small the labels are and leaves the texts in place.
-    marks = materialize(marks.filter(F.pmod(F.xxhash64("id", F.lit(3)), F.lit(1_000_000)) < share), "toxicity")
+    # Written first, so that Spark sees how small the labels are and moves few texts or none.
+    marks = materialize(marks.dropna(), "toxicity")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    rows = materialize(texts.join(marks, "id"), "toxicity")
+    rows = materialize(possibly_among(texts, marks).join(marks, "id"), "toxicity")
     rows = rows.join(materialize(votes(rows.select("id", "text")), "toxicity"), "id")
     total = rows.agg(F.sum("vote").alias("all"), F.sum(F.col("vote") * F.col("toxic")).alias("bad")).first()
     toxic, clean = total.bad or 0.0, (total.all or 0.0) - (total.bad or 0.0)
@@ -257,16 +273,24 @@ def fit_toxicity(
     written = rows.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).filter("word != ''")
     written = written.groupBy("word").agg(F.count("*").alias("n"))
     all_words = written.agg(F.sum("n")).first()[0]
-    for row in written.collect():
+    asked = spaced_words(docs.select(text_column), model)
+    for row in written.join(asked, "word", "left_semi").collect():
         model.frequent[row.word] = math.log(row.n / all_words)
 
     def features(values: Iterable[tuple]) -> Iterator[tuple]:
+        found: dict[str, list[float]] = {}
         for text, label, vote in values:
-            yield list(model.features(model.words(text))), label * vote, vote
-
-    used = map_rows(rows.select("text", "toxic", "vote"), features, "features array<string>, bad double, vote double")
-    counts = used.select(F.explode("features").alias("feature"), "bad", "vote").groupBy("feature")
-    counts = counts.agg(F.sum("bad").alias("bad"), F.sum("vote").alias("n"))
+            for feature in model.features(model.words(text)):
+                tally = found.setdefault(feature, [0.0, 0.0])
+                tally[0] += label * vote
+                tally[1] += vote
+            if len(found) > TALLIES:
+                yield from ((feature, *tally) for feature, tally in found.items())
+                found = {}
+        yield from ((feature, *tally) for feature, tally in found.items())
+
+    used = map_rows(rows.select("text", "toxic", "vote"), features, "feature string, bad double, vote double")
+    counts = used.groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("vote").alias("n"))
     # Chernoff bound: minus the logarithm of the chance of so many toxic texts or more.
     rate = min(max(toxic / max(1.0, toxic + clean), 1e-9), 1 - 1e-9)
     good = F.greatest(F.col("n") - F.col("bad"), F.lit(1e-9))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -266,6 +267,19 @@ def test_paragraphs_in_languages_that_were_not_learned_are_rejected(spark):
     assert all(r.rejected for r in identify_languages(spark.createDataFrame(list(enumerate(foreign)), DOCS), model).collect())
 
 
+def test_rare_toxic_words_are_learned_from_many_labels(spark):
+    """All labels count, however many there are; the texts and insults are made up for the test."""
+    rng = random.Random(5)
+    letters = "bcdfghklmnprstvz"
+    rows = [(i, " ".join("".join(rng.choices(letters, k=3)) for _ in range(6)), 0) for i in range(40_000)]
+    for i in range(0, 40_000, 4000):
+        rows[i] = (i, rows[i][1] + " wombler", 1)
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int").repartition(8)
+    model = fit_toxicity(docs, docs)
+    assert np.isclose(model.prior, math.log(11 / (40_000 - 10 + 1)), atol=0.01)
+    assert "wombler" in model.weights
+
+
 def test_toxic_words_are_found_in_disguise(spark):
     """Texts and insults are made up for the test."""
     rng = random.Random(2)
