@@ -380,6 +380,8 @@ def align_tokens(
     both = needed.unionByName(aligned.withColumn("is_text", F.lit(True)), allowMissingColumns=True)
 
     def sums(rows: Iterable[tuple]) -> Iterator[tuple]:
+        # The worker may still hold the tokenizers and their words, which nothing needs from here on.
+        aligner.cache_clear()
         for (_, is_text), part in groupby(rows, key=itemgetter(0, 1)):
             if not is_text:
                 known = np.array([row[2:5] for row in part])
