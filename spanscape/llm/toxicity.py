@@ -58,6 +58,8 @@ LEAST_SPACED = 3
 MOST_SPACED = 32
 # Words and beginnings that a task counts before it passes the counts on.
 TALLIES = 500_000
+# Beginnings of tokens that a task remembers.
+STARTS = 200_000
 # How likely a word is none of those in labelled texts.
 UNKNOWN = math.log(0.001)
 
@@ -158,10 +160,15 @@ class ToxicityModel:
     def words(self, text: str | None) -> set[str]:
         """The text's words as written, and its disguised ones as restored."""
         tokens = (text or "").lower().split()
+        return self.spaced_out_words(tokens) | self.readings(set(tokens))
+
+    def spaced_out_words(self, tokens: list[str]) -> set[str]:
+        return {word for run in spaced_out(tokens) for word in (*self.restore(run), *self.split(run))}
+
+    def readings(self, tokens: Iterable[str]) -> set[str]:
+        """The words that each of ``tokens`` holds as written or can stand for."""
         found = set()
-        for run in spaced_out(tokens):
-            found.update(self.restore(run), self.split(run))
-        for token in set(tokens):
+        for token in tokens:
             core = token if token.isalpha() else ORNAMENT.sub("", token.strip(PUNCTUATION))
             if core.isalpha():
                 found.add(core)
@@ -177,6 +184,21 @@ class ToxicityModel:
                     found.update(self.restore(whole))
         return found
 
+    def may_be_evidence(self, token: str) -> bool:
+        """False for plain words that begin like no learned one, which most tokens are."""
+        word = token.strip(MERE_PUNCTUATION)
+        if not word.isalpha():
+            return True
+        # Without a doubled letter here, nothing else can stand for the beginning.
+        start = word[: STEM_LENGTHS[0] + 1]
+        found = self.starts.get(start)
+        if found is None:
+            if len(self.starts) >= STARTS:
+                self.starts.clear()
+            found = start[: STEM_LENGTHS[0]] in self.openings or bool(TWOFOLD.search(start))
+            self.starts[start] = found
+        return found
+
     def features(self, words: Iterable[str]) -> set[str]:
         """The words and, marked by a hyphen, their beginnings."""
         return {*words, *(word[:n] + "-" for n in STEM_LENGTHS for word in words if len(word) >= n)}
@@ -185,9 +207,16 @@ class ToxicityModel:
     def openings(self) -> set[str]:
         return {feature[: STEM_LENGTHS[0]].rstrip("-") for feature in self.weights}
 
+    @cached_property
+    def starts(self) -> dict[str, bool]:
+        """The beginnings of tokens seen so far, and whether such a token may be evidence."""
+        return {}
+
     def score(self, text: str | None) -> float:
         """The probability that the text is toxic."""
-        likely = [word for word in self.words(text) if word[: STEM_LENGTHS[0]] in self.openings]
+        tokens = (text or "").lower().split()
+        words = self.spaced_out_words(tokens) | self.readings(filter(self.may_be_evidence, set(tokens)))
+        likely = [word for word in words if word[: STEM_LENGTHS[0]] in self.openings]
         known = self.features(likely) & self.weights.keys()
         evidence = self.prior + max((self.weights[feature] for feature in known), default=0.0)
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, evidence))))
@@ -222,17 +251,19 @@ def spaced_words(texts: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_rows(found, words, "word string").distinct()
 
 
-def votes(texts: DataFrame) -> DataFrame:
-    """(id, vote) of (id, text) rows: one divided by the number of the text's near copies.
+def votes(texts: DataFrame, marks: DataFrame) -> DataFrame:
+    """(id, vote) of the (id, text) rows with a row in ``marks``: one divided by the number of near copies.
 
-    Near copies share min-hash keys; the most frequent key of a text tells their number.
+    Near copies share min-hash keys; the most frequent key of a text tells their number.  Only
+    keys are joined with ``marks``, so the texts stay in place.
     """
 
     def rows(values: Iterable[tuple]) -> Iterator[tuple]:
         for doc, text in values:
             yield doc, min_hash_keys(shingle_set(text), bands=8, rows=2)
 
-    keys = map_rows(texts, rows, "id bigint, keys array<bigint>").select("id", F.explode("keys").alias("key"))
+    keys = map_rows(texts, rows, "id bigint, keys array<bigint>").join(marks.select("id"), "id")
+    keys = materialize(keys, "toxicity").select("id", F.explode("keys").alias("key"))
     sizes = keys.groupBy("key").agg(F.count("*").alias("n"))
     return keys.join(sizes, "key").groupBy("id").agg((1 / F.max("n")).alias("vote"))
 
@@ -261,11 +292,12 @@ def fit_toxicity(
     """
     model = ToxicityModel(letter_pairs(docs.select(text_column)))
     marks = labels.select(F.col(id_column).alias("id"), (F.col(label_column) > 0).cast("double").alias("toxic"))
-    # Written first, so that Spark sees how small the labels are and moves few texts or none.
     marks = materialize(marks.dropna(), "toxicity")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    rows = materialize(possibly_among(texts, marks).join(marks, "id"), "toxicity")
-    rows = rows.join(materialize(votes(rows.select("id", "text")), "toxicity"), "id")
+    texts = possibly_among(texts, marks)
+    marks = materialize(marks.join(votes(texts, marks), "id"), "toxicity")
+    # The only step that moves labelled texts; merged at any size, so that its cost grows evenly.
+    rows = materialize(texts.join(marks.hint("merge"), "id").select("text", "toxic", "vote"), "toxicity")
     total = rows.agg(F.sum("vote").alias("all"), F.sum(F.col("vote") * F.col("toxic")).alias("bad")).first()
     toxic, clean = total.bad or 0.0, (total.all or 0.0) - (total.bad or 0.0)
     model.prior = math.log((toxic + 1) / (clean + 1))

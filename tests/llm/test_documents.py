@@ -16,7 +16,7 @@ from spanscape.llm.language_id import BUCKETS, LanguageModel, fit_languages, ide
 from spanscape.llm.line_dedup import drop_repeated_passages
 from spanscape.llm.near_duplicates import SignatureTree, near_duplicates, one_of_each
 from spanscape.llm.shingles import shingle_set
-from spanscape.llm.toxicity import fit_toxicity, score_toxicity
+from spanscape.llm.toxicity import fit_toxicity, score_toxicity, votes
 
 DOCS = "doc_id bigint, text string"
 
@@ -267,6 +267,12 @@ def test_paragraphs_in_languages_that_were_not_learned_are_rejected(spark):
     assert all(r.rejected for r in identify_languages(spark.createDataFrame(list(enumerate(foreign)), DOCS), model).collect())
 
 
+def test_copies_without_a_label_take_no_share_of_the_vote(spark):
+    docs = spark.createDataFrame([(i, "one two three four five six seven") for i in range(10)], "id bigint, text string")
+    found = votes(docs, docs.filter("id < 2").select("id")).collect()
+    assert sorted((r.id, r.vote) for r in found) == [(0, 0.5), (1, 0.5)]
+
+
 def test_rare_toxic_words_are_learned_from_many_labels(spark):
     """All labels count, however many there are; the texts and insults are made up for the test."""
     rng = random.Random(5)
