@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -91,13 +91,13 @@ def fit_languages(
     id_column: str = "doc_id",
     text_column: str = "text",
     lang_column: str = "lang",
-    starts_per_language: int = 400,
+    starts_per_language: int = 16,
 ) -> LanguageModel:
     """Learn the languages of ``labelled`` from all its rows with a language and a letter.
 
-    The search for centroids starts from those of about ``starts_per_language`` rows each,
-    picked by a hash of the id.  How rare a trigram is, where the centroids end up and how far
-    learned texts lie from them comes from all rows.
+    All texts of a language are dealt to ``starts_per_language`` groups, and the search for
+    centroids starts from the groups' middles.  How rare a trigram is, where the centroids end
+    up and how far learned texts lie from them comes from all rows too.
     """
     rows = labelled.select(
         F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang")
@@ -120,23 +120,11 @@ def fit_languages(
 
     model = LanguageModel([], np.zeros((0, BUCKETS)), rarity, np.zeros(SIZES))
 
-    def vectors(values: Iterable[tuple]) -> Iterator[tuple]:
-        for lang, text in values:
-            yield lang, model.vector(text).astype(np.float32).tobytes()
-
-    drawn = F.pmod(F.xxhash64("id", F.lit(5)), F.lit(1_000_000)) / 1_000_000
-    share = F.lit(1.0)
-    for lang, size in sizes.items():
-        share = F.when(F.col("lang") == lang, min(1.0, starts_per_language / size)).otherwise(share)
-    starts = map_rows(rows.filter(drawn < share).select("lang", "text"), vectors, "lang string, vector binary")
-    by_language: dict[str, list[np.ndarray]] = {}
-    for lang, vector in starts.orderBy("lang", "vector").collect():
-        by_language.setdefault(lang, []).append(np.frombuffer(vector, np.float32))
-    for lang, found in by_language.items():
-        centroids = cluster(np.stack(found), CENTROIDS)
+    texts = rows.select("lang", "text")
+    for lang, found in group_middles(texts, sorted(sizes), model, starts_per_language).items():
+        centroids = cluster(found, CENTROIDS)
         model.languages += [lang] * len(centroids)
         model.centroids = np.vstack([model.centroids, centroids])
-    texts = rows.select("lang", "text")
     for _ in range(PASSES):
         model.centroids = middles(texts, model)
     for size, cosine in low_cosines(texts, model):
@@ -145,6 +133,25 @@ def fit_languages(
     return model
 
 
+def group_middles(
+    texts: DataFrame, languages: list[str], model: LanguageModel, groups: int
+) -> dict[str, np.ndarray]:
+    """The middles of groups of all (lang, text) rows of each language.
+
+    A text's group is the direction, of some fixed ones, in which it lies farthest from the
+    middle of its language, so similar texts tend to share a group.
+    """
+    whole = replace(model, languages=languages, centroids=np.zeros((len(languages), BUCKETS)))
+    centers = middles(texts, whole)
+    directions = np.random.default_rng(5).standard_normal((groups, BUCKETS))
+    # At right angles to the middle, so that it is as near to all groups.
+    around = [center + directions - np.outer(directions @ center, center) for center in centers]
+    starts = replace(model, languages=[lang for lang in languages for _ in range(groups)], centroids=np.vstack(around))
+    moved = middles(texts, starts).reshape(len(languages), groups, BUCKETS)
+    # Groups without a text haven't moved.
+    return {lang: to[(to != start).any(axis=1)] for lang, to, start in zip(languages, moved, around, strict=True)}
+
+
 def middles(texts: DataFrame, model: LanguageModel) -> np.ndarray:
     """The middle of all (lang, text) rows that are nearest to each centroid of their language."""
     own = {lang: np.flatnonzero(np.array(model.languages) == lang) for lang in set(model.languages)}

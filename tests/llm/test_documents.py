@@ -237,6 +237,17 @@ def test_centroids_lie_in_the_middle_of_all_texts(spark):
         assert centroid @ own / np.linalg.norm(own) > 0.95
 
 
+def test_every_language_is_learned_from_few_starts(spark):
+    """Made-up languages, each of letters of its own."""
+    rng = random.Random(6)
+    letters = {f"l{n}": "abcdefghijklmnopqrstuvwx"[2 * n : 2 * n + 2] for n in range(12)}
+    texts = [(lang, " ".join("".join(rng.choices(own, k=5)) for _ in range(20))) for lang, own in letters.items() for _ in range(15)]
+    docs = spark.createDataFrame([(i, text, lang) for i, (lang, text) in enumerate(texts)], "doc_id bigint, text string, lang string")
+    model = fit_languages(docs, starts_per_language=1)
+    assert set(model.languages) == set(letters)
+    assert all(model.identify(text)[0] == lang for lang, text in texts)
+
+
 def test_paragraphs_in_languages_that_were_not_learned_are_rejected(spark):
     """Learned texts are shuffled words of two paragraphs; all paragraphs are made up for the test."""
     learned = {
