@@ -24,10 +24,11 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import sha256
-from itertools import accumulate, chain, groupby, islice, zip_longest
-from operator import itemgetter
+from itertools import groupby, islice, pairwise, zip_longest
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -45,7 +46,10 @@ FAN_IN = 16
 # Texts whose link counts are looked up together: 2**13.
 BLOCK_BITS = 13
 # Words that a worker remembers before it starts anew, and texts that it cuts at a time.
-WORDS, TEXTS = 250_000, 200
+WORDS, TEXTS = 150_000, 200
+# New words that are cut in one call.
+TOGETHER = 1000
+TEXT_FIELDS = ("id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256")
 # Links of one group that are listed singly; those of larger groups are counted by id.
 LISTED = 64
 
@@ -185,17 +189,30 @@ class Aligner:
             self.a_bytes[i] = bytes(signs.get(sign, 0) for sign in token)
         self.b_bytes = [self.piece_bytes(i) for i in range(self.b.get_piece_size())]
         self.lengths = [np.array([*map(len, side)]) for side in (self.a_bytes, self.b_bytes)]
-        self.forget()
+        self.known: dict[str, int] = {}
+        # For each tokenizer, the ids of all known words in one row, and where each word's begin.
+        self.ids, self.starts = (array("i"), array("i")), (array("q", [0]), array("q", [0]))
+        self.unsound: set[int] = set()
+        # Which known words came up again after the texts that they were learned from.
+        self.again = np.zeros(0, bool)
 
     def piece_bytes(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        # For each tokenizer, the ids of all known words in one row, and where each word's begin.
+        """Forget the words that didn't come up again, or all if most did."""
+        kept = np.flatnonzero(self.again)
+        kept = kept[: len(kept) * (len(kept) <= WORDS // 2)]
+        words, ids, starts = list(self.known), self.ids, self.starts
+        self.known = {words[place]: new for new, place in enumerate(kept.tolist())}
         self.ids, self.starts = (array("i"), array("i")), (array("q", [0]), array("q", [0]))
-        self.unsound: set[int] = set()
+        for old, begins, new, new_begins in zip(ids, starts, self.ids, self.starts, strict=True):
+            own, ends = tokens_of(kept, np.array(old), np.array(begins))
+            new.frombytes(own.tobytes())
+            new_begins.frombytes(ends.tobytes())
+        self.unsound = {new for new, place in enumerate(kept.tolist()) if place in self.unsound}
+        self.again = np.zeros(len(kept), bool)
 
     def cut(self, texts: list[list[str]]) -> Iterator[list[np.ndarray] | None]:
         """For each text, given as its words, both tokenizers' ids and the bytes where they end.
@@ -204,36 +221,56 @@ class Aligner:
         """
         if len(self.known) > WORDS:
             self.forget()
+        before = len(self.known)
         places = [list(map(self.known.get, words)) for words in texts]
         gaps = [n for n, found in enumerate(places) if None in found]
         self.learn({word for n in gaps for word, place in zip(texts[n], places[n], strict=True) if place is None})
         for n in gaps:
             places[n] = [self.known[word] for word in texts[n]]
+        self.again = np.append(self.again, np.zeros(len(self.known) - before, bool))
         ids, starts = [np.array(side) for side in self.ids], [np.array(side) for side in self.starts]
         for found in places:
             if not found or self.unsound and not self.unsound.isdisjoint(found):
                 yield None
                 continue
             words, tokens = np.array(found), []
+            self.again[words[words < before]] = True
             for side, start, lengths in zip(ids, starts, self.lengths, strict=True):
-                sizes = start[words + 1] - start[words]
-                ends = np.cumsum(sizes)
-                own = side[np.repeat(start[words] - ends + sizes, sizes) + np.arange(ends[-1])].astype(np.int64)
+                own = tokens_of(words, side, start)[0].astype(np.int64)
                 tokens += [own, np.cumsum(lengths[own])]
             yield tokens
 
     def learn(self, words: set[str]) -> None:
-        """Cut ``words``, each of which follows a space."""
-        new, first = list(words), len(self.known)
-        encoded = self.a.encode_batch([" " + word for word in new], add_special_tokens=False)
-        cut = [encoding.ids for encoding in encoded], self.b.encode(new, num_threads=1)
-        self.known.update(zip(new, range(first, first + len(new)), strict=True))
-        for ids, starts, side in zip(self.ids, self.starts, cut, strict=True):
-            ids.extend(chain.from_iterable(side))
-            starts.extend(islice(accumulate(map(len, side), initial=starts[-1]), 1, None))
-        if not self.holds(" " + " ".join(new), *map(chain.from_iterable, cut)):
-            each = enumerate(zip(new, *cut, strict=True), first)
-            self.unsound.update(place for place, (word, *ids) in each if not self.holds(" " + word, *ids))
+        """Cut ``words``, each of which follows a space.
+
+        Those without white space at their ends are cut many at a time, with a space between them.
+        """
+        single = [word for word in words if word[0].isspace() or word[-1].isspace()]
+        many = iter(words.difference(single))
+        while part := list(islice(many, TOGETHER)):
+            self.add(part)
+        for word in single:
+            self.add([word])
+
+    def add(self, words: list[str]) -> None:
+        """Cut the neighbouring ``words`` of a text and remember each one's tokens."""
+        text = " ".join(words)
+        cut = self.a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids, self.b.encode(text)
+        sound = self.holds(" " + text, *cut)
+        if not sound and len(words) > 1:
+            self.add(words[: len(words) // 2])
+            self.add(words[len(words) // 2 :])
+            return
+        first = len(self.known)
+        self.known.update(zip(words, range(first, first + len(words)), strict=True))
+        if not sound:
+            self.unsound.add(first)
+        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        for ids, starts, side, lengths in zip(self.ids, self.starts, cut, self.lengths, strict=True):
+            own = np.array(side if sound else [], np.int32)
+            ends = np.searchsorted(np.cumsum(lengths[own]), word_ends, "right")
+            starts.frombytes((starts[-1] + ends).astype(np.int64).tobytes())
+            ids.frombytes(own.tobytes())
 
     def holds(self, text: str, a: Iterable[int], b: Iterable[int]) -> bool:
         """Whether both tokenizers' tokens hold the very bytes of ``text``."""
@@ -241,6 +278,13 @@ class Aligner:
         return all(b"".join([parts[i] for i in ids]) == text.encode() for parts, ids in sides)
 
 
+def tokens_of(words: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of ``words``, given by their places, in one row, and where each word's end."""
+    sizes = starts[words + 1] - starts[words]
+    ends = np.cumsum(sizes)
+    return ids[np.repeat(starts[words] - ends + sizes, sizes) + np.arange(sizes.sum())], ends
+
+
 def words_of(text: str | None) -> list[str]:
     """What lies between the spaces at which a text can be cut."""
     if not text:
@@ -379,26 +423,43 @@ def align_tokens(
     needed = counted.select("block", "pair").join(totals, "pair")
     both = needed.unionByName(aligned.withColumn("is_text", F.lit(True)), allowMissingColumns=True)
 
-    def sums(rows: Iterable[tuple]) -> Iterator[tuple]:
+    def sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The worker may still hold the tokenizers and their words, which nothing needs from here on.
         aligner.cache_clear()
-        for (_, is_text), part in groupby(rows, key=itemgetter(0, 1)):
-            if not is_text:
-                known = np.array([row[2:5] for row in part])
-                continue
-            for row in part:
-                *fields, pairs, times = row[5:]
-                n_best = count_sum = 0
-                if pairs:
-                    found = known[np.searchsorted(known[:, 0], pairs)]
-                    count_sum, n_best = (int(x) for x in np.array(times) @ found[:, 1:])
-                yield *fields[:-1], n_best, count_sum, fields[-1]
+        current, known = None, []
+        for batch in batches:
+            blocks, is_text = batch["block"].to_numpy(), batch["is_text"].is_valid().to_numpy(zero_copy_only=False)
+            changes = np.flatnonzero((blocks[1:] != blocks[:-1]) | (is_text[1:] != is_text[:-1])) + 1
+            for start, end in pairwise([0, *changes.tolist(), batch.num_rows]):
+                if start == end:
+                    continue
+                if blocks[start] != current:
+                    current, known = blocks[start], []
+                part = batch.slice(start, end - start)
+                if not is_text[start]:
+                    known.append(np.stack([part[name].to_numpy() for name in ("pair", "n", "best")]))
+                    continue
+                known = [np.concatenate(known, axis=1)] if known else [np.zeros((3, 0), np.int64)]
+                for first in range(0, part.num_rows, TEXTS):
+                    yield looked_up(part.slice(first, TEXTS), *known[0])
 
     order = both.repartition("block").sortWithinPartitions("block", "is_text", "pair")
-    fields = ["id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"]
-    return map_rows(
-        order.select("block", "is_text", "pair", "n", "best", *fields),
+    return order.select("block", "is_text", "pair", "n", "best", *TEXT_FIELDS, "pairs", "times").mapInArrow(
         sums,
         "id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, "
         "groups_sha256 string",
     )
+
+
+def looked_up(texts: pa.RecordBatch, pairs: np.ndarray, counts: np.ndarray, best: np.ndarray) -> pa.RecordBatch:
+    """``texts`` with the sums over their links; ``pairs`` are sorted and hold all that are linked."""
+    places = np.searchsorted(pairs, texts["pairs"].flatten().to_numpy())
+    times = texts["times"].flatten().to_numpy()
+    ends = np.cumsum(pc.list_value_length(texts["pairs"]).to_numpy())
+    sums = {}
+    for name, values in (("n_best", best), ("count_sum", counts)):
+        running = np.append(0, np.cumsum(times * values[places]))
+        sums[name] = pa.array(np.diff(running[ends], prepend=0))
+    columns = {name: texts[name] for name in TEXT_FIELDS} | sums
+    columns["groups_sha256"] = columns.pop("groups_sha256")
+    return pa.RecordBatch.from_pydict(columns)

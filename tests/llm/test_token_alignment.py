@@ -14,7 +14,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spanscape.llm.token_alignment import Aligner, Fragment, align_tokens, fragment, total
+from spanscape.llm import token_alignment
+from spanscape.llm.token_alignment import Aligner, Fragment, align_tokens, fragment, total, words_of
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 TEXTS = [
@@ -72,6 +73,26 @@ def test_alignment_equals_whole_encodings(spark, both, size):
     assert sorted(tuple(row) for row in found.collect()) == brute_force(both, TEXTS)
 
 
+def test_words_that_come_up_again_are_remembered(monkeypatch):
+    """Tokens stay those of whole texts when words are cut together and most are forgotten."""
+    monkeypatch.setattr(token_alignment, "WORDS", 40)
+    monkeypatch.setattr(token_alignment, "TOGETHER", 7)
+    with open(FILES[0], encoding="utf-8") as a, open(FILES[1], "rb") as b:
+        own = Aligner(a.read(), b.read())
+    rng = random.Random(5)
+    for _ in range(30):
+        made_up = ["".join(rng.choices("abcdeé▁", k=5)) for _ in range(15)]
+        plain = " ".join(word.replace("▁", "") or "a" for word in made_up)
+        texts = [" ".join(made_up[:5]), f"the same words, {plain} the  end "]
+        for text, tokens in zip(texts, own.cut([words_of(text) for text in texts]), strict=True):
+            assert (tokens is None) == (not plain_groups(own, text))
+            if tokens:
+                assert tokens[0].tolist() == own.a.encode(" " + text, add_special_tokens=False).ids
+                assert tokens[2].tolist() == own.b.encode(text)
+    own.forget()
+    assert {"the", "same", "words,"} <= own.known.keys() and len(own.known) <= 20
+
+
 def test_no_documents(spark):
     table = spark.createDataFrame([], "doc_id bigint, text string")
     assert align_tokens(table, *FILES).count() == 0
