@@ -60,6 +60,8 @@ MOST_SPACED = 32
 TALLIES = 500_000
 # Beginnings of tokens that a task remembers.
 STARTS = 200_000
+# Words fall into this many slots by their hash; every task gets the slots of wanted words.
+SLOTS = 1 << 20
 # How likely a word is none of those in labelled texts.
 UNKNOWN = math.log(0.001)
 
@@ -251,6 +253,18 @@ def spaced_words(texts: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_rows(found, words, "word string").distinct()
 
 
+def blank_others(df: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """``df`` with null for most words of ``column`` that are not in ``wanted``; all that are in it stay.
+
+    Counting the words then shuffles few of them.  The broadcast table has ``SLOTS`` rows at
+    most; with many more wanted words, more of the others stay.
+    """
+    slot = F.pmod(F.xxhash64(column), F.lit(SLOTS)).alias("_slot")
+    slots = wanted.select(slot).distinct().withColumn("_wanted", F.lit(True))
+    found = df.select("*", slot).join(F.broadcast(slots), "_slot", "left")
+    return found.withColumn(column, F.when(F.col("_wanted"), F.col(column))).select(*df.columns)
+
+
 def votes(texts: DataFrame, marks: DataFrame) -> DataFrame:
     """(id, vote) of the (id, text) rows with a row in ``marks``: one divided by the number of near copies.
 
@@ -303,28 +317,35 @@ def fit_toxicity(
     model.prior = math.log((toxic + 1) / (clean + 1))
 
     written = rows.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).filter("word != ''")
-    written = written.groupBy("word").agg(F.count("*").alias("n"))
+    asked = materialize(spaced_words(docs.select(text_column), model), "toxicity")
+    # Words that nothing asks for are only counted together, as null.
+    written = blank_others(written, "word", asked).groupBy("word").agg(F.count("*").alias("n"))
+    written = materialize(written, "toxicity")
     all_words = written.agg(F.sum("n")).first()[0]
-    asked = spaced_words(docs.select(text_column), model)
     for row in written.join(asked, "word", "left_semi").collect():
         model.frequent[row.word] = math.log(row.n / all_words)
 
     def features(values: Iterable[tuple]) -> Iterator[tuple]:
-        found: dict[str, list[float]] = {}
-        for text, label, vote in values:
+        found: dict[str, float] = {}
+        for text, vote in values:
             for feature in model.features(model.words(text)):
-                tally = found.setdefault(feature, [0.0, 0.0])
-                tally[0] += label * vote
-                tally[1] += vote
+                found[feature] = found.get(feature, 0.0) + vote
             if len(found) > TALLIES:
-                yield from ((feature, *tally) for feature, tally in found.items())
+                yield from found.items()
                 found = {}
-        yield from ((feature, *tally) for feature, tally in found.items())
+        yield from found.items()
+
+    def used(texts: DataFrame) -> DataFrame:
+        return map_rows(texts.select("text", "vote"), features, "feature string, vote double")
 
-    used = map_rows(rows.select("text", "toxic", "vote"), features, "feature string, bad double, vote double")
-    counts = used.groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("vote").alias("n"))
-    # Chernoff bound: minus the logarithm of the chance of so many toxic texts or more.
     rate = min(max(toxic / max(1.0, toxic + clean), 1e-9), 1 - 1e-9)
+    # What is in too few toxic texts is no evidence even if no clean text has it.  The margin is for rounding.
+    suspects = used(rows.filter("toxic = 1")).groupBy("feature").agg(F.sum("vote").alias("bad"))
+    suspects = materialize(suspects.filter(F.col("bad") * -math.log(rate) > LEAST_SURPRISE - 0.001), "toxicity")
+    others = blank_others(used(rows.filter("toxic = 0")), "feature", suspects).dropna()
+    others = others.groupBy("feature").agg(F.sum("vote").alias("good"))
+    counts = suspects.join(others, "feature", "left").withColumn("n", F.col("bad") + F.coalesce("good", F.lit(0.0)))
+    # Chernoff bound: minus the logarithm of the chance of so many toxic texts or more.
     good = F.greatest(F.col("n") - F.col("bad"), F.lit(1e-9))
     surprise = F.col("bad") * F.log(F.col("bad") / (F.col("n") * rate)) + good * F.log(good / (F.col("n") * (1 - rate)))
     kept = counts.filter(F.col("bad") > F.col("n") * rate).withColumn("surprise", surprise)

@@ -16,7 +16,7 @@ from spanscape.llm.language_id import BUCKETS, LanguageModel, fit_languages, ide
 from spanscape.llm.line_dedup import drop_repeated_passages
 from spanscape.llm.near_duplicates import SignatureTree, near_duplicates, one_of_each
 from spanscape.llm.shingles import shingle_set
-from spanscape.llm.toxicity import fit_toxicity, score_toxicity, votes
+from spanscape.llm.toxicity import LEAST_SURPRISE, blank_others, explained, fit_toxicity, score_toxicity, votes
 
 DOCS = "doc_id bigint, text string"
 
@@ -284,6 +284,54 @@ def test_copies_without_a_label_take_no_share_of_the_vote(spark):
     assert sorted((r.id, r.vote) for r in found) == [(0, 0.5), (1, 0.5)]
 
 
+def test_few_words_are_left_to_count_if_few_are_wanted(spark):
+    words = spark.createDataFrame([(f"w{i % 5000}",) for i in range(10_000)] + [(None,)], "word string")
+    wanted = spark.createDataFrame([("w7",), ("w8",), ("absent",), (None,)], "word string")
+    counts = {r.word: r["count"] for r in blank_others(words, "word", wanted).groupBy("word").count().collect()}
+    assert counts["w7"] == counts["w8"] == 2
+    assert sum(counts.values()) == 10_001 and len(counts) < 20
+    assert blank_others(words, "word", wanted.limit(0)).dropna().count() == 0
+
+
+def test_toxic_evidence_equals_brute_force(spark):
+    """Rows have null, empty and repeated texts, ids and labels; the texts and insults are made up for the test."""
+    rng = random.Random(11)
+    common = made_up_words(rng, 150)
+    docs, labels = [], []
+    for i in range(600):
+        toxic = i % 6 == 0
+        insult = rng.choice(["wombler", "womblers", "gr1mpf", "drazzle"]) if toxic or i % 50 == 1 else "plain"
+        docs.append((i, " ".join([*rng.choices(common, k=12), insult])))
+        labels.append((i, int(toxic)))
+    docs += [docs[6], (7, "another text with the same id"), (600, None), (601, ""), (None, "wombler"), (602, "1 2 3")]
+    labels += [(6, 1), (12, 0), (600, 1), (601, 0), (None, 1), (5, None), (999, 1)]
+    table = spark.createDataFrame(docs, DOCS)
+    marks = spark.createDataFrame(labels, "doc_id bigint, toxic int")
+    model = fit_toxicity(table, marks)
+
+    marked = marks.dropna().selectExpr("doc_id AS id", "toxic")
+    shares = votes(table.withColumnRenamed("doc_id", "id"), marked)
+    share = {r.id: r.vote for r in shares.collect()}
+    tallies, total = defaultdict(lambda: [0.0, 0.0]), [0.0, 0.0]
+    for i, toxic in labels:
+        for text in [text for j, text in docs if i is not None and j == i and toxic is not None and i in share]:
+            total[toxic] += share[i]
+            for feature in model.features(model.words(text)):
+                tallies[feature][toxic] += share[i]
+    rate, weights, toxic_texts = total[1] / sum(total), {}, {}
+    for feature, (good, bad) in tallies.items():
+        n, rest = good + bad, max(good, 1e-9)
+        if bad > n * rate:
+            surprise = bad * math.log(bad / (n * rate)) + rest * math.log(rest / (n * (1 - rate)))
+            if surprise >= LEAST_SURPRISE:
+                weights[feature] = math.log((bad + 0.5) / (total[1] + 1) / ((good + 0.5) / (total[0] + 1)))
+                toxic_texts[feature] = bad
+    for feature in explained(toxic_texts, weights):
+        del weights[feature]
+    assert "wombler" in tallies and len(weights) > 2
+    assert model.weights == pytest.approx(weights)
+
+
 def test_rare_toxic_words_are_learned_from_many_labels(spark):
     """All labels count, however many there are; the texts and insults are made up for the test."""
     rng = random.Random(5)
