Top neighbours: add up long ranges of index segments in row order

Symptom: Searching the impact-ordered index took most of the query's CPU time, nearly all of it in Python.
Evidence: A profile of one block showed that queries over dense vectors read almost every segment, and that each entry was added to a row picked by its number, out of order. Ranges that were read completely still counted as unread in the bound, so the search stopped late.
Fix: Each dimension's levels are also kept in row order. If over a quarter of a dimension's rows is due, its segments are added in that order in one go. The bound no longer counts such dimensions as unread.
Effect: at 0.6 GB of input CPU 207 -> 211 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 9337 -> 4188 s, shuffle 2.44 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 249 -> 122 s, peak JVM execution memory of a task 245 -> 245 MB; with hot keys, at 0.6 GB of input CPU 204 -> 161 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -10,7 +10,8 @@
 4. The best rows of each block compete for the final ranks.
 
 Dense vectors have a posting in every dimension and gain a little from each, so most
-segments have to be read before the bound proves anything.
+segments have to be read before the bound proves anything.  The index therefore also holds
+each dimension in the order of its rows: many segments are added up faster that way.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ BLOCK, QUERIES = 20_000, 1000
 LEVELS = 128
 # The impacts at which a query pauses to see what it can prove, as shares of the largest.
 PAUSES = (0.5, 0.2, 0.1, 0.05, 0.02, 0.01, 0.0)
+# If a larger share of a dimension's rows is due at a pause, all its segments are read.
+LARGE_SHARE = 0.25
 # Rows that may be left to score one by one.
 FEW = 200
 # Up to here, the products of 64 components add up without overflow.
@@ -45,11 +48,13 @@ class ImpactIndex:
         self.rising = self.segments(vectors - self.low)
         self.falling = self.segments(self.high - vectors)
 
-    def segments(self, gains: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each dimension the rows by descending level, and minus these levels."""
-        levels = gains // self.width
-        order = np.argsort(-levels, axis=0, kind="stable")
-        return [(rows, -column[rows]) for rows, column in zip(order.T.copy(), levels.T, strict=True)]
+    def segments(self, gains: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each dimension: levels by row, rows by descending level, and how many rows have each level or more."""
+        levels = np.ascontiguousarray((gains // self.width).T)
+        rows = np.argsort(-levels, axis=1, kind="stable")
+        steps = np.arange(levels.max() + 2)
+        lower = [np.searchsorted(np.sort(column), steps) for column in levels]
+        return levels, rows, len(self.ids) - np.array(lower)
 
     def best(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """(ids, scores) of the ``k`` best rows but those with the id ``own``, best first."""
@@ -67,24 +72,31 @@ class ImpactIndex:
         blurred, most = weights * (self.width - 1), weights * (self.high - self.low)
         gained = np.where(others, 0, np.iinfo(np.int64).min // 2)
         read = np.zeros(len(query), np.int64)
-        dimensions = np.flatnonzero(most)
+        step = np.maximum(1, weights * self.width)
         needed = None
         for pause in PAUSES:
             impact = int(most.max() * pause)
-            for d in dimensions:
-                rows, levels = (self.rising if query[d] > 0 else self.falling)[d]
-                least = -(-(impact - blurred[d]) // (weights[d] * self.width[d]))
-                end = np.searchsorted(levels, -least, side="right")
-                part = slice(read[d], end)
-                gained[rows[part]] -= levels[part] * (weights[d] * self.width[d])
-                read[d] = max(end, read[d])
+            least = -((blurred - impact) // step)
+            for d in np.flatnonzero((most > 0) & (read < len(gained))):
+                levels, rows, ends = (part[d] for part in (self.rising if query[d] > 0 else self.falling))
+                end = ends[min(max(least[d], 0), len(ends) - 1)]
+                if end - read[d] > LARGE_SHARE * len(gained):
+                    known = rows[: read[d]]
+                    gained += levels * step[d]
+                    np.subtract.at(gained, known, levels[known] * step[d])
+                    read[d] = len(gained)
+                elif end > read[d]:
+                    new = rows[read[d] : end]
+                    np.add.at(gained, new, levels[new] * step[d])
+                    read[d] = end
             leaders = np.argpartition(-gained, k - 1)[:k] if k < len(gained) else np.arange(len(gained))
             leaders = leaders[others[leaders]]
             if len(leaders) < k:
                 return np.flatnonzero(others)
             worst = int((self.vectors[leaders] @ query).min()) - base
             needed = worst if needed is None else max(needed, worst)
-            open_gain = int(np.maximum(blurred, np.minimum(most, impact)).sum())
+            unread = np.where(read < len(gained), np.minimum(most, impact), 0)
+            open_gain = int(np.maximum(blurred, unread).sum())
             found = np.flatnonzero(gained + open_gain >= needed)
             if len(found) <= FEW:
                 break

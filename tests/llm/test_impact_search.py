@@ -38,6 +38,34 @@ def test_index_finds_the_best_rows():
         assert scores.tolist() == all_scores[order].tolist()
 
 
+def test_segments_say_how_many_rows_have_each_level():
+    gains = np.array([[0, 4], [3, 4], [1, 4], [3, 0]])
+    index = ImpactIndex(np.arange(4), gains)
+    levels, rows, ends = index.rising
+    assert levels.tolist() == [[0, 3, 1, 3], [4, 4, 4, 0]]
+    assert rows.tolist() == [[1, 3, 2, 0], [0, 1, 2, 3]]
+    assert ends.tolist() == [[4, 3, 2, 2, 0, 0], [4, 3, 3, 3, 3, 0]]
+
+
+def test_index_finds_the_best_rows_in_uneven_dimensions():
+    """Some dimensions are constant, mostly empty or far wider than others, so segments are read in all ways."""
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(0, 32, (2000, 12)).astype(np.int64)
+    vectors[:, 0] = 5
+    vectors[:, 1:4] *= rng.random((2000, 3)) < 0.05
+    vectors[:, 4] *= 300
+    vectors[:, 5] = np.where(rng.random(2000) < 0.5, 1, -1)
+    vectors[50:90] = 0
+    ids = rng.permutation(2000) // 2
+    index = ImpactIndex(ids, vectors)
+    for query in (*vectors[:60:3], *np.eye(12, dtype=np.int64), -vectors[1], vectors[2] * (vectors[2] > 0)):
+        found, scores = index.best(query, ids[0], 5)
+        exact = vectors @ query
+        order = [j for j in np.lexsort((ids, -exact)) if ids[j] != ids[0]][:5]
+        assert scores.tolist() == exact[order].tolist()
+        assert found.tolist() == ids[order].tolist()
+
+
 def test_top_neighbours_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(impact_search, "BLOCK", 150)
     monkeypatch.setattr(impact_search, "QUERIES", 20)
