@@ -37,6 +37,8 @@ from spanscape.streaming.sinks import RUN_COLUMN, batch_folder, current_run, rea
 
 # What tells a message apart from all others.
 MESSAGE_PLACE = ["topic", "partition", "offset"]
+# Messages fall into this many slots by their place; every task gets the slots of those that wait for a schema.
+PLACE_SLOTS = 1 << 20
 OUTCOME_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -201,6 +203,14 @@ def read_quarantine(spark: SparkSession, layout: ServiceLayout) -> DataFrame:
     return still.select(columns).union(adopted.where(F.col(OUTCOME) == F.lit(QUARANTINE)).select(columns))
 
 
+def possibly_at(messages: DataFrame, places: DataFrame) -> DataFrame:
+    """``messages`` without most of those that are at none of ``places``, so that a join with these moves few."""
+    place = F.xxhash64("topic", F.col("partition").cast("int"), F.col("offset").cast("long"))
+    slot = F.pmod(place, F.lit(PLACE_SLOTS)).alias("_slot")
+    slots = F.broadcast(places.select(slot).distinct())
+    return messages.select("*", slot).join(slots, "_slot", "left_semi").drop("_slot")
+
+
 def adopt_new_schemas(
     spark: SparkSession,
     retained: DataFrame,
@@ -217,7 +227,8 @@ def adopt_new_schemas(
     """
     waiting = _read_outcome(spark, layout, QUARANTINE).where(F.col("reason") == F.lit(UNKNOWN_SCHEMA))
     waiting = waiting.join(_read_adopted(spark, layout), MESSAGE_PLACE, "left_anti").select(MESSAGE_PLACE)
-    outcome = classified_records(retained.join(waiting, MESSAGE_PLACE, "left_semi"), registry, output_schema_id)
+    found = possibly_at(retained, waiting).join(waiting, MESSAGE_PLACE, "left_semi")
+    outcome = classified_records(found, registry, output_schema_id)
     resolved = outcome.where(F.col("reason").isNull() | (F.col("reason") != F.lit(UNKNOWN_SCHEMA)))
     adopted = read_batches(spark, layout.adopted, OUTCOME_SCHEMA, keep_batch_id=True)
     run = 1 + (adopted.agg(F.max("batch_id")).first()[0] or 0)

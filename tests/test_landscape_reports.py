@@ -103,6 +103,32 @@ def test_one_busy_partition_is_landed_as_several_files(spark, scratch):
     assert sum(r["count"] for r in rows) == 1000 and max(r["count"] for r in rows) <= 250
 
 
+def test_few_messages_are_left_to_join_with_few_places(spark):
+    topic = spark.range(5000).selectExpr("'spans' AS topic", "id % 3 AS partition", "id AS offset", "id AS value")
+    topic = topic.union(topic.where("offset < 10")).union(topic.limit(1).selectExpr("NULL", "0L", "7L", "-1L"))
+    places = spark.createDataFrame([("spans", 1, 4), ("spans", 0, 4002), ("other", 1, 4)], "topic string, partition int, offset long")
+    found = service.possibly_at(topic, places)
+    at_places = found.join(places, service.MESSAGE_PLACE, "left_semi")
+    assert sorted(r.value for r in at_places.collect()) == sorted(
+        r.value for r in topic.join(places, service.MESSAGE_PLACE, "left_semi").collect()
+    )
+    assert at_places.count() == 3 and found.count() < 20
+    assert service.possibly_at(topic, places.limit(0)).count() == 0
+
+
+def test_repeated_messages_are_all_adopted(spark, scratch):
+    path = data_dir("odd")
+    topic, registry = tables.span_messages(spark, path), tables.registry(spark, path)
+    topic.union(topic).write.parquet(f"{scratch}/twice")
+    layout = service.ServiceLayout(f"{scratch}/service")
+    stream = files.read_message_files_stream(spark, f"{scratch}/twice")
+    old = Registry(registry.table.where("version = 1"))
+    service.run_to_end(service.start_reconstruction(spark, stream, old, layout))
+    service.adopt_new_schemas(spark, spark.read.parquet(f"{scratch}/twice"), registry, layout)
+    once = jobs.reconstruct_backfill_job(spark, path).select("key", "value")
+    assert spark_rows(service.read_output(spark, layout).select("key", "value")) == spark_rows(once.union(once))
+
+
 def test_adopting_twice_changes_nothing(spark, scratch):
     path = data_dir("odd")
     topic, registry = tables.span_messages(spark, path), tables.registry(spark, path)
